@@ -51,9 +51,12 @@ def frame_intake(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     The status is the first that applies of ``unknown_camera``, ``superseded``, ``bad_crop`` and
     ``unreadable``, or else ``ready``.
     """
-    landed = frames.groupBy(*FRAME_KEYS, is_readable().alias("readable")).agg(
-        F.count("*").alias("n_copies")
-    )
+    return listed_frame_intake(frames.withColumn("readable", is_readable()), cameras)
+
+
+def listed_frame_intake(listed: DataFrame, cameras: DataFrame) -> DataFrame:
+    """:func:`frame_intake` for frames of which only the keys and ``readable`` are at hand."""
+    landed = listed.groupBy(*FRAME_KEYS, "readable").agg(F.count("*").alias("n_copies"))
     status = (
         F.when(F.col("known").isNull(), "unknown_camera")
         .when(F.col("active").isNull(), "superseded")

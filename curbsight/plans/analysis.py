@@ -76,6 +76,14 @@ def refresh_reports(
     return tallied
 
 
+def import_reports(spark: SparkSession, reports: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Load the CSV reports in ``reports``, in either layout, into two typed tables."""
+    return (
+        publish(read_totals_report(spark, reports), f"{output}/totals_report"),
+        publish(read_hourly_report(spark, reports), f"{output}/hourly_report"),
+    )
+
+
 def prepare_dashboard(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Write the list of streets and a table per panel, from the CSV reports in ``reports``.
 

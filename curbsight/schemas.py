@@ -48,4 +48,5 @@ TABLES = {
     "result_logs": "file_path string, file_text string",
     "frame_files": "file_path string, file_bytes binary",
     "camera_configs": "file_path string, modified_at timestamp_ntz, file_text string",
+    "video_segments": "segment_id bigint, url string, started_at timestamp_ntz, video binary",
 }

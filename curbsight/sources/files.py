@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as code on an executor needs it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob pattern, in descending order."""
     system, location = locate(spark, pattern)

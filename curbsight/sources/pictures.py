@@ -51,8 +51,7 @@ def write_picture_files(images: DataFrame, folder: str) -> int:
 
     The executors write the files. A task that is tried again writes the same ones again.
     """
-    system, location = files.locate(images.sparkSession, folder)
-    uri = system.makeQualified(location).toUri().toASCIIString()
+    uri = files.full_uri(images.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = FileSystem.from_uri(uri)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from curbsight.operators.frames import frame_intake
+from curbsight.operators.cameras import camera_registry
+from curbsight.operators.frames import frame_intake, listed_frame_intake
 from curbsight.operators.records import deserialize, log_records
 from curbsight.operators.sampling import FRAME_KEYS
+from curbsight.operators.skew import lookup, spread
 from curbsight.plans.ingest import IngestSettings, detect_in_kept_frames
 from curbsight.sources.result_log import StreetLogs
 from curbsight.sources.tables import ResultTable, Table
+from curbsight.sources.video import VideoDecoder, decode_multipart, extract_frames, list_frames
 from curbsight.streaming.runner import batch_label, start
 from curbsight.streaming.sampling import Throttle
 from curbsight.workspace import materialize
@@ -34,12 +37,16 @@ class LiveIngest:
         """Start or resume ingesting a stream of frames."""
         return start(frames, self.write_batch, self.output, every)
 
+    def read(self) -> DataFrame:
+        """The results stored so far."""
+        return self.results.read()
+
     def write_batch(self, frames: DataFrame, batch_id: int) -> None:
         """Ingest one batch, doing only the steps that an earlier attempt did not complete."""
         label = batch_label(batch_id)
         if self.throttle.has_finished(label):
             return
-        intake = materialize(frame_intake(frames, self.cameras).select(*FRAME_KEYS, "status"))
+        intake = materialize(self._intake(frames).select(*FRAME_KEYS, "status"))
         if not self.set_aside.has(label):
             self.set_aside.append(intake.where("status != 'ready'"), label)
         with self.throttle.sampling(intake.where("status = 'ready'"), label) as kept:
@@ -50,12 +57,44 @@ class LiveIngest:
         if earlier_attempt:
             stored = self.results.read(*earlier_attempt)
         else:
-            found = detect_in_kept_frames(kept, frames, self.cameras, self.settings)
+            pixels = self._pixels(frames, kept)
+            found = detect_in_kept_frames(kept, pixels, self.cameras, self.settings)
             stored = self.results.add(found, label)
         records = log_records(deserialize(stored), self.cameras)
         # Only an attempt that got this far can have logged anything, so only then are logs read.
         self.logs.append(self.logs.unlogged(records) if earlier_attempt else records)
 
-    def read(self) -> DataFrame:
-        """The results stored so far."""
-        return self.results.read()
+    def _intake(self, batch: DataFrame) -> DataFrame:
+        return frame_intake(batch, self.cameras)
+
+    def _pixels(self, batch: DataFrame, kept: DataFrame) -> DataFrame:
+        """A frame table that holds at least the kept frames."""
+        return batch
+
+
+class LiveVideoIngest(LiveIngest):
+    """The live ingest over a stream of video segments, each feed under its url's active camera.
+
+    A segment that breaks off gives the frames before the break, and stops no other.
+    """
+
+    def __init__(
+        self,
+        cameras: DataFrame,
+        output: str,
+        settings: IngestSettings,
+        decoder: VideoDecoder = decode_multipart,
+    ):
+        super().__init__(cameras, output, settings)
+        self.decoder = decoder
+
+    def _with_camera(self, segments: DataFrame) -> DataFrame:
+        feeds = camera_registry(self.cameras).select("url", "camera_id")
+        return lookup(spread(segments, "segment_id"), feeds, "url", "left")
+
+    def _intake(self, batch: DataFrame) -> DataFrame:
+        listed = list_frames(self._with_camera(batch), self.decoder)
+        return listed_frame_intake(materialize(listed), self.cameras)
+
+    def _pixels(self, batch: DataFrame, kept: DataFrame) -> DataFrame:
+        return extract_frames(self._with_camera(batch), kept, self.decoder)
