@@ -160,7 +160,8 @@ def daily_profiles(results: DataFrame, label: str = "car", min_hours: int = 6) -
 def cluster_profiles(profiles: DataFrame, kinds: int = 4, seed: int = 7) -> DataFrame:
     """Add ``cluster_id``, sorting the profiles into ``kinds`` groups by k-means."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # MLlib's k-means needs at least two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=kinds, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)

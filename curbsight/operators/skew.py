@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+# Hashing puts several salted pieces into one task, so a piece is only part of a task's share.
+_PIECES_PER_TASK = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -29,9 +31,9 @@ def lookup(
     """Join ``facts``, where one key may dominate, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast and the facts stay where they are. Otherwise
-    every key with more than one task's share of the facts is salted over as many tasks as it
-    fills, and only those keys' rows of the table are repeated. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``.
+    the keys are counted, each large one is salted into pieces of less than a task's share, and
+    only those keys' rows of the table are repeated. ``how`` is ``inner``, ``left``, ``semi`` or
+    ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -40,13 +42,10 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     sizes = facts.groupBy(key_hash.alias("_hot_key")).count()
-    task_share = sizes.agg(F.sum("count") / shuffle_partitions(facts)).scalar()
-    # Fewer keys than there are tasks can exceed a task's share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        sizes.select("_hot_key", F.ceil(F.col("count") / task_share).alias("_salts")).where(
-            "_salts > 1"
-        )
-    )
+    piece = sizes.agg(F.sum("count") / (shuffle_partitions(facts) * _PIECES_PER_TASK)).scalar()
+    pieces = sizes.select("_hot_key", F.ceil(F.col("count") / piece).alias("_salts"))
+    # The facts make a fixed number of pieces, and fewer keys than that can be larger than one.
+    hot_keys = F.broadcast(pieces.where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -54,7 +53,7 @@ def lookup(
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     # The input partition salts even identical rows, and is the same when a task is tried again.
-    left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id()), salts))
+    left = salted(facts, F.spark_partition_id() % salts)
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

@@ -168,11 +168,11 @@ def _cell_links(members: DataFrame, side: float, radius_m: float, direct_pairs:
     visitors, residents = _on_grid(_patches(members, side), 3 * radius_m)
     pairs = visitors.join(residents, "cube").where("a.cell < b.cell").select("a", "b")
     near = haversine_m(F.col("a"), F.col("b")) <= radius_m
-    cells = [F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b")]
+    cells = {"cell_a": F.col("a.cell"), "cell_b": F.col("b.cell")}
     few = F.col("a.n") * F.col("b.n") <= direct_pairs
     links = []
     for depth in count():
-        pairs = materialize(pairs.where(_box_gap() <= radius_m + _SLACK_M).select("*", *cells))
+        pairs = materialize(pairs.where(_box_gap() <= radius_m + _SLACK_M).withColumns(cells))
         patch_side = side / 4**depth
         direct = few | F.lit(patch_side < _SLACK_M)
         compared = _members_of(pairs.where(~near & direct), members, patch_side)

@@ -21,6 +21,7 @@ CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "emptyValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -70,6 +71,9 @@ def read_hourly_report(spark: SparkSession, folder: str) -> DataFrame:
 def _read_report(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     # A schema given to the reader would be applied by position, so text is cast by name instead.
     texts = spark.read.csv(path, multiLine=True, **CSV_FORMAT).drop("_c0")
+    # Letting the reader detect Windows line ends would also rewrite those inside quoted fields.
+    if (last := texts.columns[-1]).endswith("\r"):
+        texts = texts.withColumn(last[:-1], F.regexp_replace(texts[-1], r"\r\z", "")).drop(last)
     further = {name: "string" for name in texts.columns if name not in types}
     return texts.select(*[_typed(name, kind) for name, kind in (types | further).items()])
 

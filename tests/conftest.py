@@ -29,6 +29,12 @@ def odd(spark, tmp_path_factory):
     return DataFolder(spark, tmp_path_factory.mktemp("odd")).land(**awkward.tables())
 
 
+@pytest.fixture(params=["sample", "odd"])
+def data(request):
+    """The ordinary data and the awkward data in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An empty data folder for the test to land rows in."""

@@ -51,8 +51,9 @@ class DataFolder:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             number = len(os.listdir(folder))
-            pq.write_table(arrow_table(name, rows), folder / f"{number}.parquet")
-            os.utime(folder / f"{number}.parquet", (time.time() + number,) * 2)
+            pq.write_table(arrow_table(name, rows), folder / ".landing")
+            os.utime(folder / ".landing", (time.time() + number,) * 2)
+            (folder / ".landing").rename(folder / f"{number}.parquet")
         return self
 
     def read(self, name):
@@ -114,9 +115,9 @@ def fail_once(monkeypatch, owner, method, when=lambda *arguments: True):
     """Make the next matching call of a method raise, as if the job had been stopped there."""
     original = getattr(owner, method)
 
-    def stopping(*arguments):
+    def stopping(*arguments, **keywords):
         if not when(*arguments):
-            return original(*arguments)
+            return original(*arguments, **keywords)
         monkeypatch.setattr(owner, method, original)
         raise InterruptedError("stopped by the test")
 
