@@ -34,13 +34,6 @@ def area(box: Column) -> Column:
     return (right - left) * (bottom - top)
 
 
-def has_centre_in(box: Column, crop: Column) -> Column:
-    """Whether the centre of ``box`` lies in ``crop``. A null crop box holds everything."""
-    x, y = centre(box)
-    left, top, right, bottom = edges(crop)
-    return crop.isNull() | ((left <= x) & (x < right) & (top <= y) & (y < bottom))
-
-
 def round_corners(corners: Sequence[Column]) -> list[Column]:
     """Coordinates as whole pixels, with ties going to the even number."""
     return [F.rint(corner).cast("int") for corner in corners]

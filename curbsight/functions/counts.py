@@ -6,17 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbsight.functions.json_text import parse_whole
-from curbsight.schemas import COUNT_MAP
 
 # Counts as writers emit them: keys of letters, on one line, with or without the spaces.
 _PLAIN_COUNTS = r'\A\{(?:"[A-Za-z ]++": ?+[1-9][0-9]{0,8}+(?:, ?+(?=")|(?=\})))*+\}\z'
 
 
-def is_well_formed(labels: Column) -> Column:
-    """Whether ``labels`` is, as a whole, a JSON object of counts. Null for a null text."""
-    return labels.rlike(_PLAIN_COUNTS) | parse_whole(labels, COUNT_MAP).isNotNull()
-
-
 def class_counts(labels: Column, classes: Sequence[str]) -> Column:
     """A struct of each class's count, null where absent. The struct is null for malformed text.
 

@@ -1,6 +1,8 @@
 """Strict JSON parsing, and the one-line JSON form in which results are stored."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -9,6 +11,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A key that no input can be expected to hold.
+_SEAL = secrets.token_hex(8)
+
 # A comma or colon, with the key before it if any, so that those inside keys are passed over.
 _SEPARATOR = r'((?:"(?:[^"\\]++|\\.)*+")?+[,:])'
 
@@ -17,23 +22,27 @@ def parse_whole(text: Column, data_type: str) -> Column:
     """Parse JSON as ``data_type``, giving null unless the whole text is valid and fits the type.
 
     ``from_json`` alone ignores whatever follows the first value and returns partial results. The
-    text is therefore nested in a larger document, before a key derived from it: that key is
-    reached next only if the text is exactly one value.
+    text is therefore nested in a larger document, just before a sealing key: the parser reaches
+    that key next only if the text is exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit('{"parts":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    document = F.concat(F.lit('{"parts":{"text":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     parsed = F.from_json(document, f"parts map<string,{data_type}>, fault string", _STRICT)
 
     def unwrap(outcome: Column) -> Column:
-        sealed = F.map_keys(outcome.parts) == F.array(F.lit("text"), seal)
-        return F.when(outcome.fault.isNull() & sealed, outcome.parts["text"])
+        parts = outcome.parts
+        sealed = F.get(F.map_keys(parts), 1) == _SEAL
+        return F.when(F.isnull(outcome.fault) & sealed, parts["text"])
 
-    return F.transform(F.array(parsed), unwrap)[0]
+    # An empty fold hands its start to ``unwrap``, which can then use it without parsing again.
+    return F.aggregate(F.array(), parsed, lambda start, _: start, unwrap)
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, in a form that Spark does not compute again inside later filters on it."""
-    return F.explode(F.array(value))
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that is costly to compute, such that filtering on it does not repeat the work.
+
+    Spark copies an ordinary column's expression into any filter on it, but not a generated one's.
+    """
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(name)))
 
 
 def to_stored_json(by_class: Column) -> Column:

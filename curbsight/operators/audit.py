@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.json_text import evaluated_once, parse_whole
+from curbsight.functions.boxes import counts_by_class
+from curbsight.functions.json_text import parse_whole, with_parsed
 from curbsight.operators.cameras import details
 from curbsight.operators.skew import lookup, spread
 from curbsight.schemas import BOX_MAP, COUNT_MAP, TARGET_CLASSES
@@ -11,8 +12,10 @@ from curbsight.schemas import BOX_MAP, COUNT_MAP, TARGET_CLASSES
 
 def faulty_results(results: DataFrame, cameras: DataFrame) -> DataFrame:
     """The results with at least one fault, with the names of all that apply as ``faults``."""
+    box_counts = counts_by_class(F.col("boxes"))
+    same_order_and_counts = F.map_entries("counts") == F.map_entries(box_counts)
     differences = F.map_zip_with(
-        "counts", "boxes", lambda _, n, listed: F.zeroifnull(n) != F.zeroifnull(F.array_size(listed))
+        "counts", box_counts, lambda _, stated, found: F.zeroifnull(stated) != F.zeroifnull(found)
     )
     checks = {
         "no_camera": F.expr("camera_id IS NULL"),
@@ -22,7 +25,7 @@ def faulty_results(results: DataFrame, cameras: DataFrame) -> DataFrame:
         "bad_labels": F.expr("labels IS NOT NULL AND counts IS NULL"),
         "bad_bboxes": F.expr("bboxes IS NOT NULL AND boxes IS NULL"),
         "stray_class": F.exists(F.map_keys("counts"), lambda key: ~key.isin(*TARGET_CLASSES)),
-        "count_mismatch": F.array_contains(F.map_values(differences), True),
+        "count_mismatch": ~same_order_and_counts & F.array_max(F.map_values(differences)),
     }
     faults = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
     parsed = {
@@ -30,10 +33,6 @@ def faulty_results(results: DataFrame, cameras: DataFrame) -> DataFrame:
         "boxes": parse_whole(F.col("bboxes"), BOX_MAP),
     }
     register = details(cameras).withColumn("registered", F.lit(True))
-    return (
-        lookup(spread(results, "id"), register, "camera_id", "left")
-        .withColumns(parsed)
-        .withColumn("faults", faults)
-        .select(*results.columns, evaluated_once(F.col("faults")).alias("faults"))
-        .where(F.size("faults") > 0)
-    )
+    checked = lookup(spread(results, "id"), register, "camera_id", "left").withColumns(parsed)
+    judged = with_parsed(checked, "faults", faults)
+    return judged.where("size(faults) > 0").select(*results.columns, "faults")

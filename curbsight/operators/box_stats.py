@@ -5,11 +5,11 @@ Only results whose ``bboxes`` is well-formed JSON take part, and each text is pa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbsight.functions.boxes import area, centre, edges, has_centre_in
-from curbsight.functions.json_text import evaluated_once, parse_whole
+from curbsight.functions.boxes import area, centre, edges
+from curbsight.functions.json_text import parse_whole, with_parsed
 from curbsight.operators.cameras import croppable_cameras
 from curbsight.operators.skew import lookup, spread
 from curbsight.schemas import BOX_MAP, CORNERS, TARGET_CLASSES
@@ -18,19 +18,28 @@ from curbsight.workspace import materialize
 
 def with_boxes(results: DataFrame) -> DataFrame:
     """The results with well-formed ``bboxes``, which is replaced by the map ``boxes``."""
-    boxes = evaluated_once(parse_whole(F.col("bboxes"), BOX_MAP))
-    return results.withColumn("boxes", boxes).drop("bboxes").where("boxes IS NOT NULL")
+    parsed = with_parsed(results, "boxes", parse_whole(F.col("bboxes"), BOX_MAP))
+    return parsed.drop("bboxes").where("boxes IS NOT NULL")
 
 
-def stored_boxes(results: DataFrame) -> DataFrame:
-    """``camera_id``, ``label`` and ``box`` for every box of the results that have a camera."""
-    texts = results.where("camera_id IS NOT NULL").select("id", "camera_id", "bboxes")
-    by_class = F.explode(parse_whole(F.col("bboxes"), BOX_MAP)).alias("label", "listed")
-    return (
-        spread(texts, "id")
-        .select("camera_id", by_class)
-        .select("camera_id", "label", F.explode("listed").alias("box"))
-    )
+def _box_texts(results: DataFrame) -> DataFrame:
+    return spread(results.where("camera_id IS NOT NULL").select("id", "camera_id", "bboxes"), "id")
+
+
+def _each_box(texts: DataFrame) -> DataFrame:
+    """One row per box, with ``label`` and ``box`` added."""
+    by_class = with_boxes(texts).selectExpr("*", "explode(boxes) AS (label, listed)")
+    return by_class.withColumn("box", F.explode("listed"))
+
+
+def _crop_edges(cameras: DataFrame) -> DataFrame:
+    """Each croppable camera's ``left``, ``top``, ``right`` and ``bottom``; null without a box."""
+    named = dict(zip(("left", "top", "right", "bottom"), edges(F.col("crop_list"))))
+    return croppable_cameras(cameras).withColumns(named).drop("crop_list")
+
+
+def _is_in_crop(x: Column, y: Column) -> Column:
+    return (x >= F.col("left")) & (x < F.col("right")) & (y >= F.col("top")) & (y < F.col("bottom"))
 
 
 def recrop_results(
@@ -40,14 +49,14 @@ def recrop_results(
 
     As in stored results, a class without boxes is null. ``n_dropped`` counts the boxes left out.
     """
-    texts = spread(results.select("id", "camera_id", "bboxes"), "id")
-    staying = F.transform_values(
-        "boxes",
-        lambda _, listed: F.size(F.filter(listed, lambda b: has_centre_in(b, F.col("crop_list")))),
-    )
+
+    def stays(box: Column) -> Column:
+        return F.isnull("left") | _is_in_crop(*centre(box))
+
+    staying = F.transform_values("boxes", lambda _, listed: F.size(F.filter(listed, stays)))
     dropped = " + ".join(f"coalesce(array_size(boxes['{c}']) - staying['{c}'], 0)" for c in classes)
     return (
-        with_boxes(lookup(texts, croppable_cameras(cameras), "camera_id"))
+        with_boxes(lookup(_box_texts(results), _crop_edges(cameras), "camera_id"))
         .withColumn("staying", staying)
         .selectExpr(
             "id",
@@ -61,22 +70,16 @@ def recrop_results(
 def box_heatmap(results: DataFrame, cameras: DataFrame, cells: int = 8) -> DataFrame:
     """The number and mean area of boxes per class on a square grid over each crop box."""
     x, y = centre(F.col("box"))
-    left, top, right, bottom = edges(F.col("crop_list"))
-    cell_x = F.floor(cells * (x - left) / (right - left))
-    cell_y = F.floor(cells * (y - top) / (bottom - top))
-    texts = spread(results.select("id", "camera_id", "bboxes"), "id")
-    cropped = croppable_cameras(cameras).where("crop_list IS NOT NULL")
-    by_class = F.explode(parse_whole(F.col("bboxes"), BOX_MAP)).alias("label", "listed")
+    cropped = _crop_edges(cameras.where("crop_list IS NOT NULL"))
     return (
-        lookup(texts, cropped, "camera_id")
-        .select("camera_id", "crop_list", by_class)
-        .withColumn("box", F.explode("listed"))
-        .where(has_centre_in(F.col("box"), F.col("crop_list")))
+        _each_box(lookup(_box_texts(results), cropped, "camera_id"))
+        .withColumns({"x": x, "y": y})
+        .where(_is_in_crop(F.col("x"), F.col("y")))
         .groupBy(
             "camera_id",
             "label",
-            cell_x.cast("int").alias("cell_x"),
-            cell_y.cast("int").alias("cell_y"),
+            F.expr(f"int({cells} * (x - left) / (right - left)) AS cell_x"),
+            F.expr(f"int({cells} * (y - top) / (bottom - top)) AS cell_y"),
         )
         .agg(F.count("*").alias("n_boxes"), F.avg(area(F.col("box"))).alias("avg_area"))
     )
@@ -98,7 +101,7 @@ def suggest_crop_boxes(results: DataFrame, one_in: int = 100) -> DataFrame:
         for side, name in enumerate(sides)
     ]
     return (
-        stored_boxes(results)
+        _each_box(_box_texts(results))
         .select("camera_id", F.posexplode("box").alias("side", "pixel"))
         .groupBy("camera_id", "side", "pixel")
         .count()
@@ -118,9 +121,8 @@ def recurring_boxes(results: DataFrame, min_count: int = 5, one_in: int = 100) -
     partial aggregation folds together before the shuffle.
     """
     corners = [F.get("box", side).alias(name) for side, name in enumerate(CORNERS)]
-    items = materialize(
-        stored_boxes(results).groupBy("camera_id", "label", *corners).agg(F.count("*").alias("n"))
-    )
+    alike = _each_box(_box_texts(results)).groupBy("camera_id", "label", *corners)
+    items = materialize(alike.agg(F.count("*").alias("n")))
     sizes = items.groupBy("camera_id").agg(F.sum("n").alias("n_camera_boxes"))
     repeated = lookup(items.where(F.col("n") >= min_count), sizes, "camera_id")
     return repeated.where(F.col("n") * one_in >= F.col("n_camera_boxes"))

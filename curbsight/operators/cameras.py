@@ -27,6 +27,16 @@ def camera_registry(cameras: DataFrame) -> DataFrame:
     return details(active_cameras(cameras), "url", "street", "crop_list")
 
 
+def camera_standing(cameras: DataFrame) -> DataFrame:
+    """Every camera's ``street`` and ``crop_list``, and whether it is ``active``."""
+    listed_twice_if_active = cameras.union(active_cameras(cameras))
+    return (
+        details(listed_twice_if_active, "street", "crop_list")
+        .groupBy("camera_id", "street", "crop_list")
+        .agg((F.count("*") > 1).alias("active"))
+    )
+
+
 def croppable_cameras(cameras: DataFrame, *columns: str) -> DataFrame:
     """``camera_id``, ``crop_list`` and ``columns`` of cameras with a usable crop box or none."""
     return details(cameras.where(is_workable_crop(F.col("crop_list"))), "crop_list", *columns)

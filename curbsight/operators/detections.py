@@ -75,7 +75,7 @@ def with_frame_boxes(
 def stray_detections(
     detections: DataFrame, object_classes: DataFrame, frames: DataFrame
 ) -> DataFrame:
-    """The detections that can't be placed, with ``unknown_frame`` or ``unknown_class`` as reason."""
+    """The detections with ``unknown_frame`` or ``unknown_class`` as ``reason`` to be set aside."""
     landed = frames.select("frame_id", F.lit(True).alias("landed")).distinct()
     reason = F.when(F.col("landed").isNull(), "unknown_frame").when(
         F.col("label").isNull(), "unknown_class"

@@ -20,13 +20,13 @@ from curbsight.functions.boxes import (
     round_corners,
     translate_corners,
 )
-from curbsight.operators.cameras import active_cameras, croppable_cameras, details
+from curbsight.operators.cameras import camera_standing, croppable_cameras
 from curbsight.operators.sampling import FRAME_KEYS
 from curbsight.operators.skew import lookup, spread
 from curbsight.schemas import CORNERS, TARGET_CLASSES
 from curbsight.vision.detector import Detector, Model
 from curbsight.vision.png import decode_png
-from curbsight.vision.raster import padded_crop, pictures, visible_part
+from curbsight.vision.raster import padded_crop, pictures, pixel_columns, visible_part
 
 Decoder = Callable[[bytes], np.ndarray | None]
 Encoder = Callable[[np.ndarray], bytes]
@@ -58,15 +58,13 @@ def listed_frame_intake(listed: DataFrame, cameras: DataFrame) -> DataFrame:
     """:func:`frame_intake` for frames of which only the keys and ``readable`` are at hand."""
     landed = listed.groupBy(*FRAME_KEYS, "readable").agg(F.count("*").alias("n_copies"))
     status = (
-        F.when(F.col("known").isNull(), "unknown_camera")
-        .when(F.col("active").isNull(), "superseded")
+        F.when(F.isnull("active"), "unknown_camera")
+        .when(~F.col("active"), "superseded")
         .when(~is_workable_crop(F.col("crop_list")), "bad_crop")
         .when(~F.col("readable"), "unreadable")
         .otherwise("ready")
     )
-    known = details(cameras, "street", "crop_list").withColumn("known", F.lit(True))
-    active = details(active_cameras(cameras)).withColumn("active", F.lit(True))
-    return lookup(lookup(landed, known, "camera_id", "left"), active, "camera_id", "left").select(
+    return lookup(landed, camera_standing(cameras), "camera_id", "left").select(
         *FRAME_KEYS, "street", "crop_list", "n_copies", status.alias("status")
     )
 
@@ -125,20 +123,27 @@ def _with_pixels(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, pending, size = 0, [], 0
-            for end, picture in enumerate(paint(batch), 1):
-                pending.append((None,) * 4 if picture is None else (*picture.shape, picture.tobytes()))
-                size += 0 if picture is None else picture.size
-                if size >= _OUTPUT_BATCH_BYTES or end == len(batch):
-                    types = [pa.int32()] * 3 + [pa.binary()]
-                    columns = batch.select(keep)[start:end].columns
-                    columns += map(pa.array, zip(*pending), types)
-                    yield pa.record_batch(columns, [*keep, *_PIXEL_COLUMNS])
-                    start, pending, size = end, [], 0
+            remaining = batch.select(keep)
+            for group in _in_bounded_groups(paint(batch)):
+                columns = remaining[: len(group)].columns + pixel_columns(group)
+                yield pa.record_batch(columns, [*keep, *_PIXEL_COLUMNS])
+                remaining = remaining[len(group) :]
 
     return rows.mapInArrow(run, _schema(rows, keep, _PIXELS))
 
 
+def _in_bounded_groups(painted: Iterable[np.ndarray | None]) -> Iterator[list[np.ndarray | None]]:
+    group, size = [], 0
+    for picture in painted:
+        group.append(picture)
+        size += np.size(picture)
+        if size >= _OUTPUT_BATCH_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def with_detections(frames: DataFrame, detector: Detector) -> DataFrame:
     """Replace the pixel columns by ``detections``: an array of class id and corners per frame.
 

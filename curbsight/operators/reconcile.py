@@ -9,11 +9,11 @@ first and last time per slot of ``max_delay``, and each row of the other looks u
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.counts import canonical_counts
-from curbsight.functions.json_text import evaluated_once, parse_whole
+from curbsight.functions.json_text import parse_whole, with_parsed
 from curbsight.functions.times import slot
 from curbsight.operators.cameras import details
 from curbsight.operators.skew import lookup
@@ -41,13 +41,13 @@ def results_in_logged_periods(
     # The overall period reaches the scan, which can then skip most of the history.
     overall = covered.agg(F.min("opens")).scalar(), covered.agg(F.max("closes")).scalar()
     recent = results.where(F.col("created_at").between(*overall))
-    signature = evaluated_once(canonical_counts(parse_whole(F.col("labels"), COUNT_MAP)))
-    return (
+    logged = (
         lookup(recent.select("id", "camera_id", "created_at", "labels"), covered, "camera_id")
         .where("created_at BETWEEN opens AND closes")
         .select("street", "id", "camera_id", F.col("created_at").alias("time"), "labels")
-        .withColumn("signature", signature)
     )
+    counts = parse_whole(F.col("labels"), COUNT_MAP)
+    return with_parsed(logged, "signature", canonical_counts(counts))
 
 
 def mark_stored(
@@ -85,12 +85,13 @@ def _mark_matches(
         .groupBy(*keys)
         .agg(F.array(*extremes).alias("nearest"))
     )
-    in_reach = F.exists(
-        "nearest", lambda other: ((other - F.col("time")) * direction).between(timedelta(), max_delay)
-    )
+
+    def is_in_reach(other: Column) -> Column:
+        return ((other - F.col("time")) * direction).between(timedelta(), max_delay)
+
     return (
         lookup(rows.withColumn("slot", own_slot), summaries, keys, "left")
-        .withColumn("matched", F.coalesce(in_reach, F.lit(False)))
+        .withColumn("matched", F.coalesce(F.exists("nearest", is_in_reach), F.lit(False)))
         .drop("slot", "nearest")
     )
 

@@ -17,10 +17,9 @@ from curbsight.functions.counts import (
     class_counts,
     entry_counts,
     fail_if_malformed,
-    is_well_formed,
     totals,
 )
-from curbsight.functions.json_text import parse_whole
+from curbsight.functions.json_text import parse_whole, with_parsed
 from curbsight.schemas import COUNT_MAP, HOURLY_CLASSES, TARGET_CLASSES, TOTAL_CLASSES
 
 
@@ -41,15 +40,19 @@ def widen_labels(
     """Add the time parts and a count column per class. Malformed labels fail the job."""
     labels = F.col("labels")
     counts = fail_if_malformed(class_counts(labels, classes), labels)
-    wide = with_time_parts(results).withColumn("_counts", counts)
-    wide = wide.select("*", "_counts.*").drop("_counts")
-    return wide.fillna(0, list(classes)) if missing_as_zero else wide
+    return _unpack_counts(results.withColumn("_counts", counts), classes, missing_as_zero)
 
 
 def counted_results(results: DataFrame, classes: Sequence[str] = TARGET_CLASSES) -> DataFrame:
     """The results with a camera and well-formed labels, widened with 0 for an absent class."""
-    countable = F.col("camera_id").isNotNull() & is_well_formed(F.col("labels"))
-    return widen_labels(results.where(countable), classes, missing_as_zero=True)
+    parsed = with_parsed(results, "_counts", class_counts(F.col("labels"), classes))
+    countable = parsed.where("camera_id IS NOT NULL AND _counts IS NOT NULL")
+    return _unpack_counts(countable, classes, missing_as_zero=True)
+
+
+def _unpack_counts(results: DataFrame, classes: Sequence[str], missing_as_zero: bool) -> DataFrame:
+    count = "coalesce(_counts.`{0}`, 0) AS `{0}`" if missing_as_zero else "_counts.`{0}`"
+    return with_time_parts(results).selectExpr("*", *map(count.format, classes)).drop("_counts")
 
 
 def widen_records(

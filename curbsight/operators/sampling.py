@@ -13,6 +13,8 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsight.functions.times import floor_div, micros, slot, span_micros
+from curbsight.operators.components import chain_ends
 from curbsight.operators.skew import lookup
+from curbsight.workspace import materialize
 
 CAPTURE_INTERVAL = timedelta(minutes=1)
 FRAME_KEYS = ("frame_id", "camera_id", "captured_at")
+FRAME_KEY_SCHEMA = "frame_id bigint, camera_id bigint, captured_at timestamp_ntz"
 
 _INTERVALS_PER_SPAN = 60
+_SUMMARY = "camera_id long, span long, first long, due_by array<long>, last_kept array<long>"
+_ENTRY = "camera_id long, span long, due timestamp_ntz"
 
 
 def sample_frames(
@@ -39,60 +46,50 @@ def sample_frames(
     A camera with more than ``crowded_span`` frames in a span first goes through an exact
     pre-selection, split ``lanes`` ways, whose output does not grow with the frame rate.
     """
-    step = span_micros(interval)
-    if step <= 0:
+    if interval <= timedelta():
         raise ValueError("The capture interval must be positive")
+    length = timedelta(seconds=ceil(interval.total_seconds() * _INTERVALS_PER_SPAN))
+    span = slot(F.col("captured_at"), length).alias("span")
+    frames = frames.select(*FRAME_KEYS)
 
-    def timed(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("at", micros(F.col("captured_at")))
-        return rows.withColumn("span", floor_div(F.col("at"), step * _INTERVALS_PER_SPAN))
-
-    candidates = timed(_first_of_each_instant(frames))
-    sizes = timed(frames).groupBy("camera_id", "span").count()
-    crowded = sizes.where(F.col("count") > crowded_span).select("camera_id")
+    crowded = frames.groupBy("camera_id", span).count().where(F.col("count") > crowded_span)
     if not crowded.isEmpty():
-        candidates = _preselect(candidates, crowded.distinct(), step, lanes)
+        cameras = materialize(crowded.select("camera_id").distinct())
+        reduced = _preselect(lookup(frames, cameras, "camera_id", "semi"), interval, lanes)
+        frames = lookup(frames, cameras, "camera_id", "anti").unionByName(reduced)
 
-    in_order = F.sort_array(F.collect_list(F.struct("at", "frame_id", "captured_at")))
-    spans = candidates.groupBy("camera_id", "span").agg(in_order.alias("frames"))
+    in_order = F.sort_array(F.collect_set(F.struct("captured_at", "frame_id")))
+    spans = materialize(frames.groupBy("camera_id", span).agg(in_order.alias("frames")))
+    step = span_micros(interval)
     entries = (
-        spans.select("camera_id", "span", "frames.at")
+        spans.select("camera_id", "span", "frames.captured_at")
         .mapInArrow(partial(_summarise_spans, step=step), _SUMMARY)
         .repartition("camera_id")
         .sortWithinPartitions("camera_id", "span")
-        .mapInArrow(partial(_follow_clocks, step=step), "camera_id long, span long, due long")
+        .mapInArrow(partial(_follow_clocks, step=step), _ENTRY)
     )
-    kept = _pick(F.col("frames"), F.col("due"), step)
+    kept = _pick(F.col("frames"), F.col("due"), interval)
     return spans.join(entries, ["camera_id", "span"]).select("camera_id", kept).select(*FRAME_KEYS)
 
 
-def _first_of_each_instant(frames: DataFrame) -> DataFrame:
-    """Drop copies, and frames that share their time with an earlier one: neither can be kept."""
-    return frames.groupBy("camera_id", "captured_at").agg(F.min("frame_id").alias("frame_id"))
-
-
-_SUMMARY = "camera_id long, span long, first long, due_by array<long>, last_kept array<long>"
-
-
 def _summarise_spans(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     """Describe each span: if a frame is due by ``due_by[i]``, the clock ends at ``last_kept[i]``.
 
     The clock was last set before the span, so a frame is due within its first interval. Different
-    entries soon pick the same frames, which leaves only a few outcomes.
+    entries soon pick the same frames, which leaves only a few outcomes. Times are microseconds.
     """
     for batch in batches:
+        times = batch["captured_at"].values.view(pa.int64()).to_numpy()
         first, due_by, last_kept = [], [], []
-        for times in batch["at"]:
-            at = times.values.to_numpy()
-            following = np.searchsorted(at, at + step)
-            last = np.where(following < len(at), following, np.arange(len(at)))
-            for _ in range(_INTERVALS_PER_SPAN.bit_length()):
-                last = last[last]
-            outcomes = last[: following[0] + 1]
+        for start, end in pairwise(batch["captured_at"].offsets.to_pylist()):
+            at = times[start:end]
+            following = at.searchsorted(at + step)
+            last = chain_ends(np.where(following < len(at), following, np.arange(len(at))))
+            outcomes = at[last[: following[0] + 1]]
             distinct = np.flatnonzero(np.append(outcomes[:-1] != outcomes[1:], True))
             first.append(at[0])
             due_by.append(at[distinct])
-            last_kept.append(at[outcomes[distinct]])
+            last_kept.append(outcomes[distinct])
         keys = {name: batch[name] for name in ("camera_id", "span")}
         yield pa.record_batch({**keys, "first": first, "due_by": due_by, "last_kept": last_kept})
 
@@ -109,48 +106,55 @@ def _follow_clocks(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.
             outcome = bisect_left(due_by, due)
             if outcome < len(last_kept):
                 due = last_kept[outcome] + step
-        yield batch.select(["camera_id", "span"]).append_column("due", pa.array(dues, pa.int64()))
+        keys = batch.select(["camera_id", "span"])
+        yield keys.append_column("due", pa.array(dues, pa.timestamp("us")))
 
 
-def _pick(frames: Column, due: Column, step: int) -> Column:
+def _pick(frames: Column, due: Column, interval: timedelta) -> Column:
     """One row for each frame that a span keeps, given when its first one is due."""
 
     def consider(state: Column, frame: Column) -> Column:
-        kept = F.array_append(state.kept, frame)
-        taken = F.struct((frame["at"] + step).alias("due"), kept.alias("kept"))
-        return F.when(frame["at"] >= state.due, taken).otherwise(state)
+        time, kept = frame.captured_at, F.array_append(state.kept, frame)
+        taken = F.struct((time + interval).alias("due"), kept.alias("kept"))
+        return F.when(time >= state.due, taken).otherwise(state)
 
     start = F.struct(due.alias("due"), F.slice(frames, 1, 0).alias("kept"))
     return F.inline(F.aggregate(frames, start, consider).kept)
 
 
-def _preselect(candidates: DataFrame, crowded: DataFrame, step: int, lanes: int) -> DataFrame:
-    """Reduce the crowded cameras' frames to a subset that still holds every frame to be kept.
+def _first_of_each_instant(frames: DataFrame) -> DataFrame:
+    """Drop copies, and frames that share their time with an earlier one: neither can be kept."""
+    return frames.groupBy("camera_id", "captured_at").agg(F.min("frame_id").alias("frame_id"))
+
+
+def _preselect(frames: DataFrame, interval: timedelta, lanes: int) -> DataFrame:
+    """Reduce very dense frames to a subset that still holds every frame to be kept.
 
     Each interval is cut into ``lanes`` cells, and a lane is the same cell of every interval. The
     frame kept after any other is either in the next cell of the same lane or the first frame of
     some cell. So only frames that a lane reaches from the first frames of its cells can be kept.
     """
+    step = span_micros(interval)
 
     def reachable(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("at")
         at = lane["at"].to_numpy()
-        following = np.searchsorted(at, at + step)
+        following = at.searchsorted(at + step)
         reached = np.append(np.diff(at // step, prepend=-1) > 0, True)
         frontier = np.flatnonzero(reached[:-1])
         while len(frontier):
             frontier = np.unique(following[frontier])
             frontier = frontier[~reached[frontier]]
             reached[frontier] = True
-        return lane.filter(reached[:-1]).drop_columns("lane")
+        return lane.filter(reached[:-1]).select(FRAME_KEYS)
 
-    reduced = (
-        lookup(candidates, crowded, "camera_id", "semi")
+    return (
+        _first_of_each_instant(frames)
+        .withColumn("at", micros(F.col("captured_at")))
         .withColumn("lane", floor_div(F.col("at") % step * lanes, step))
         .groupBy("camera_id", "lane")
-        .applyInArrow(reachable, candidates.schema.toNullable())
+        .applyInArrow(reachable, FRAME_KEY_SCHEMA)
     )
-    return lookup(candidates, crowded, "camera_id", "anti").unionByName(reduced)
 
 
 def drop_late_arrivals(frames: DataFrame) -> DataFrame:
@@ -183,7 +187,8 @@ def resume_from(frames: DataFrame, clocks: DataFrame) -> DataFrame:
 
     Frames up to the clock are dropped, and the clock stands in as the camera's first frame.
     """
-    later = lookup(frames, clocks, "camera_id", "left").where("clock IS NULL OR captured_at > clock")
+    clocked = lookup(frames, clocks, "camera_id", "left")
+    later = clocked.where("clock IS NULL OR captured_at > clock")
     openers = clocks.select(F.lit(None).cast("long"), "camera_id", "clock")
     return later.select(*FRAME_KEYS).union(openers)
 

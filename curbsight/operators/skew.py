@@ -58,12 +58,12 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores before work that is heavy per row.
+def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores before heavy per-row work, if their ``source`` is a few files.
 
-    A few well-compressed files scan as a task or two. Large inputs are returned as they are.
+    Such an input scans as a task or two. Rows of a larger one are returned as they are.
     """
+    source = rows if source is None else source
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows.repartition(cores, key)
-    return rows
+    small = _estimated_bytes(source) < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, key) if small and len(source.inputFiles()) < cores else rows

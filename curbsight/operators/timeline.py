@@ -10,12 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbsight.functions.times import floor_div, micros, seconds_between, slot, span_micros
+from curbsight.functions.times import floor_div, seconds_between, slot, slot_start
 from curbsight.operators.cameras import active_cameras, details
 from curbsight.operators.numbering import with_position
 from curbsight.operators.reports import counted_results
 from curbsight.operators.skew import lookup
 from curbsight.schemas import VEHICLE_CLASSES
+from curbsight.workspace import materialize
 
 # Results further apart than this belong to different runs of reporting.
 MAX_GAP = timedelta(minutes=5)
@@ -36,14 +37,13 @@ def rolling_traffic(results: DataFrame, length: timedelta = timedelta(minutes=15
     first and share their answer.
     """
     counts = _vehicle_counts(results)
-    width = span_micros(length)
+    time = F.col("created_at")
     instants = (
         counts.groupBy("camera_id", "created_at")
-        .agg(F.count("*").alias("n"), F.sum("vehicles").alias("sum"), F.max("vehicles").alias("max"))
-        .withColumn("at", micros(F.col("created_at")))
-        .withColumn("carried", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("slot", floor_div(F.col("at"), width) + F.col("carried").cast("int"))
-        .withColumn("offset", F.col("at") % width)
+        .agg(*map(F.expr, ["count(*) AS n", "sum(vehicles) AS sum", "max(vehicles) AS max"]))
+        .withColumns({"slot": slot(time, length), "offset": time - slot_start(time, length)})
+        .withColumn("carried", F.explode(F.lit([False, True])))
+        .withColumn("slot", F.expr("slot + int(carried)"))
     )
     in_slot = Window.partitionBy("camera_id", "slot")
     up_to_now, from_now = in_slot.orderBy("offset"), in_slot.orderBy(F.desc("offset"))
@@ -81,7 +81,7 @@ def congestion_episodes(
     edges are then joined to their neighbours.
     """
     ordered = with_position(_vehicle_counts(results).orderBy("camera_id", "created_at", "id"))
-    usual = ordered.groupBy("camera_id").agg(F.avg("vehicles").alias("usual"))
+    usual = materialize(ordered.groupBy("camera_id").agg(F.avg("vehicles").alias("usual")))
     heavy = lookup(ordered, usual, "camera_id").where(F.col("vehicles") > factor * F.col("usual"))
     single_runs = heavy.selectExpr(
         "camera_id",

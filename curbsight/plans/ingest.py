@@ -74,7 +74,7 @@ def _with_pixels(kept: DataFrame, frames: DataFrame, cameras: DataFrame) -> Data
     """
     wanted = lookup(kept, ingesting_cameras(cameras, "street"), "camera_id")
     wanted = materialize(wanted.select("frame_id", "crop_list", "street"))
-    return lookup(spread(frames, "frame_id"), wanted, "frame_id")
+    return spread(lookup(frames, wanted, "frame_id"), "frame_id", source=frames)
 
 
 def detect_in_kept_frames(

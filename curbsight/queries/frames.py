@@ -95,7 +95,9 @@ def detect_objects(spark: SparkSession, data_dir: str, detector: Detector = STAN
     return frames.detect_objects(read_table(spark, data_dir, "frames"), detector)
 
 
-def detect_in_region(spark: SparkSession, data_dir: str, detector: Detector = STAND_IN) -> DataFrame:
+def detect_in_region(
+    spark: SparkSession, data_dir: str, detector: Detector = STAND_IN
+) -> DataFrame:
     """Detect target objects inside each camera's crop box, giving counts and boxes per class."""
     return frames.detect_in_region(*read_tables(spark, data_dir, "frames", "cameras"), detector)
 

@@ -31,7 +31,7 @@ def ingest_stream(
 def ingest_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, detector: Detector = STAND_IN
 ) -> DataFrame:
-    """Ingest the landed frames in one batch, keeping each sampled frame's pixels with its result."""
+    """Ingest the landed frames in one batch, storing each kept frame's pixels with its result."""
     stored = ingest.ingest_frames(
         *read_tables(spark, data_dir, "frames", "cameras"),
         output or new_folder(spark, "ingest"),

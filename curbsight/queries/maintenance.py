@@ -81,7 +81,7 @@ FROM results GROUP BY camera_id, created_at, labels, bboxes
 
 
 def audit_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the results that would break or skew the reports, and list each of their faults."""
+    """Quarantine the results that would break or skew the reports, and list their faults."""
     tables = read_tables(spark, data_dir, "results", "cameras")
     faulty = maintenance.audit_results(*tables, output or new_folder(spark, "audit"))
     return faulty.select("id", F.explode("faults").alias("fault"), "camera_id")

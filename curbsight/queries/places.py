@@ -42,7 +42,8 @@ def nearby_camera_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEARBY_CAMERA_CORRELATION_SQL = f"""
 WITH {_PLACES},
-profiles AS (SELECT camera_id, hour, sum(car) / count(*) AS car FROM {COUNTED_RESULTS} GROUP BY ALL),
+profiles AS (
+    SELECT camera_id, hour, sum(car) / count(*) AS car FROM {COUNTED_RESULTS} GROUP BY ALL),
 shared AS (
     SELECT camera_a, camera_b, a.car AS x, b.car AS y
     FROM neighbours JOIN profiles a ON a.camera_id = camera_a

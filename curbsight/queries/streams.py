@@ -101,8 +101,10 @@ def stream_capture_sessions(
 
 STREAM_CAPTURE_SESSIONS_SQL = """
 WITH steps AS (
-    SELECT camera_id, created_at, created_at > lag(created_at) OVER w + INTERVAL 5 MINUTES AS resumes
-    FROM results WHERE camera_id IS NOT NULL WINDOW w AS (PARTITION BY camera_id ORDER BY created_at))
+    SELECT camera_id, created_at,
+           created_at > lag(created_at) OVER w + INTERVAL 5 MINUTES AS resumes
+    FROM results WHERE camera_id IS NOT NULL
+    WINDOW w AS (PARTITION BY camera_id ORDER BY created_at))
 SELECT camera_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS n_results
 FROM (
     SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY camera_id ORDER BY created_at) AS run

@@ -30,7 +30,8 @@ WITH judged AS (
     SELECT *, vehicles > 2 * avg(vehicles) OVER (PARTITION BY camera_id) AS heavy
     FROM {COUNTED_RESULTS}),
 linked AS (
-    SELECT *, lag(heavy) OVER w AND created_at <= lag(created_at) OVER w + INTERVAL 5 MINUTES AS follows
+    SELECT *, lag(heavy) OVER w
+              AND created_at <= lag(created_at) OVER w + INTERVAL 5 MINUTES AS follows
     FROM judged WINDOW w AS (PARTITION BY camera_id ORDER BY created_at, id)),
 runs AS (
     SELECT *, count(*) FILTER (follows IS NOT TRUE) OVER w AS run

@@ -9,10 +9,11 @@ fields are ignored::
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.json_text import evaluated_once, parse_whole
+from curbsight.functions.json_text import parse_whole, with_parsed
 
 # The url is a variant because a string field would accept any JSON value as its raw text.
-_CONFIG = "struct<cameras:map<string,struct<url:variant,crop_bbox:array<int>>>,capture_interval:int>"
+_ENTRY = "struct<url:variant,crop_bbox:array<int>>"
+_CONFIG = f"struct<cameras:map<string,{_ENTRY}>,capture_interval:int>"
 
 
 def _parse(configs: DataFrame) -> DataFrame:
@@ -20,9 +21,8 @@ def _parse(configs: DataFrame) -> DataFrame:
         return entry.url.isNotNull() & ~F.schema_of_variant(entry.url).isin("STRING", "VOID")
 
     mistyped = F.coalesce(F.exists(F.map_values("config.cameras"), has_other_url), F.lit(False))
-    return configs.withColumn(
-        "config", evaluated_once(parse_whole(F.col("file_text"), _CONFIG))
-    ).withColumn("sound", F.col("config").isNotNull() & ~mistyped)
+    parsed = with_parsed(configs, "config", parse_whole(F.col("file_text"), _CONFIG))
+    return parsed.withColumn("sound", F.col("config").isNotNull() & ~mistyped)
 
 
 def config_entries(configs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from curbsight.vision.png import decode_png
 
 
 def named_pictures(frame_files: DataFrame) -> DataFrame:
-    """Add the ``street`` of each file's folder and ``captured_at``, null unless its name is good."""
+    """Add the ``street`` of each file's folder and ``captured_at``, null if its name is bad."""
     path = F.col("file_path")
     return frame_files.withColumns({"street": folder_name(path), "captured_at": picture_time(path)})
 

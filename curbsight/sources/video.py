@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.times import floor_div
 from curbsight.operators.frames import Decoder
+from curbsight.operators.sampling import FRAME_KEY_SCHEMA
 from curbsight.operators.skew import lookup
 from curbsight.schemas import TABLES
 from curbsight.vision.png import decode_png
@@ -85,9 +86,7 @@ def list_frames(segments: DataFrame, decoder: VideoDecoder) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(rows, listing)
 
-    return segments.mapInArrow(
-        scan, "frame_id bigint, camera_id bigint, captured_at timestamp_ntz, readable boolean"
-    )
+    return segments.mapInArrow(scan, f"{FRAME_KEY_SCHEMA}, readable boolean")
 
 
 def extract_frames(segments: DataFrame, wanted: DataFrame, decoder: VideoDecoder) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbsight.operators.sampling import (
     CAPTURE_INTERVAL,
+    FRAME_KEY_SCHEMA,
     FRAME_KEYS,
     clocks_after,
     drop_late_arrivals,
@@ -57,8 +58,7 @@ class SampledFrames:
     def __init__(self, spark: SparkSession, output: str, interval: timedelta = CAPTURE_INTERVAL):
         self.output = output
         self.throttle = Throttle(spark, f"{output}/clocks", interval)
-        schema = "frame_id bigint, camera_id bigint, captured_at timestamp_ntz"
-        self.table = Table(spark, f"{output}/sampled_frames", schema)
+        self.table = Table(spark, f"{output}/sampled_frames", FRAME_KEY_SCHEMA)
 
     def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume sampling a stream of frames."""

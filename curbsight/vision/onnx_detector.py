@@ -69,14 +69,14 @@ class OnnxDetector:
                     found[index] = self._objects(candidates, fitted[index], pictures[index])
         return [found[index] for index in range(len(pictures))]
 
-    def _objects(self, candidates: np.ndarray, seen: np.ndarray, original: np.ndarray) -> np.ndarray:
+    def _objects(self, candidates: np.ndarray, seen: np.ndarray, whole: np.ndarray) -> np.ndarray:
         confidence = candidates[4:].max(axis=0)
         likely = np.flatnonzero(confidence >= self.min_confidence)
         ranked = candidates.T[likely[np.argsort(-confidence[likely], kind="stable")]]
         centres, halves = ranked[:, :2], ranked[:, 2:4] / 2
         boxes, classes = np.hstack([centres - halves, centres + halves]), ranked[:, 4:].argmax(1)
         kept = _suppress_overlaps(boxes, classes, self.max_overlap)
-        size, seen_size = np.tile(original.shape[1::-1], 2), np.tile(seen.shape[1::-1], 2)
+        size, seen_size = np.tile(whole.shape[1::-1], 2), np.tile(seen.shape[1::-1], 2)
         return np.column_stack([classes, (boxes * size / seen_size).clip(0, size)])[kept]
 
 

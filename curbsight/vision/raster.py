@@ -13,6 +13,12 @@ def pictures(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
         yield np.ndarray((height, width, 3), np.uint8, data.as_buffer()) if data.is_valid else None
 
 
+def pixel_columns(group: Sequence[np.ndarray | None]) -> list[pa.Array]:
+    """The ``height``, ``width``, ``n_channels`` and ``data`` of pictures, null for each None."""
+    rows = [(None,) * 4 if p is None else (*p.shape, p.tobytes()) for p in group]
+    return list(map(pa.array, zip(*rows), [pa.int32(), pa.int32(), pa.int32(), pa.binary()]))
+
+
 def visible_part(picture: np.ndarray, crop: Sequence[int] | None) -> np.ndarray:
     """The pixels that lie both in the picture and in the crop box; there may be none."""
     if crop is None:

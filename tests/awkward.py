@@ -38,7 +38,15 @@ CAMERAS = [
 ]
 _CAMERA_IDS = [camera[0] for camera in CAMERAS[:-1]] + [404] + [1] * 8
 
-MALFORMED_LABELS = ["", " ", '{"car": 2', '{"car": 2} x', '{"car": 2}}', "{'car': 2}", '{"car": 02}']
+MALFORMED_LABELS = [
+    "",
+    " ",
+    '{"car": 2',
+    '{"car": 2} x',
+    '{"car": 2}}',
+    "{'car': 2}",
+    '{"car": 02}',
+]
 
 
 def tables():
@@ -136,7 +144,8 @@ def _detections(random, frames):
 
 def _new_results(random):
     rows = []
-    for record_id, (camera_id, time) in enumerate(_walk(random, 300, [0, 60, 300, 299.75, -86_400])):
+    steps = [0, 60, 300, 299.75, -86_400]
+    for record_id, (camera_id, time) in enumerate(_walk(random, 300, steps)):
         boxes = _boxes(random, TARGET_CLASSES, random.random() < 0.1).items()
         rows.append((record_id, camera_id, time, [(k, len(v)) for k, v in boxes], list(boxes)))
     return _with_copies(random, rows)
@@ -159,7 +168,8 @@ def _result_logs(random, results):
     logs = {}
     for _, camera_id, time, labels, _, _ in results:
         if camera_id in streets and labels and time.day < 13 and random.random() < 0.8:
-            stamp = (time - timedelta(seconds=random.choice([0, 5, 29, 30, 31, -1]))).strftime(STAMP)
+            delay = timedelta(seconds=random.choice([0, 5, 29, 30, 31, -1]))
+            stamp = (time - delay).strftime(STAMP)
             counts = dict(reversed(json.loads(labels).items()))
             record = {
                 "timestamp": random.choice([stamp] * 60 + wrong_times),
@@ -172,7 +182,8 @@ def _result_logs(random, results):
     files = [(path, json.dumps(log, indent=random.choice([4, None]))) for path, log in logs.items()]
     text = files[0][1]
     others = ["", "[]", text[:-9], text + text, text + "]", text.replace('"', "'")]
-    return files + [(f"w{n}/data/Idle Lane/Idle Lane_results.json", t) for n, t in enumerate(others)]
+    idle = "data/Idle Lane/Idle Lane_results.json"
+    return files + [(f"w{number}/{idle}", other) for number, other in enumerate(others)]
 
 
 def _frame_files(random):

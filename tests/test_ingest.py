@@ -53,9 +53,10 @@ def test_backfill(spark, data, output):
     )
     assert len(stored_results(spark, output)) == len(expected) > 0
     assert_logged_once(spark, output, expected, cameras)
+    unusable = data.sql(FRAME_INTAKE_SQL).filter("status <> 'ready'")
     assert_same_rows(
         Table(spark, f"{output}/set_aside_frames").read().select("frame_id", "status"),
-        data.sql(FRAME_INTAKE_SQL).filter("status <> 'ready'").select("frame_id, status").fetchall(),
+        unusable.select("frame_id, status").fetchall(),
     )
 
 

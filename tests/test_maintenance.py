@@ -20,11 +20,13 @@ def written(spark, output, name):
 
 def test_each_request_registers_one_camera(data, output):
     old = [tuple(row.values()) for row in data.rows("cameras")]
-    new = [tuple(row.values()) for row in brute_force.distinct(data.rows("new_cameras"), "request_id")]
+    requests = brute_force.distinct(data.rows("new_cameras"), "request_id")
+    new = [tuple(row.values()) for row in requests]
     data.run(queries.insert_cameras, output)
     rows = data.run(queries.insert_cameras, output).collect()
 
-    assert_same_rows([row[1:] for row in rows if row.origin == "existing"], [(c[0], *c) for c in old])
+    existing = [row[1:] for row in rows if row.origin == "existing"]
+    assert_same_rows(existing, [(camera[0], *camera) for camera in old])
     added = [row for row in rows if row.origin == "new"]
     assert_same_rows([(row.source_id, *row[3:]) for row in added], new)
     assert len({row.id for row in rows}) == len(rows)
@@ -32,7 +34,8 @@ def test_each_request_registers_one_camera(data, output):
 
 
 def test_requests_may_lack_columns_and_cameras_may_have_more(spark, output):
-    cameras = spark.createDataFrame([(4, "a", "Quay", "city")], "id long, url string, street string, owner string")
+    columns = "id long, url string, street string, owner string"
+    cameras = spark.createDataFrame([(4, "a", "Quay", "city")], columns)
     requests = spark.createDataFrame([("Lane", 9)], "street string, request_id long")
     assert_same_rows(
         maintenance.insert_cameras(cameras, requests, output),

@@ -47,7 +47,8 @@ def test_daily_coverage_is_close_to_the_exact_counts(data):
 
 def test_daily_coverage_stays_close_with_very_many_cameras(spark):
     time = "TIMESTAMP_NTZ '2025-06-01' + make_dt_interval(int(id % 2) * 3) AS created_at"
-    days = sorted(sketches.daily_coverage(spark.range(10**6).selectExpr("id AS camera_id", time)).collect())
+    results = spark.range(10**6).selectExpr("id AS camera_id", time)
+    days = sorted(sketches.daily_coverage(results).collect())
     assert [day.approx_cameras_7d for day in days] == pytest.approx([500_000, 10**6], rel=0.02)
 
 
@@ -67,7 +68,7 @@ def test_forecast_covers_the_held_back_hours(data):
 
 def test_forecast_beats_the_flat_baseline_without_seeing_the_held_back_days(sample):
     forecast = sample.run(models.forecast_hourly_traffic)
-    errors = [F.avg(F.abs(F.col(c) - F.col("actual_car"))) for c in ("predicted_car", "baseline_car")]
+    errors = [F.expr(f"avg(abs({name}_car - actual_car))") for name in ("predicted", "baseline")]
     model_error, baseline_error = forecast.agg(*errors).first()
     assert model_error < 0.7 * baseline_error
 
@@ -103,8 +104,8 @@ def test_gap_filling_beats_the_flat_baseline_without_seeing_its_own_hour(sample)
 
 
 def test_clusters_group_similar_profiles(data):
-    hourly = data.sql(f"SELECT camera_id, hour, avg(car) AS car FROM {COUNTED_RESULTS} GROUP BY ALL")
-    means = hourly.df().pivot(index="camera_id", columns="hour", values="car")
+    hourly = f"SELECT camera_id, hour, avg(car) AS car FROM {COUNTED_RESULTS} GROUP BY ALL"
+    means = data.sql(hourly).df().pivot(index="camera_id", columns="hour", values="car")
     means = means[(means.count(axis=1) >= 6) & (means.sum(axis=1) > 0)].reindex(columns=range(24))
     profiles = means.div(means.mean(axis=1), axis=0).fillna(1).to_numpy()
 
@@ -137,7 +138,8 @@ def test_held_out_incidents_and_shifted_views_stand_out(spark):
 
     def scene(result_id, hour, people=0, shift=0, cars=None):
         cars = cars or random.binomialvariate(40, 0.4 if hour == 8 else 0.05)
-        corners = [(random.randint(100, 300), random.randint(400, 500)) for _ in range(cars + people)]
+        objects = range(cars + people)
+        corners = [(random.randint(100, 300), random.randint(400, 500)) for _ in objects]
         listed = [[x + shift, y, x + shift + 60, y + random.randint(30, 50)] for x, y in corners]
         boxes = {k: v for k, v in {"car": listed[:cars], "person": listed[cars:]}.items() if v}
         counts = {label: len(found) for label, found in boxes.items()}
@@ -150,4 +152,5 @@ def test_held_out_incidents_and_shifted_views_stand_out(spark):
     planted = [scene(-1, 3, people=25), scene(-2, 8, shift=400), scene(-3, 3, cars=16)]
     ordinary = [scene(n, [3, 8][n % 2]) for n in range(200)] + [scene(200, 8, cars=16)]
     flagged = scenes.score_scenes(features(planted + ordinary), model).where("is_unusual")
-    assert_same_rows(flagged.select("id", "reason"), [(-1, "person"), (-2, "centre_x"), (-3, "car")])
+    reasons = [(-1, "person"), (-2, "centre_x"), (-3, "car")]
+    assert_same_rows(flagged.select("id", "reason"), reasons)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbsight.functions.counts import class_counts, is_well_formed
+from curbsight.functions.counts import class_counts
 from curbsight.functions.json_text import to_stored_json
 from curbsight.operators import dashboard, reports
 from curbsight.queries.boxes import box_heatmap, recrop_results, suggest_crop_boxes
@@ -81,11 +81,9 @@ def test_counts_agree_with_a_json_parser_on_any_spelling_or_damage(spark, exampl
     damaged = [text[:end] for text in whole for end in range(len(text))]
     damaged += [text[:-1] + ending for text in whole for ending in (",}", "}}", "} 1", '},"a":{}')]
     texts = spark.createDataFrame([(text,) for text in whole + damaged], "text string")
-    text = F.col("text")
-    for row in texts.select(text, is_well_formed(text), class_counts(text, TARGET_CLASSES)).collect():
-        counts = brute_force.parsed(row.text)
-        expected = None if counts is None else tuple(map(counts.get, TARGET_CLASSES))
-        assert row[1:] == (counts is not None, expected), row.text
+    for text, found in texts.select("text", class_counts(F.col("text"), TARGET_CLASSES)).collect():
+        counts = brute_force.parsed(text)
+        assert found == (None if counts is None else tuple(map(counts.get, TARGET_CLASSES))), text
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

@@ -45,7 +45,8 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, output):
 def test_upserts_keep_the_latest_row_through_compaction_and_repeats(spark, output):
     latest = KeyedTable(spark, output, ["id"], max_commits=3)
     for revision in [0, 1, 2, 2, 3, 4]:
-        latest.upsert(spark.range(revision, revision + 2).withColumn("v", F.lit(revision)), revision)
+        changed = spark.range(revision, revision + 2).withColumn("value", F.lit(revision))
+        latest.upsert(changed, revision)
     assert len(latest.log.commits()) < 3
     assert_same_rows(latest.read(), [(key, min(key, 4)) for key in range(6)])
 
@@ -69,8 +70,7 @@ def test_further_camera_columns_reach_the_reports_but_the_crop_box_does_not(spar
     cameras = table(spark, "cameras", [(1, "u", "Quay", [0, 0, 1, 1])])
     cameras.withColumn("owner", F.lit("city")).write.parquet(f"{folder.path}/cameras.parquet")
     folder.run(reports.analysis_reports, output)
-    lines = {line for f in Path(output, "sum_df.csv").glob("*.csv") for line in f.read_text().split()}
-    assert lines == {
+    assert {line.value for line in spark.read.text(f"{output}/sum_df.csv").collect()} == {
         "camera_id,sum_person,sum_car,sum_motorcycle,sum_bus,sum_truck,"
         "id,url,street,latitude,longitude,owner",
         "1,,3,,,,1,u,Quay,,,city",
@@ -123,7 +123,7 @@ def test_each_street_has_one_folder_of_nested_records_logged_once(spark, odd, ou
 
     streets = []
     for street_folder in Path(output, "logs").glob("log=*"):
-        lines = [line for file in street_folder.glob("*.json") for line in file.read_bytes().splitlines()]
+        lines = b"".join(map(Path.read_bytes, street_folder.glob("*.json"))).splitlines()
         records = [json.loads(line) for line in lines]
         assert all(isinstance(r["labels"], dict) and isinstance(r["bboxes"], dict) for r in records)
         (street,) = {record["street"] for record in records}

@@ -31,7 +31,8 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, how, nothing_fits_broadca
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, nothing_fits_broadcast):
-    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": False}):
+    fixed_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed_tasks):
         joined = lookup(*skewed, "key", "left").select(F.spark_partition_id(), "value")
         rows_per_task = Counter(task for task, _ in joined.collect())
     assert max(rows_per_task.values()) < 30_000 / 10
