@@ -121,8 +121,18 @@ def recurring_boxes(results: DataFrame, min_count: int = 5, one_in: int = 100) -
     partial aggregation folds together before the shuffle.
     """
     corners = [F.get("box", side).alias(name) for side, name in enumerate(CORNERS)]
-    alike = _each_box(_box_texts(results)).groupBy("camera_id", "label", *corners)
-    items = materialize(alike.agg(F.count("*").alias("n")))
+    # All of a camera's rarer boxes share one row with a null item, needed only for its total.
+    item = F.when(F.col("count") >= min_count, F.struct("label", *CORNERS))
+    items = materialize(
+        _each_box(_box_texts(results))
+        .groupBy("camera_id", "label", *corners)
+        .count()
+        .groupBy("camera_id", item.alias("item"))
+        .agg(F.sum("count").alias("n"))
+    )
     sizes = items.groupBy("camera_id").agg(F.sum("n").alias("n_camera_boxes"))
-    repeated = lookup(items.where(F.col("n") >= min_count), sizes, "camera_id")
-    return repeated.where(F.col("n") * one_in >= F.col("n_camera_boxes"))
+    return (
+        lookup(items.where("item IS NOT NULL"), sizes, "camera_id")
+        .where(F.col("n") * one_in >= F.col("n_camera_boxes"))
+        .select("camera_id", "item.*", "n", "n_camera_boxes")
+    )

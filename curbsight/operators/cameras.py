@@ -37,9 +37,9 @@ def camera_standing(cameras: DataFrame) -> DataFrame:
     )
 
 
-def croppable_cameras(cameras: DataFrame, *columns: str) -> DataFrame:
-    """``camera_id``, ``crop_list`` and ``columns`` of cameras with a usable crop box or none."""
-    return details(cameras.where(is_workable_crop(F.col("crop_list"))), "crop_list", *columns)
+def croppable_cameras(cameras: DataFrame) -> DataFrame:
+    """``camera_id`` and ``crop_list`` of the cameras with a usable crop box or none."""
+    return details(cameras.where(is_workable_crop(F.col("crop_list"))), "crop_list")
 
 
 def placed_cameras(cameras: DataFrame) -> DataFrame:

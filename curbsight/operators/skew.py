@@ -1,13 +1,15 @@
 """Joins and partitioning that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 # Hashing puts several salted pieces into one task, so a piece is only part of a task's share.
 _PIECES_PER_TASK = 4
+_BITMAP_WORDS = 1 << 21
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -58,6 +60,36 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def selective_lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` for bulky facts, such as frames, of which few have a match.
+
+    If the table is too large to broadcast, a bitmap of its keys' hashes goes instead. That has a
+    fixed greatest size, and spares the shuffle most of the facts that would find no match.
+    """
+    if not fits_broadcast(table):
+        word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+        bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
+        keys = table.select(F.col(key).cast(facts.schema[key].dataType))
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        facts = facts.join(F.broadcast(bitmap), is_set, "semi")
+    return lookup(facts, table, key)
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another of their Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step, and sends every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before heavy per-row work, if their ``source`` is a few files.
 

@@ -46,16 +46,16 @@ class ReportState:
 
     def build(self, results: DataFrame) -> None:
         """Tally the stored history, unless that has been done."""
-        if not self.tally.commits():
+        if not self.tally.exists():
             self.tally.replace(tally(widen_labels(results, TOTAL_CLASSES)), label="0")
 
     def merge(self, records: DataFrame) -> None:
         """Add the ingest records that were never merged before, however late they are."""
         fresh = widen_records(records, TOTAL_CLASSES).distinct()
-        if self.ledger.commits():
+        if self.ledger.exists():
             fresh = not_among(fresh, self.ledger.read(), ["record_id"], "captured_at")
         self.ledger.append(fresh)
-        included = int(self.tally.commits()[0].label)
+        included = int(next(self.tally.commits()).label)
         pending = [commit for commit in self.ledger.commits() if commit.number > included]
         merged = add_tallies(self.tally.read(), tally(self.ledger.read(*pending)))
         self.tally.replace(merged, label=str(pending[0].number))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.boxes import is_workable_crop
-from curbsight.operators.cameras import active_cameras, croppable_cameras, street_cameras
+from curbsight.operators.cameras import active_cameras, croppable_cameras, details, street_cameras
 from curbsight.operators.detections import stray_detections, with_frame_boxes
 from curbsight.operators.frames import (
     Decoder,
@@ -32,7 +32,7 @@ from curbsight.operators.records import (
     with_origin,
 )
 from curbsight.operators.sampling import CAPTURE_INTERVAL, FRAME_KEYS, sample_frames
-from curbsight.operators.skew import lookup, spread
+from curbsight.operators.skew import lookup, selective_lookup, spread
 from curbsight.plans.analysis import run_analysis
 from curbsight.sources.pictures import named_pictures, with_picture_path, write_picture_files
 from curbsight.sources.result_log import StreetLogs
@@ -62,26 +62,29 @@ class IngestSettings:
         return timedelta(minutes=self.interval_minutes)
 
 
-def ingesting_cameras(cameras: DataFrame, *columns: str) -> DataFrame:
+def ingesting_cameras(cameras: DataFrame) -> DataFrame:
     """The active cameras with a usable crop box or none."""
-    return croppable_cameras(active_cameras(cameras), *columns)
+    return croppable_cameras(active_cameras(cameras))
 
 
-def _with_pixels(kept: DataFrame, frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The kept frames' rows, copies included, with ``crop_list`` and ``street``.
-
-    Pixels take part in a single join, which filters them in place if the kept keys are few.
-    """
-    wanted = lookup(kept, ingesting_cameras(cameras, "street"), "camera_id")
-    wanted = materialize(wanted.select("frame_id", "crop_list", "street"))
-    return spread(lookup(frames, wanted, "frame_id"), "frame_id", source=frames)
+def _with_pixels(chosen: DataFrame, frames: DataFrame) -> DataFrame:
+    """The rows of ``frames``, copies included, that ``chosen`` names, with its further columns."""
+    return spread(selective_lookup(frames, chosen, "frame_id"), "frame_id", source=frames)
 
 
-def detect_in_kept_frames(
-    kept: DataFrame, frames: DataFrame, cameras: DataFrame, settings: IngestSettings
+def results_of_kept_frames(
+    kept: DataFrame,
+    frames: DataFrame,
+    cameras: DataFrame,
+    table: ResultTable,
+    settings: IngestSettings,
 ) -> DataFrame:
-    """One serialized capture for each frame whose keys are in ``kept``, empty frames included."""
-    chosen = _with_pixels(kept, frames, cameras).drop("street")
+    """The row to append to ``table`` for each frame whose keys are in ``kept``, even if empty.
+
+    Crop boxes and ids are attached to the keys first, so that the pixels see only one join.
+    """
+    cropped = lookup(kept, ingesting_cameras(cameras), "camera_id")
+    chosen = _with_pixels(table.with_new_ids(cropped.select("frame_id", "crop_list")), frames)
     if settings.save_images:
         chosen = with_image(chosen, settings.encoder)
     found = frame_captures(with_target_boxes(chosen, settings.detector))
@@ -101,7 +104,7 @@ def ingest_frames(
     publish(intake.where("status != 'ready'"), f"{output}/set_aside_frames")
 
     kept = frame_captures(sample_frames(intake.where("status = 'ready'"), settings.interval))
-    table.add(detect_in_kept_frames(table.unstored(kept), frames, cameras, settings))
+    table.append(results_of_kept_frames(table.unstored(kept), frames, cameras, table, settings))
     stored = table.read().where("source = 'frame'")
     logs.append(logs.unlogged(log_records(deserialize(stored), cameras)))
     return stored
@@ -154,7 +157,7 @@ def ingest_picture_files(
     rejected = outcomes.where("reason IS NOT NULL").select("file_path", "reason")
     publish(rejected, f"{output}/set_aside_files")
     found = outcomes.where("reason IS NULL").select(*ORIGIN, "camera_id", "created_at", "boxes")
-    table.add(serialize(with_counts(found)))
+    table.append(serialize(with_counts(found)))
     return table.read().where("source = 'file'")
 
 
@@ -180,7 +183,7 @@ def ingest_detections(
     publish(stray_detections(detections, object_classes, frames), f"{output}/set_aside_detections")
     waiting = table.unstored(frame_captures(frames.select(*FRAME_KEYS)))
     waiting = waiting.withColumnRenamed("created_at", "captured_at")
-    table.add(serialize(detection_captures(waiting, detections, object_classes, cameras)))
+    table.append(serialize(detection_captures(waiting, detections, object_classes, cameras)))
     return table.read().where("source = 'frame'")
 
 
@@ -188,7 +191,7 @@ def insert_results(results: DataFrame, records: DataFrame, output: str) -> DataF
     """Append ingest records to a copy of ``results``, and return all rows made from records."""
     table = ResultTable(results.sparkSession, f"{output}/results")
     table.start_with(results)
-    table.add(serialize(table.unstored(record_captures(records))))
+    table.append(serialize(table.unstored(record_captures(records))))
     return table.read().where("source = 'record'")
 
 
@@ -202,7 +205,8 @@ def export_frame_images(
     """Compress the frames that ingest keeps, into a table and into a picture folder per street."""
     intake = frame_intake(frames, cameras).where("status = 'ready'")
     kept = sample_frames(materialize(intake.select(*FRAME_KEYS)), interval)
-    encoded = with_picture_path(with_image(_with_pixels(kept, frames, cameras), encoder))
+    streets = lookup(kept, details(cameras, "street"), "camera_id").select("frame_id", "street")
+    encoded = with_picture_path(with_image(_with_pixels(materialize(streets), frames), encoder))
     images = encoded.select(*FRAME_KEYS, "height", "width", "picture_path", "image")
     stored = publish(images.dropDuplicates(["frame_id"]), f"{output}/images")
     write_picture_files(stored, f"{output}/pictures")

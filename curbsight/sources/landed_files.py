@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.paths import LOG_SUFFIX
+from curbsight.schemas import TABLES
+from curbsight.sources import files
 
 
 def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
@@ -17,7 +19,12 @@ def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
 
 
 def log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``STREET_results.json`` below ``folder``, like the table ``result_logs``."""
+    """Every ``STREET_results.json`` below ``folder``, like the table ``result_logs``.
+
+    A worker makes a street's folder with its first record, so a missing folder is an empty log.
+    """
+    if not files.exists(spark, folder):
+        return spark.createDataFrame([], TABLES["result_logs"])
     return _whole_files(spark, folder, f"*{LOG_SUFFIX}").select("file_path", "file_text")
 
 

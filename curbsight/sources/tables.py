@@ -7,7 +7,7 @@ table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,6 @@ class Commit:
 
     folder: str
     number: int
-    replaces: bool
     label: str
 
 
@@ -37,19 +36,21 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def commits(self) -> list[Commit]:
+    def commits(self) -> Iterator[Commit]:
         """The writes that make up the current version, newest first."""
-        current = []
         for name in files.names_matching(self.spark, f"{self.path}/_commits/[0-9]*"):
             number, kind, label, _ = name.split(".")
-            current.append(Commit(f"{self.path}/{name}", int(number), kind == "replace", label))
-            if current[-1].replaces:
-                break
-        return current
+            yield Commit(f"{self.path}/{name}", int(number), label)
+            if kind == "replace":
+                return
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label is part of the current version."""
-        return any(commit.label == label for commit in self.commits())
+    def last_number(self) -> int:
+        """The number of the newest write, counted from 1, or 0 before the first."""
+        return next((commit.number for commit in self.commits()), 0)
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.last_number() > 0
 
     def read(self, *commits: Commit) -> DataFrame:
         """The current version, or only the rows of the given commits."""
@@ -69,17 +70,17 @@ class Table:
 
     def start_with(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the first version unless the table exists, and return the table."""
-        return self.read() if self.commits() else self.replace(rows)
+        return self.read() if self.exists() else self.replace(rows)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = 1 + max((commit.number for commit in self.commits()), default=0)
+        number = self.last_number() + 1
         name = f"{number:010}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}")
         files.touch(self.spark, f"{self.path}/_commits/{name}")
         self.schema = self.schema or rows.schema
-        return self.read(Commit(f"{self.path}/{name}", number, kind == "replace", label))
+        return self.read(Commit(f"{self.path}/{name}", number, label))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -100,10 +101,10 @@ class KeyedTable:
         """Name the rows' schema, which lets the table be read before its first upsert."""
         self.log.schema = StructType(list(schema)).add("_revision", "long")
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Let rows, one per key, supersede lower revisions. Repeating this changes nothing."""
-        self.log.append(rows.withColumn("_revision", F.lit(revision).cast("long")))
-        if len(self.log.commits()) >= self.max_commits:
+    def upsert(self, rows: DataFrame) -> None:
+        """Let rows, one per key, supersede the stored ones. Repeating this changes nothing."""
+        self.log.append(rows.withColumn("_revision", F.lit(self.log.last_number()).cast("long")))
+        if len(list(self.log.commits())) >= self.max_commits:
             self.log.replace(self._latest())
 
     def read(self) -> DataFrame:
@@ -111,7 +112,7 @@ class KeyedTable:
         return self._latest().drop("_revision")
 
     def _latest(self) -> DataFrame:
-        commits = self.log.commits()
+        commits = list(self.log.commits())
         changes = self.log.read(*commits)
         if len(commits) == 1:
             return changes
@@ -128,13 +129,15 @@ class ResultTable(Table):
 
     def unstored(self, captures: DataFrame) -> DataFrame:
         """The captures whose origin the table does not hold yet."""
-        commits = self.commits()
-        if not commits:
-            return captures
-        return not_among(captures, self.read(*commits), ORIGIN, "created_at")
+        return not_among(captures, self.read(), ORIGIN, "created_at") if self.exists() else captures
 
-    def add(self, serialized: DataFrame, label: str = "rows") -> DataFrame:
-        """Append serialized captures with ids above all others, and return them as stored."""
+    def with_new_ids(self, captures: DataFrame) -> DataFrame:
+        """Give captures ids above all stored ones, for the next append."""
         # Ids rise from write to write, so the newest one with any rows holds the highest.
         highest = next(filter(None, (highest_id(self.read(c)) for c in self.commits())), 0)
-        return self.append(with_ids_above(serialized, highest).to(self.schema), label)
+        return with_ids_above(captures, highest)
+
+    def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Add serialized captures, with new ids if they lack them, and return them as stored."""
+        numbered = rows if "id" in rows.columns else self.with_new_ids(rows)
+        return super().append(numbered.to(self.schema), label)

@@ -11,7 +11,7 @@ from curbsight.operators.changes import not_among
 from curbsight.operators.reports import counted_results, widen_records
 from curbsight.operators.skew import lookup
 from curbsight.sources.tables import Table
-from curbsight.streaming.runner import start
+from curbsight.streaming.runner import start_stream
 from curbsight.workspace import materialize
 
 ALERT_CLASSES = ("car", "person")
@@ -63,9 +63,9 @@ class TrafficAlerts:
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of ingest records."""
         counts = widen_records(records, ALERT_CLASSES, missing_as_zero=True)
-        return start(counts, self.write_batch, self.output, every)
+        return start_stream(counts, self.write_batch, self.output, every)
 
-    def write_batch(self, counts: DataFrame, _batch_id: int) -> None:
+    def write_batch(self, counts: DataFrame, _label: str) -> None:
         """Append the batch's alerts, less those that a resent record or batch already raised."""
         raised = self.alerts.read()
         readings = counts.select("*", label_rows(ALERT_CLASSES, n="{}"))
@@ -75,7 +75,7 @@ class TrafficAlerts:
             .select(*raised.columns)
             .distinct()
         )
-        if self.alerts.commits():
+        if self.alerts.exists():
             alerts = not_among(materialize(alerts), raised, ["record_id", "label"], "captured_at")
         self.alerts.append(alerts)
 

@@ -8,11 +8,11 @@ from curbsight.operators.frames import frame_intake, listed_frame_intake
 from curbsight.operators.records import deserialize, log_records
 from curbsight.operators.sampling import FRAME_KEYS
 from curbsight.operators.skew import lookup, spread
-from curbsight.plans.ingest import IngestSettings, detect_in_kept_frames
+from curbsight.plans.ingest import IngestSettings, results_of_kept_frames
 from curbsight.sources.result_log import StreetLogs
 from curbsight.sources.tables import ResultTable, Table
 from curbsight.sources.video import VideoDecoder, decode_multipart, extract_frames, list_frames
-from curbsight.streaming.runner import batch_label, start
+from curbsight.streaming.runner import append_once, earlier_attempt, start_stream
 from curbsight.streaming.sampling import Throttle
 from curbsight.workspace import materialize
 
@@ -35,34 +35,32 @@ class LiveIngest:
 
     def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume ingesting a stream of frames."""
-        return start(frames, self.write_batch, self.output, every)
+        return start_stream(frames, self.write_batch, self.output, every)
 
     def read(self) -> DataFrame:
         """The results stored so far."""
         return self.results.read()
 
-    def write_batch(self, frames: DataFrame, batch_id: int) -> None:
+    def write_batch(self, frames: DataFrame, label: str) -> None:
         """Ingest one batch, doing only the steps that an earlier attempt did not complete."""
-        label = batch_label(batch_id)
         if self.throttle.has_finished(label):
             return
         intake = materialize(self._intake(frames).select(*FRAME_KEYS, "status"))
-        if not self.set_aside.has(label):
-            self.set_aside.append(intake.where("status != 'ready'"), label)
+        append_once(self.set_aside, intake.where("status != 'ready'"), label)
         with self.throttle.sampling(intake.where("status = 'ready'"), label) as kept:
             self._store_and_log(kept, frames, label)
 
     def _store_and_log(self, kept: DataFrame, frames: DataFrame, label: str) -> None:
-        earlier_attempt = [commit for commit in self.results.commits() if commit.label == label]
-        if earlier_attempt:
-            stored = self.results.read(*earlier_attempt)
+        resumed = earlier_attempt(self.results, label)
+        if resumed:
+            stored = self.results.read(resumed)
         else:
             pixels = self._pixels(frames, kept)
-            found = detect_in_kept_frames(kept, pixels, self.cameras, self.settings)
-            stored = self.results.add(found, label)
+            found = results_of_kept_frames(kept, pixels, self.cameras, self.results, self.settings)
+            stored = self.results.append(found, label)
         records = log_records(deserialize(stored), self.cameras)
         # Only an attempt that got this far can have logged anything, so only then are logs read.
-        self.logs.append(self.logs.unlogged(records) if earlier_attempt else records)
+        self.logs.append(self.logs.unlogged(records) if resumed else records)
 
     def _intake(self, batch: DataFrame) -> DataFrame:
         return frame_intake(batch, self.cameras)

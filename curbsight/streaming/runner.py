@@ -1,31 +1,50 @@
-"""Starting and finishing streams whose output is written batch by batch."""
+"""Starting streams whose output is written batch by batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchWriter = Callable[[DataFrame, int], None]
+from curbsight.sources.tables import Commit, Table
 
+_BATCH = "batch"
 
-def start(
-    stream: DataFrame, write: BatchWriter, output: str, every: str | None, mode: str = "append"
+
+def start_stream(
+    stream: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    output: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand the stream's batches to ``write``, keeping its progress in ``OUTPUT/checkpoint``.
+    """Hand each batch and a label for it to ``write``, keeping progress in ``OUTPUT/checkpoint``.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped; without, it works
-    through the input that is there and ends. After a stop the last batch may be handed over again.
+    through the input that is there and ends. After a stop, the last batch may be handed over again
+    under the same label. A stream that starts from a new checkpoint gets new labels.
     """
+
+    def write_labelled(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{_BATCH}-{batch_id}-{query_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(write)
+        .foreachBatch(write_labelled)
         .trigger(**trigger)
         .start()
     )
 
 
-def batch_label(batch_id: int) -> str:
-    """The label by which a table recognises a batch that it has already stored."""
-    return f"batch-{batch_id}"
+def earlier_attempt(table: Table, label: str) -> Commit | None:
+    """The write by which a batch is already in ``table``. Only the latest batch can come again."""
+    latest = next((commit for commit in table.commits() if commit.label.startswith(_BATCH)), None)
+    return latest if latest and latest.label == label else None
+
+
+def append_once(table: Table, rows: DataFrame, label: str) -> None:
+    """Append a batch's rows, unless an earlier attempt did."""
+    if not earlier_attempt(table, label):
+        table.append(rows, label)

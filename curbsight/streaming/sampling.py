@@ -21,7 +21,7 @@ from curbsight.operators.sampling import (
     sample_frames,
 )
 from curbsight.sources.tables import Table
-from curbsight.streaming.runner import batch_label, start
+from curbsight.streaming.runner import append_once, earlier_attempt, start_stream
 from curbsight.workspace import materialize
 
 
@@ -34,7 +34,7 @@ class Throttle:
 
     def has_finished(self, label: str) -> bool:
         """Whether the clocks have already moved past this batch."""
-        return self.clocks.has(label)
+        return earlier_attempt(self.clocks, label) is not None
 
     @contextmanager
     def sampling(self, frames: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -42,7 +42,7 @@ class Throttle:
 
         A batch that fails before then is sampled from the same clocks when it comes again.
         """
-        if self.clocks.commits():
+        if self.clocks.exists():
             frames = resume_from(frames, self.clocks.read())
         kept = materialize(sample_frames(frames, self.interval))
         yield kept
@@ -62,16 +62,14 @@ class SampledFrames:
 
     def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume sampling a stream of frames."""
-        return start(frames.select(*FRAME_KEYS), self.write_batch, self.output, every)
+        return start_stream(frames.select(*FRAME_KEYS), self.write_batch, self.output, every)
 
-    def write_batch(self, frames: DataFrame, batch_id: int) -> None:
+    def write_batch(self, frames: DataFrame, label: str) -> None:
         """Sample one batch and append the kept frames, unless that has been done."""
-        label = batch_label(batch_id)
         if self.throttle.has_finished(label):
             return
         with self.throttle.sampling(materialize(drop_late_arrivals(frames)), label) as kept:
-            if not self.table.has(label):
-                self.table.append(kept, label)
+            append_once(self.table, kept, label)
 
     def read(self) -> DataFrame:
         """The keys of the frames kept so far."""

@@ -15,10 +15,11 @@ from curbsight.functions.counts import averages, totals
 from curbsight.functions.times import slot_start
 from curbsight.operators.cameras import details
 from curbsight.operators.reports import widen_labels, widen_records
+from curbsight.operators.skew import drop_nearby_copies
 from curbsight.operators.timeline import MAX_GAP, activity_slots, capture_sessions
 from curbsight.schemas import CHART_CLASSES, HOURLY_CLASSES
 from curbsight.sources.tables import KeyedTable
-from curbsight.streaming.runner import start
+from curbsight.streaming.runner import start_stream
 
 
 class StreamedSummary(ABC):
@@ -43,11 +44,11 @@ class StreamedSummary(ABC):
         summary = self.summarise(stream)
         no_rows = stream.sparkSession.createDataFrame([], summary.schema)
         self.table.declare(self.describe(no_rows).schema)
-        return start(summary, self.write_batch, self.output, every, mode="update")
+        return start_stream(summary, self.write_batch, self.output, every, mode="update")
 
-    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store one batch's changed rows."""
-        self.table.upsert(self.describe(changed), batch_id)
+    def write_batch(self, changed: DataFrame, _label: str) -> None:
+        """Store one batch's changed rows. They hold running totals, so a repeat does no harm."""
+        self.table.upsert(self.describe(changed))
 
     def read(self) -> DataFrame:
         """The summary as of the last stored batch."""
@@ -113,7 +114,7 @@ class WindowCounts(StreamedSummary):
         classes = ("person", "car", "bus", "truck")
         peaks = [F.max(label).alias(f"max_{label}") for label in ("person", "car")]
         return (
-            widen_records(stream, classes, missing_as_zero=True)
+            drop_nearby_copies(widen_records(stream, classes, missing_as_zero=True))
             .dropDuplicates(["record_id"])
             .withColumn("window_start", slot_start(F.col("captured_at"), self.length))
             .groupBy(*self.keys)

@@ -5,7 +5,7 @@ import pytest
 
 from curbsight.session import build_session
 from tests import awkward
-from tests.support import DataFolder, settings
+from tests.support import AS_ON_A_CLUSTER, DataFolder, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +30,10 @@ def odd(spark, tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data(request):
-    """The ordinary data and the awkward data in turn."""
-    return request.getfixturevalue(request.param)
+def data(spark, request):
+    """The ordinary data, and then the awkward data under the settings of a cluster."""
+    with settings(spark, AS_ON_A_CLUSTER if request.param == "odd" else {}):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -49,5 +50,5 @@ def output(tmp_path):
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Make every table count as large, as it would on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -22,6 +22,12 @@ from curbsight.sources.catalog import read_table, stream_table
 
 MONDAY = datetime(2025, 6, 2)
 
+# No table is small enough to broadcast, and the time zone has daylight saving.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def at(seconds=0, **later):
     """A time counted from midnight on a Monday."""

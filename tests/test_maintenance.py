@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbsight.operators.changes import CAMERA_DELETION, RESULT_DELETION
@@ -11,7 +12,7 @@ from curbsight.queries import maintenance as queries
 from curbsight.queries.logs import reconcile_result_logs, restore_results_from_logs
 from curbsight.sources.tables import Table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at, table
 
 
 def written(spark, output, name):
@@ -55,6 +56,14 @@ def test_deletions_report_keyless_requests_and_can_be_repeated(spark, odd, outpu
         assert sorted(row.request_id for row in rejected.collect()) == keyless
 
 
+def test_a_single_deletion_matches_either_key_and_needs_one(spark):
+    results = table(spark, "results", [(1, 1, at()), (2, 1, at()), (3, 2, at()), (4, None, at())])
+    survivors = RESULT_DELETION.without(results, camera_id=2, result_id=1)
+    assert_same_rows(survivors.select("id"), [(2,), (4,)])
+    with pytest.raises(ValueError, match="camera_id, result_id"):
+        RESULT_DELETION.without(results, camera_id=0, result_id=None)
+
+
 def test_deduplication_keeps_the_first_row_whole(odd, output):
     results = odd.read("results").withColumn("image", F.col("id").cast("string").cast("binary"))
     kept = maintenance.dedupe_results(results, output)

@@ -29,7 +29,7 @@ def test_a_table_shows_only_completed_writes(spark, output, monkeypatch):
     fail_once(monkeypatch, files, "touch")
     with pytest.raises(InterruptedError):
         numbers.append(spark.range(5, 9), "second")
-    assert numbers.has("first") and not numbers.has("second")
+    assert [commit.label for commit in numbers.commits()] == ["first"]
     numbers.append(spark.range(2, 3), "second")
     assert_same_rows(Table(spark, output).read(), spark.range(3))
 
@@ -46,8 +46,8 @@ def test_upserts_keep_the_latest_row_through_compaction_and_repeats(spark, outpu
     latest = KeyedTable(spark, output, ["id"], max_commits=3)
     for revision in [0, 1, 2, 2, 3, 4]:
         changed = spark.range(revision, revision + 2).withColumn("value", F.lit(revision))
-        latest.upsert(changed, revision)
-    assert len(latest.log.commits()) < 3
+        latest.upsert(changed)
+    assert len(list(latest.log.commits())) < 3
     assert_same_rows(latest.read(), [(key, min(key, 4)) for key in range(6)])
 
 
@@ -149,3 +149,4 @@ def test_landed_files_keep_their_literal_paths(spark, tmp_path):
         (file,) = read(spark, str(tmp_path)).collect()
         assert file.file_path.endswith(f"/data/{street}/{name}")
         assert file[-1] in ("[\n]", b"[\n]")
+    assert landed_files.log_files(spark, f"{tmp_path}/data/New Street").isEmpty()

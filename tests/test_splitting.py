@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbsight.operators.components import connected_components
 from curbsight.operators.numbering import with_position
-from curbsight.operators.skew import fits_broadcast, lookup
+from curbsight.operators.skew import drop_nearby_copies, fits_broadcast, lookup, selective_lookup
 from curbsight.operators.timeline import congestion_episodes, rolling_traffic
 from curbsight.operators.tracking import track_stationary_objects
 from curbsight.queries.boxes import TRACK_STATIONARY_OBJECTS_SQL
@@ -38,6 +38,16 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, nothing_fits_b
     assert max(rows_per_task.values()) < 30_000 / 10
 
 
+def test_a_selective_lookup_loses_no_match(skewed, nothing_fits_broadcast):
+    facts, table = skewed
+    assert_same_rows(selective_lookup(facts, table, "key"), facts.join(table, "key"))
+
+
+def test_copies_are_thinned_out_where_they_lie(spark):
+    copies = spark.range(0, 8000, numPartitions=2).selectExpr("id % 2 AS id")
+    assert_same_rows(drop_nearby_copies(copies), [(0,), (1,)] * 2)
+
+
 def test_only_a_small_table_fits_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

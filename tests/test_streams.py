@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,7 +100,7 @@ def test_live_ingest_survives_a_stop_at_each_step_and_a_replay(
 ):
     frames, cameras = brute_force.in_capture_order(odd.rows("frames")), odd.rows("cameras")
     folder.land(cameras=cameras)
-    steps = [(ResultTable, "add"), (StreetLogs, "append"), (Table, "replace")]
+    steps = [(ResultTable, "append"), (StreetLogs, "append"), (Table, "replace")]
     for part, step in zip(thirds(frames), steps, strict=True):
         fail_once(monkeypatch, *step)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -139,6 +140,14 @@ def test_a_broken_or_unknown_video_feed_stops_no_other(spark, folder, output):
     )
 
 
+def test_the_clocks_outlive_the_checkpoint(folder, output):
+    folder.land(frames=[(1, 1, at(0)), (2, 1, at(70))]).run(streams.stream_sample_frames, output)
+    Path(output, "checkpoint").rename(Path(output, "retired_checkpoint"))
+    folder.land(frames=[(3, 1, at(120)), (4, 1, at(130))])
+    kept = folder.run(streams.stream_sample_frames, output)
+    assert_same_rows(kept, [(2, 1, at(70)), (4, 1, at(130))])
+
+
 def test_the_sampling_interval_is_a_parameter(spark, folder, output):
     for batch, seconds in enumerate([[0, 9], [3, 10, 15], [19, 20]]):
         folder.land(frames=[(100 * batch + second, 1, at(second)) for second in seconds])
