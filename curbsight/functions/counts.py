@@ -52,11 +52,11 @@ def label_rows(classes: Sequence[str], **measures: str) -> Column:
     ``label_rows(["car", "bus"], total="sum_{}")`` reads ``sum_car`` and ``sum_bus`` as ``total``.
     """
 
-    def row(label: str) -> Column:
-        values = [F.col(source.format(label)).alias(name) for name, source in measures.items()]
-        return F.struct(F.lit(label).alias("label"), *values)
+    def row(label: str) -> str:
+        values = [f"`{source.format(label)}` AS {name}" for name, source in measures.items()]
+        return f"struct('{label}' AS label, {', '.join(values)})"
 
-    return F.inline(F.array(*map(row, classes)))
+    return F.expr(f"inline(array({', '.join(map(row, classes))}))")
 
 
 def averages(classes: Sequence[str]) -> list[Column]:

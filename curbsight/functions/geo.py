@@ -1,9 +1,12 @@
 """Positions on a spherical Earth."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+AXES = ("x", "y", "z")
 
 
 def is_valid_position(latitude: Column, longitude: Column) -> Column:
@@ -32,3 +35,22 @@ def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:
         "y": from_axis * F.sin(F.radians(longitude)),
         "z": EARTH_RADIUS_M * F.sin(F.radians(latitude)),
     }
+
+
+def cube_of(point: str, side_m: float) -> Column:
+    """The cube of a grid that holds ``point``, the name of a struct with the three axes."""
+    return F.expr(_cube(point, side_m, (0, 0, 0)))
+
+
+def cubes_around(point: str, side_m: float) -> Column:
+    """A row for each of the eight cubes that hold everything within half a side of ``point``."""
+    cubes = [_cube(point, side_m, steps, -0.5) for steps in product((0, 1), repeat=3)]
+    return F.expr(f"explode(array({', '.join(cubes)}))")
+
+
+def _cube(point: str, side_m: float, steps: tuple[int, ...], shift: float = 0) -> str:
+    indexes = [
+        f"floor({point}.{axis} / {side_m}D + {shift}D) + {step} AS {axis}"
+        for axis, step in zip(AXES, steps)
+    ]
+    return f"struct({', '.join(indexes)})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.boxes import is_workable_crop
-from curbsight.functions.geo import is_valid_position
+from curbsight.functions.geo import cartesian_m, is_valid_position
 
 
 def details(cameras: DataFrame, *columns: str) -> DataFrame:
@@ -43,9 +43,10 @@ def croppable_cameras(cameras: DataFrame) -> DataFrame:
 
 
 def placed_cameras(cameras: DataFrame) -> DataFrame:
-    """``camera_id``, ``latitude`` and ``longitude`` of the cameras with a valid position."""
-    valid = is_valid_position(F.col("latitude"), F.col("longitude"))
-    return details(cameras.where(valid), "latitude", "longitude")
+    """The cameras with a valid position, in degrees and as ``x``, ``y`` and ``z`` in metres."""
+    position = F.col("latitude"), F.col("longitude")
+    placed = details(cameras.where(is_valid_position(*position)), "latitude", "longitude")
+    return placed.withColumns(cartesian_m(*position))
 
 
 def street_cameras(cameras: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def frame_intake(frames: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def listed_frame_intake(listed: DataFrame, cameras: DataFrame) -> DataFrame:
     """:func:`frame_intake` for frames of which only the keys and ``readable`` are at hand."""
-    landed = listed.groupBy(*FRAME_KEYS, "readable").agg(F.count("*").alias("n_copies"))
+    landed = listed.groupBy(*FRAME_KEYS).agg(
+        F.count("*").alias("n_copies"), F.every("readable").alias("readable")
+    )
     status = (
         F.when(F.isnull("active"), "unknown_camera")
         .when(~F.col("active"), "superseded")
@@ -71,8 +73,9 @@ def listed_frame_intake(listed: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def croppable_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """The readable frames of cameras with a usable crop box or none, with that ``crop_list``."""
-    readable = spread(frames.where(is_readable()), "frame_id")
-    return lookup(readable, croppable_cameras(cameras), "camera_id")
+    # Readability is checked last, so that counting each camera's frames reads no pixels.
+    cropped = lookup(frames, croppable_cameras(cameras), "camera_id").where(is_readable())
+    return spread(cropped, "frame_id", source=frames)
 
 
 def crop_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:

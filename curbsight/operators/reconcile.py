@@ -8,6 +8,7 @@ first and last time per slot of ``max_delay``, and each row of the other looks u
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +51,19 @@ def results_in_logged_periods(
     return with_parsed(logged, "signature", canonical_counts(counts))
 
 
-def mark_stored(
-    records: DataFrame, results: DataFrame, max_delay: timedelta = MAX_DELAY
-) -> DataFrame:
-    """Add ``matched`` to timed records: whether one of the results matches."""
-    return _mark_matches(records, results, max_delay, direction=+1)
+def log_only(records: DataFrame, results: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """The timed records that none of the results matches."""
+    return _unmatched(records, results, max_delay, direction=+1)
 
 
-def mark_logged(
+def table_only(
     results: DataFrame, records: DataFrame, max_delay: timedelta = MAX_DELAY
 ) -> DataFrame:
-    """Add ``matched`` to results in logged periods: whether one of the records matches."""
-    return _mark_matches(results, records, max_delay, direction=-1)
+    """The results in logged periods that none of the records matches."""
+    return _unmatched(results, records, max_delay, direction=-1)
 
 
-def _mark_matches(
+def _unmatched(
     rows: DataFrame, others: DataFrame, max_delay: timedelta, direction: int
 ) -> DataFrame:
     """Look ``max_delay`` ahead of each row, or behind it, for another with the same counts.
@@ -91,22 +90,13 @@ def _mark_matches(
 
     return (
         lookup(rows.withColumn("slot", own_slot), summaries, keys, "left")
-        .withColumn("matched", F.coalesce(F.exists("nearest", is_in_reach), F.lit(False)))
-        .drop("slot", "nearest")
+        .where(~F.coalesce(F.exists("nearest", is_in_reach), F.lit(False)))
+        .select(*rows.drop("signature").columns)
     )
 
 
-def drift_by_street(marked_records: DataFrame, marked_results: DataFrame) -> DataFrame:
-    """Per street with a log: how many records and results there are, and how many lack a match."""
-    logged, matched = F.col("logged"), F.col("matched")
-    return (
-        marked_records.select("street", "matched", F.lit(True).alias("logged"))
-        .union(marked_results.select("street", "matched", F.lit(False)))
-        .groupBy("street")
-        .agg(
-            F.count_if(logged).alias("n_logged"),
-            F.count_if(logged & ~matched).alias("n_log_only"),
-            F.count_if(~logged).alias("n_stored"),
-            F.count_if(~logged & ~matched).alias("n_table_only"),
-        )
-    )
+def count_by_street(**tables: DataFrame) -> DataFrame:
+    """Per street, the number of rows in each of the tables, under that table's name."""
+    tagged = [rows.select("street", F.lit(name).alias("kind")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, tagged).groupBy("street").agg(*counts)

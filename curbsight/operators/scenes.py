@@ -5,13 +5,10 @@ at that hour, as in a jam or a crowd. The *placement* is off when the boxes lie
 another size than usual, as after the camera was knocked. Both are measured in standard deviations.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.boxes import area, centre
-from curbsight.functions.counts import totals
 from curbsight.functions.json_text import parse_whole
 from curbsight.operators.reports import counted_results
 from curbsight.operators.skew import lookup, spread
@@ -25,14 +22,6 @@ _PRIOR_RESULTS = 5
 _LEAST_VARIANCE = 1.0
 
 
-@dataclass(frozen=True)
-class SceneModel:
-    """What is normal: ``cameras`` has a row per camera, and ``hours`` one per camera and hour."""
-
-    cameras: DataFrame
-    hours: DataFrame
-
-
 def scene_features(results: DataFrame) -> DataFrame:
     """Per countable result: its counts, and the mean centre and extent of its ``n_boxes`` boxes.
 
@@ -55,27 +44,39 @@ def scene_features(results: DataFrame) -> DataFrame:
     )
 
 
-def learn_scenes(features: DataFrame) -> SceneModel:
-    """Summarise scene features into each camera's usual counts and placement."""
-    n_boxes = F.col("n_boxes")
-    placement = []
+def learn_scenes(features: DataFrame) -> DataFrame:
+    """What is normal for each camera at each of the 24 hours.
+
+    ``usual_CLASS`` is the expected count. Each placement measure has a ``usual_`` value and the
+    ``variance_`` of a single box, which are the same at all hours.
+    """
+    moments = ["count(*) AS n", "sum(n_boxes) AS n_boxes", "count(extent) AS n_with_boxes"]
+    moments += [f"sum({label}) AS {label}" for label in TARGET_CLASSES]
+    levels = [f"sum({label}) / sum(n) AS level_{label}" for label in TARGET_CLASSES]
+    placement = {}
     for name in _PLACEMENT:
-        total = F.sum(n_boxes * F.col(name))
-        mean = F.try_divide(total, F.sum(n_boxes))
+        moments += [f"sum(n_boxes * pow({name}, {power})) AS {name}_{power}" for power in (1, 2)]
+        mean = f"try_divide(sum({name}_1), sum(n_boxes))"
         # A mean of n boxes has 1/n of one box's variance, so its squared deviation counts n times.
-        scatter = F.sum(n_boxes * F.col(name) * F.col(name)) - total * mean
-        variance = F.greatest(F.try_divide(scatter, F.count(name)), F.lit(_LEAST_VARIANCE))
-        placement += [mean.alias(f"usual_{name}"), variance.alias(f"variance_{name}")]
-    usual_counts = [F.avg(label).alias(f"usual_{label}") for label in TARGET_CLASSES]
-    return SceneModel(
-        cameras=features.groupBy("camera_id").agg(*usual_counts, *placement),
-        hours=features.groupBy("camera_id", "hour").agg(
-            F.count("*").alias("n_results"), *totals(TARGET_CLASSES)
-        ),
+        variance = f"try_divide(sum({name}_2) - sum({name}_1) * {mean}, sum(n_with_boxes))"
+        placement[f"usual_{name}"] = mean
+        placement[f"variance_{name}"] = f"greatest({variance}, {_LEAST_VARIANCE})"
+    usual_counts = [
+        f"(zeroifnull({label}) + {_PRIOR_RESULTS} * level_{label})"
+        f" / (zeroifnull(n) + {_PRIOR_RESULTS}) AS usual_{label}"
+        for label in TARGET_CLASSES
+    ]
+    hours = materialize(features.groupBy("camera_id", "hour").agg(*map(F.expr, moments)))
+    return (
+        hours.groupBy("camera_id")
+        .agg(*map(F.expr, levels), *[F.expr(sql).alias(name) for name, sql in placement.items()])
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .join(hours, ["camera_id", "hour"], "left")
+        .selectExpr("camera_id", "hour", *usual_counts, *placement)
     )
 
 
-def score_scenes(features: DataFrame, model: SceneModel, threshold: float = 4.0) -> DataFrame:
+def score_scenes(features: DataFrame, model: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score the scenes of the cameras that ``model`` knows.
 
     ``score`` is the larger of ``mix_score`` and ``placement_score``, ``reason`` names the class or
@@ -83,10 +84,8 @@ def score_scenes(features: DataFrame, model: SceneModel, threshold: float = 4.0)
     """
 
     def count_deviation(label: str) -> str:
-        evidence = f"zeroifnull(sum_{label}) + {_PRIOR_RESULTS} * usual_{label}"
-        expected = f"({evidence}) / (zeroifnull(n_results) + {_PRIOR_RESULTS})"
         # Anscombe's transform gives a Poisson count a variance of about 1, whatever its mean.
-        return f"2 * abs(sqrt({label} + 3 / 8) - sqrt({expected} + 3 / 8))"
+        return f"2 * abs(sqrt({label} + 3 / 8) - sqrt(usual_{label} + 3 / 8))"
 
     def placement_deviation(name: str) -> str:
         return f"zeroifnull(abs({name} - usual_{name}) * sqrt(n_boxes / variance_{name}))"
@@ -95,10 +94,9 @@ def score_scenes(features: DataFrame, model: SceneModel, threshold: float = 4.0)
         entries = [f"struct({value} AS score, '{k}' AS reason)" for k, value in deviations.items()]
         return F.greatest(*map(F.expr, entries))
 
-    known = lookup(features, model.cameras, "camera_id")
     overall = F.greatest("mix", "placement")
     return (
-        lookup(known, model.hours, ["camera_id", "hour"], "left")
+        lookup(features, model, ["camera_id", "hour"])
         .withColumn("mix", worst({label: count_deviation(label) for label in TARGET_CLASSES}))
         .withColumn("placement", worst({name: placement_deviation(name) for name in _PLACEMENT}))
         .select(
@@ -117,4 +115,4 @@ def score_scenes(features: DataFrame, model: SceneModel, threshold: float = 4.0)
 def score_unusual_scenes(results: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score every countable result against its own camera's history."""
     features = materialize(scene_features(results))
-    return score_scenes(features, learn_scenes(features), threshold)
+    return score_scenes(features, materialize(learn_scenes(features)), threshold)

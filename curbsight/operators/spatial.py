@@ -1,41 +1,40 @@
-"""Cameras in space: density per map cell, pairs of neighbours, and neighbourhoods."""
+"""Cameras in space: traffic density per map cell, and pairs of neighbouring cameras."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.counts import averages
-from curbsight.functions.geo import cartesian_m, haversine_m
+from curbsight.functions.geo import cube_of, cubes_around, haversine_m
 from curbsight.operators.cameras import placed_cameras
-from curbsight.operators.components import connected_components
 from curbsight.operators.reports import counted_results
 from curbsight.operators.rhythm import hourly_means
 from curbsight.operators.skew import lookup, shuffle_partitions
-from curbsight.workspace import materialize
 
 NEIGHBOUR_RADIUS_M = 500.0
 DENSITY_CLASSES = ("person", "car", "bus")
 
-_AXES = ("x", "y", "z")
-# Covers the rounding error of Earth-centred coordinates many times over.
-_SLACK_M = 1e-6
 
-
-def _camera_means(results: DataFrame, classes: Sequence[str]) -> DataFrame:
+def camera_means(results: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Each camera's ``n_results`` and its mean count, zeros included, under each class's name."""
     means = [F.avg(label).alias(label) for label in classes]
     counted = counted_results(results, classes)
     return counted.groupBy("camera_id").agg(F.count("*").alias("n_results"), *means)
 
 
-def _points(cameras: DataFrame) -> DataFrame:
-    return placed_cameras(cameras).withColumns(cartesian_m(F.col("latitude"), F.col("longitude")))
-
+def grid_sides(points: DataFrame, reach_m: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``cube`` in which any two points within ``reach_m`` meet once.
 
-def _cube(side: float) -> Column:
-    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
+    As struct ``a``, a point visits the cubes around it. As struct ``b``, it sits in its own.
+    """
+    # The spare metre keeps rounding errors from losing a pair at the limit.
+    side = 2 * reach_m + 1
+    point = F.struct(*points.columns)
+    return (
+        points.select(point.alias("a")).withColumn("cube", cubes_around("a", side)),
+        points.select(point.alias("b")).withColumn("cube", cube_of("b", side)),
+    )
 
 
 def grid_density(
@@ -47,7 +46,7 @@ def grid_density(
     """Mean counts per map cell. Every camera weighs the same, however often it reports."""
     return (
         placed_cameras(cameras)
-        .join(_camera_means(results, classes), "camera_id")
+        .join(camera_means(results, classes), "camera_id")
         .groupBy(
             F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_lat"),
             F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_lon"),
@@ -60,24 +59,6 @@ def grid_density(
     )
 
 
-def _on_grid(points: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join on ``cube`` in which any two points within ``reach`` meet once.
-
-    As struct ``b``, a point sits in its own cube. As struct ``a``, it visits the eight cubes that
-    its surroundings can touch.
-    """
-    side = 2 * (reach + _SLACK_M)
-    whole = F.struct(*points.columns)
-    visitors = points.select(whole.alias("a"))
-    for axis in _AXES:
-        lower = F.floor(F.col("a")[axis] / side - 0.5)
-        visitors = visitors.withColumn(axis, F.explode(F.array(lower, lower + 1)))
-    return (
-        visitors.select("a", F.struct(*_AXES).alias("cube")),
-        points.select(whole.alias("b"), _cube(side).alias("cube")),
-    )
-
-
 def nearby_pairs(
     cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, shard_size: int = 256
 ) -> DataFrame:
@@ -86,7 +67,7 @@ def nearby_pairs(
     The candidates are within a constant factor of the answer. A crowded cube is split into shards
     of about ``shard_size`` cameras, so that its pairs come from many tasks.
     """
-    visitors, residents = _on_grid(_points(cameras), radius_m)
+    visitors, residents = grid_sides(placed_cameras(cameras), radius_m)
     shards = residents.groupBy("cube").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
@@ -137,94 +118,3 @@ def nearby_correlation(
         .groupBy("camera_a", "camera_b", "distance_m")
         .agg(n_hours.cast("int").alias("n_hours"), F.when(defined, pearson).alias("correlation"))
     )
-
-
-def camera_neighbourhoods(
-    cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, direct_pairs: int = 4096
-) -> DataFrame:
-    """Group the cameras that chains of neighbours connect; the lowest id names each group.
-
-    Space is cut into cells so small that all cameras in one are neighbours. Only the links between
-    cells are then needed, and a crowd of cameras never turns into its pairs.
-    """
-    side = (radius_m * 0.999) / 3**0.5
-    points = _points(cameras).withColumn("cube", _cube(side))
-    cells = points.groupBy("cube").agg(F.min("camera_id").alias("cell"))
-    members = materialize(lookup(points, cells, "cube").drop("cube"))
-    links = _cell_links(members, side, radius_m, direct_pairs)
-    joined = materialize(connected_components(links).toDF("cell", "component"))
-    return lookup(members, joined, "cell", "left").select(
-        "camera_id", F.coalesce("component", "cell").alias("neighbourhood_id")
-    )
-
-
-def _cell_links(members: DataFrame, side: float, radius_m: float, direct_pairs: int) -> DataFrame:
-    """The pairs of cells ``(a, b)`` that have two cameras within ``radius_m`` of each other.
-
-    Two patches of space, at first whole cells, are apart if their bounding boxes are, and linked
-    if one camera picked from each is near enough. Otherwise their cameras are compared if that
-    takes at most ``direct_pairs`` comparisons, or else both are cut up and the parts judged alike.
-    """
-    visitors, residents = _on_grid(_patches(members, side), 3 * radius_m)
-    pairs = visitors.join(residents, "cube").where("a.cell < b.cell").select("a", "b")
-    near = haversine_m(F.col("a"), F.col("b")) <= radius_m
-    cells = {"cell_a": F.col("a.cell"), "cell_b": F.col("b.cell")}
-    few = F.col("a.n") * F.col("b.n") <= direct_pairs
-    links = []
-    for depth in count():
-        pairs = materialize(pairs.where(_box_gap() <= radius_m + _SLACK_M).withColumns(cells))
-        patch_side = side / 4**depth
-        direct = few | F.lit(patch_side < _SLACK_M)
-        compared = _members_of(pairs.where(~near & direct), members, patch_side)
-        linked = pairs.where(near).select("cell_a", "cell_b")
-        links += [linked, compared.where(near).select("cell_a", "cell_b")]
-        undecided = pairs.where(~near & ~direct)
-        if undecided.isEmpty():
-            return reduce(DataFrame.union, links).distinct().toDF("a", "b")
-        undecided = lookup(undecided, linked.distinct(), ["cell_a", "cell_b"], "anti")
-        pairs = _members_of(undecided, _patches(members, patch_side / 4), patch_side)
-
-
-def _patches(members: DataFrame, side: float) -> DataFrame:
-    """One of the cameras in each cube of ``side``, with their number and their bounding box."""
-    bounds = [F.min(axis).alias(f"min_{axis}") for axis in _AXES]
-    bounds += [F.max(axis).alias(f"max_{axis}") for axis in _AXES]
-    picked = [F.min_by(name, "camera_id").alias(name) for name in members.drop("camera_id").columns]
-    return (
-        members.groupBy(_cube(side).alias("patch"))
-        .agg(F.count("*").alias("n"), *picked, *bounds)
-        .drop("patch")
-    )
-
-
-def _box_gap() -> Column:
-    """The shortest straight line between the bounding boxes of the patches ``a`` and ``b``."""
-    gaps = [f"pow(greatest(a.min_{v} - b.max_{v}, b.min_{v} - a.max_{v}, 0), 2)" for v in _AXES]
-    return F.sqrt(F.expr(" + ".join(gaps)))
-
-
-def _members_of(pairs: DataFrame, parts: DataFrame, side: float) -> DataFrame:
-    """Replace the patches ``a`` and ``b``, cubes of ``side``, by each of the parts within them."""
-    for end in ("a", "b"):
-        within = parts.select(_cube(side).alias("patch"), F.struct(*parts.columns).alias(end))
-        patch = F.struct(*[F.floor(F.col(end)[axis] / side).alias(axis) for axis in _AXES])
-        pairs = lookup(within, pairs.withColumn("patch", patch).drop(end), "patch").drop("patch")
-    return pairs
-
-
-def neighbourhood_density(
-    results: DataFrame,
-    cameras: DataFrame,
-    radius_m: float = NEIGHBOUR_RADIUS_M,
-    classes: Sequence[str] = DENSITY_CLASSES,
-) -> DataFrame:
-    """Each camera's neighbourhood, with its size and the mean of its cameras' mean counts."""
-    members = camera_neighbourhoods(cameras, radius_m)
-    density = (
-        members.join(_camera_means(results, classes), "camera_id", "left")
-        .groupBy("neighbourhood_id")
-        .agg(F.count("*").alias("n_cameras"), *averages(classes))
-    )
-    return lookup(members, materialize(density), "neighbourhood_id").select(
-        "camera_id", *density.columns
-    )

@@ -36,7 +36,7 @@ def rolling_traffic(results: DataFrame, length: timedelta = timedelta(minutes=15
     frame would revisit every row of every window. Results with equal times are folded together
     first and share their answer.
     """
-    counts = _vehicle_counts(results)
+    counts = materialize(_vehicle_counts(results))
     time = F.col("created_at")
     instants = (
         counts.groupBy("camera_id", "created_at")
@@ -80,7 +80,7 @@ def congestion_episodes(
     ends a run. Runs are found within blocks of ``block_rows`` numbers, and the two at a block's
     edges are then joined to their neighbours.
     """
-    ordered = with_position(_vehicle_counts(results).orderBy("camera_id", "created_at", "id"))
+    ordered = with_position(_vehicle_counts(results.orderBy("camera_id", "created_at", "id")))
     usual = materialize(ordered.groupBy("camera_id").agg(F.avg("vehicles").alias("usual")))
     heavy = lookup(ordered, usual, "camera_id").where(F.col("vehicles") > factor * F.col("usual"))
     single_runs = heavy.selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbsight.operators import spatial
+from curbsight.operators import neighbourhoods, spatial
 from curbsight.queries.shared_sql import COUNTED_RESULTS
 from curbsight.sources.catalog import read_tables
 
@@ -56,7 +56,8 @@ FROM neighbours LEFT JOIN shared USING (camera_a, camera_b) WHERE camera_a < cam
 
 def camera_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cameras by chains of 500-metre steps, and give each group's average density."""
-    return spatial.neighbourhood_density(*read_tables(spark, data_dir, "results", "cameras"))
+    tables = read_tables(spark, data_dir, "results", "cameras")
+    return neighbourhoods.neighbourhood_density(*tables)
 
 
 CAMERA_NEIGHBOURHOODS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curbsight.sources.tables import Commit, Table
+from curbsight.workspace import scratch_scope
 
 _BATCH = "batch"
 
@@ -25,8 +26,10 @@ def start_stream(
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{_BATCH}-{batch_id}-{query_id}")
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
+            write(batch, f"{_BATCH}-{batch_id}-{query_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsight.sources import files
 
+_scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -27,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that lasts as long as the application.
+    """Compute ``rows`` once, into a scratch table that lasts until the application or scope ends.
 
     Like a checkpoint this cuts the lineage. Being Parquet, it also lets each reader prune columns
     and tells the optimizer the true size.
@@ -37,4 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     system, written = files.locate(spark, path)
     system.deleteOnExit(written)
+    _scoped_scratch.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables made inside, so that a stream doesn't pile them up."""
+    made_here = []
+    outer = _scoped_scratch.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for path in made_here:
+            system, written = files.locate(spark, path)
+            system.cancelDeleteOnExit(written)
+            system.delete(written, True)

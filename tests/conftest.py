@@ -10,8 +10,9 @@ from tests.support import AS_ON_A_CLUSTER, DataFolder, settings
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 
 from curbsight.plans import ingest
 from curbsight.queries import ingest as queries
@@ -76,6 +77,21 @@ def test_backfill_completes_after_a_stop_and_then_adds_nothing(spark, odd, outpu
     assert_logged_once(spark, output, expected, odd.rows("cameras"))
 
 
+def test_tasks_that_die_and_are_tried_again_store_each_frame_once(spark, odd, output):
+    class DiesOnItsFirstAttempt:
+        class_names = STAND_IN.class_names
+
+        def load(self):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost by the test")
+            return STAND_IN.load()
+
+    stored = odd.run(queries.ingest_backfill, output, DiesOnItsFirstAttempt())
+    expected = brute_force.ingested(odd.rows("frames"), odd.rows("cameras"))
+    assert_same_rows(stored.drop("id", "image_sha256"), expected)
+    assert len(stored_results(spark, output)) == len(expected)
+
+
 def test_ingest_and_report_after_a_stop_between_the_stages(spark, odd, folder, output, monkeypatch):
     fail_once(monkeypatch, ingest, "run_analysis")
     with pytest.raises(InterruptedError):

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbsight.functions.geo import EARTH_RADIUS_M
-from curbsight.operators.spatial import camera_neighbourhoods, nearby_correlation, nearby_pairs
+from curbsight.operators.neighbourhoods import camera_neighbourhoods
+from curbsight.operators.spatial import nearby_correlation, nearby_pairs
 from curbsight.queries.places import CAMERA_NEIGHBOURHOODS_SQL, NEARBY_CAMERA_CORRELATION_SQL
 from tests.support import DataFolder, assert_same_rows, at, table
 
