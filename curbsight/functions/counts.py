@@ -36,8 +36,8 @@ def fail_if_malformed(parsed: Column, labels: Column) -> Column:
 
 
 def canonical_counts(counts: Column) -> Column:
-    """A text that is equal for two count maps exactly if they hold the same keys and counts."""
-    return F.to_json(F.sort_array(F.map_entries(counts)))
+    """A join key that is equal for two count maps exactly if they hold the same entries."""
+    return F.sort_array(F.map_entries(counts))
 
 
 def entry_counts(entries: Column, classes: Sequence[str]) -> dict[str, Column]:

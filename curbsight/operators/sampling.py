@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from curbsight.functions.times import floor_div, micros, slot, span_micros
 from curbsight.operators.components import chain_ends
-from curbsight.operators.skew import lookup
+from curbsight.operators.skew import crowded_slots, lookup
 from curbsight.workspace import materialize
 
 CAPTURE_INTERVAL = timedelta(minutes=1)
@@ -52,9 +52,9 @@ def sample_frames(
     span = slot(F.col("captured_at"), length).alias("span")
     frames = frames.select(*FRAME_KEYS)
 
-    crowded = frames.groupBy("camera_id", span).count().where(F.col("count") > crowded_span)
+    crowded = crowded_slots(frames, "captured_at", length, crowded_span)
     if not crowded.isEmpty():
-        cameras = materialize(crowded.select("camera_id").distinct())
+        cameras = materialize(crowded.distinct())
         reduced = _preselect(lookup(frames, cameras, "camera_id", "semi"), interval, lanes)
         frames = lookup(frames, cameras, "camera_id", "anti").unionByName(reduced)
 

@@ -1,11 +1,14 @@
 """Joins and partitioning that stay balanced when one key holds much of a table."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbsight.functions.times import slot
+
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 # Hashing puts several salted pieces into one task, so a piece is only part of a task's share.
 _PIECES_PER_TASK = 4
@@ -27,6 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _with_key_types_of(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if they have the same type."""
+    types = dict(facts.dtypes)
+    return table.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,7 +51,7 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys)
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    table = _with_key_types_of(facts, table, keys)
     sizes = facts.groupBy(key_hash.alias("_hot_key")).count()
     piece = sizes.agg(F.sum("count") / (shuffle_partitions(facts) * _PIECES_PER_TASK)).scalar()
     pieces = sizes.select("_hot_key", F.ceil(F.col("count") / piece).alias("_salts"))
@@ -69,13 +78,19 @@ def selective_lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if not fits_broadcast(table):
         word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
         bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
-        keys = table.select(F.col(key).cast(facts.schema[key].dataType))
+        keys = _with_key_types_of(facts, table, [key])
         bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
         facts = facts.join(F.broadcast(bitmap), is_set, "semi")
     return lookup(facts, table, key)
 
 
+def crowded_slots(rows: DataFrame, time: str, length: timedelta, limit: int) -> DataFrame:
+    """The ``camera_id`` of every slot of ``length`` in which a camera has over ``limit`` rows."""
+    sizes = rows.groupBy("camera_id", slot(F.col(time), length)).count()
+    return sizes.where(F.col("count") > limit).select("camera_id")
+
+
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop the rows that repeat another of their Arrow batch, without a shuffle.
 

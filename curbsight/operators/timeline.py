@@ -6,6 +6,7 @@ and only their summaries meet per camera.
 
 from collections.abc import Callable
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from curbsight.functions.times import floor_div, seconds_between, slot, slot_sta
 from curbsight.operators.cameras import active_cameras, details
 from curbsight.operators.numbering import with_position
 from curbsight.operators.reports import counted_results
-from curbsight.operators.skew import lookup
+from curbsight.operators.skew import crowded_slots, lookup
 from curbsight.schemas import VEHICLE_CLASSES
 from curbsight.workspace import materialize
 
@@ -28,23 +29,23 @@ def _vehicle_counts(results: DataFrame) -> DataFrame:
     return counted.select("id", "camera_id", "created_at", vehicles.alias("vehicles"))
 
 
-def rolling_traffic(results: DataFrame, length: timedelta = timedelta(minutes=15)) -> DataFrame:
+def rolling_traffic(
+    results: DataFrame, length: timedelta = timedelta(minutes=15), crowded_slot: int = 1_000_000
+) -> DataFrame:
     """Each result's vehicles, with the count, mean and maximum over its trailing window.
 
-    Time is cut into slots as long as the window. A window is then the start of its own slot plus
-    the end of the one before, and both are running aggregates. The work is linear, where a sliding
-    frame would revisit every row of every window. Results with equal times are folded together
-    first and share their answer.
+    Time is cut into slots. A window is the start of its own slot, the end of an earlier one, and
+    any whole slots between. The first two are running aggregates, so the work is linear, where a
+    sliding frame would revisit every row of every window. Results with equal times are folded
+    together first and share their answer.
+
+    A slot is as long as the window, or a few seconds if a camera would otherwise have more than
+    ``crowded_slot`` results in one.
     """
     counts = materialize(_vehicle_counts(results))
-    time = F.col("created_at")
-    instants = (
-        counts.groupBy("camera_id", "created_at")
-        .agg(*map(F.expr, ["count(*) AS n", "sum(vehicles) AS sum", "max(vehicles) AS max"]))
-        .withColumns({"slot": slot(time, length), "offset": time - slot_start(time, length)})
-        .withColumn("carried", F.explode(F.lit([False, True])))
-        .withColumn("slot", F.expr("slot + int(carried)"))
-    )
+    width = length
+    if not crowded_slots(counts, "created_at", length, crowded_slot).isEmpty():
+        width = timedelta(seconds=gcd(int(length.total_seconds()), 10))
     in_slot = Window.partitionBy("camera_id", "slot")
     up_to_now, from_now = in_slot.orderBy("offset"), in_slot.orderBy(F.desc("offset"))
 
@@ -54,17 +55,42 @@ def rolling_traffic(results: DataFrame, length: timedelta = timedelta(minutes=15
         return own, F.coalesce(earlier, F.lit(0))
 
     n_window = sum(parts(F.sum, "n"))
-    windows = instants.select(
-        "camera_id",
-        "created_at",
-        "carried",
-        n_window.alias("n_window"),
-        (sum(parts(F.sum, "sum")) / n_window).alias("avg_vehicles"),
-        F.greatest(*parts(F.max, "max")).alias("max_vehicles"),
-    ).where("NOT carried")
-    return lookup(counts, windows, ["camera_id", "created_at"]).select(
-        *counts.columns, "n_window", "avg_vehicles", "max_vehicles"
+    measures = {
+        "n_window": n_window,
+        "avg_vehicles": sum(parts(F.sum, "sum")) / n_window,
+        "max_vehicles": F.greatest(*parts(F.max, "max")),
+    }
+    keys = ["camera_id", "created_at"]
+    windows = _window_pieces(counts, length, width).withColumns(measures).where("NOT carried")
+    return lookup(counts, windows.select(*keys, *measures), keys).select(*counts.columns, *measures)
+
+
+def _window_pieces(counts: DataFrame, length: timedelta, width: timedelta) -> DataFrame:
+    """All that the windows ending in each ``slot`` can cover, as rows of ``n``, ``sum``, ``max``.
+
+    A window covers its slot's own instants up to its ``offset``, and the rows ``carried`` there
+    from earlier slots from that offset on.
+    """
+    time, steps = F.col("created_at"), length // width
+    sums = [*map(F.expr, ["count(*) AS n", "sum(vehicles) AS sum", "max(vehicles) AS max"])]
+    instants = (
+        counts.groupBy("camera_id", "created_at")
+        .agg(*sums)
+        .withColumns({"slot": slot(time, width), "offset": time - slot_start(time, width)})
+        .withColumn("carried", F.explode(F.lit([False, True])))
+        .withColumn("slot", F.expr(f"if(carried, slot + {steps}, slot)"))
+    )
+    if steps == 1:
+        return instants
+    between = Window.partitionBy("camera_id").orderBy("slot").rangeBetween(1 - steps, -1)
+    mergers = {"n": F.sum, "sum": F.sum, "max": F.max}
+    whole_slots = (
+        counts.groupBy("camera_id", slot(time, width).alias("slot"))
+        .agg(*sums)
+        .withColumns({name: merge(name).over(between) for name, merge in mergers.items()})
+        .withColumns({"offset": F.lit(width), "carried": F.lit(True)})
     )
+    return instants.unionByName(whole_slots, allowMissingColumns=True)
 
 
 def congestion_episodes(

@@ -27,23 +27,17 @@ def _parse(configs: DataFrame) -> DataFrame:
 
 def config_entries(configs: DataFrame) -> DataFrame:
     """One row per sound file and street. Of a street repeated in a file, the last entry counts."""
-    streets = F.map_keys("config.cameras")
-    last_of_street = F.filter(
-        F.map_entries("config.cameras"),
-        lambda entry, i: ~F.array_contains(F.slice(streets, i + 2, F.size(streets)), entry.key),
-    )
+    entries = F.posexplode("config.cameras").alias("place", "street", "entry")
     return (
         _parse(configs)
         .where("sound")
-        .select("file_path", "modified_at", "config.capture_interval", F.inline(last_of_street))
-        .select(
-            "file_path",
-            "modified_at",
-            F.col("key").alias("street"),
-            F.col("value.url").cast("string").alias("url"),
-            F.col("value.crop_bbox").alias("crop_list"),
-            "capture_interval",
+        .select("file_path", "modified_at", "config.capture_interval", entries)
+        .groupBy("file_path", "modified_at", "capture_interval", "street")
+        .agg(
+            F.max_by(F.col("entry.url").cast("string"), "place").alias("url"),
+            F.max_by("entry.crop_bbox", "place").alias("crop_list"),
         )
+        .select("file_path", "modified_at", "street", "url", "crop_list", "capture_interval")
     )
 
 

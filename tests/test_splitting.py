@@ -12,7 +12,7 @@ from curbsight.operators.skew import drop_nearby_copies, fits_broadcast, lookup,
 from curbsight.operators.timeline import congestion_episodes, rolling_traffic
 from curbsight.operators.tracking import track_stationary_objects
 from curbsight.queries.boxes import TRACK_STATIONARY_OBJECTS_SQL
-from curbsight.queries.timeline import CONGESTION_EPISODES_SQL
+from curbsight.queries.timeline import CONGESTION_EPISODES_SQL, ROLLING_TRAFFIC_SQL
 from tests.support import assert_same_rows, at, settings
 
 
@@ -83,6 +83,11 @@ def test_tracks_run_across_blocks(odd, block_rows):
     assert_same_rows(tracks, odd.sql(TRACK_STATIONARY_OBJECTS_SQL).fetchall())
 
 
+def test_moving_windows_run_across_many_short_slots(odd):
+    windows = rolling_traffic(odd.read("results"), crowded_slot=0)
+    assert_same_rows(windows, odd.sql(ROLLING_TRAFFIC_SQL).fetchall())
+
+
 def one_busy_camera(spark, n_results):
     """A result every millisecond, of which the last third all repeat one capture."""
     offset = F.make_dt_interval(secs=F.least("id", F.lit(n_results * 2 // 3)) / 1000)
@@ -100,6 +105,7 @@ def test_one_track_can_span_a_whole_busy_camera(spark):
     assert_same_rows(tracks, [(1, "car", 0, 0, 90_000, at(), at(60))])
 
 
-def test_windows_that_hold_a_whole_busy_camera_take_linear_work(spark):
-    windows = rolling_traffic(one_busy_camera(spark, 300_000))
+@pytest.mark.parametrize("crowded_slot", [1000, 1_000_000])
+def test_windows_that_hold_a_whole_busy_camera_take_linear_work(spark, crowded_slot):
+    windows = rolling_traffic(one_busy_camera(spark, 300_000), crowded_slot=crowded_slot)
     assert windows.where("n_window = if(id < 200000, id + 1, 300000)").count() == 300_000
