@@ -1,47 +1,73 @@
-"""Command line: ``python -m curbsight list`` and ``python -m curbsight run QUERY DATA_DIR``."""
+"""The command line: ``python -m curbsight --help``."""
 
-from argparse import ArgumentParser
+import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from inspect import getdoc, signature
 
 from curbsight import queries
+from curbsight.plans.maintenance import snapshot_cameras, snapshot_results
 from curbsight.session import build_session
+from curbsight.sources import files
+from curbsight.sources.jdbc import Database
 from curbsight.vision.onnx_detector import OnnxDetector
 
+PASSWORD_VARIABLE = "CURBSIGHT_DB_PASSWORD"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the queries, or run one and show or save its result."""
-    available = queries.by_name()
+    """Parse the arguments and carry out their command."""
     parser = ArgumentParser(prog="curbsight", description="Street-camera analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the queries and what each does")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+
     run = commands.add_parser("run", help="run a query over a data folder")
-    run.add_argument("query", choices=available, metavar="QUERY")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="folder of NAME.parquet tables")
+    run.add_argument("query", choices=queries.by_name(), metavar="query")
+    run.add_argument("data_dir", help="folder of input tables")
     run.add_argument("--output", help="folder for the tables, logs and reports that a job writes")
     run.add_argument("--weights", help="ONNX detector to use in place of the stand-in")
     run.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
-    run.add_argument("--master", help="Spark master, unless spark-submit names one")
+    run.set_defaults(command=_run)
+
+    snapshot = commands.add_parser("snapshot", help="copy cameras and results out of a database")
+    snapshot.add_argument("url", help="JDBC url")
+    snapshot.add_argument("output", help="folder for the tables")
+    snapshot.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
+    snapshot.add_argument("--readers", type=int, default=8, help="parallel connections")
+    snapshot.set_defaults(command=_snapshot)
+
     chosen = parser.parse_args(arguments)
+    chosen.command(chosen)
 
-    if chosen.command == "list":
-        for name, query in available.items():
-            print(f"{name:28}{getdoc(query)}")
-        return
 
-    query, options = available[chosen.query], {}
+def _list(_: Namespace) -> None:
+    for name, query in queries.by_name().items():
+        print(f"{name:28}{getdoc(query)}")
+
+
+def _run(chosen: Namespace) -> None:
+    query, options = queries.by_name()[chosen.query], {}
+    spark = build_session(chosen.master)
     if chosen.output:
         options["output"] = chosen.output
     if chosen.weights:
-        options["detector"] = OnnxDetector(chosen.weights)
+        options["detector"] = OnnxDetector(files.full_uri(spark, chosen.weights))
     if unused := options.keys() - signature(query).parameters.keys():
-        parser.error(f"{chosen.query} takes no {' or '.join(sorted(unused))}")
-    result = query(build_session(chosen.master), chosen.data_dir, **options)
+        raise SystemExit(f"{chosen.query} takes no {' or '.join(sorted(unused))}")
+    result = query(spark, chosen.data_dir, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
     else:
         result.show(truncate=40)
 
 
+def _snapshot(chosen: Namespace) -> None:
+    spark = build_session(chosen.master)
+    database = Database(chosen.url, chosen.user, os.environ.get(PASSWORD_VARIABLE))
+    snapshot_cameras(spark, database, chosen.output, chosen.readers)
+    snapshot_results(spark, database, chosen.output, chosen.readers)
+
+
 if __name__ == "__main__":
     main()

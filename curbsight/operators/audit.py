@@ -33,6 +33,6 @@ def faulty_results(results: DataFrame, cameras: DataFrame) -> DataFrame:
         "boxes": parse_whole(F.col("bboxes"), BOX_MAP),
     }
     register = details(cameras).withColumn("registered", F.lit(True))
-    checked = lookup(spread(results, "id"), register, "camera_id", "left").withColumns(parsed)
+    checked = lookup(spread(results), register, "camera_id", "left").withColumns(parsed)
     judged = with_parsed(checked, "faults", faults)
     return judged.where("size(faults) > 0").select(*results.columns, "faults")

@@ -23,7 +23,7 @@ def with_boxes(results: DataFrame) -> DataFrame:
 
 
 def _box_texts(results: DataFrame) -> DataFrame:
-    return spread(results.where("camera_id IS NOT NULL").select("id", "camera_id", "bboxes"), "id")
+    return spread(results.where("camera_id IS NOT NULL").select("id", "camera_id", "bboxes"))
 
 
 def _each_box(texts: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def croppable_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """The readable frames of cameras with a usable crop box or none, with that ``crop_list``."""
     # Readability is checked last, so that counting each camera's frames reads no pixels.
     cropped = lookup(frames, croppable_cameras(cameras), "camera_id").where(is_readable())
-    return spread(cropped, "frame_id", source=frames)
+    return spread(cropped, source=frames)
 
 
 def crop_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def with_target_boxes(
 
 def detect_objects(frames: DataFrame, detector: Detector) -> DataFrame:
     """One row for every object of any class in each whole readable frame."""
-    whole = spread(frames.where(is_readable()), "frame_id").select(
+    whole = spread(frames.where(is_readable())).select(
         "frame_id", "camera_id", *_PIXEL_COLUMNS, F.lit(None).cast("array<int>").alias("crop_list")
     )
     return (

@@ -36,7 +36,7 @@ def scene_features(results: DataFrame) -> DataFrame:
     sums = F.col("sums")
     means = [F.try_divide(sums[i], sums[3]).alias(name) for i, name in enumerate(_PLACEMENT)]
     n_boxes = F.coalesce(sums[3].cast("int"), F.lit(0)).alias("n_boxes")
-    texts = spread(results.select("id", "camera_id", "created_at", "labels", "bboxes"), "id")
+    texts = spread(results.select("id", "camera_id", "created_at", "labels", "bboxes"))
     return (
         counted_results(texts)
         .withColumn("sums", F.aggregate(boxes, F.lit([0.0] * 4), add))

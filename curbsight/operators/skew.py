@@ -105,7 +105,7 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before heavy per-row work, if their ``source`` is a few files.
 
     Such an input scans as a task or two. Rows of a larger one are returned as they are.
@@ -113,4 +113,4 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
     source = rows if source is None else source
     cores = rows.sparkSession.sparkContext.defaultParallelism
     small = _estimated_bytes(source) < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores, key) if small and len(source.inputFiles()) < cores else rows
+    return rows.repartition(cores) if small and len(source.inputFiles()) < cores else rows

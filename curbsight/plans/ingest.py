@@ -69,7 +69,7 @@ def ingesting_cameras(cameras: DataFrame) -> DataFrame:
 
 def _with_pixels(chosen: DataFrame, frames: DataFrame) -> DataFrame:
     """The rows of ``frames``, copies included, that ``chosen`` names, with its further columns."""
-    return spread(selective_lookup(frames, chosen, "frame_id"), "frame_id", source=frames)
+    return spread(selective_lookup(frames, chosen, "frame_id"), source=frames)
 
 
 def results_of_kept_frames(
@@ -136,8 +136,7 @@ def ingest_picture_files(
     Returns every stored result that came from a file; its ``source_key`` is the file's path.
     """
     table = ResultTable(frame_files.sparkSession, f"{output}/results")
-    named = named_pictures(spread(frame_files, "file_path"))
-    named = with_origin(named, "file", F.col("file_path"))
+    named = with_origin(named_pictures(spread(frame_files)), "file", F.col("file_path"))
     waiting = table.unstored(named.withColumnRenamed("captured_at", "created_at"))
     reason = (
         F.when(F.col("created_at").isNull(), "bad_name")
@@ -181,9 +180,8 @@ def ingest_detections(
     """Store the results of a model that was run elsewhere, and return all that came from frames."""
     table = ResultTable(frames.sparkSession, f"{output}/results")
     publish(stray_detections(detections, object_classes, frames), f"{output}/set_aside_detections")
-    waiting = table.unstored(frame_captures(frames.select(*FRAME_KEYS)))
-    waiting = waiting.withColumnRenamed("created_at", "captured_at")
-    table.append(serialize(detection_captures(waiting, detections, object_classes, cameras)))
+    captures = detection_captures(frames, detections, object_classes, cameras)
+    table.append(serialize(table.unstored(captures)))
     return table.read().where("source = 'frame'")
 
 

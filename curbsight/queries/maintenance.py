@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from curbsight.operators.changes import CAMERA_DELETION, RESULT_DELETION
 from curbsight.plans import maintenance
 from curbsight.queries.shared_sql import TARGETS
-from curbsight.sources.catalog import read_table, read_tables
+from curbsight.sources.catalog import read_table
 from curbsight.workspace import new_folder
 
 _PLACEMENT = ("street", "crop_list", "latitude", "longitude")
 
 
+def _inputs(spark: SparkSession, data_dir: str, rewritten: str, other: str) -> list[DataFrame]:
+    """The table whose rows a job writes out again, with all its columns, and another."""
+    whole = read_table(spark, data_dir, rewritten, extra_columns=True)
+    return [whole, read_table(spark, data_dir, other)]
+
+
 def insert_cameras(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the waiting cameras with fresh ids, and return all cameras with their origin."""
-    tables = read_tables(spark, data_dir, "cameras", "new_cameras")
+    tables = _inputs(spark, data_dir, "cameras", "new_cameras")
     return maintenance.insert_cameras(*tables, output or new_folder(spark, "cameras")).selectExpr(
         "if(request_id IS NULL, 'existing', 'new') AS origin",
         "coalesce(request_id, id) AS source_id",
@@ -26,9 +32,10 @@ def insert_cameras(spark: SparkSession, data_dir: str, output: str | None = None
 
 def delete_cameras(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the cameras that a delete request names by url or id, and return the rest."""
-    tables = read_tables(spark, data_dir, "cameras", "delete_requests")
+    tables = _inputs(spark, data_dir, "cameras", "delete_requests")
     output = output or new_folder(spark, "cameras")
-    return maintenance.apply_deletions(*tables, CAMERA_DELETION, output)
+    survivors = maintenance.apply_deletions(*tables, CAMERA_DELETION, output)
+    return survivors.select("id", "url", *_PLACEMENT)
 
 
 DELETE_CAMERAS_SQL = """
@@ -40,9 +47,10 @@ SELECT * FROM cameras c WHERE NOT EXISTS (
 
 def delete_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the results that a delete request names by camera or id, and return the rest."""
-    tables = read_tables(spark, data_dir, "results", "delete_requests")
+    tables = _inputs(spark, data_dir, "results", "delete_requests")
     output = output or new_folder(spark, "results")
-    return maintenance.apply_deletions(*tables, RESULT_DELETION, output).drop("image")
+    survivors = maintenance.apply_deletions(*tables, RESULT_DELETION, output)
+    return survivors.select("id", "camera_id", "created_at", "labels", "bboxes")
 
 
 DELETE_RESULTS_SQL = """
@@ -61,7 +69,7 @@ def read_camera_config(spark: SparkSession, data_dir: str, output: str | None =
 
 def merge_camera_config(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the configured cameras by url, and return all cameras with what happened to each."""
-    tables = read_tables(spark, data_dir, "cameras", "camera_configs")
+    tables = _inputs(spark, data_dir, "cameras", "camera_configs")
     merged = maintenance.merge_camera_configs(*tables, output or new_folder(spark, "cameras"))
     existing_id = F.when(F.col("action") != "inserted", F.col("id")).alias("existing_id")
     return merged.select(existing_id, "url", "id", *_PLACEMENT, "action")
@@ -69,9 +77,9 @@ def merge_camera_config(spark: SparkSession, data_dir: str, output: str | None =
 
 def dedupe_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the captures that a retry stored again, and return the rest with their copy counts."""
-    results = read_table(spark, data_dir, "results")
+    results = read_table(spark, data_dir, "results", extra_columns=True)
     kept = maintenance.dedupe_results(results, output or new_folder(spark, "results"))
-    return kept.drop("bboxes", "image")
+    return kept.select("id", "camera_id", "created_at", "labels", "n_copies")
 
 
 DEDUPE_RESULTS_SQL = """
@@ -82,7 +90,7 @@ FROM results GROUP BY camera_id, created_at, labels, bboxes
 
 def audit_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the results that would break or skew the reports, and list their faults."""
-    tables = read_tables(spark, data_dir, "results", "cameras")
+    tables = _inputs(spark, data_dir, "results", "cameras")
     faulty = maintenance.audit_results(*tables, output or new_folder(spark, "audit"))
     return faulty.select("id", F.explode("faults").alias("fault"), "camera_id")
 

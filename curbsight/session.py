@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the ingest generates more classes than the default cache holds, and isolated
+    # sessions don't share it. Either way, the same code would be compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams accept arbitrarily late rows, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

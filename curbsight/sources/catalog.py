@@ -1,21 +1,29 @@
-"""Input tables: a data folder holds each as ``NAME.parquet``, a file or a folder of files."""
+"""Input tables.
+
+A data folder holds each table as ``NAME.parquet``, a file or a folder of files. Where that is
+missing, the output table ``NAME`` is read instead, so one job's output can be the next one's data.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbsight.schemas import TABLES
+from curbsight.sources import files
+from curbsight.sources.tables import Table
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, extra_columns: bool = False
 ) -> DataFrame:
     """Read a table with its declared schema, followed if asked by any further columns it has."""
-    path = f"{data_dir}/{name}.parquet"
+    paths = [f"{data_dir}/{name}.parquet"]
+    if not files.exists(spark, paths[0]):
+        paths = [commit.folder for commit in Table(spark, f"{data_dir}/{name}").commits()] or paths
     if not extra_columns:
-        return spark.read.schema(TABLES[name]).parquet(path)
+        return spark.read.schema(TABLES[name]).parquet(*paths)
     declared = StructType.fromDDL(TABLES[name])
-    further = [f for f in spark.read.parquet(path).schema if f.name not in declared.names]
-    return spark.read.schema(StructType(declared.fields + further)).parquet(path)
+    further = [f for f in spark.read.parquet(paths[0]).schema if f.name not in declared.names]
+    return spark.read.schema(StructType(declared.fields + further)).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -31,7 +31,7 @@ def read_frames(frame_files: DataFrame, decoder: Decoder = decode_png) -> DataFr
     status = (
         F.when(~well_named, "bad_name").when(F.col("data").isNull(), "bad_image").otherwise("ok")
     )
-    worth_decoding = named_pictures(spread(frame_files, "file_path")).withColumn(
+    worth_decoding = named_pictures(spread(frame_files)).withColumn(
         "file_bytes", F.when(well_named, F.col("file_bytes"))
     )
     return decode_pictures(worth_decoding, "file_bytes", decoder).withColumn("status", status)

@@ -78,6 +78,8 @@ class Table:
         number = self.last_number() + 1
         name = f"{number:010}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}")
+        if self.last_number() >= number:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
         files.touch(self.spark, f"{self.path}/_commits/{name}")
         self.schema = self.schema or rows.schema
         return self.read(Commit(f"{self.path}/{name}", number, label))

@@ -88,7 +88,7 @@ class LiveVideoIngest(LiveIngest):
 
     def _with_camera(self, segments: DataFrame) -> DataFrame:
         feeds = camera_registry(self.cameras).select("url", "camera_id")
-        return lookup(spread(segments, "segment_id"), feeds, "url", "left")
+        return lookup(spread(segments), feeds, "url", "left")
 
     def _intake(self, batch: DataFrame) -> DataFrame:
         listed = list_frames(self._with_camera(batch), self.decoder)

@@ -56,7 +56,7 @@ def tables():
     frames = _frames(random)
     return {
         "cameras": CAMERAS,
-        "results": results,
+        "results": results + _extreme_results(),
         "frames": frames,
         "detections": _detections(random, frames),
         "object_classes": [*COCO_CLASSES.items(), (20, "Car"), (21, "car"), (22, "never seen")],
@@ -111,6 +111,14 @@ def _results(random):
     return random.sample(rows, len(rows))
 
 
+def _extreme_results():
+    """The largest counts, and keys that look like JSON syntax, around the start of Unix time."""
+    labels = json.dumps(dict.fromkeys(TARGET_CLASSES, 2**31 - 1))
+    bboxes = json.dumps({"car": [[-5, -5, 1920, 1080]], "bus": [], " a,b: }": [[1, 1, 2, 2]]})
+    times = [datetime(1970, 1, 1) + timedelta(seconds=step / 2) for step in range(-2, 2)]
+    return [(-100 - number, -(2**63), time, labels, bboxes) for number, time in enumerate(times)]
+
+
 def _picture(random):
     def placed():
         x, y = random.randrange(22), random.randrange(14)

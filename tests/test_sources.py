@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbsight.operators.reports import hourly_report, totals_report
@@ -42,6 +43,20 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, output):
     assert earlier.count() == 5
 
 
+def test_a_write_that_another_overtook_is_not_committed(spark, output, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        Table(spark, output).append(spark.range(2))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        Table(spark, output).append(spark.range(9))
+    assert Table(spark, output).read().count() == 2
+
+
 def test_upserts_keep_the_latest_row_through_compaction_and_repeats(spark, output):
     latest = KeyedTable(spark, output, ["id"], max_commits=3)
     for revision in [0, 1, 2, 2, 3, 4]:
