@@ -113,7 +113,8 @@ def _trace_block(
     owned = block["position"].to_numpy() // block_rows == number
     boxes = _flatten(block["boxes"].combine_chunks())
 
-    # Consecutive results get consecutive moments, unless the camera changes or a gap lies between.
+    # A scene is one class in one result. The numbers of two scenes differ by exactly 1 if their
+    # boxes may link: a change of camera, a long gap or another class skips a number.
     breaks = (camera[1:] != camera[:-1]) | (np.diff(time) > np.timedelta64(max_gap))
     moment = np.append(0, np.cumsum(1 + breaks))
     scene = boxes.label.indices.to_numpy() * (moment[-1] + 2) + moment[boxes.row]

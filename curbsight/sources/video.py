@@ -25,7 +25,7 @@ from curbsight.vision.png import decode_png
 # From a segment to each frame's time since the first and its picture, or None if that is damaged.
 VideoDecoder = Callable[[bytes], Iterator[tuple[timedelta, np.ndarray | None]]]
 
-# A frame's id is its segment's id followed by its place in the segment.
+# A frame's id is its segment's id, which must lie from 0 to below 2**43, followed by its place.
 _FRAME_IDS_PER_SEGMENT = 1 << 20
 _HEADER = re.compile(rb"([\w-]+): *([^\r]*)")
 

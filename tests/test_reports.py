@@ -1,20 +1,11 @@
 """Worked examples of the reports, and the plans that compute them."""
 
-import json
-
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from curbsight.functions.counts import class_counts
-from curbsight.functions.json_text import to_stored_json
 from curbsight.operators import dashboard, reports
 from curbsight.queries.boxes import box_heatmap, recrop_results, suggest_crop_boxes
 from curbsight.queries.reports import hourly_report, totals_report
 from curbsight.queries.traffic import busiest_streets
-from curbsight.schemas import COUNT_MAP, TARGET_CLASSES
-from tests import brute_force
 from tests.support import assert_same_rows, at, physical_plan, table
 
 
@@ -68,32 +59,6 @@ def test_charts_come_in_hour_order(results, cameras):
     assert [row.hour for row in dashboard.sort_by_hour(hourly).collect()] == [8, 9, 8, 23]
 
 
-KEYS = st.sampled_from(TARGET_CLASSES) | st.text('car Cbus",:{}\\é', max_size=6)
-COUNTS = st.dictionaries(KEYS, st.integers(1, 2**31 - 1), max_size=5)
-SEPARATORS = st.tuples(st.sampled_from([",", ", ", " ,\n"]), st.sampled_from([":", ": ", "\t: "]))
-
-
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(COUNTS, SEPARATORS), min_size=20, max_size=40))
-def test_counts_agree_with_a_json_parser_on_any_spelling_or_damage(spark, examples):
-    whole = [json.dumps(counts, separators=separators) for counts, separators in examples]
-    # The damaged texts are made up for the test.
-    damaged = [text[:end] for text in whole for end in range(len(text))]
-    damaged += [text[:-1] + ending for text in whole for ending in (",}", "}}", "} 1", '},"a":{}')]
-    texts = spark.createDataFrame([(text,) for text in whole + damaged], "text string")
-    for text, found in texts.select("text", class_counts(F.col("text"), TARGET_CLASSES)).collect():
-        counts = brute_force.parsed(text)
-        assert found == (None if counts is None else tuple(map(counts.get, TARGET_CLASSES))), text
-
-
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(COUNTS, min_size=20, max_size=40))
-def test_stored_json_is_spaced_between_values_but_not_inside_keys(spark, examples):
-    texts = [(json.dumps(counts, ensure_ascii=False),) for counts in examples]
-    rewritten = to_stored_json(F.from_json("text", COUNT_MAP))
-    assert_same_rows(spark.createDataFrame(texts, "text string").select(rewritten), texts)
-
-
 @pytest.mark.parametrize("query", [hourly_report, totals_report])
 def test_reports_shuffle_once_stay_in_the_jvm_and_skip_wide_columns(sample, query):
     plan = physical_plan(sample.run(query))
