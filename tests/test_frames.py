@@ -81,6 +81,13 @@ def test_a_supplied_detector_sees_only_the_crop_and_is_rounded_before_the_shift(
     )
 
 
+def test_detection_never_pads_an_enormous_crop_box(spark):
+    landed = table(spark, "frames", [frame(1, 1, at(), paint(8, 8, (2, 1, 2, 6, 7)))])
+    cameras = table(spark, "cameras", [(1, "u", "s", [-(2**31)] * 2 + [2**31 - 1] * 2)])
+    found = frames.detect_in_region(landed, cameras, STAND_IN)
+    assert_same_rows(found, [(1, 1, "car", 1, [[1, 2, 6, 7]])])
+
+
 def test_a_detector_without_target_classes_finds_nothing(odd):
     found = frames.detect_in_region(odd.read("frames"), odd.read("cameras"), STAND_IN, ["tram"])
     assert found.isEmpty()
