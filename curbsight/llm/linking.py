@@ -1,0 +1,14 @@
+"""Merging groups inside a task, so that it emits one edge per member and never all pairs."""
+
+import numpy as np
+
+from curbsight.operators.components import chain_ends
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of each ``a`` and its ``b``; ``root`` holds each index's lowest fellow."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        root = chain_ends(root)
+    return root
