@@ -75,11 +75,9 @@ def shared_blocks(
         return F.struct(F.xxhash64(line).alias("hash"), weight.alias("size"))
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text").dropna())
-    hashed = materialize(
-        texts.select("doc_id", F.transform(_lines(F.col("text")), describe).alias("lines"))
-    )
-    hashed = materialize(hashed.distinct())
-    held = hashed.select("doc_id", F.inline(F.array_distinct("lines"))).where("size > 0")
+    lines = F.transform(_lines(F.col("text")), describe).alias("lines")
+    hashed = materialize(texts.select("doc_id", lines).distinct())
+    held = materialize(hashed.select("doc_id", F.inline("lines")).where("size > 0").distinct())
     census = held.groupBy("hash", "size").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("earlier_id")
     )
