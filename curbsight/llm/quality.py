@@ -5,12 +5,10 @@ another are the exponential of their difference in merit. Differences say nothin
 ends and bad begins, so the cut is a quantile of the whole corpus's merits.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from math import log, log1p
-from operator import eq
+from itertools import batched
+from math import log
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.batches import slices, text_bytes, values
 from curbsight.llm.supervision import training_sample
+from curbsight.llm.words import WHITE_SPACE_TO_BLANK, SplitTexts
 from curbsight.operators.skew import spread
 from curbsight.workspace import materialize
 
@@ -39,34 +38,48 @@ _BYTE_KINDS = (
 _KIND_OF_BYTE = np.array(
     [next((k for k, kind in enumerate(_BYTE_KINDS, 1) if byte in kind), 0) for byte in range(256)]
 )
-_LONGEST_WORD = 20
+# The lengths in bytes at which a new class of words begins.
+_WORD_LENGTHS = (2, 4, 7, 12, 20)
 # Merits are counted in steps of this size, up to a limit at which preference is all but certain.
 _MERIT_STEP, _MERIT_LIMIT = 1 / 128, 100.0
 
 
-def text_features(text: bytes) -> np.ndarray:
-    """Language-neutral measures of a whole text: its kinds of bytes, word lengths and repeats."""
-    words, lines = text.split(), text.splitlines()
-    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    kinds = np.bincount(_KIND_OF_BYTE, byte_counts)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)).clip(max=_LONGEST_WORD)
-    by_length = np.add.reduceat(np.bincount(lengths, minlength=21), [0, 2, 4, 7, 12, _LONGEST_WORD])
-    frequencies = Counter(words)
-    repeats = [
-        len(words) - len(frequencies),
-        max(frequencies.values(), default=1) - 1,
-        sum(map(eq, words, words[1:])),
-        max(len(words) - 1, 0) - len(set(pairwise(words))),
+def text_features(texts: list[bytes]) -> np.ndarray:
+    """A row of language-neutral measures per whole text: kinds of bytes, word lengths, repeats."""
+    split = SplitTexts.of([text.translate(WHITE_SPACE_TO_BLANK) for text in texts])
+    n_words = np.diff(split.text_bounds)[:, None]
+    of_layout = np.reshape([_layout_shares(text) for text in texts], (-1, len(_BYTE_KINDS) + 3))
+    shares = np.hstack([of_layout, _word_counts(split) / np.maximum(n_words, 1)])
+    return np.hstack([shares, np.sqrt(shares), np.log1p(n_words) / 10, 1 / (n_words + 1)])
+
+
+def _layout_shares(text: bytes) -> np.ndarray:
+    """The shares of each kind of byte, of lines that end no sentence, and of repeated lines."""
+    kinds = np.bincount(_KIND_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    lines = text.splitlines()
+    odd_lines = [sum(line[-1:] not in b'.!?"' for line in lines), len(lines) - len(set(lines))]
+    return np.append(kinds / max(len(text), 1), np.divide(odd_lines, max(len(lines), 1)))
+
+
+def _word_counts(split: SplitTexts) -> np.ndarray:
+    """Per text, its words by length, and how many repeat a word, the last word or a word pair."""
+    word, distinct = split.numbered()
+    n_texts, n_distinct = len(split.text_bounds) - 1, max(len(distinct), 1)
+    text = np.repeat(np.arange(n_texts), np.diff(split.text_bounds))
+    length_class = np.digitize(np.diff(split.word_bounds) - 1, _WORD_LENGTHS)
+    in_text = text * n_distinct + word
+    pairs = (in_text[1:] * n_distinct + word[:-1])[text[1:] == text[:-1]]
+
+    def same_as_last(keys: np.ndarray) -> np.ndarray:
+        return keys[1:][keys[1:] == keys[:-1]]
+
+    counted = [
+        *(text[length_class == each] for each in range(len(_WORD_LENGTHS) + 1)),
+        same_as_last(np.sort(in_text)) // n_distinct,
+        same_as_last(in_text) // n_distinct,
+        same_as_last(np.sort(pairs)) // n_distinct**2,
     ]
-    unfinished = sum(not line.endswith((b".", b"!", b"?", b'"')) for line in lines)
-    shares = np.concatenate(
-        [
-            kinds / max(len(text), 1),
-            np.array([*by_length, *repeats]) / max(len(words), 1),
-            np.array([unfinished, len(lines) - len(set(lines))]) / max(len(lines), 1),
-        ]
-    )
-    return np.concatenate([shares, np.sqrt(shares), [log1p(len(words)) / 10, 1 / (len(words) + 1)]])
+    return np.stack([np.bincount(owners, minlength=n_texts) for owners in counted], axis=1)
 
 
 @dataclass(frozen=True)
@@ -99,7 +112,7 @@ class Ranker:
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                centred = feature_matrix(values(batch["text"])) - self.typical
+                centred = text_features(values(batch["text"])) - self.typical
                 merit = (centred * self.weights).sum(axis=1)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "merit": merit})
 
@@ -107,11 +120,6 @@ class Ranker:
         return texts.mapInArrow(rate, "doc_id long, merit double")
 
 
-def feature_matrix(texts: list[bytes]) -> np.ndarray:
-    """The features of each text as a row."""
-    return np.array(list(map(text_features, texts))).reshape(-1, len(text_features(b"")))
-
-
 def preference_pairs(labels: np.ndarray, n_pairs: int = 1 << 15) -> np.ndarray:
     """Random pairs of the index of a 1 and that of a 0, using all of a class equally often."""
     random = np.random.default_rng(0)
@@ -141,7 +149,8 @@ def score_quality(
     """
     texts, marks = training_sample(docs, labels, max_training_rows, max_training_bytes)
     pairs = preference_pairs(marks)
-    merits = materialize(Ranker.fit(feature_matrix(texts), pairs).merits(docs))
+    features = np.vstack([text_features(list(some)) for some in [(), *batched(texts, 256)]])
+    merits = materialize(Ranker.fit(features, pairs).merits(docs))
     cut = _merit_quantile(merits, labels, reject_share) if len(pairs) else -_MERIT_STEP
     log_odds = F.col("merit") - cut + log(threshold / (1 - threshold))
     scored = merits.withColumn("score", 1 / (1 + F.exp(-log_odds)))

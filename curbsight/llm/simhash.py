@@ -8,43 +8,25 @@ Equal fingerprints count once, so a bucket shrinks with the bits left open and r
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, combinations, islice, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.llm.batches import slices, text_bytes, values
+from curbsight.llm.fingerprints import fingerprints
 from curbsight.llm.linking import unite
 from curbsight.operators.components import connected_components
 from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
 BUCKET_SIZE = 2048
-_SEED = 42
 _ALL_BITS = (1 << 64) - 1
 _BUCKET = ["mask", "key"]
 
 
-def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """The SimHash of a text as a signed long: the bits set in over half of its shingles' hashes.
-
-    Words are separated by ASCII white space, with A to Z in lower case. Every run of
-    ``shingle_words`` words, joined by spaces, is hashed by XXH64. A shorter text is one shingle,
-    and a text without words has the fingerprint zero.
-    """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    votes = np.zeros(64, np.int64)
-    for hashes in batched(map(xxhash.xxh64_digest, shingles, repeat(_SEED)), 1 << 15):
-        bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1), signed=True)
-
-
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 3,
@@ -82,10 +64,10 @@ def near_duplicate_groups(
     )
 
 
-def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        prints = [fingerprint(text, shingle_words) for text in values(batch["text"])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
+        prints = fingerprints(values(batch["text"]), width)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
 
 def _finer_masks(mask: int, max_distance: int, key_blocks: int) -> list[int]:

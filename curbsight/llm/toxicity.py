@@ -157,7 +157,7 @@ def score_toxicity(
     The sample stays within the two training limits. Each row gives ``doc_id``, ``score`` (from 0 to
     1), ``n_windows``, ``worst_word`` and ``predicted``, 1 if the score reaches ``threshold``. Only
     the text is an input, so repeated rows and rows without an id are scored like others. A null or
-    wordless text is one window of one empty word.
+    wordless text is one window of one stand-in word.
     """
     sample = training_sample(docs, labels, max_training_rows, max_training_bytes)
     scored = ToxicityModel.fit(*sample, settings).score(docs)

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from curbsight.llm.batches import binary_array, binary_parts, joined, offsets_of, ranges
+from curbsight.llm.batches import binary_parts, offsets_of, ranges
+from curbsight.llm.words import SplitTexts, eight_bytes_from
 
 EMBEDDING_SIZE = 8
 N_INPUTS = 2 * EMBEDDING_SIZE + 4
@@ -39,25 +38,17 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: list[bytes]) -> "Words":
-        """Split texts into lower-case words. One without any gets a single empty word."""
-        plain = [text.decode(errors="replace").lower().encode().translate(_SPACED) for text in texts]
-        data, ends = joined([b" " + text.strip() for text in plain])
-        space = data == 32
-        needed = ~(space & np.append(space[1:], False))
-        needed[ends[:-1]] = True
-        bounds = np.searchsorted(np.flatnonzero(space & needed), ends)
-        data = data[needed]
-        words = binary_array(data, np.append(np.flatnonzero(data == 32), len(data)))
-        coded = pc.dictionary_encode(words)
-        return cls(coded.indices.to_numpy(), bounds, *binary_parts(coded.dictionary))
+        """Split texts into lower-case words. One without any gets a full stop as its word."""
+        plain = (text.decode(errors="replace").lower().encode() for text in texts)
+        split = SplitTexts.of([text.translate(_SPACED).strip() or b"." for text in plain])
+        tokens, spellings = split.numbered()
+        return cls(tokens, split.text_bounds, *binary_parts(spellings))
 
     def runs(self, length: int, bits: int) -> np.ndarray:
         """For each letter, a hash of up to ``length`` bytes from there on within its word."""
-        padded = np.concatenate([self.letters, np.zeros(8, np.uint8)])
-        eight = np.ndarray(len(self.letters), "<u8", padded, strides=(1,))
         word_end = np.repeat(self.letter_bounds[1:], np.diff(self.letter_bounds))
         unused = 64 - 8 * np.minimum(word_end - np.arange(len(self.letters)), length)
-        return _buckets(eight << unused.view(np.uint64), bits)
+        return _buckets(eight_bytes_from(self.letters) << unused.view(np.uint64), bits)
 
     def identities(self) -> np.ndarray:
         """A hash of each distinct word."""
