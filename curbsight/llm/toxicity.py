@@ -31,7 +31,7 @@ class NetworkSettings:
     window_words: int = 192
     stride_words: int = 128
     hidden_size: int = 12
-    training_steps: int = 300
+    training_steps: int = 140
 
     def __post_init__(self):
         if not 0 < self.stride_words <= self.window_words:
