@@ -8,10 +8,11 @@ or none inherits from its domain, and that from its suffix.
 
 import re
 from collections.abc import Sequence
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ COMPOUND_SUFFIXES = (
 _LEVELS = ["suffix", "domain", "host"]
 # A parent counts as at least and at most this many labelled pages of its child.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
+# Where a density is evaluated, in standard deviations: densely at the peak, and far into the tails.
+_DEVIATIONS = np.sinh(np.linspace(-4.5, 4.5, 161)) / 3
 
 
 class Rule(NamedTuple):
@@ -122,22 +125,24 @@ def host_reputation(
 
 
 def beta_quantile(alpha: Column, beta: Column, level: float) -> Column:
-    """A lower quantile of a beta distribution, by Paulson's cube-root approximation.
+    """A quantile of each row's beta distribution.
 
-    A beta variable is one gamma variable's share of two, and their cube roots are nearly normal.
-    The quantile of their ratio then solves a quadratic equation.
+    The density is integrated over the log-odds, where it is smooth and has one peak for any shape.
     """
-    if not 0 < level <= 0.5:
-        raise ValueError("The level must be above 0 and at most 0.5")
-    z = -NormalDist().inv_cdf(level)
-    # The approximation fails for a tiny beta; raising it only lowers the quantile.
-    beta = F.greatest(beta, F.lit(0.5))
-    var_a, var_b = 1 / (9 * alpha), 1 / (9 * beta)
-    mean_a, mean_b = 1 - var_a, 1 - var_b
-    margin = mean_a**2 - z**2 * var_a
-    ratio = margin / (mean_a * mean_b + z * F.sqrt(var_b * margin + var_a * mean_b**2))
-    odds = alpha * ratio**3 / beta
-    return F.when(mean_a > z * F.sqrt(var_a), odds / (1 + odds)).otherwise(0.0)
+
+    @F.arrow_udf("double")
+    def quantile(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        a, b, rows = alphas.to_numpy()[:, None], betas.to_numpy()[:, None], np.arange(len(alphas))
+        edges = np.log(a / b) + _DEVIATIONS * np.sqrt(1 / a + 1 / a**2 + 1 / b + 1 / b**2)
+        middles = (edges[:, 1:] + edges[:, :-1]) / 2
+        log_density = a * middles - (a + b) * np.logaddexp(0, middles)
+        mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.diff(edges)
+        surplus = mass.cumsum(axis=1) - level * mass.sum(axis=1, keepdims=True)
+        cell = rows, (surplus >= 0).argmax(axis=1)
+        log_odds = edges[:, 1:][cell] - np.diff(edges)[cell] * surplus[cell] / mass[cell]
+        return pa.array((1 + np.tanh(log_odds / 2)) / 2)
+
+    return quantile(alpha, beta)
 
 
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
