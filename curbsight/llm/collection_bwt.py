@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 from curbsight.llm.batches import joined

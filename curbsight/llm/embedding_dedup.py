@@ -81,7 +81,8 @@ def near_duplicate_vectors(
     )
     n_nodes, width = count_and_width(nodes)
     for _ in range(settings.attempts):
-        found = materialize(_search(_index(nodes, n_nodes, width, settings), width, min_cosine, settings))
+        index = _index(nodes, n_nodes, width, settings)
+        found = materialize(_search(index, width, min_cosine, settings))
         totals = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         recall = _audit(nodes, totals, width, min_cosine, settings.audit_rows)
         if recall >= settings.min_recall:
@@ -146,7 +147,8 @@ def _with_shards(
             squares = np.square(rest).sum(axis=2, keepdims=True) + np.square(centres).sum(axis=1)
             distances = (squares - 2 * rest @ centres.T).reshape(len(batch), -1)
             path, centre = np.divmod(np.argsort(distances)[:, :overlap], len(centres))
-            rest, cells = rest[rows, path] - centres[centre], cells[rows, path] * len(centres) + centre
+            rest = rest[rows, path] - centres[centre]
+            cells = cells[rows, path] * len(centres) + centre
         yield batch.append_column("shards", list_array(cells))
 
 
@@ -179,18 +181,19 @@ def _index(nodes: DataFrame, n_nodes: int, width: int, settings: IndexSettings)
 def _search(index: DataFrame, width: int, min_cosine: float, settings: IndexSettings) -> DataFrame:
     """Per task and linked node: the rows it links to there, and the ``lowest`` id it reaches."""
     tiles = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    tiles = tiles.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vec_id")
         ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
-        linked = _verified(tile, _found_pairs(tile, width, min_cosine, settings.beam), width, min_cosine)
+        found = _found_pairs(tile, width, min_cosine, settings.beam)
         n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in linked:
+        for a, b in _verified(tile, found, width, min_cosine):
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
             root = unite(root, a, b)
-        return pa.table({"vec_id": ids, "n_links": n_links, "lowest": ids[root]}).filter(n_links > 0)
+        outcomes = pa.table({"vec_id": ids, "n_links": n_links, "lowest": ids[root]})
+        return outcomes.filter(n_links > 0)
 
     return _grouped(tiles, "shard", "low", "high").applyInArrow(
         search, "vec_id long, n_links long, lowest long"

@@ -19,7 +19,7 @@ _P1, _P2, _P3, _P4, _P5 = np.array(
     np.uint64,
 )
 _STRIPE = 32
-_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_ONE_PER_BYTE = np.uint64(0x0101010101010101)
 
 
 def fingerprints(texts: list[bytes], shingle_words: int = 3) -> np.ndarray:
@@ -55,7 +55,8 @@ def xxh64(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
             lane = _rotated(numbers[at + offset] * _P2, 31) * _P1
             state = _rotated(state ^ lane, 27) * _P1 + _P4
         if length & 4:
-            state = _rotated(state ^ (numbers[at + (length & ~7)] & 0xFFFFFFFF) * _P1, 23) * _P2 + _P3
+            lane = (numbers[at + (length & ~7)] & 0xFFFFFFFF) * _P1
+            state = _rotated(state ^ lane, 23) * _P2 + _P3
         for offset in range(length & ~3, length):
             state = _rotated(state ^ data[at + offset] * _P5, 11) * _P1
         state = (state ^ state >> 33) * _P2
@@ -75,7 +76,7 @@ def _bit_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How often each of the 64 bits is set among the hashes between consecutive bounds."""
     # Up to 255 hashes can be added with one counter in each byte, which counts eight bits at once.
     cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
-    sums = [np.add.reduceat(hashes >> bit & _LOWEST_BIT_OF_EACH_BYTE, cuts[:-1]) for bit in range(8)]
+    sums = [np.add.reduceat(hashes >> bit & _ONE_PER_BYTE, cuts[:-1]) for bit in range(8)]
     running = np.zeros((len(cuts), 64), np.int64)
     by_bit = np.stack([counters.astype("<u8").view(np.uint8) for counters in sums], axis=1)
     np.cumsum(by_bit.reshape(-1, 64), axis=0, dtype=np.int64, out=running[1:])

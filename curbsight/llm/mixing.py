@@ -99,4 +99,4 @@ def poisson_table(rate: float) -> tuple[int, np.ndarray]:
 def _distributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         fewest, cumulative = map(list, zip(*map(poisson_table, values(batch["rate"]))))
-        yield pa.record_batch({"source": batch["source"], "fewest": fewest, "cumulative": cumulative})
+        yield pa.record_batch([batch[0], fewest, cumulative], ["source", "fewest", "cumulative"])

@@ -136,7 +136,9 @@ def eliminate(
     return np.concatenate(found), n_scored
 
 
-def _score_caps(distances: np.ndarray, by_pivot: np.ndarray, both_squares: np.ndarray) -> np.ndarray:
+def _score_caps(
+    distances: np.ndarray, by_pivot: np.ndarray, both_squares: np.ndarray
+) -> np.ndarray:
     apart, gap = np.zeros_like(both_squares), np.empty_like(both_squares)
     for to_queries, to_candidates in zip(distances.T, by_pivot):
         np.subtract(to_queries[:, None], to_candidates, out=gap)

@@ -98,7 +98,8 @@ def robust_prune(
     chosen = np.full((len(nodes), width), NONE)
     for place in range(degree):
         # No distance exceeds 4, so each degree of shadow puts a point behind all with less.
-        pick = (distance + np.float32(8) * (shadow >= 1) + np.float32(8) * (shadow >= alpha)).argmin(1)
+        penalty = np.float32(8) * (shadow >= 1) + np.float32(8) * (shadow >= alpha)
+        pick = (distance + penalty).argmin(axis=1)
         lit = shadow[rows, pick] < alpha
         if not lit.any():
             break
@@ -125,7 +126,8 @@ class RangeSearch:
         # Pruning can leave a point without a link to it, so the range grows along links both ways.
         source, place = np.nonzero(graph != NONE)
         target, n = graph[source, place], len(points)
-        source, self._neighbours = np.divmod(np.union1d(source * n + target, target * n + source), n)
+        both_ways = np.union1d(source * n + target, target * n + source)
+        source, self._neighbours = np.divmod(both_ways, n)
         self._degrees = np.bincount(source, minlength=n)
         self._offsets = offsets_of(self._degrees)
 

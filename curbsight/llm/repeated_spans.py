@@ -175,7 +175,8 @@ def _distinct_fragments(
         runs = batch["suspects"].flatten().to_numpy().view(_RUN)
         doc_id = batch["doc_id"].to_numpy()[row]
         order = np.lexsort((runs["start"], doc_id))
-        for i, at, (start, windows, _) in zip(*(x.tolist() for x in (order, row[order], runs[order]))):
+        in_order = zip(order.tolist(), row[order].tolist(), runs[order].tolist())
+        for i, at, (start, windows, _) in in_order:
             if (end := start + windows + min_bytes - 1) <= len(texts[at]):
                 earliest.setdefault(texts[at][start:end], i)
         kept = np.fromiter(earliest.values(), np.int64)

@@ -57,7 +57,8 @@ class PieceCodec:
         self._pieces_span_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._pieces)
         # The pieces whose first space, at the start of a text, is the one that normalising adds.
         added = library.normalize("a").startswith(_SPACE)
-        self._openers = {i for piece, (i, _) in self._pieces.items() if added and piece[0] == _SPACE}
+        spaced = {i for piece, (i, _) in self._pieces.items() if piece[0] == _SPACE}
+        self._openers = spaced if added else set()
         self._silent = {piece_id for piece_id, surface in enumerate(surfaces) if not surface}
 
     @cached_property
@@ -119,7 +120,8 @@ class PieceCodec:
         strangers = np.flatnonzero(symbols >= self.n_ids)
         widths = np.ones(len(symbols), np.int64)
         if self._byte_ids.min() >= 0:
-            data, ends = joined([chr(c).encode() for c in (symbols[strangers] - self.n_ids).tolist()])
+            letters = map(chr, (symbols[strangers] - self.n_ids).tolist())
+            data, ends = joined([letter.encode() for letter in letters])
             widths[strangers], stand_ins = np.diff(ends), self._byte_ids[data]
         else:
             widths[strangers] = (np.diff(strangers, prepend=-2) > 1) | np.isin(strangers, bounds)

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     prints = materialize(
         texts.mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
     )
-    distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    first_holder = F.min("doc_id").alias("node")
+    distinct = materialize(prints.dropna().groupBy("fingerprint").agg(first_holder))
     links = (
         _bounded_buckets(distinct, max_distance, key_blocks, bucket_size)
         .repartition(*_BUCKET)
@@ -108,7 +109,9 @@ def _bounded_buckets(
         rows = materialize(keyed(to_refine, F.col("finer")).distinct())
 
 
-def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """From rows sorted by bucket, enough edges to connect what is close: at most one per row."""
     unfinished = np.empty((4, 0), np.int64)
     for batch in batches:

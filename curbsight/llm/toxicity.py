@@ -134,7 +134,8 @@ class ToxicityModel:
             starts, lengths, text = self.settings.windows(offsets_of(sizes[batch]))
             worst = _highest_of_each(text, self._log_odds(vectors, tokens, starts, lengths))
             grid = _grid(tokens, starts[worst], lengths[worst])
-            log_odds, trace = recurrent.forward(self.weights, vectors[grid].mT, lengths[worst], True)
+            inputs = vectors[grid].mT
+            log_odds, trace = recurrent.forward(self.weights, inputs, lengths[worst], traced=True)
             errors = (recurrent.sigmoid(log_odds) - labels[batch]) / len(batch)
             gradients, d_inputs = recurrent.backward(self.weights, trace, errors.astype(np.float32))
             d_vectors = sums_by_row(grid.ravel(), d_inputs.mT.reshape(grid.size, -1), len(vectors))

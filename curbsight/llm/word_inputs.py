@@ -158,7 +158,8 @@ class WordInputs(NamedTuple):
 
 def sums_by_row(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
     """A matrix in which each of the ``terms`` is added to its row."""
-    return np.stack([np.bincount(rows, column, n_rows) for column in terms.T], 1).astype(terms.dtype)
+    sums = [np.bincount(rows, column, n_rows) for column in terms.T]
+    return np.stack(sums, axis=1).astype(terms.dtype)
 
 
 def _buckets(keys: np.ndarray, bits: int) -> np.ndarray:
