@@ -24,7 +24,7 @@ class OnnxDetector:
 
     The network takes red-green-blue pictures shaped ``(n, 3, height, width)`` with values from 0
     to 1. It returns ``(n, 4 + classes, candidates)``: each candidate's centre, width and height,
-    then a score per class. Pictures are shrunk to fit its input, or ``max_side`` if that is open.
+    then a score per class. Pictures are scaled to fit its input, or ``max_side`` if that is open.
     """
 
     weights: str
@@ -52,7 +52,7 @@ class OnnxDetector:
         """Each picture's objects, surest first. ``input_shape`` has None for every open size."""
         fixed_count, _, fixed_height, fixed_width = input_shape
         bounds = (fixed_height or self.max_side, fixed_width or self.max_side)
-        fitted = [_shrink_to_fit(picture, *bounds) for picture in pictures]
+        fitted = [_scale_to_fit(picture, *bounds) for picture in pictures]
         by_canvas = defaultdict(list)
         for index, picture in enumerate(fitted):
             height, width = (side + -side % _STRIDE for side in picture.shape[:2])
@@ -80,14 +80,12 @@ class OnnxDetector:
         return np.column_stack([classes, (boxes * size / seen_size).clip(0, size)])[kept]
 
 
-def _shrink_to_fit(picture: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Scale down bilinearly, keeping the proportions. A picture that fits is left alone."""
+def _scale_to_fit(picture: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Scale up or down bilinearly, keeping the proportions, until a side meets its bound."""
     scale = min(height / picture.shape[0], width / picture.shape[1])
-    if scale >= 1:
-        return picture
     for _ in ("rows", "columns"):
         old, new = len(picture), max(1, round(len(picture) * scale))
-        share, before = np.modf((np.arange(new) + 0.5) * old / new - 0.5)
+        share, before = np.modf(((np.arange(new) + 0.5) * old / new - 0.5).clip(min=0))
         share, before = share[:, None, None], before.astype(int)
         after = np.minimum(before + 1, old - 1)
         picture = (picture[before] * (1 - share) + picture[after] * share).swapaxes(0, 1)

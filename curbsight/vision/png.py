@@ -1,4 +1,4 @@
-"""Read PNG pictures with 8 bits per sample, using only zlib and NumPy."""
+"""Read PNG pictures of any colour type and depth, using only zlib and NumPy."""
 
 import struct
 import zlib
@@ -10,6 +10,8 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _SAMPLES = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
+# The bits per sample that each colour type allows.
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), _PALETTE: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 # First column, first row, column step and row step of each pass, without and with interlacing.
 _PASSES = {
     0: [(0, 0, 1, 1)],
@@ -30,7 +32,7 @@ def decode_png(data: bytes) -> np.ndarray | None:
     """The picture as blue, green and red bytes, or None unless ``data`` is a complete PNG."""
     try:
         return _decode(_chunks(data))
-    except (LookupError, ValueError, struct.error, zlib.error):
+    except (LookupError, MemoryError, OverflowError, ValueError, struct.error, zlib.error):
         return None
 
 
@@ -51,22 +53,44 @@ def _chunks(data: bytes) -> dict[bytes, bytes]:
 
 def _decode(chunks: dict[bytes, bytes]) -> np.ndarray:
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth not in _DEPTHS[colour] or not width * height:
+        raise ValueError("impossible header")
     samples = _SAMPLES[colour]
-    stream = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
-    if depth != 8 or not 0 < width * height * samples < len(stream):
-        raise ValueError("unsupported depth or missing pixels")
+    passes = [
+        (np.s_[y::y_step, x::x_step], rows, 1 + (columns * samples * depth + 7) // 8)
+        for x, y, x_step, y_step in _PASSES[interlace]
+        if (columns := len(range(x, width, x_step))) and (rows := len(range(y, height, y_step)))
+    ]
+    stream = _inflate(chunks[b"IDAT"], sum(rows * line_bytes for _, rows, line_bytes in passes))
     picture = np.empty((height, width, samples), np.uint8)
-    for x, y, x_step, y_step in _PASSES[interlace]:
-        part = picture[y::y_step, x::x_step]
-        if part.size:
-            length = part.size + len(part)
-            lines, stream = stream[:length].reshape(len(part), -1), stream[length:]
-            part[:] = _unfilter(lines[:, 0], lines[:, 1:].reshape(part.shape))
+    for cells, rows, line_bytes in passes:
+        lines, stream = stream[: rows * line_bytes].reshape(rows, -1), stream[rows * line_bytes :]
+        packed = _unfilter(lines[:, 0], lines[:, 1:].reshape(rows, -1, samples * depth // 8 or 1))
+        picture[cells] = _unpack(packed, depth)[:, : picture[cells].shape[1]]
     if colour == _PALETTE:
         picture = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[picture[:, :, 0]]
+    elif depth < 8:
+        picture *= 255 // (2**depth - 1)
     return picture[:, :, 2::-1] if picture.shape[2] >= 3 else picture[:, :, [0, 0, 0]]
 
 
+def _inflate(compressed: bytes, size: int) -> np.ndarray:
+    """The ``size`` bytes that the header calls for, however many the stream would expand to."""
+    stream = zlib.decompressobj()
+    data = stream.decompress(compressed, size + 1)
+    if len(data) < size or (len(data) == size and not stream.eof):
+        raise ValueError("missing pixels")
+    return np.frombuffer(data, np.uint8, size)
+
+
+def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
+    """One byte per sample: the upper one of 16 bits, or the value of fewer than 8."""
+    if depth >= 8:
+        return packed[:, :, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+    return (packed >> shifts & 2**depth - 1).reshape(len(packed), -1, 1)
+
+
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     if filters.max() > _PAETH:
         raise ValueError("unknown filter")

@@ -142,14 +142,19 @@ def frame(frame_id, camera_id, captured_at, picture):
     return (frame_id, camera_id, captured_at, *picture.shape, picture.tobytes())
 
 
-def png_file(samples, colour_type=2, filters=(0,), interlaced=False, palette=None):
+def png_file(samples, colour_type=2, filters=(0,), interlaced=False, palette=None, depth=8):
     """A PNG of an array of samples, whose lines take the given filters in turn."""
 
     def chunk(kind, body):
         checksum = zlib.crc32(kind + body)
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", checksum)
 
+    def packed(part):
+        bits = (part[..., None].astype(int) >> np.arange(depth)[::-1] & 1).reshape(len(part), -1)
+        return np.packbits(bits, axis=1).reshape(len(part), -1, max(part.shape[2] * depth // 8, 1))
+
     def filtered(part):
+        part = packed(part) if part.size else part
         padded = np.pad(part.astype(int), ((1, 0), (1, 0), (0, 0)))
         for y in range(len(part) if part.size else 0):
             kind = filters[y % len(filters)]
@@ -163,7 +168,7 @@ def png_file(samples, colour_type=2, filters=(0,), interlaced=False, palette=Non
     passes = [s[::8, ::8], s[::8, 4::8], s[4::8, ::4], s[::4, 2::4], s[2::4, ::2], s[::2, 1::2]]
     parts = [*passes, s[1::2]] if interlaced else [s]
     data = zlib.compress(bytes(byte for part in parts for byte in filtered(part)))
-    header = struct.pack(">IIBBBBB", s.shape[1], s.shape[0], 8, colour_type, 0, 0, interlaced)
+    header = struct.pack(">IIBBBBB", s.shape[1], s.shape[0], depth, colour_type, 0, 0, interlaced)
     colours = b"" if palette is None else chunk(b"PLTE", palette.tobytes())
     pixels = chunk(b"IDAT", data[:9]) + chunk(b"IDAT", data[9:])
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + colours + pixels + chunk(b"IEND", b"")
