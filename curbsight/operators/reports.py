@@ -88,7 +88,8 @@ def camera_totals(results: DataFrame, classes: Sequence[str] = TOTAL_CLASSES) ->
 
 def join_cameras(summary: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add every camera column but the crop box to a summary; unknown cameras drop out."""
-    return summary.join(cameras.drop("crop_list"), F.col("camera_id") == F.col("id"))
+    # After a plain equality Spark would skip results without a camera, and miss malformed ones.
+    return summary.join(cameras.drop("crop_list"), F.col("camera_id").eqNullSafe(F.col("id")))
 
 
 def hourly_report(results: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Worked examples of the reports, and the plans that compute them."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from curbsight.operators import dashboard, reports
 from curbsight.queries.boxes import box_heatmap, recrop_results, suggest_crop_boxes
@@ -52,6 +53,14 @@ def test_a_class_never_seen_totals_null(results, cameras):
     )
 
 
+@pytest.mark.parametrize("query", [hourly_report, totals_report])
+def test_malformed_labels_fail_a_report_even_without_a_camera(folder, query):
+    # The cut-off text is made up for the test.
+    folder.land(cameras=[(1,)], results=[(1, 1, at(), "{}"), (2, None, at(), '{"car"')])
+    with pytest.raises(SparkRuntimeException, match="Malformed labels"):
+        folder.run(query).collect()
+
+
 def test_charts_come_in_hour_order(results, cameras):
     hourly = reports.hourly_report(results, cameras)
     chart = dashboard.street_chart(hourly, "Square", "car")
