@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from curbsight.functions.boxes import area, centre, edges
 from curbsight.functions.json_text import parse_whole, with_parsed
 from curbsight.operators.cameras import croppable_cameras
-from curbsight.operators.skew import lookup, spread
+from curbsight.operators.frequent_items import frequent_candidates
+from curbsight.operators.skew import lookup, sift, spread
 from curbsight.schemas import BOX_MAP, CORNERS, TARGET_CLASSES
 from curbsight.workspace import materialize
 
@@ -117,22 +118,16 @@ def suggest_crop_boxes(results: DataFrame, one_in: int = 100) -> DataFrame:
 def recurring_boxes(results: DataFrame, min_count: int = 5, one_in: int = 100) -> DataFrame:
     """Boxes that recur ``min_count`` times and are at least one in ``one_in`` of their camera's.
 
-    The counts are exact. Recurring boxes, the only ones that could crowd a task, are the ones that
-    partial aggregation folds together before the shuffle.
+    A first pass sketches each camera's boxes, and a second counts exactly the few that the sketch
+    names. What is shuffled grows with the cameras, not with the number of different boxes.
     """
     corners = [F.get("box", side).alias(name) for side, name in enumerate(CORNERS)]
-    # All of a camera's rarer boxes share one row with a null item, needed only for its total.
-    item = F.when(F.col("count") >= min_count, F.struct("label", *CORNERS))
-    items = materialize(
-        _each_box(_box_texts(results))
-        .groupBy("camera_id", "label", *corners)
-        .count()
-        .groupBy("camera_id", item.alias("item"))
-        .agg(F.sum("count").alias("n"))
-    )
-    sizes = items.groupBy("camera_id").agg(F.sum("n").alias("n_camera_boxes"))
+    boxes = _each_box(_box_texts(results)).select("camera_id", "label", *corners)
+    boxes = materialize(boxes).withColumn("item", F.xxhash64("camera_id", "label", *CORNERS))
+    candidates = materialize(frequent_candidates(boxes, one_in))
+    counted = sift(boxes, candidates, ["item"])[0].groupBy(*boxes.columns).count()
     return (
-        lookup(items.where("item IS NOT NULL"), sizes, "camera_id")
-        .where(F.col("n") * one_in >= F.col("n_camera_boxes"))
-        .select("camera_id", "item.*", "n", "n_camera_boxes")
+        counted.join(candidates, ["camera_id", "item"])
+        .selectExpr("camera_id", "label", *CORNERS, "count AS n", "n_rows AS n_camera_boxes")
+        .where((F.col("n") >= min_count) & (F.col("n") * one_in >= F.col("n_camera_boxes")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.functions.times import slot
+from curbsight.workspace import materialize
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 # Hashing puts several salted pieces into one task, so a piece is only part of a task's share.
@@ -37,18 +38,24 @@ def _with_key_types_of(facts: DataFrame, table: DataFrame, keys: Sequence[str])
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salted: bool = True,
 ) -> DataFrame:
     """Join ``facts``, where one key may dominate, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast and the facts stay where they are. Otherwise
     the keys are counted, each large one is salted into pieces of less than a task's share, and
     only those keys' rows of the table are repeated. ``how`` is ``inner``, ``left``, ``semi`` or
-    ``anti``.
+    ``anti``. Where no key can dominate, as with ids, ``salted=False`` skips the counting.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
+    if not salted:
+        return facts.join(table, keys, how)
 
     key_hash = F.xxhash64(*keys)
     table = _with_key_types_of(facts, table, keys)
@@ -69,20 +76,41 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without moving them, into those whose keys may be in ``table`` and the rest.
+
+    What is broadcast is a bitmap of the hashes of the table's keys, of a fixed greatest size.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(_BITMAP_WORDS))
+    place = F.shiftrightunsigned(key_hash, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = _with_key_types_of(rows, table, keys).groupBy(word.alias("_word"))
+    bitmap = F.broadcast(words.agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
 def selective_lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner :func:`lookup` for bulky facts, such as frames, of which few have a match.
 
-    If the table is too large to broadcast, a bitmap of its keys' hashes goes instead. That has a
-    fixed greatest size, and spares the shuffle most of the facts that would find no match.
+    If the table is too large to broadcast, sifting spares the shuffle most of the other facts.
     """
-    if not fits_broadcast(table):
-        word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
-        bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
-        keys = _with_key_types_of(facts, table, [key])
-        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        facts = facts.join(F.broadcast(bitmap), is_set, "semi")
-    return lookup(facts, table, key)
+    return lookup(facts if fits_broadcast(table) else sift(facts, table, [key])[0], table, key)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that come more than once, found without reading any other column."""
+    return materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+
+
+def drop_bulky_copies(rows: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """One row per ``key``, shuffling only those whose key is repeated in their ``source``."""
+    repeated = repeated_keys(source, [key])
+    if repeated.isEmpty():
+        return rows
+    suspects, single = sift(rows, repeated, [key])
+    return single.union(suspects.dropDuplicates([key]))
 
 
 def crowded_slots(rows: DataFrame, time: str, length: timedelta, limit: int) -> DataFrame:
