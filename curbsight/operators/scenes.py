@@ -116,3 +116,13 @@ def score_unusual_scenes(results: DataFrame, threshold: float = 4.0) -> DataFram
     """Score every countable result against its own camera's history."""
     features = materialize(scene_features(results))
     return score_scenes(features, materialize(learn_scenes(features)), threshold)
+
+
+def score_new_scenes(scenes: DataFrame, history: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """Score each countable scene once, by a model that has not seen it.
+
+    Scenes of cameras without any countable result in ``history`` can't be judged and are left out.
+    """
+    features = materialize(scene_features(scenes.withColumnRenamed("scene_id", "id")).distinct())
+    model = materialize(learn_scenes(scene_features(history)))
+    return score_scenes(features, model, threshold).withColumnRenamed("id", "scene_id")

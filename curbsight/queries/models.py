@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbsight.operators import rhythm, scenes
-from curbsight.sources.catalog import read_table
+from curbsight.sources.catalog import read_table, read_tables
 
 
 def forecast_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def cluster_camera_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unusual_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each result departs from its camera's usual mix and placement of objects."""
     return scenes.score_unusual_scenes(read_table(spark, data_dir, "results"))
+
+
+def score_new_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how far each waiting scene departs from what its camera's stored results show."""
+    return scenes.score_new_scenes(*read_tables(spark, data_dir, "new_scenes", "results"))

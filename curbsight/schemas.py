@@ -49,4 +49,7 @@ TABLES = {
     "frame_files": "file_path string, file_bytes binary",
     "camera_configs": "file_path string, modified_at timestamp_ntz, file_text string",
     "video_segments": "segment_id bigint, url string, started_at timestamp_ntz, video binary",
+    "new_scenes": (
+        "scene_id bigint, camera_id bigint, created_at timestamp_ntz, labels string, bboxes string"
+    ),
 }

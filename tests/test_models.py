@@ -154,3 +154,15 @@ def test_held_out_incidents_and_shifted_views_stand_out(spark):
     flagged = scenes.score_scenes(features(planted + ordinary), model).where("is_unusual")
     reasons = [(-1, "person"), (-2, "centre_x"), (-3, "car")]
     assert_same_rows(flagged.select("id", "reason"), reasons)
+
+
+def test_new_scenes_are_judged_once_and_by_the_history_alone(folder):
+    def scene(number, camera_id, people):
+        return number, camera_id, at(number), json.dumps({"person": people}), None
+
+    crowds = [scene(number, 1, 40) for number in range(100)]
+    folder.land(results=[scene(number, 1, 1 + number % 2) for number in range(50)])
+    others = [scene(100, 1, 2), scene(101, 2, 40), scene(102, None, 1)]
+    folder.land(new_scenes=crowds * 2 + others)
+    verdicts = folder.run(models.score_new_scenes).select("scene_id", "is_unusual")
+    assert_same_rows(verdicts, [(number, number < 100) for number in range(101)])
