@@ -2,59 +2,100 @@
 
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from inspect import getdoc, signature
 
 from curbsight import queries
+from curbsight.operators.changes import CAMERA_DELETION, RESULT_DELETION
+from curbsight.plans.database import apply_changes, delete_rows
 from curbsight.plans.maintenance import snapshot_cameras, snapshot_results
+from curbsight.plans.worker_folders import import_worker_folders
+from curbsight.schemas import CHART_CLASSES
 from curbsight.session import build_session
 from curbsight.sources import files
+from curbsight.sources.catalog import read_tables
 from curbsight.sources.jdbc import Database
 from curbsight.vision.onnx_detector import OnnxDetector
 
 PASSWORD_VARIABLE = "CURBSIGHT_DB_PASSWORD"
 
+_DELETIONS = {deletion.table: deletion for deletion in (CAMERA_DELETION, RESULT_DELETION)}
+_DELETE_KEYS = ("url", "camera_id", "result_id")
+_QUERY_OPTIONS = ("output", "detector", "interval_minutes", "street", "label", *_DELETE_KEYS)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and carry out their command."""
+    keys = ArgumentParser(add_help=False)
+    keys.add_argument("--url", help="delete the cameras with this url")
+    keys.add_argument("--camera-id", type=int, help="delete this camera, or its results")
+    keys.add_argument("--result-id", type=int, help="delete this result")
+    login = ArgumentParser(add_help=False)
+    login.add_argument("database", help="JDBC url")
+    login.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
+
     parser = ArgumentParser(prog="curbsight", description="Street-camera analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a query over a data folder")
+    run = commands.add_parser("run", parents=[keys], help="run a query over a data folder")
     run.add_argument("query", choices=queries.by_name(), metavar="query")
     run.add_argument("data_dir", help="folder of input tables")
     run.add_argument("--output", help="folder for the tables, logs and reports that a job writes")
-    run.add_argument("--weights", help="ONNX detector to use in place of the stand-in")
+    run.add_argument("--weights", dest="detector", help="ONNX detector to replace the stand-in")
+    run.add_argument("--interval", dest="interval_minutes", type=float, help="between kept frames")
+    run.add_argument("--street", help="the one street to chart")
+    run.add_argument("--class", dest="label", choices=CHART_CLASSES, help="the one class to chart")
     run.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
     run.set_defaults(command=_run)
 
-    snapshot = commands.add_parser("snapshot", help="copy cameras and results out of a database")
-    snapshot.add_argument("url", help="JDBC url")
+    load = commands.add_parser("import", help="load the workers' folders into tables")
+    load.add_argument("folder", help="tree of street logs, pictures and configuration files")
+    load.add_argument("output", help="folder for the tables")
+    load.set_defaults(command=_import)
+
+    snapshot = commands.add_parser("snapshot", parents=[login], help="copy a database's tables")
     snapshot.add_argument("output", help="folder for the tables")
-    snapshot.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
     snapshot.add_argument("--readers", type=int, default=8, help="parallel connections")
     snapshot.set_defaults(command=_snapshot)
 
+    apply = commands.add_parser("apply", parents=[login], help="carry changes into a database")
+    apply.add_argument("data_dir", help="folder of new_cameras, new_results and delete_requests")
+    apply.add_argument("output", help="folder for the rejected requests")
+    apply.set_defaults(command=_apply)
+
+    delete = commands.add_parser("delete", parents=[login, keys], help="delete from a database")
+    delete.add_argument("table", choices=_DELETIONS)
+    delete.set_defaults(command=_delete)
+
     chosen = parser.parse_args(arguments)
     chosen.command(chosen)
 
 
+def _given(chosen: Namespace, names: Iterable[str], accepted: Iterable[str], by: str) -> dict:
+    """The named options that were given. One that would be ignored ends the program."""
+    options = {name: getattr(chosen, name) for name in names if getattr(chosen, name) is not None}
+    if unused := options.keys() - set(accepted):
+        raise SystemExit(f"{by} takes no {' or '.join(sorted(unused))}")
+    return options
+
+
+def _database(chosen: Namespace) -> Database:
+    return Database(chosen.database, chosen.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 def _list(_: Namespace) -> None:
     for name, query in queries.by_name().items():
         print(f"{name:28}{getdoc(query)}")
 
 
 def _run(chosen: Namespace) -> None:
-    query, options = queries.by_name()[chosen.query], {}
+    query = queries.by_name()[chosen.query]
+    options = _given(chosen, _QUERY_OPTIONS, signature(query).parameters, chosen.query)
     spark = build_session(chosen.master)
-    if chosen.output:
-        options["output"] = chosen.output
-    if chosen.weights:
-        options["detector"] = OnnxDetector(files.full_uri(spark, chosen.weights))
-    if unused := options.keys() - signature(query).parameters.keys():
-        raise SystemExit(f"{chosen.query} takes no {' or '.join(sorted(unused))}")
+    if chosen.detector:
+        options["detector"] = OnnxDetector(files.full_uri(spark, chosen.detector))
     result = query(spark, chosen.data_dir, **options)
     if chosen.save:
         result.write.parquet(chosen.save)
@@ -62,11 +103,27 @@ def _run(chosen: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _import(chosen: Namespace) -> None:
+    account = import_worker_folders(build_session(chosen.master), chosen.folder, chosen.output)
+    account.groupBy("kind", "status").count().orderBy("kind", "status").show()
+
+
 def _snapshot(chosen: Namespace) -> None:
     spark = build_session(chosen.master)
-    database = Database(chosen.url, chosen.user, os.environ.get(PASSWORD_VARIABLE))
-    snapshot_cameras(spark, database, chosen.output, chosen.readers)
-    snapshot_results(spark, database, chosen.output, chosen.readers)
+    snapshot_cameras(spark, _database(chosen), chosen.output, chosen.readers)
+    snapshot_results(spark, _database(chosen), chosen.output, chosen.readers)
+
+
+def _apply(chosen: Namespace) -> None:
+    spark = build_session(chosen.master)
+    waiting = read_tables(spark, chosen.data_dir, "new_cameras", "new_results", "delete_requests")
+    apply_changes(_database(chosen), *waiting, chosen.output)
+
+
+def _delete(chosen: Namespace) -> None:
+    deletion = _DELETIONS[chosen.table]
+    keys = _given(chosen, _DELETE_KEYS, deletion.columns_by_key, chosen.table)
+    delete_rows(build_session(chosen.master), _database(chosen), deletion, **keys)
 
 
 if __name__ == "__main__":

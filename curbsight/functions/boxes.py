@@ -34,6 +34,15 @@ def area(box: Column) -> Column:
     return (right - left) * (bottom - top)
 
 
+def overlap(first: Column, second: Column) -> Column:
+    """The intersection over union of two boxes; 0 if either lacks a positive width and height."""
+    a, b = ([edge.cast("double") for edge in edges(box)] for box in (first, second))
+    width, height = (F.least(a[i + 2], b[i + 2]) - F.greatest(a[i], b[i]) for i in range(2))
+    areas = (a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1])
+    shared = width * height
+    return F.when((width > 0) & (height > 0), shared / (areas - shared)).otherwise(0.0)
+
+
 def round_corners(corners: Sequence[Column]) -> list[Column]:
     """Coordinates as whole pixels, with ties going to the even number."""
     return [F.rint(corner).cast("int") for corner in corners]

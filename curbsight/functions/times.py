@@ -57,6 +57,11 @@ def is_weekend(time: Column) -> Column:
     return F.weekday(time) >= 5
 
 
+def day_name(time: Column) -> Column:
+    """The name of the folder for a time's day: ``yyyy-MM-dd``, or ``undated`` for null."""
+    return F.coalesce(time.cast("date").cast("string"), F.lit("undated"))
+
+
 def format_stamp(time: Column) -> Column:
     """``time`` as ``yyyy-MM-dd_HH-mm-ss``, dropping fractions of a second."""
     return F.translate(F.substring_index(time.cast("string"), ".", 1), " :", "_-")

@@ -11,13 +11,6 @@ from curbsight.operators.skew import lookup
 from curbsight.schemas import CORNERS, TARGET_CLASSES
 
 
-def target_names(
-    object_classes: DataFrame, classes: Sequence[str] = TARGET_CLASSES
-) -> dict[int, str]:
-    """The few entries of a model's dictionary that name a target class, for a detector."""
-    return dict(keep_targets(object_classes, classes).select("class_id", "label").collect())
-
-
 def label_detections(detections: DataFrame, object_classes: DataFrame) -> DataFrame:
     """Add each class id's ``label``, null where the dictionary lacks it."""
     return lookup(detections, object_classes, "class_id", "left")
@@ -80,11 +73,11 @@ def stray_detections(
     reason = F.when(F.col("landed").isNull(), "unknown_frame").when(
         F.col("label").isNull(), "unknown_class"
     )
+    labelled = label_detections(detections.distinct(), object_classes)
     return (
-        lookup(label_detections(detections, object_classes), landed, "frame_id", "left")
+        lookup(labelled, landed, "frame_id", "left", salted=False)
         .select(*detections.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
-        .distinct()
     )
 
 

@@ -16,23 +16,25 @@ from pyspark.sql.types import StructType
 
 from curbsight.functions.boxes import (
     boxes_by_class,
+    edges,
     is_workable_crop,
     round_corners,
     translate_corners,
 )
 from curbsight.operators.cameras import camera_standing, croppable_cameras
 from curbsight.operators.sampling import FRAME_KEYS
-from curbsight.operators.skew import lookup, spread
+from curbsight.operators.skew import drop_bulky_copies, lookup, spread
 from curbsight.schemas import CORNERS, TARGET_CLASSES
 from curbsight.vision.detector import Detector, Model
 from curbsight.vision.png import decode_png
-from curbsight.vision.raster import padded_crop, pictures, pixel_columns, visible_part
+from curbsight.vision.raster import padded_digest, pictures, pixel_columns, visible_part
 
 Decoder = Callable[[bytes], np.ndarray | None]
 Encoder = Callable[[np.ndarray], bytes]
 
 _PIXEL_COLUMNS = ("height", "width", "n_channels", "data")
 _PIXELS = "height int, width int, n_channels int, data binary"
+_LAYOUT = ["pad_left", "pad_top", "crop_width", "crop_height"]
 _PICTURES_PER_CALL = 32
 _OUTPUT_BATCH_BYTES = 32 << 20
 
@@ -71,21 +73,48 @@ def listed_frame_intake(listed: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def croppable_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
+def croppable_frames(frames: DataFrame, cameras: DataFrame, once: bool = False) -> DataFrame:
     """The readable frames of cameras with a usable crop box or none, with that ``crop_list``."""
     # Readability is checked last, so that counting each camera's frames reads no pixels.
     cropped = lookup(frames, croppable_cameras(cameras), "camera_id").where(is_readable())
-    return spread(cropped, source=frames)
+    return spread(drop_bulky_copies(cropped, "frame_id", frames) if once else cropped, frames)
 
 
 def crop_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Each croppable frame, once, cut to its crop box and black where that leaves the frame."""
+    """Each croppable frame, once, cut to its crop box.
+
+    The crop is ``crop_width`` by ``crop_height`` and black where it leaves the frame. The black is
+    not stored, so a box of any size fits: the pixel columns hold the part inside the frame, maybe
+    none, which lies ``pad_left`` and ``pad_top`` from the crop's corner.
+    """
 
     def crops(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return map(padded_crop, pictures(batch), batch["crop_list"].to_pylist())
+        return map(visible_part, pictures(batch), batch["crop_list"].to_pylist())
+
+    whole_frame = F.array(F.lit(0), F.lit(0), "width", "height")
+    left, top, right, bottom = edges(F.coalesce("crop_list", whole_frame))
+    layout = [F.greatest(-left, F.lit(0)), F.greatest(-top, F.lit(0)), right - left, bottom - top]
+    placed = croppable_frames(frames, cameras, once=True).withColumns(dict(zip(_LAYOUT, layout)))
+    return _with_pixels(placed, [*FRAME_KEYS, *_LAYOUT], crops)
+
+
+def crop_digest(max_pixels: int = 1 << 36) -> Column:
+    """The SHA-256 of a whole crop from :func:`crop_frames`, black included.
+
+    A box can describe more pixels than could ever be hashed; beyond ``max_pixels`` this is null.
+    """
 
-    cropped = _with_pixels(croppable_frames(frames, cameras), FRAME_KEYS, crops)
-    return cropped.dropDuplicates(["frame_id"])
+    @F.arrow_udf("string")
+    def digest(crops: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(crops)
+        layouts = zip(*batch.select(_LAYOUT).to_pydict().values())
+        digests = [
+            padded_digest(part, left, top, width, height) if width * height <= max_pixels else None
+            for part, (left, top, width, height) in zip(pictures(batch), layouts)
+        ]
+        return pa.array(digests, pa.string())
+
+    return digest(F.struct(*_LAYOUT, "height", "width", "data"))
 
 
 def decode_pictures(files: DataFrame, column: str, decoder: Decoder = decode_png) -> DataFrame:

@@ -29,11 +29,10 @@ def source_number(name: str) -> Column:
     return F.col("source_key").cast("long").alias(name)
 
 
-def frame_captures(frames: DataFrame) -> DataFrame:
+def frame_captures(frames: DataFrame, source: str = "frame") -> DataFrame:
     """Give frames the origin and the time of the captures that they will become."""
-    return with_origin(frames, "frame", F.col("frame_id")).withColumnRenamed(
-        "captured_at", "created_at"
-    )
+    timed = frames.withColumnRenamed("captured_at", "created_at")
+    return with_origin(timed, source, F.col("frame_id"))
 
 
 def with_counts(captures: DataFrame) -> DataFrame:

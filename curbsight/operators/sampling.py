@@ -29,6 +29,7 @@ from curbsight.workspace import materialize
 CAPTURE_INTERVAL = timedelta(minutes=1)
 FRAME_KEYS = ("frame_id", "camera_id", "captured_at")
 FRAME_KEY_SCHEMA = "frame_id bigint, camera_id bigint, captured_at timestamp_ntz"
+CLOCK_SCHEMA = "camera_id bigint, started timestamp_ntz, clock timestamp_ntz"
 
 _INTERVALS_PER_SPAN = 60
 _SUMMARY = "camera_id long, span long, first long, due_by array<long>, last_kept array<long>"
@@ -153,7 +154,7 @@ def _preselect(frames: DataFrame, interval: timedelta, lanes: int) -> DataFrame:
         .withColumn("at", micros(F.col("captured_at")))
         .withColumn("lane", floor_div(F.col("at") % step * lanes, step))
         .groupBy("camera_id", "lane")
-        .applyInArrow(reachable, FRAME_KEY_SCHEMA)
+        .applyInArrow(reachable, frames.select(*FRAME_KEYS).schema)
     )
 
 
@@ -189,12 +190,40 @@ def resume_from(frames: DataFrame, clocks: DataFrame) -> DataFrame:
     """
     clocked = lookup(frames, clocks, "camera_id", "left")
     later = clocked.where("clock IS NULL OR captured_at > clock")
-    openers = clocks.select(F.lit(None).cast("long"), "camera_id", "clock")
-    return later.select(*FRAME_KEYS).union(openers)
+    return later.select(*FRAME_KEYS).union(clocks.select(F.lit(None), "camera_id", "clock"))
 
 
-def clocks_after(frames: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each camera's ``clock`` once ``kept`` has been sampled from ``frames``."""
-    starts = frames.groupBy("camera_id").agg(F.min("captured_at").alias("captured_at"))
-    settings = starts.union(kept.select("camera_id", "captured_at"))
-    return settings.groupBy("camera_id").agg(F.max("captured_at").alias("clock"))
+def merge_into_history(frames: DataFrame, kept_before: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Frame keys whose sampling gives ``frames`` their place among the frames kept before.
+
+    Those from a camera's first new frame on are up for decision again. If its clock was running by
+    then, the time that it showed stands in as the camera's first frame.
+    """
+    firsts = frames.groupBy("camera_id").agg(F.min("captured_at").alias("first_new"))
+    starts = clocks.select(F.lit(None), "camera_id", "started")
+    known = lookup(kept_before.select(*FRAME_KEYS).union(starts), materialize(firsts), "camera_id")
+    earlier = known.where("captured_at < first_new").groupBy("camera_id")
+    openers = earlier.agg(F.max("captured_at")).select(F.lit(None), "*")
+    reopened = known.where("captured_at >= first_new AND frame_id IS NOT NULL")
+    return frames.select(*FRAME_KEYS).union(reopened.select(*FRAME_KEYS)).union(openers)
+
+
+def without_overtaken_clocks(clocks: DataFrame, frames: DataFrame) -> DataFrame:
+    """Clear each ``clock`` within its camera's ``frames``, whose sampling will set it anew."""
+    lasts = frames.groupBy("camera_id").agg(F.max("captured_at").alias("last"))
+    stands = F.col("last").isNull() | (F.col("clock") > F.col("last"))
+    return clocks.join(lasts, "camera_id", "left").select(
+        "camera_id", "started", F.when(stands, F.col("clock")).alias("clock")
+    )
+
+
+def clocks_after(clocks: DataFrame, frames: DataFrame, kept: DataFrame) -> DataFrame:
+    """When each camera ``started``, and its ``clock``, once ``kept`` is sampled from ``frames``."""
+    settings = (
+        clocks.union(frames.select("camera_id", "captured_at", F.lit(None)))
+        .union(kept.select("camera_id", F.lit(None), "captured_at"))
+        .groupBy("camera_id")
+    )
+    started = F.min("started")
+    clock = F.coalesce(F.max("clock"), started)
+    return settings.agg(started.alias("started"), clock.alias("clock"))

@@ -36,8 +36,8 @@ def run_analysis(
 class ReportState:
     """The tally behind the reports, stored in ``folder`` so that new records can be merged in.
 
-    Records first enter a ledger, which lets each in only once. Every version of the tally is
-    labelled with the last ledger write that it includes, so a stop between the two loses nothing.
+    Records first enter a ledger, which lets each in only once. Every version of the tally notes the
+    last ledger write that it includes, so a stop between the two loses nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,18 +47,17 @@ class ReportState:
     def build(self, results: DataFrame) -> None:
         """Tally the stored history, unless that has been done."""
         if not self.tally.exists():
-            self.tally.replace(tally(widen_labels(results, TOTAL_CLASSES)), label="0")
+            self.tally.replace(tally(widen_labels(results, TOTAL_CLASSES)), included=0)
 
     def merge(self, records: DataFrame) -> None:
         """Add the ingest records that were never merged before, however late they are."""
         fresh = widen_records(records, TOTAL_CLASSES).distinct()
         if self.ledger.exists():
             fresh = not_among(fresh, self.ledger.read(), ["record_id"], "captured_at")
-        self.ledger.append(fresh)
-        included = int(next(self.tally.commits()).label)
-        pending = [commit for commit in self.ledger.commits() if commit.number > included]
-        merged = add_tallies(self.tally.read(), tally(self.ledger.read(*pending)))
-        self.tally.replace(merged, label=str(pending[0].number))
+        write = self.ledger.version().number + 1
+        self.ledger.append(fresh.withColumn("write", F.lit(write)))
+        pending = self.ledger.read().where(F.col("write") > self.tally.version().notes["included"])
+        self.tally.replace(add_tallies(self.tally.read(), tally(pending)), included=write)
 
 
 def refresh_reports(

@@ -4,13 +4,15 @@ Every job appends to the table ``OUTPUT/results`` and skips what that already ho
 again after a stop completes the work. Input that can't be used is set aside with its reason.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.functions.boxes import is_workable_crop
+from curbsight.functions.paths import image_path
 from curbsight.operators.cameras import active_cameras, croppable_cameras, details, street_cameras
 from curbsight.operators.detections import stray_detections, with_frame_boxes
 from curbsight.operators.frames import (
@@ -21,6 +23,7 @@ from curbsight.operators.frames import (
     with_image,
     with_target_boxes,
 )
+from curbsight.operators.numbering import highest_id
 from curbsight.operators.records import (
     ORIGIN,
     deserialize,
@@ -28,15 +31,24 @@ from curbsight.operators.records import (
     log_records,
     record_captures,
     serialize,
+    source_number,
     with_counts,
     with_origin,
 )
-from curbsight.operators.sampling import CAPTURE_INTERVAL, FRAME_KEYS, sample_frames
-from curbsight.operators.skew import lookup, selective_lookup, spread
+from curbsight.operators.sampling import (
+    CLOCK_SCHEMA,
+    FRAME_KEYS,
+    clocks_after,
+    merge_into_history,
+    sample_frames,
+    without_overtaken_clocks,
+)
+from curbsight.operators.skew import drop_bulky_copies, lookup, selective_lookup, spread
 from curbsight.plans.analysis import run_analysis
 from curbsight.sources.pictures import named_pictures, with_picture_path, write_picture_files
 from curbsight.sources.result_log import StreetLogs
-from curbsight.sources.tables import ResultTable, publish
+from curbsight.sources.result_table import ResultTable
+from curbsight.sources.tables import Table, days_of, publish
 from curbsight.vision.detector import Detector
 from curbsight.vision.jpeg import encode_jpeg
 from curbsight.vision.png import decode_png
@@ -67,9 +79,9 @@ def ingesting_cameras(cameras: DataFrame) -> DataFrame:
     return croppable_cameras(active_cameras(cameras))
 
 
-def _with_pixels(chosen: DataFrame, frames: DataFrame) -> DataFrame:
-    """The rows of ``frames``, copies included, that ``chosen`` names, with its further columns."""
-    return spread(selective_lookup(frames, chosen, "frame_id"), source=frames)
+def set_aside_table(spark: SparkSession, path: str) -> Table:
+    """The keys and ``status`` of the frames that ingest could not use, by day."""
+    return Table(spark, path, dated_by="captured_at")
 
 
 def results_of_kept_frames(
@@ -79,16 +91,22 @@ def results_of_kept_frames(
     table: ResultTable,
     settings: IngestSettings,
 ) -> DataFrame:
-    """The row to append to ``table`` for each frame whose keys are in ``kept``, even if empty.
+    """The row to append to ``table`` for each of the ``kept`` captures of frames, even if empty.
 
     Crop boxes and ids are attached to the keys first, so that the pixels see only one join.
     """
     cropped = lookup(kept, ingesting_cameras(cameras), "camera_id")
-    chosen = _with_pixels(table.with_new_ids(cropped.select("frame_id", "crop_list")), frames)
-    if settings.save_images:
-        chosen = with_image(chosen, settings.encoder)
-    found = frame_captures(with_target_boxes(chosen, settings.detector))
-    return serialize(with_counts(found)).drop("crop_list").dropDuplicates(["frame_id"])
+    keys = table.with_new_ids(cropped.select("frame_id", "crop_list", *ORIGIN))
+    chosen = selective_lookup(frames, keys, "frame_id")
+
+    def detected(pictures: DataFrame) -> DataFrame:
+        found = with_target_boxes(pictures, settings.detector).drop("crop_list")
+        return serialize(with_counts(found)).withColumnRenamed("captured_at", "created_at")
+
+    if not settings.save_images:
+        return detected(spread(chosen, frames)).dropDuplicates(["frame_id"])
+    single = drop_bulky_copies(chosen, "frame_id", source=chosen)
+    return detected(with_image(spread(single, frames), settings.encoder))
 
 
 def ingest_frames(
@@ -96,18 +114,51 @@ def ingest_frames(
 ) -> DataFrame:
     """Sample the active cameras' frames, detect objects, and store and log the results.
 
-    Sampling works on the frames' keys alone. Returns every stored result that came from a frame.
+    The frames take their place in time among what earlier runs or the live ingest stored. Where a
+    late frame changes which ones are kept, the others' rows and log lines are withdrawn. Sampling
+    works on keys alone, and only the frames' own days of the table and logs are opened. Returns
+    those days' results that came from frames.
     """
-    spark = frames.sparkSession
-    table, logs = ResultTable(spark, f"{output}/results"), StreetLogs(spark, f"{output}/logs")
+    spark, time, interval = frames.sparkSession, F.col("captured_at"), settings.interval
+    table, logs = ResultTable(spark, output), StreetLogs(spark, f"{output}/logs")
+    clocks = Table(spark, f"{output}/clocks", CLOCK_SCHEMA)
     intake = materialize(frame_intake(frames, cameras).select(*FRAME_KEYS, "status"))
-    publish(intake.where("status != 'ready'"), f"{output}/set_aside_frames")
-
-    kept = frame_captures(sample_frames(intake.where("status = 'ready'"), settings.interval))
-    table.append(results_of_kept_frames(table.unstored(kept), frames, cameras, table, settings))
-    stored = table.read().where("source = 'frame'")
-    logs.append(logs.unlogged(log_records(deserialize(stored), cameras)))
-    return stored
+    days = days_of(intake, time - interval, time, time + interval)
+    _set_aside(intake.where("status != 'ready'"), output, days)
+
+    def stored() -> DataFrame:
+        return table.read(days).where("source = 'frame'")
+
+    ready, running = intake.where("status = 'ready'"), clocks.read()
+    if table.parts(days) or clocks.exists():
+        before = stored().select(source_number("frame_id"), "camera_id", "created_at")
+        before = before.toDF(*FRAME_KEYS)
+        contenders = materialize(merge_into_history(ready, before, running))
+        kept = materialize(sample_frames(contenders, interval))
+        displaced = before.join(contenders, "frame_id", "semi").join(kept, "frame_id", "anti")
+        displaced = materialize(frame_captures(displaced))
+        changed_days = days_of(displaced, F.col("created_at"))
+        running = without_overtaken_clocks(running, contenders)
+    else:
+        kept, changed_days = materialize(sample_frames(ready, interval)), []
+
+    waiting = table.unstored(frame_captures(kept), days)
+    new = results_of_kept_frames(waiting, frames, cameras, table, settings)
+    if changed_days:
+        logs.withdraw(displaced, changed_days)
+        table.revise(displaced, new, changed_days)
+    else:
+        table.append(new)
+    logs.append(logs.unlogged(log_records(deserialize(stored()), cameras)))
+    clocks.replace(clocks_after(running, ready, kept), **clocks.version().notes)
+    return stored()
+
+
+def _set_aside(refused: DataFrame, output: str, days: Sequence[str]) -> None:
+    table = set_aside_table(refused.sparkSession, f"{output}/set_aside_frames")
+    if table.parts(days):
+        refused = refused.join(table.read(days), refused.columns, "anti")
+    table.append(refused)
 
 
 def ingest_and_report(
@@ -115,12 +166,13 @@ def ingest_and_report(
 ) -> DataFrame:
     """Ingest frames into a copy of ``results``, then publish both reports on old and new rows.
 
-    Returns the tally behind the reports, in which ``n_new`` counts the rows made from frames.
+    Returns the tally behind the reports, in which ``n_new`` counts the rows that frames added.
     """
-    table = ResultTable(frames.sparkSession, f"{output}/results")
+    table = ResultTable(frames.sparkSession, output)
     table.start_with(results)
     ingest_frames(frames, cameras, output, settings)
-    n_new = F.count_if(F.col("source") == "frame").alias("n_new")
+    is_new = (F.col("source") == "frame") & (F.col("id") > highest_id(results))
+    n_new = F.count_if(is_new).alias("n_new")
     return run_analysis(table.read(), cameras, f"{output}/reports", n_new)
 
 
@@ -135,7 +187,7 @@ def ingest_picture_files(
 
     Returns every stored result that came from a file; its ``source_key`` is the file's path.
     """
-    table = ResultTable(frame_files.sparkSession, f"{output}/results")
+    table = ResultTable(frame_files.sparkSession, output)
     named = with_origin(named_pictures(spread(frame_files)), "file", F.col("file_path"))
     waiting = table.unstored(named.withColumnRenamed("captured_at", "created_at"))
     reason = (
@@ -167,7 +219,7 @@ def detection_captures(
     landed = frames.select(*FRAME_KEYS).distinct()
     cropped = lookup(landed, ingesting_cameras(cameras), "camera_id")
     found = with_frame_boxes(cropped, detections, object_classes).drop("crop_list")
-    return with_counts(frame_captures(found))
+    return with_counts(frame_captures(found, source="detections"))
 
 
 def ingest_detections(
@@ -177,35 +229,38 @@ def ingest_detections(
     cameras: DataFrame,
     output: str,
 ) -> DataFrame:
-    """Store the results of a model that was run elsewhere, and return all that came from frames."""
-    table = ResultTable(frames.sparkSession, f"{output}/results")
+    """Store the results of a model that was run elsewhere, and return all such results.
+
+    Their ``source`` is ``detections``, which keeps them apart from results of sampled frames.
+    """
+    table = ResultTable(frames.sparkSession, output)
     publish(stray_detections(detections, object_classes, frames), f"{output}/set_aside_detections")
     captures = detection_captures(frames, detections, object_classes, cameras)
     table.append(serialize(table.unstored(captures)))
-    return table.read().where("source = 'frame'")
+    return table.read().where("source = 'detections'")
 
 
 def insert_results(results: DataFrame, records: DataFrame, output: str) -> DataFrame:
-    """Append ingest records to a copy of ``results``, and return all rows made from records."""
-    table = ResultTable(results.sparkSession, f"{output}/results")
+    """Append ingest records to a copy of ``results``, and return the rows that they have there."""
+    table, captures = ResultTable(results.sparkSession, output), record_captures(records)
     table.start_with(results)
-    table.append(serialize(table.unstored(record_captures(records))))
-    return table.read().where("source = 'record'")
+    table.append(serialize(table.unstored(captures)))
+    keys = with_origin(records, "record", F.col("record_id"))
+    return table.rows_of(keys.withColumnRenamed("captured_at", "created_at"))
 
 
 def export_frame_images(
-    frames: DataFrame,
-    cameras: DataFrame,
-    output: str,
-    interval: timedelta = CAPTURE_INTERVAL,
-    encoder: Encoder = encode_jpeg,
+    frames: DataFrame, cameras: DataFrame, output: str, settings: IngestSettings
 ) -> DataFrame:
-    """Compress the frames that ingest keeps, into a table and into a picture folder per street."""
-    intake = frame_intake(frames, cameras).where("status = 'ready'")
-    kept = sample_frames(materialize(intake.select(*FRAME_KEYS)), interval)
-    streets = lookup(kept, details(cameras, "street"), "camera_id").select("frame_id", "street")
-    encoded = with_picture_path(with_image(_with_pixels(materialize(streets), frames), encoder))
-    images = encoded.select(*FRAME_KEYS, "height", "width", "picture_path", "image")
-    stored = publish(images.dropDuplicates(["frame_id"]), f"{output}/images")
-    write_picture_files(stored, f"{output}/pictures")
-    return stored
+    """Ingest frames with their JPEG in the results' ``image``, and in a folder per street.
+
+    Returns the stored results with two paths. ``image_path`` is the name by which the capture
+    workers know the picture. A street can make that invalid or ambiguous as a file name, so the
+    file itself is at ``picture_path`` below ``OUTPUT/pictures``.
+    """
+    settings = replace(settings, save_images=True, encoder=settings.encoder or encode_jpeg)
+    stored = ingest_frames(frames, cameras, output, settings)
+    timed = stored.select("*", source_number("frame_id"), F.col("created_at").alias("captured_at"))
+    placed = with_picture_path(lookup(timed, details(cameras, "street"), "camera_id", "left"))
+    write_picture_files(placed, f"{output}/pictures")
+    return placed.withColumn("image_path", image_path(F.col("street"), F.col("captured_at")))

@@ -13,7 +13,7 @@ from curbsight.queries.reports import (
 )
 from curbsight.queries.shared_sql import each, stacked
 from curbsight.schemas import CHART_CLASSES
-from curbsight.sources.catalog import read_tables
+from curbsight.sources.catalog import read_table, read_tables
 from curbsight.workspace import new_folder
 
 _HOUR_SERIES = f"""(
@@ -21,6 +21,13 @@ _HOUR_SERIES = f"""(
     {stacked("SELECT *, '{0}' AS label, avg_{0} AS avg_count FROM hourly", CHART_CLASSES)})"""
 
 
+def _chosen(view: DataFrame, **choices: str | None) -> DataFrame:
+    """The view's rows of one ``street`` or class ``label``, as far as those are given."""
+    for column, choice in choices.items():
+        view = view if choice is None else view.where(view[column] == choice)
+    return view
+
+
 def scale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the totals report with cars, people and buses scaled down to marker sizes."""
     return dashboard.scale_totals(totals_report(spark, data_dir))
@@ -32,9 +39,9 @@ FROM ({TOTALS_REPORT_SQL})
 """
 
 
-def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_points(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
     """Give the map one marker per camera and class, sized by the scaled total."""
-    markers = dashboard.map_points(totals_report(spark, data_dir))
+    markers = _chosen(dashboard.map_points(totals_report(spark, data_dir)), label=label)
     return markers.select("camera_id", "label", "latitude", "longitude", "marker_size")
 
 
@@ -69,9 +76,12 @@ ORDER BY street NULLS FIRST, hour, camera_id
 """
 
 
-def street_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_hour_series(
+    spark: SparkSession, data_dir: str, street: str | None = None, label: str | None = None
+) -> DataFrame:
     """Give every street's chart series for cars, people and buses, numbered in hour order."""
-    return dashboard.street_hour_series(hourly_report(spark, data_dir))
+    hourly = _chosen(hourly_report(spark, data_dir), street=street)
+    return _chosen(dashboard.street_hour_series(hourly), label=label)
 
 
 STREET_HOUR_SERIES_SQL = f"""
@@ -82,9 +92,12 @@ FROM {_HOUR_SERIES}
 """
 
 
-def hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_table(
+    spark: SparkSession, data_dir: str, street: str | None = None, label: str | None = None
+) -> DataFrame:
     """Lay out each camera's averages of a class as one row with a column per hour."""
-    return dashboard.hour_table(hourly_report(spark, data_dir))
+    hourly = _chosen(hourly_report(spark, data_dir), street=street)
+    return _chosen(dashboard.hour_table(hourly), label=label)
 
 
 HOUR_TABLE_SQL = f"""
@@ -93,9 +106,9 @@ FROM {_HOUR_SERIES} GROUP BY ALL
 """
 
 
-def city_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_hour_profile(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
     """Give the all-camera timeline, in which each hour's bar stacks the cameras' averages."""
-    return dashboard.city_hour_profile(hourly_report(spark, data_dir))
+    return _chosen(dashboard.city_hour_profile(hourly_report(spark, data_dir)), label=label)
 
 
 CITY_HOUR_PROFILE_SQL = f"""
@@ -119,7 +132,8 @@ FROM {_HOUR_SERIES} WHERE avg_count IS NOT NULL GROUP BY ALL
 def dashboard_panels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the CSV reports, then write the map, street and city panels from those files."""
     output = output or new_folder(spark, "dashboard")
-    run_analysis(*read_tables(spark, data_dir, "results", "cameras"), f"{output}/reports")
+    cameras = read_table(spark, data_dir, "cameras", extra_columns=True)
+    run_analysis(read_table(spark, data_dir, "results"), cameras, f"{output}/reports")
     return prepare_dashboard(spark, f"{output}/reports", output)
 
 

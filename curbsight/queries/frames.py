@@ -1,11 +1,15 @@
 """The steps of ingest that work on frames, each on its own."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbsight.operators import cameras, frames, sampling
+from curbsight.operators.detections import place_detections
+from curbsight.operators.evaluation import evaluate_detections
 from curbsight.operators.skew import lookup
-from curbsight.plans.ingest import export_frame_images
+from curbsight.plans.ingest import IngestSettings, export_frame_images
 from curbsight.queries.shared_sql import ACTIVE_CAMERAS, WORKABLE_CROP
 from curbsight.sources import pictures
 from curbsight.sources.catalog import read_table, read_tables
@@ -52,9 +56,10 @@ FROM frames LEFT JOIN cameras ON camera_id = id GROUP BY ALL
 """
 
 
-def sample_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each camera's frames to at most one a minute."""
-    return sampling.sample_frames(read_table(spark, data_dir, "frames"))
+def sample_frames(spark: SparkSession, data_dir: str, interval_minutes: float = 1) -> DataFrame:
+    """Thin each camera's frames to at most one per interval, by default a minute."""
+    landed = read_table(spark, data_dir, "frames")
+    return sampling.sample_frames(landed, timedelta(minutes=interval_minutes))
 
 
 SAMPLE_FRAMES_SQL = """
@@ -70,24 +75,21 @@ FROM clocks JOIN frames USING (camera_id, captured_at) WHERE kept GROUP BY ALL
 """
 
 
-def _with_digest(pixels: DataFrame) -> DataFrame:
-    return pixels.withColumn("pixel_sha256", F.sha2("data", 256)).drop("n_channels", "data")
-
-
 def read_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the picture files into a table of frames, and return each one's status and digest."""
     decoded = pictures.read_frames(read_table(spark, data_dir, "frame_files"))
     stored = publish(decoded, f"{output or new_folder(spark, 'frames')}/frames")
-    return _with_digest(stored).select(
-        "file_path", "street", "captured_at", "status", "height", "width", "pixel_sha256"
-    )
+    digest = F.sha2("data", 256).alias("pixel_sha256")
+    return stored.select("file_path", "street", "captured_at", "status", "height", "width", digest)
 
 
 def crop_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each frame cut to its camera's crop box, and return the crops' sizes and digests."""
     cropped = frames.crop_frames(*read_tables(spark, data_dir, "frames", "cameras"))
     stored = publish(cropped, f"{output or new_folder(spark, 'crops')}/crops")
-    return _with_digest(stored).drop("captured_at")
+    sizes = [F.col(f"crop_{side}").try_cast("int").alias(side) for side in ("height", "width")]
+    digest = frames.crop_digest().alias("pixel_sha256")
+    return stored.select("frame_id", "camera_id", *sizes, digest)
 
 
 def detect_objects(spark: SparkSession, data_dir: str, detector: Detector = STAND_IN) -> DataFrame:
@@ -102,9 +104,32 @@ def detect_in_region(
     return frames.detect_in_region(*read_tables(spark, data_dir, "frames", "cameras"), detector)
 
 
-def encode_frame_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compress the sampled frames to JPEG, into a table and the streets' picture folders."""
-    tables = read_tables(spark, data_dir, "frames", "cameras")
-    images = export_frame_images(*tables, output or new_folder(spark, "images"))
-    digest = {"image_bytes": F.octet_length("image"), "image_sha256": F.sha2("image", 256)}
-    return images.withColumns(digest).drop("image")
+def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the detections against the objects painted in the frames, per camera and class."""
+    landed, found, names, register = read_tables(
+        spark, data_dir, "frames", "detections", "object_classes", "cameras"
+    )
+    return evaluate_detections(landed, register, place_detections(found, names, register), STAND_IN)
+
+
+def encode_frame_images(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    detector: Detector = STAND_IN,
+    interval_minutes: float = 1,
+) -> DataFrame:
+    """Ingest the frames with a JPEG of each in its result and in its street's picture folder."""
+    stored = export_frame_images(
+        *read_tables(spark, data_dir, "frames", "cameras"),
+        output or new_folder(spark, "images"),
+        IngestSettings(detector, interval_minutes),
+    )
+    return stored.select(
+        *sampling.FRAME_KEYS,
+        "id",
+        "image_path",
+        "picture_path",
+        F.octet_length("image").alias("image_bytes"),
+        F.sha2("image", 256).alias("image_sha256"),
+    )

@@ -1,4 +1,4 @@
-"""Jobs that add results, from frames, picture files, raw detections or ingest records."""
+"""Jobs that add results, from frames, video, picture files, raw detections or ingest records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from curbsight.plans import ingest
 from curbsight.plans.ingest import IngestSettings
 from curbsight.queries.detections import RESULT_RECORDS_SQL
 from curbsight.queries.shared_sql import DISTINCT_RECORDS
-from curbsight.sources.catalog import read_table, read_tables, stream_table
-from curbsight.streaming.ingest import LiveIngest
+from curbsight.sources.catalog import read_table, read_tables, stream_table, successor_folder
+from curbsight.streaming.ingest import LiveIngest, LiveVideoIngest
 from curbsight.vision.detector import STAND_IN, Detector
 from curbsight.workspace import new_folder
 
@@ -19,23 +19,48 @@ _STORED = ("camera_id", "created_at", "labels", "bboxes")
 
 
 def ingest_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, detector: Detector = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    detector: Detector = STAND_IN,
+    interval_minutes: float = 1,
 ) -> DataFrame:
     """Run the live ingest over the frames that have landed since it last ran on ``output``."""
     cameras = read_table(spark, data_dir, "cameras")
-    job = LiveIngest(cameras, output or new_folder(spark, "ingest"), IngestSettings(detector))
+    settings = IngestSettings(detector, interval_minutes)
+    job = LiveIngest(cameras, output or new_folder(spark, "ingest"), settings)
     job.start(stream_table(spark, data_dir, "frames")).awaitTermination()
     return job.read().select(records.source_number("frame_id"), *_STORED)
 
 
+def ingest_live_video(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    detector: Detector = STAND_IN,
+    interval_minutes: float = 1,
+) -> DataFrame:
+    """Run the live ingest over the video segments that have landed, passing over broken ones."""
+    cameras = read_table(spark, data_dir, "cameras")
+    settings = IngestSettings(detector, interval_minutes)
+    job = LiveVideoIngest(cameras, output or new_folder(spark, "ingest"), settings)
+    job.start(stream_table(spark, data_dir, "video_segments")).awaitTermination()
+    key = F.split("source_key", "#").cast("array<long>")
+    return job.read().select(key[0].alias("segment_id"), key[1].alias("frame_number"), *_STORED)
+
+
 def ingest_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, detector: Detector = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    detector: Detector = STAND_IN,
+    interval_minutes: float = 1,
 ) -> DataFrame:
     """Ingest the landed frames in one batch, storing each kept frame's pixels with its result."""
     stored = ingest.ingest_frames(
         *read_tables(spark, data_dir, "frames", "cameras"),
         output or new_folder(spark, "ingest"),
-        IngestSettings(detector, save_images=True),
+        IngestSettings(detector, interval_minutes, save_images=True),
     )
     digest = F.sha2("image", 256).alias("image_sha256")
     return stored.select(records.source_number("frame_id"), "id", *_STORED, digest)
@@ -61,13 +86,20 @@ INGEST_DETECTIONS_SQL = RESULT_RECORDS_SQL
 
 
 def ingest_and_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, detector: Detector = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    detector: Detector = STAND_IN,
+    interval_minutes: float = 1,
 ) -> DataFrame:
     """Ingest the frames into the stored history, then republish the reports on old and new rows."""
-    frames, results, cameras = read_tables(spark, data_dir, "frames", "results", "cameras")
-    output = output or new_folder(spark, "ingest")
+    frames = read_table(spark, data_dir, "frames")
+    results = read_table(spark, data_dir, "results", extra_columns=True)
+    cameras = read_table(spark, data_dir, "cameras", extra_columns=True)
+    output = successor_folder(spark, data_dir, output)
+    settings = IngestSettings(detector, interval_minutes)
     return (
-        ingest.ingest_and_report(frames, results, cameras, output, IngestSettings(detector))
+        ingest.ingest_and_report(frames, results, cameras, output, settings)
         .join(details(cameras, "street"), "camera_id")
         .withColumn("n_old", F.col("n_results") - F.col("n_new"))
         .select("camera_id", "hour", "street", "n_old", "n_new", *tallied_averages())
@@ -87,6 +119,7 @@ SELECT record_id, camera_id, captured_at AS created_at, labels, bboxes FROM {DIS
 
 def insert_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the ingest records to the results table with fresh ids, and return the new rows."""
-    tables = read_tables(spark, data_dir, "results", "new_results")
-    stored = ingest.insert_results(*tables, output or new_folder(spark, "results"))
+    results = read_table(spark, data_dir, "results", extra_columns=True)
+    waiting = read_table(spark, data_dir, "new_results")
+    stored = ingest.insert_results(results, waiting, successor_folder(spark, data_dir, output))
     return stored.select(records.source_number("record_id"), "id", *_STORED)

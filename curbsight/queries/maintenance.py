@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbsight.operators.changes import CAMERA_DELETION, RESULT_DELETION
+from curbsight.operators.changes import CAMERA_DELETION, RESULT_DELETION, Deletion
 from curbsight.plans import maintenance
 from curbsight.queries.shared_sql import TARGETS
-from curbsight.sources.catalog import read_table
+from curbsight.sources.catalog import read_table, successor_folder
 from curbsight.workspace import new_folder
 
 _PLACEMENT = ("street", "crop_list", "latitude", "longitude")
@@ -18,23 +18,43 @@ def _inputs(spark: SparkSession, data_dir: str, rewritten: str, other: str) -> l
     return [whole, read_table(spark, data_dir, other)]
 
 
+def _survivors(
+    spark: SparkSession, data_dir: str, output: str | None, deletion: Deletion, **keys: object
+) -> DataFrame:
+    """Apply one deletion by the given keys or, if there are none, the waiting requests."""
+    rows = read_table(spark, data_dir, deletion.table, extra_columns=True)
+    output = successor_folder(spark, data_dir, output)
+    if any(key is not None for key in keys.values()):
+        return maintenance.apply_one_deletion(rows, deletion, output, **keys)
+    requests = read_table(spark, data_dir, "delete_requests")
+    return maintenance.apply_deletions(rows, requests, deletion, output)
+
+
 def insert_cameras(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the waiting cameras with fresh ids, and return all cameras with their origin."""
-    tables = _inputs(spark, data_dir, "cameras", "new_cameras")
-    return maintenance.insert_cameras(*tables, output or new_folder(spark, "cameras")).selectExpr(
-        "if(request_id IS NULL, 'existing', 'new') AS origin",
-        "coalesce(request_id, id) AS source_id",
+    cameras, requests = _inputs(spark, data_dir, "cameras", "new_cameras")
+    output = successor_folder(spark, data_dir, output)
+    existing = cameras.select("id", F.col("id").alias("existing_id"))
+    enlarged = maintenance.insert_cameras(cameras, requests, output)
+    described = enlarged.select("id", "request_id", "url", *_PLACEMENT)
+    return described.join(existing, "id", "left").selectExpr(
+        "if(existing_id IS NULL, 'new', 'existing') AS origin",
+        "coalesce(existing_id, request_id) AS source_id",
         "id",
         "url",
         *_PLACEMENT,
     )
 
 
-def delete_cameras(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove the cameras that a delete request names by url or id, and return the rest."""
-    tables = _inputs(spark, data_dir, "cameras", "delete_requests")
-    output = output or new_folder(spark, "cameras")
-    survivors = maintenance.apply_deletions(*tables, CAMERA_DELETION, output)
+def delete_cameras(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    url: str | None = None,
+    camera_id: int | None = None,
+) -> DataFrame:
+    """Remove the cameras that a given key, or else a delete request, names; return the rest."""
+    survivors = _survivors(spark, data_dir, output, CAMERA_DELETION, url=url, camera_id=camera_id)
     return survivors.select("id", "url", *_PLACEMENT)
 
 
@@ -45,11 +65,16 @@ SELECT * FROM cameras c WHERE NOT EXISTS (
 """
 
 
-def delete_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Remove the results that a delete request names by camera or id, and return the rest."""
-    tables = _inputs(spark, data_dir, "results", "delete_requests")
-    output = output or new_folder(spark, "results")
-    survivors = maintenance.apply_deletions(*tables, RESULT_DELETION, output)
+def delete_results(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    camera_id: int | None = None,
+    result_id: int | None = None,
+) -> DataFrame:
+    """Remove the results that a given key, or else a delete request, names; return the rest."""
+    keys = {"camera_id": camera_id, "result_id": result_id}
+    survivors = _survivors(spark, data_dir, output, RESULT_DELETION, **keys)
     return survivors.select("id", "camera_id", "created_at", "labels", "bboxes")
 
 
@@ -70,7 +95,7 @@ def read_camera_config(spark: SparkSession, data_dir: str, output: str | None =
 def merge_camera_config(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the configured cameras by url, and return all cameras with what happened to each."""
     tables = _inputs(spark, data_dir, "cameras", "camera_configs")
-    merged = maintenance.merge_camera_configs(*tables, output or new_folder(spark, "cameras"))
+    merged = maintenance.merge_camera_configs(*tables, successor_folder(spark, data_dir, output))
     existing_id = F.when(F.col("action") != "inserted", F.col("id")).alias("existing_id")
     return merged.select(existing_id, "url", "id", *_PLACEMENT, "action")
 
@@ -78,7 +103,7 @@ def merge_camera_config(spark: SparkSession, data_dir: str, output: str | None =
 def dedupe_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the captures that a retry stored again, and return the rest with their copy counts."""
     results = read_table(spark, data_dir, "results", extra_columns=True)
-    kept = maintenance.dedupe_results(results, output or new_folder(spark, "results"))
+    kept = maintenance.dedupe_results(results, successor_folder(spark, data_dir, output))
     return kept.select("id", "camera_id", "created_at", "labels", "n_copies")
 
 

@@ -152,7 +152,8 @@ FROM ({WRITE_REPORT_CSV_SQL}) JOIN ({CAMERA_TOTALS_SQL}) USING (camera_id)
 
 def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new records into the stored reports without recomputing the history."""
-    results, records, cameras = read_tables(spark, data_dir, "results", "new_results", "cameras")
+    results, records = read_tables(spark, data_dir, "results", "new_results")
+    cameras = read_table(spark, data_dir, "cameras", extra_columns=True)
     output = output or new_folder(spark, "reports")
     sums = [f"sum_{label}" for label in TOTAL_CLASSES]
     return (

@@ -2,28 +2,47 @@
 
 A data folder holds each table as ``NAME.parquet``, a file or a folder of files. Where that is
 missing, the output table ``NAME`` is read instead, so one job's output can be the next one's data.
+Failing that too, logs, pictures and configuration files are the real files below the folder.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from curbsight.schemas import TABLES
 from curbsight.sources import files
+from curbsight.sources.landed_files import FILE_TABLES, list_files, read_files
+from curbsight.sources.result_table import carry_over_removals
 from curbsight.sources.tables import Table
+from curbsight.workspace import new_folder
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, extra_columns: bool = False
 ) -> DataFrame:
     """Read a table with its declared schema, followed if asked by any further columns it has."""
-    paths = [f"{data_dir}/{name}.parquet"]
-    if not files.exists(spark, paths[0]):
-        paths = [commit.folder for commit in Table(spark, f"{data_dir}/{name}").commits()] or paths
-    if not extra_columns:
-        return spark.read.schema(TABLES[name]).parquet(*paths)
+    path, written = f"{data_dir}/{name}.parquet", Table(spark, f"{data_dir}/{name}")
     declared = StructType.fromDDL(TABLES[name])
-    further = [f for f in spark.read.parquet(paths[0]).schema if f.name not in declared.names]
-    return spark.read.schema(StructType(declared.fields + further)).parquet(*paths)
+
+    def schema(stored: Iterable[StructField]) -> StructType:
+        return StructType(declared.fields + [f for f in stored if f.name not in declared.names])
+
+    if not files.exists(spark, path):
+        if written.exists():
+            written.schema = schema(written.version().schema if extra_columns else ())
+            return written.read()
+        if name in FILE_TABLES and files.exists(spark, data_dir):
+            return read_files(list_files(spark, data_dir), data_dir, name)
+    stored = spark.read.parquet(path).schema if extra_columns else ()
+    return spark.read.schema(schema(stored)).parquet(path)
+
+
+def successor_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """The folder, ``output`` or a new one, for the next version of the cameras or results."""
+    output = output or new_folder(spark, "tables")
+    carry_over_removals(spark, data_dir, output)
+    return output
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

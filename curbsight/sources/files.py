@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,10 +32,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return any(names_matching(spark, pattern))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
     system, location = locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create(spark: SparkSession, path: str, text: str) -> None:
+    """Make a text file appear whole, or raise ``FileExistsError`` if its name is taken."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = locate(spark, draft)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+    move(spark, draft, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -42,4 +54,5 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
-        raise OSError(f"Could not move {source} to {target}")
+        failure = FileExistsError if system.exists(destination) else OSError
+        raise failure(f"Could not move {source} to {target}")

@@ -1,38 +1,102 @@
-"""Folders of landed files as tables of whole files, in the shape of the stored file tables."""
+"""Folder trees of landed files as tables, in the shape of the stored file tables.
 
+The executors list and read the files themselves. Spark's file sources pass over empty files and
+names that start with a dot or an underscore, and treat some characters of a name as patterns.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbsight.functions.paths import LOG_SUFFIX
+from curbsight.operators.skew import shuffle_partitions
 from curbsight.schemas import TABLES
 from curbsight.sources import files
+from curbsight.workspace import materialize
+
+# The kind of file that each table of whole files holds.
+FILE_TABLES = {"result_logs": "log", "frame_files": "picture", "camera_configs": "config"}
+
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "n_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+        "is_folder": pa.bool_(),
+    }
+)
+_BATCH_BYTES = 16 << 20
+
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``: its literal ``file_path`` from there, ``kind``, size and time.
 
-def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(folder).select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("content").cast("string").alias("file_text"),
+    The kind is ``config``, ``log``, ``picture`` or ``other``. A worker makes a street's folder with
+    its first record, so a missing folder is an empty one.
+    """
+    list_entries = partial(_entries, files.full_uri(spark, folder))
+    schema = "file_path string, n_bytes long, modified_at timestamp_ntz, is_folder boolean"
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix")), []
+    while n_folders := folders.count():
+        dealt = folders.repartition(min(n_folders, shuffle_partitions(folders)))
+        levels.append(materialize(dealt.mapInArrow(list_entries, schema)))
+        folders = levels[-1].where("is_folder").selectExpr("file_path || '/' AS prefix")
+    name = F.substring_index("file_path", "/", -1)
+    kind = (
+        F.when(name == "config.json", "config")
+        .when(name.endswith(LOG_SUFFIX), "log")
+        .when(name.endswith(".png"), "picture")
+        .otherwise("other")
     )
+    found = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return found.select("file_path", kind.alias("kind"), "n_bytes", "modified_at")
 
 
-def log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``STREET_results.json`` below ``folder``, like the table ``result_logs``.
+def read_files(listed: DataFrame, folder: str, table: str) -> DataFrame:
+    """The listed files that belong in one of the ``FILE_TABLES``, whole and with its columns.
 
-    A worker makes a street's folder with its first record, so a missing folder is an empty log.
+    A file that has vanished or can't be opened reads as empty, and so does a text that isn't UTF-8.
     """
-    if not files.exists(spark, folder):
-        return spark.createDataFrame([], TABLES["result_logs"])
-    return _whole_files(spark, folder, f"*{LOG_SUFFIX}").select("file_path", "file_text")
+    wanted = listed.where(F.col("kind") == FILE_TABLES[table])
+    whole = wanted.repartition(shuffle_partitions(listed), "file_path").mapInArrow(
+        partial(_with_contents, files.full_uri(listed.sparkSession, folder)),
+        StructType(list(listed.schema)).add("file_bytes", "binary"),
+    )
+    text = F.coalesce(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit(""))
+    return whole.withColumn("file_text", text).select(*StructType.fromDDL(TABLES[table]).names)
+
+
+def _entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+        selector = FileSelector(f"{root}/{prefix}", allow_not_found=True)
+        entries = [
+            (prefix + entry.base_name, entry.size, (entry.mtime_ns or 0) // 1000, not entry.is_file)
+            for entry in system.get_file_info(selector)
+            if entry.type in (FileType.File, FileType.Directory)
+        ]
+        if entries:
+            yield pa.record_batch(list(map(list, zip(*entries))), _ENTRY)
 
 
-def picture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every PNG file below ``folder``, like the table ``frame_files``."""
-    return _whole_files(spark, folder, "*.png").select("file_path", "file_bytes")
+def _with_contents(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
 
+    def content(path: str) -> bytes:
+        try:
+            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            return b""
 
-def config_files(spark: SparkSession, folder: str, names: str = "config.json") -> DataFrame:
-    """Every configuration file below ``folder``, like the table ``camera_configs``."""
-    return _whole_files(spark, folder, names).drop("file_bytes")
+    for batch in batches:
+        while len(batch):
+            fitting = batch["n_bytes"].to_numpy().cumsum().searchsorted(_BATCH_BYTES) + 1
+            some, batch = batch[:fitting], batch[fitting:]
+            contents = pa.array(map(content, some["file_path"].to_pylist()), pa.binary())
+            yield some.append_column("file_bytes", contents)

@@ -1,102 +1,166 @@
 """Output tables: Parquet folders in which a write shows up whole or not at all.
 
-Every write goes to a new subfolder and counts once an empty file of the same name exists in
-``_commits``. Nothing is renamed, overwritten or deleted, so this works on object stores, a table
-can be rewritten from its own rows, and earlier versions stay until their owner expires them. A
-table takes one writer at a time.
+Every write goes to a new subfolder. It counts once ``_commits`` has the next numbered file, which
+lists the folders that then make up the table. No data is renamed, overwritten or deleted, so a
+table can be rewritten from its own rows, and earlier versions stay until their owner expires them.
+A table takes one writer at a time; of two, the later one fails.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbsight.operators.changes import not_among
-from curbsight.operators.numbering import highest_id, with_ids_above
-from curbsight.operators.records import ORIGIN
-from curbsight.schemas import TABLES
+from curbsight.functions.times import day_name
 from curbsight.sources import files
 
+FOLDERS_PER_MERGE = 16
+_DAY = "stored_day"
 
-@dataclass(frozen=True)
-class Commit:
-    """One completed write. Its folder is named ``NUMBER.KIND.LABEL.ATTEMPT``."""
+
+class Part(NamedTuple):
+    """A folder of rows, merged ``level`` times, and all of one ``day`` if that is set."""
 
     folder: str
-    number: int
-    label: str
+    day: str | None
+    level: int
 
 
-class Table:
-    """A table at ``path``. Without ``schema``, that of the written rows or files applies."""
+class Version(NamedTuple):
+    """A table after ``number`` commits. Writers keep small facts in ``notes``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
+    number: int
+    parts: list[Part]
+    schema: StructType | None
+    notes: dict
 
-    def commits(self) -> Iterator[Commit]:
-        """The writes that make up the current version, newest first."""
-        for name in files.names_matching(self.spark, f"{self.path}/_commits/[0-9]*"):
-            number, kind, label, _ = name.split(".")
-            yield Commit(f"{self.path}/{name}", int(number), label)
-            if kind == "replace":
-                return
 
-    def last_number(self) -> int:
-        """The number of the newest write, counted from 1, or 0 before the first."""
-        return next((commit.number for commit in self.commits()), 0)
+def days_of(rows: DataFrame, *times: Column) -> list[str]:
+    """The days on which the given times of any row fall."""
+    days = rows.select(F.explode(F.array(*map(day_name, times)))).distinct()
+    return sorted(day for (day,) in days.collect())
 
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return self.last_number() > 0
 
-    def read(self, *commits: Commit) -> DataFrame:
-        """The current version, or only the rows of the given commits."""
-        folders = [commit.folder for commit in commits or self.commits()]
-        if not self.schema and not folders:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
+class Table:
+    """A table at ``path``. Without ``schema``, that of the latest write applies.
+
+    With ``dated_by``, the name of a time column, rows are written to one folder per day, and single
+    days can be read or replaced without opening the others.
+    """
 
-    def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
-        """Add rows, and return them as stored."""
-        return self._write(rows, "append", label)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        dated_by: str | None = None,
+    ):
+        self.spark, self.path, self.schema, self.dated_by = spark, path, schema, dated_by
+        self._known = Version(0, [], None, {})
+
+    def version(self) -> Version:
+        """The current version, found by doubling steps and never by listing the commits."""
+        number, step = self._known.number, 1
+        while step:
+            found = files.exists(self.spark, self._commit_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > self._known.number:
+            saved = json.loads(files.read_text(self.spark, self._commit_file(number)))
+            parts = [Part(*part) for part in saved["parts"]]
+            schema = StructType.fromJson(saved["schema"])
+            self._known = Version(number, parts, schema, saved["notes"])
+        return self._known
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
-        """Make ``rows`` the next version of the table, and return it."""
-        return self._write(rows, "replace", label)
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.version().number > 0
+
+    def parts(self, days: Collection[str] | None = None) -> list[Part]:
+        """The current folders, or those that can hold rows of the given days."""
+        return [part for part in self.version().parts if days is None or part.day in (None, *days)]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of :meth:`parts`."""
+        return self._read(self.parts(days))
+
+    def append(self, rows: DataFrame, **notes: object) -> DataFrame:
+        """Add rows and return them as stored. The folders of many small writes are merged."""
+        stored = self._commit(self.version(), rows, [], notes)
+        while True:
+            alike = defaultdict(list)
+            for part in self._known.parts:
+                alike[part.day, part.level].append(part)
+            crowd = max(alike.values(), key=len, default=[])
+            if len(crowd) < FOLDERS_PER_MERGE:
+                return stored
+            self._commit(self._known, self._read(crowd), crowd, {}, crowd[0].level + 1)
+
+    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
+        """Make ``rows`` and ``notes`` the whole of the next version, and return the rows."""
+        current = self.version()
+        return self._commit(current._replace(notes={}), rows, current.parts, notes)
+
+    def replace_days(self, rows: DataFrame, days: Collection[str], **notes: object) -> DataFrame:
+        """Put ``rows`` in the place of what ``read(days)`` gives."""
+        return self._commit(self.version(), rows, self.parts(days), notes)
 
     def start_with(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the first version unless the table exists, and return the table."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if not label.replace("-", "").isalnum():
-            raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = self.last_number() + 1
-        name = f"{number:010}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}")
-        if self.last_number() >= number:
-            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; run this one again")
-        files.touch(self.spark, f"{self.path}/_commits/{name}")
-        self.schema = self.schema or rows.schema
-        return self.read(Commit(f"{self.path}/{name}", number, label))
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010}"
 
+    def _read_schema(self) -> StructType | str | None:
+        return self.schema or self._known.schema
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
+        if not (schema := self._read_schema()):
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.folder}" for p in parts))
+
+    def _commit(
+        self, base: Version, rows: DataFrame, replaced: Sequence[Part], notes: dict, level: int = 0
+    ) -> DataFrame:
+        number, dropped = base.number + 1, set(replaced)
+        written = self._write(rows, f"{number:010}.{uuid.uuid4().hex[:12]}", level)
+        parts = [part for part in base.parts if part not in dropped] + written
+        new = Version(number, parts, rows.schema.toNullable(), base.notes | notes)
+        saved = {"parts": parts, "schema": new.schema.jsonValue(), "notes": new.notes}
+        try:
+            files.create(self.spark, self._commit_file(number), json.dumps(saved))
+        except FileExistsError as taken:
+            raise RuntimeError(f"Another job wrote to {self.path}; run this one again") from taken
+        self._known = new
+        return self._read(written)
+
+    def _write(self, rows: DataFrame, folder: str, level: int) -> list[Part]:
+        if not self.dated_by:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return [Part(folder, None, level)]
+        dated = rows.withColumn(_DAY, day_name(F.col(self.dated_by)))
+        dated.write.partitionBy(_DAY).parquet(f"{self.path}/{folder}")
+        names = files.names_matching(self.spark, f"{self.path}/{folder}/{_DAY}=*")
+        return [Part(f"{folder}/{name}", name.removeprefix(f"{_DAY}="), level) for name in names]
+
+
+def publish(rows: DataFrame, path: str, dated_by: str | None = None) -> DataFrame:
     """Make ``rows`` the next version of the table at ``path``, and return them as stored."""
-    return Table(rows.sparkSession, path).replace(rows)
+    return Table(rows.sparkSession, path, dated_by=dated_by).replace(rows)
 
 
 class KeyedTable:
     """A table with one row per key, kept as a log of changes so that an upsert writes only those.
 
-    The log is folded into a new version whenever it reaches ``max_commits`` writes.
+    The log is folded into one row per key whenever it reaches ``max_commits`` writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 15):
         self.log, self.keys, self.max_commits = Table(spark, path), keys, max_commits
 
     def declare(self, schema: StructType) -> None:
@@ -105,41 +169,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Let rows, one per key, supersede the stored ones. Repeating this changes nothing."""
-        self.log.append(rows.withColumn("_revision", F.lit(self.log.last_number()).cast("long")))
-        if len(list(self.log.commits())) >= self.max_commits:
-            self.log.replace(self._latest())
+        revision, writes = F.lit(self.log.version().number).cast("long"), self._writes() + 1
+        self.log.append(rows.withColumn("_revision", revision), writes=writes)
+        if writes >= self.max_commits:
+            self.log.replace(self._latest(), writes=1)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
         return self._latest().drop("_revision")
 
+    def _writes(self) -> int:
+        return self.log.version().notes.get("writes", 0)
+
     def _latest(self) -> DataFrame:
-        commits = list(self.log.commits())
-        changes = self.log.read(*commits)
-        if len(commits) == 1:
+        changes = self.log.read()
+        if self._writes() == 1:
             return changes
         latest = F.max_by(F.struct(*changes.columns), "_revision")
         return changes.groupBy(*self.keys).agg(latest.alias("_row")).select("_row.*")
-
-
-class ResultTable(Table):
-    """The results table. Rows that were added here also hold the origin of their capture."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        origin = ", ".join(f"{name} string" for name in ORIGIN)
-        super().__init__(spark, path, StructType.fromDDL(f"{TABLES['results']}, {origin}"))
-
-    def unstored(self, captures: DataFrame) -> DataFrame:
-        """The captures whose origin the table does not hold yet."""
-        return not_among(captures, self.read(), ORIGIN, "created_at") if self.exists() else captures
-
-    def with_new_ids(self, captures: DataFrame) -> DataFrame:
-        """Give captures ids above all stored ones, for the next append."""
-        # Ids rise from write to write, so the newest one with any rows holds the highest.
-        highest = next(filter(None, (highest_id(self.read(c)) for c in self.commits())), 0)
-        return with_ids_above(captures, highest)
-
-    def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
-        """Add serialized captures, with new ids if they lack them, and return them as stored."""
-        numbered = rows if "id" in rows.columns else self.with_new_ids(rows)
-        return super().append(numbered.to(self.schema), label)

@@ -2,105 +2,88 @@
 
 A segment has a ``segment_id``, the ``url`` of its feed, the time ``started_at`` of its first frame
 and the ``video`` itself. Decoded video is far larger than that and few frames are kept, so frames
-are listed without their pixels, and only the segments that hold a kept frame are decoded again.
+are listed without their pixels, and only the kept ones are decoded again. A video frame's
+``frame_id`` is a struct of its ``segment_id`` and its ``place`` there, from 0.
 """
 
-import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
-from itertools import islice
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.functions.times import floor_div
 from curbsight.operators.frames import Decoder
-from curbsight.operators.sampling import FRAME_KEY_SCHEMA
-from curbsight.operators.skew import lookup
-from curbsight.schemas import TABLES
+from curbsight.operators.skew import selective_lookup
+from curbsight.vision.containers import stills
 from curbsight.vision.png import decode_png
 
-# From a segment to each frame's time since the first and its picture, or None if that is damaged.
-VideoDecoder = Callable[[bytes], Iterator[tuple[timedelta, np.ndarray | None]]]
-
-# A frame's id is its segment's id, which must lie from 0 to below 2**43, followed by its place.
-_FRAME_IDS_PER_SEGMENT = 1 << 20
-_HEADER = re.compile(rb"([\w-]+): *([^\r]*)")
-
-
-def decode_multipart(
-    video: bytes, decoder: Decoder = decode_png
-) -> Iterator[tuple[timedelta, np.ndarray | None]]:
-    """Decode the ``multipart/x-mixed-replace`` stream of stills that network cameras serve.
-
-    Each part has a ``Content-Length`` and an ``X-Timestamp`` in seconds.
-    """
-    start, first = 0, None
-    while (blank_line := video.find(b"\r\n\r\n", start)) >= 0:
-        headers = dict(_HEADER.findall(video[start:blank_line].lower()))
-        time = timedelta(seconds=float(headers[b"x-timestamp"]))
-        first = time if first is None else first
-        body = blank_line + 4
-        start = body + max(0, int(headers[b"content-length"]))
-        yield time - first, decoder(video[body:start])
-
-
-def _frames(segment: dict, decoder: VideoDecoder) -> Iterator[tuple[dict, np.ndarray | None]]:
-    """Each frame's keys and picture. Where the decoder gives up, an unreadable frame ends them."""
-
-    def keys(place: int, offset: timedelta) -> dict:
-        return {
-            "frame_id": segment["segment_id"] * _FRAME_IDS_PER_SEGMENT + place,
-            "camera_id": segment["camera_id"],
-            "captured_at": segment["started_at"] + offset,
-        }
-
-    place = 0
-    try:
-        for offset, picture in decoder(segment["video"]):
-            yield keys(place, offset), picture
-            place += 1
-    except (ArithmeticError, LookupError, OSError, ValueError):
-        yield keys(place, timedelta()), None
-
-
-def list_frames(segments: DataFrame, decoder: VideoDecoder) -> DataFrame:
+_KEYS = "frame_id struct<segment_id:long,place:long>, camera_id long, captured_at timestamp_ntz"
+_ARROW_KEYS = {
+    "frame_id": pa.struct({"segment_id": pa.int64(), "place": pa.int64()}),
+    "camera_id": pa.int64(),
+    "captured_at": pa.timestamp("us"),
+}
+_SIZES = ("height", "width", "n_channels")
+_LISTING = pa.schema(_ARROW_KEYS | {"readable": pa.bool_()})
+_FRAMES = pa.schema(_ARROW_KEYS | dict.fromkeys(_SIZES, pa.int32()) | {"data": pa.binary()})
+
+
+@dataclass(frozen=True)
+class VideoFormat:
+    """How to ``split`` a video into timed stills, and how to ``decode`` one of those."""
+
+    split: Callable[[bytes], Iterator[tuple[timedelta, bytes]]] = stills
+    decode: Decoder = decode_png
+
+    def frames(self, segment: dict) -> Iterator[tuple[dict, bytes]]:
+        """Each frame's keys and still. A video without frames gives one empty still."""
+        found = list(self.split(segment["video"] or b"")) or [(timedelta(), b"")]
+        for place, (offset, still) in enumerate(found):
+            try:
+                time = segment["started_at"] + offset
+            except OverflowError:
+                time, still = segment["started_at"], b""
+            key = {"segment_id": segment["segment_id"], "place": place}
+            yield {"frame_id": key, "camera_id": segment["camera_id"], "captured_at": time}, still
+
+
+def list_frames(segments: DataFrame, form: VideoFormat) -> DataFrame:
     """The keys of every frame in segments that carry a ``camera_id``, and if it is ``readable``."""
-    listing = pa.schema(
-        {
-            "frame_id": pa.int64(),
-            "camera_id": pa.int64(),
-            "captured_at": pa.timestamp("us"),
-            "readable": pa.bool_(),
-        }
-    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                keys | {"readable": picture is not None}
-                for segment in batch.to_pylist()
-                for keys, picture in _frames(segment, decoder)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, listing)
+        rows = (
+            keys | {"readable": form.decode(still) is not None}
+            for segment in _each_row(batches)
+            for keys, still in form.frames(segment)
+        )
+        for some in batched(rows, 10_000):
+            yield pa.RecordBatch.from_pylist(list(some), _LISTING)
 
-    return segments.mapInArrow(scan, f"{FRAME_KEY_SCHEMA}, readable boolean")
+    return segments.mapInArrow(scan, f"{_KEYS}, readable boolean")
 
 
-def extract_frames(segments: DataFrame, wanted: DataFrame, decoder: VideoDecoder) -> DataFrame:
+def extract_frames(segments: DataFrame, wanted: DataFrame, form: VideoFormat) -> DataFrame:
     """The readable frames whose ``frame_id`` is in ``wanted``, as rows of a frame table."""
-    segment_id = floor_div(F.col("frame_id"), _FRAME_IDS_PER_SEGMENT).alias("segment_id")
-    places = F.collect_set(F.col("frame_id") % _FRAME_IDS_PER_SEGMENT).alias("places")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in (row for batch in batches for row in batch.to_pylist()):
-            needed = islice(_frames(segment, decoder), max(segment["places"]) + 1)
-            for place, (keys, picture) in enumerate(needed):
-                if place in segment["places"]:
-                    size = dict(zip(["height", "width", "n_channels"], np.int32(picture.shape)))
-                    yield pa.RecordBatch.from_pylist([keys | size | {"data": picture.tobytes()}])
-
-    chosen = lookup(segments, wanted.groupBy(segment_id).agg(places), "segment_id")
-    return chosen.mapInArrow(extract, TABLES["frames"])
+        for segment in _each_row(batches):
+            frames = list(form.frames(segment))
+            for keys, still in (frames[place] for place in segment["places"]):
+                picture = form.decode(still)
+                frame = keys | dict(zip(_SIZES, picture.shape), data=picture.tobytes())
+                yield pa.RecordBatch.from_pylist([frame], _FRAMES)
+
+    by_segment = wanted.select("frame_id.*").groupBy("segment_id")
+    places = by_segment.agg(F.collect_set("place").alias("places"))
+    return selective_lookup(segments, places, "segment_id").mapInArrow(
+        extract, f"{_KEYS}, height int, width int, n_channels int, data binary"
+    )
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()

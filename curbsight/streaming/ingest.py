@@ -1,18 +1,19 @@
 """The live ingest: sample frames as they land, detect objects, and store and log the results."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbsight.operators.cameras import camera_registry
 from curbsight.operators.frames import frame_intake, listed_frame_intake
-from curbsight.operators.records import deserialize, log_records
+from curbsight.operators.records import deserialize, frame_captures, log_records, with_origin
 from curbsight.operators.sampling import FRAME_KEYS
 from curbsight.operators.skew import lookup, spread
-from curbsight.plans.ingest import IngestSettings, results_of_kept_frames
+from curbsight.plans.ingest import IngestSettings, results_of_kept_frames, set_aside_table
 from curbsight.sources.result_log import StreetLogs
-from curbsight.sources.tables import ResultTable, Table
-from curbsight.sources.video import VideoDecoder, decode_multipart, extract_frames, list_frames
-from curbsight.streaming.runner import append_once, earlier_attempt, start_stream
+from curbsight.sources.result_table import ResultTable
+from curbsight.sources.video import VideoFormat, extract_frames, list_frames
+from curbsight.streaming.runner import append_once, holds_batch, start_stream
 from curbsight.streaming.sampling import Throttle
 from curbsight.workspace import materialize
 
@@ -20,44 +21,51 @@ from curbsight.workspace import materialize
 class LiveIngest:
     """Appends to ``OUTPUT/results`` and to the street logs in ``OUTPUT/logs``.
 
-    Each batch is taken in capture order. Frames that are unreadable, or whose camera can't be used,
-    go to ``OUTPUT/set_aside_frames``. A frame that is sent again lies behind its camera's clock by
-    then, so it adds nothing.
+    Each batch is taken in capture order, going on from the clocks that earlier batches or a
+    backfill left. Frames that are unreadable, or whose camera can't be used, go to
+    ``OUTPUT/set_aside_frames``. So do those behind their camera's clock, as ``late``, unless they
+    are stored already; a backfill gives them their place. A frame that is sent again thus adds no
+    result.
     """
 
     def __init__(self, cameras: DataFrame, output: str, settings: IngestSettings):
         spark = cameras.sparkSession
         self.cameras, self.output, self.settings = cameras, output, settings
-        self.throttle = Throttle(spark, f"{output}/clocks", settings.interval)
-        self.results = ResultTable(spark, f"{output}/results")
+        self.throttle = Throttle(spark, output, settings.interval)
+        self.results = ResultTable(spark, output)
         self.logs = StreetLogs(spark, f"{output}/logs")
-        self.set_aside = Table(spark, f"{output}/set_aside_frames")
+        self.set_aside = set_aside_table(spark, f"{output}/set_aside_frames")
 
     def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume ingesting a stream of frames."""
         return start_stream(frames, self.write_batch, self.output, every)
 
     def read(self) -> DataFrame:
-        """The results stored so far."""
-        return self.results.read()
+        """The results made from frames so far."""
+        return self.results.read().where("source = 'frame'")
 
     def write_batch(self, frames: DataFrame, label: str) -> None:
         """Ingest one batch, doing only the steps that an earlier attempt did not complete."""
         if self.throttle.has_finished(label):
             return
         intake = materialize(self._intake(frames).select(*FRAME_KEYS, "status"))
-        append_once(self.set_aside, intake.where("status != 'ready'"), label)
-        with self.throttle.sampling(intake.where("status = 'ready'"), label) as kept:
-            self._store_and_log(kept, frames, label)
+        ready, refused = intake.where("status = 'ready'"), intake.where("status != 'ready'")
+        if self.throttle.clocks.exists():
+            late = self.results.unstored(self._captures(self.throttle.behind_clock(ready)))
+            late = late.select("frame_id", "camera_id", "created_at", F.lit("late"))
+            refused = refused.union(late)
+        append_once(self.set_aside, refused, label)
+        with self.throttle.sampling(ready, label) as kept:
+            self._store_and_log(self._captures(kept), frames, label)
 
     def _store_and_log(self, kept: DataFrame, frames: DataFrame, label: str) -> None:
-        resumed = earlier_attempt(self.results, label)
+        resumed = holds_batch(self.results, label)
         if resumed:
-            stored = self.results.read(resumed)
+            stored = self.results.rows_of(kept)
         else:
-            pixels = self._pixels(frames, kept)
-            found = results_of_kept_frames(kept, pixels, self.cameras, self.results, self.settings)
-            stored = self.results.append(found, label)
+            new, pixels = self.results.unstored(kept), self._pixels(frames, kept)
+            found = results_of_kept_frames(new, pixels, self.cameras, self.results, self.settings)
+            stored = self.results.append(found, batch=label)
         records = log_records(deserialize(stored), self.cameras)
         # Only an attempt that got this far can have logged anything, so only then are logs read.
         self.logs.append(self.logs.unlogged(records) if resumed else records)
@@ -65,6 +73,9 @@ class LiveIngest:
     def _intake(self, batch: DataFrame) -> DataFrame:
         return frame_intake(batch, self.cameras)
 
+    def _captures(self, frames: DataFrame) -> DataFrame:
+        return frame_captures(frames)
+
     def _pixels(self, batch: DataFrame, kept: DataFrame) -> DataFrame:
         """A frame table that holds at least the kept frames."""
         return batch
@@ -73,7 +84,8 @@ class LiveIngest:
 class LiveVideoIngest(LiveIngest):
     """The live ingest over a stream of video segments, each feed under its url's active camera.
 
-    A segment that breaks off gives the frames before the break, and stops no other.
+    A result's ``source_key`` is ``SEGMENT#PLACE``. A damaged frame, or a segment without any frame,
+    goes to ``OUTPUT/video/set_aside_frames`` and stops no other.
     """
 
     def __init__(
@@ -81,18 +93,31 @@ class LiveVideoIngest(LiveIngest):
         cameras: DataFrame,
         output: str,
         settings: IngestSettings,
-        decoder: VideoDecoder = decode_multipart,
+        form: VideoFormat = VideoFormat(),
     ):
         super().__init__(cameras, output, settings)
-        self.decoder = decoder
+        self.form = form
+        self.set_aside = set_aside_table(cameras.sparkSession, f"{output}/video/set_aside_frames")
+
+    def start(self, segments: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume ingesting a stream of segments."""
+        return start_stream(segments, self.write_batch, f"{self.output}/video", every)
+
+    def read(self) -> DataFrame:
+        """The results made from video so far."""
+        return self.results.read().where("source = 'video'")
 
     def _with_camera(self, segments: DataFrame) -> DataFrame:
         feeds = camera_registry(self.cameras).select("url", "camera_id")
         return lookup(spread(segments), feeds, "url", "left")
 
     def _intake(self, batch: DataFrame) -> DataFrame:
-        listed = list_frames(self._with_camera(batch), self.decoder)
+        listed = list_frames(self._with_camera(batch), self.form)
         return listed_frame_intake(materialize(listed), self.cameras)
 
+    def _captures(self, frames: DataFrame) -> DataFrame:
+        key = F.concat_ws("#", "frame_id.segment_id", "frame_id.place")
+        return with_origin(frames, "video", key).withColumnRenamed("captured_at", "created_at")
+
     def _pixels(self, batch: DataFrame, kept: DataFrame) -> DataFrame:
-        return extract_frames(self._with_camera(batch), kept, self.decoder)
+        return extract_frames(self._with_camera(batch), kept, self.form)

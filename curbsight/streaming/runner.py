@@ -5,11 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from curbsight.sources.tables import Commit, Table
+from curbsight.sources.tables import Table
 from curbsight.workspace import scratch_scope
 
-_BATCH = "batch"
-
 
 def start_stream(
     stream: DataFrame,
@@ -29,7 +27,7 @@ def start_stream(
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            write(batch, f"{_BATCH}-{batch_id}-{query_id}")
+            write(batch, f"{batch_id}-{query_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -41,13 +39,12 @@ def start_stream(
     )
 
 
-def earlier_attempt(table: Table, label: str) -> Commit | None:
-    """The write by which a batch is already in ``table``. Only the latest batch can come again."""
-    latest = next((commit for commit in table.commits() if commit.label.startswith(_BATCH)), None)
-    return latest if latest and latest.label == label else None
+def holds_batch(table: Table, label: str) -> bool:
+    """Whether ``table`` notes this as its latest ``batch``, the only one that can come again."""
+    return table.version().notes.get("batch") == label
 
 
 def append_once(table: Table, rows: DataFrame, label: str) -> None:
     """Append a batch's rows, unless an earlier attempt did."""
-    if not earlier_attempt(table, label):
-        table.append(rows, label)
+    if not holds_batch(table, label):
+        table.append(rows, batch=label)

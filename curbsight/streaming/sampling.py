@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbsight.operators.sampling import (
     CAPTURE_INTERVAL,
+    CLOCK_SCHEMA,
     FRAME_KEY_SCHEMA,
     FRAME_KEYS,
     clocks_after,
@@ -20,21 +21,27 @@ from curbsight.operators.sampling import (
     resume_from,
     sample_frames,
 )
+from curbsight.operators.skew import lookup
 from curbsight.sources.tables import Table
-from curbsight.streaming.runner import append_once, earlier_attempt, start_stream
+from curbsight.streaming.runner import append_once, holds_batch, start_stream
 from curbsight.workspace import materialize
 
 
 class Throttle:
-    """Samples a stream's batches, with the clocks stored at ``path``."""
+    """Samples a stream's batches, with the clocks stored in ``OUTPUT/clocks``."""
 
-    def __init__(self, spark: SparkSession, path: str, interval: timedelta):
-        self.clocks = Table(spark, path, "camera_id bigint, clock timestamp_ntz")
+    def __init__(self, spark: SparkSession, output: str, interval: timedelta):
+        self.clocks = Table(spark, f"{output}/clocks", CLOCK_SCHEMA)
         self.interval = interval
 
     def has_finished(self, label: str) -> bool:
         """Whether the clocks have already moved past this batch."""
-        return earlier_attempt(self.clocks, label) is not None
+        return holds_batch(self.clocks, label)
+
+    def behind_clock(self, frames: DataFrame) -> DataFrame:
+        """The keys of the frames that come too late to be considered."""
+        clocked = lookup(frames, self.clocks.read(), "camera_id")
+        return clocked.where("captured_at < clock").select(*FRAME_KEYS)
 
     @contextmanager
     def sampling(self, frames: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -42,11 +49,12 @@ class Throttle:
 
         A batch that fails before then is sampled from the same clocks when it comes again.
         """
+        clocks = self.clocks.read()
         if self.clocks.exists():
-            frames = resume_from(frames, self.clocks.read())
+            frames = resume_from(frames, clocks)
         kept = materialize(sample_frames(frames, self.interval))
         yield kept
-        self.clocks.replace(clocks_after(frames, kept), label)
+        self.clocks.replace(clocks_after(clocks, frames, kept), batch=label)
 
 
 class SampledFrames:
@@ -57,8 +65,8 @@ class SampledFrames:
 
     def __init__(self, spark: SparkSession, output: str, interval: timedelta = CAPTURE_INTERVAL):
         self.output = output
-        self.throttle = Throttle(spark, f"{output}/clocks", interval)
-        self.table = Table(spark, f"{output}/sampled_frames", FRAME_KEY_SCHEMA)
+        self.throttle = Throttle(spark, output, interval)
+        self.table = Table(spark, f"{output}/sampled_frames", FRAME_KEY_SCHEMA, "captured_at")
 
     def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume sampling a stream of frames."""

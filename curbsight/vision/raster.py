@@ -1,10 +1,13 @@
 """Frames as arrays of shape ``(height, width, 3)``, with each pixel as blue, green and red."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_BLACK = np.zeros(1 << 16, np.uint8)
+
 
 def pictures(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
     """Each frame of a batch as a view of its ``data``, or None where that is null."""
@@ -27,13 +30,18 @@ def visible_part(picture: np.ndarray, crop: Sequence[int] | None) -> np.ndarray:
     return picture[top:bottom, left:right]
 
 
-def padded_crop(picture: np.ndarray, crop: Sequence[int] | None) -> np.ndarray:
-    """The whole crop box, black where it reaches outside the picture."""
-    if crop is None:
-        return picture
-    left, top, right, bottom = crop
-    part = visible_part(picture, crop)
-    canvas = np.zeros((bottom - top, right - left, 3), np.uint8)
-    x, y = max(-left, 0), max(-top, 0)
-    canvas[y : y + part.shape[0], x : x + part.shape[1]] = part
-    return canvas
+def padded_digest(part: np.ndarray, left: int, top: int, width: int, height: int) -> str:
+    """The SHA-256 of a black picture with ``part`` at the given place, without building it."""
+    digest, position = hashlib.sha256(), 0
+
+    def fill_up_to(end: int) -> None:
+        for start in range(position, end, len(_BLACK)):
+            digest.update(_BLACK[: end - start])
+
+    for row, pixels in enumerate(part if part.size else (), top):
+        start = 3 * (row * width + left)
+        fill_up_to(start)
+        digest.update(pixels.tobytes())
+        position = start + pixels.size
+    fill_up_to(3 * width * height)
+    return digest.hexdigest()

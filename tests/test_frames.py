@@ -51,8 +51,23 @@ def test_crops_are_padded_with_black_and_stored(spark, data, output):
         part = np.pad(picture, ((130, 130), (130, 130), (0, 0)))[top:bottom, left:right]
         expected.append((*keys, *part.shape[:2], sha256(part.tobytes()).hexdigest()))
     assert_same_rows(data.run(queries.crop_frames, output), expected)
-    stored = Table(spark, f"{output}/crops").read()
-    assert stored.where(frames.is_readable()).count() == len(expected)
+    rebuilt = []
+    for row in Table(spark, f"{output}/crops").read().collect():
+        crop = np.zeros((row.crop_height, row.crop_width, 3), np.uint8)
+        crop[row.pad_top :, row.pad_left :][: row.height, : row.width] = brute_force.picture_of(row)
+        rebuilt.append((*row[:2], *crop.shape[:2], sha256(crop).hexdigest()))
+    assert_same_rows(rebuilt, expected)
+
+
+def test_mistyped_crop_boxes_of_any_size_get_their_rows(folder):
+    boxes = {1: [0, 0, 27_000, 27_000], 2: [-(2**31)] * 2 + [2**31 - 1] * 2}
+    folder.land(cameras=[(n, "u", "s", box) for n, box in boxes.items()])
+    folder.land(frames=[frame(n, n, at(), paint(1, 27_000)) for n in boxes])
+    digest = sha256(paint(1, 27_000))
+    for _ in range(26_999):
+        digest.update(bytes(81_000))
+    expected = [(1, 1, 27_000, 27_000, digest.hexdigest()), (2, 2, None, None, None)]
+    assert_same_rows(folder.run(queries.crop_frames), expected)
 
 
 def test_crops_much_larger_than_their_frames_keep_their_own_keys(spark):
@@ -113,6 +128,13 @@ def test_sampled_frames_become_jpeg_files_that_another_decoder_reads(spark, odd,
     sampled = brute_force.ingested(odd.rows("frames"), odd.rows("cameras"))
     assert sorted(row.frame_id for row in images) == sorted(row[0] for row in sampled)
 
+    stored = Table(spark, f"{output}/results").read().select("id", F.sha2("image", 256))
+    assert_same_rows(stored, [(row.id, row.image_sha256) for row in images])
+    streets = {camera["id"]: camera["street"] for camera in odd.rows("cameras")}
+    for row in images:
+        street, stamp = streets[row.camera_id], row.captured_at.strftime(brute_force.STAMP)
+        assert row.image_path == (None if street is None else f"data/{street}/{street}_{stamp}.jpg")
+
     originals = {row["frame_id"]: row for row in odd.rows("frames")}
     files = spark.read.format("image").load(f"{output}/pictures/*").select("image.*").collect()
     decoded = {Path(file.origin).name: file for file in files}

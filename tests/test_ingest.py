@@ -16,7 +16,8 @@ from curbsight.queries.streams import STREAM_HOURLY_REPORT_SQL
 from curbsight.sources import files
 from curbsight.sources.report_csv import read_hourly_report
 from curbsight.sources.result_log import StreetLogs
-from curbsight.sources.tables import ResultTable, Table
+from curbsight.sources.result_table import ResultTable
+from curbsight.sources.tables import Table
 from curbsight.vision.detector import STAND_IN
 from curbsight.vision.jpeg import encode_jpeg
 from curbsight.vision.png import decode_png
@@ -26,7 +27,7 @@ from tests.support import assert_same_rows, fail_once
 
 def stored_results(spark, output):
     """The results table's rows, after checking that no id comes twice."""
-    rows = ResultTable(spark, f"{output}/results").read().collect()
+    rows = ResultTable(spark, output).read().collect()
     assert len({row.id for row in rows}) == len(rows)
     return rows
 
@@ -155,7 +156,7 @@ def test_placing_detections_reports_unknown_classes(spark, folder, output):
 
 def test_records_are_appended_whole_and_once(spark, data, output, monkeypatch):
     old = [tuple(row.values()) for row in data.rows("results")]
-    fail_once(monkeypatch, files, "touch", when=lambda _, path: ".append." in path)
+    fail_once(monkeypatch, files, "create", when=lambda _, path, text: path.endswith("02"))
     with pytest.raises(InterruptedError):
         data.run(queries.insert_results, output)
     assert len(stored_results(spark, output)) == len(old)

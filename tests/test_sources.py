@@ -5,13 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbsight.operators.reports import hourly_report, totals_report
 from curbsight.plans import analysis
 from curbsight.queries import dashboard, logs, reports
-from curbsight.sources import files, landed_files
+from curbsight.sources import files
 from curbsight.sources.report_csv import read_hourly_report, read_totals_report
 from curbsight.sources.result_log import StreetLogs
 from curbsight.sources.tables import KeyedTable, Table
@@ -26,12 +25,12 @@ def test_a_table_shows_only_completed_writes(spark, output, monkeypatch):
     numbers = Table(spark, output)
     with pytest.raises(FileNotFoundError):
         numbers.read()
-    numbers.append(spark.range(2), "first")
-    fail_once(monkeypatch, files, "touch")
+    numbers.append(spark.range(2), batch="first")
+    fail_once(monkeypatch, files, "move")
     with pytest.raises(InterruptedError):
-        numbers.append(spark.range(5, 9), "second")
-    assert [commit.label for commit in numbers.commits()] == ["first"]
-    numbers.append(spark.range(2, 3), "second")
+        numbers.append(spark.range(5, 9), batch="second")
+    assert numbers.version().notes == {"batch": "first"}
+    numbers.append(spark.range(2, 3), batch="second")
     assert_same_rows(Table(spark, output).read(), spark.range(3))
 
 
@@ -44,14 +43,12 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, output):
 
 
 def test_a_write_that_another_overtook_is_not_committed(spark, output, monkeypatch):
-    write = DataFrameWriter.parquet
-
-    def overtaken(writer, path):
+    def overtaken_at_the_last_moment(*arguments):
         monkeypatch.undo()
         Table(spark, output).append(spark.range(2))
-        write(writer, path)
+        files.move(*arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    monkeypatch.setattr(files, "move", overtaken_at_the_last_moment)
     with pytest.raises(RuntimeError, match="Another job"):
         Table(spark, output).append(spark.range(9))
     assert Table(spark, output).read().count() == 2
@@ -62,7 +59,7 @@ def test_upserts_keep_the_latest_row_through_compaction_and_repeats(spark, outpu
     for revision in [0, 1, 2, 2, 3, 4]:
         changed = spark.range(revision, revision + 2).withColumn("value", F.lit(revision))
         latest.upsert(changed)
-    assert len(list(latest.log.commits())) < 3
+    assert len(latest.log.parts()) < 3
     assert_same_rows(latest.read(), [(key, min(key, 4)) for key in range(6)])
 
 
@@ -138,7 +135,7 @@ def test_each_street_has_one_folder_of_nested_records_logged_once(spark, odd, ou
 
     streets = []
     for street_folder in Path(output, "logs").glob("log=*"):
-        lines = b"".join(map(Path.read_bytes, street_folder.glob("*.json"))).splitlines()
+        lines = b"".join(map(Path.read_bytes, street_folder.glob("day=*/*.json"))).splitlines()
         records = [json.loads(line) for line in lines]
         assert all(isinstance(r["labels"], dict) and isinstance(r["bboxes"], dict) for r in records)
         (street,) = {record["street"] for record in records}
@@ -151,17 +148,3 @@ def test_each_street_has_one_folder_of_nested_records_logged_once(spark, odd, ou
     assert_same_rows(unsound, [("w0",), ("w2",), ("w3",), ("w4",), ("w5",)])
     without_street = odd.sql(logs.LOG_RECORDS_SQL).filter("street IS NULL").fetchall()
     assert Table(spark, f"{output}/records_without_street").read().count() == len(without_street)
-
-
-def test_landed_files_keep_their_literal_paths(spark, tmp_path):
-    street = "King's + 7%20 улица"
-    names = [f"{street}_results.json", f"{street}_2025-06-02_00-00-00.png", "config.json"]
-    (tmp_path / "data" / street).mkdir(parents=True)
-    for name in names:
-        (tmp_path / "data" / street / name).write_text("[\n]")
-    readers = [landed_files.log_files, landed_files.picture_files, landed_files.config_files]
-    for read, name in zip(readers, names):
-        (file,) = read(spark, str(tmp_path)).collect()
-        assert file.file_path.endswith(f"/data/{street}/{name}")
-        assert file[-1] in ("[\n]", b"[\n]")
-    assert landed_files.log_files(spark, f"{tmp_path}/data/New Street").isEmpty()

@@ -11,7 +11,8 @@ from curbsight.plans.ingest import IngestSettings
 from curbsight.queries import streams
 from curbsight.queries.ingest import ingest_stream
 from curbsight.sources.result_log import StreetLogs
-from curbsight.sources.tables import ResultTable, Table
+from curbsight.sources.result_table import ResultTable
+from curbsight.sources.tables import Table
 from curbsight.streaming.alerts import TrafficAlerts
 from curbsight.streaming.ingest import LiveVideoIngest
 from curbsight.streaming.sampling import SampledFrames
