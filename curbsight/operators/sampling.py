@@ -208,12 +208,13 @@ def merge_into_history(frames: DataFrame, kept_before: DataFrame, clocks: DataFr
     return frames.select(*FRAME_KEYS).union(reopened.select(*FRAME_KEYS)).union(openers)
 
 
-def without_overtaken_clocks(clocks: DataFrame, frames: DataFrame) -> DataFrame:
-    """Clear each ``clock`` within its camera's ``frames``, whose sampling will set it anew."""
-    lasts = frames.groupBy("camera_id").agg(F.max("captured_at").alias("last"))
-    stands = F.col("last").isNull() | (F.col("clock") > F.col("last"))
-    return clocks.join(lasts, "camera_id", "left").select(
-        "camera_id", "started", F.when(stands, F.col("clock")).alias("clock")
+def wound_back(clocks: DataFrame, frames: DataFrame) -> DataFrame:
+    """Set each ``clock`` that lies within its camera's ``frames`` back to the first of them."""
+    periods = frames.groupBy("camera_id").agg(
+        F.min("captured_at").alias("first"), F.max("captured_at").alias("last")
+    )
+    return clocks.join(periods, "camera_id", "left").selectExpr(
+        "camera_id", "started", "if(clock BETWEEN first AND last, first, clock) AS clock"
     )
 
 

@@ -41,7 +41,7 @@ from curbsight.operators.sampling import (
     clocks_after,
     merge_into_history,
     sample_frames,
-    without_overtaken_clocks,
+    wound_back,
 )
 from curbsight.operators.skew import drop_bulky_copies, lookup, selective_lookup, spread
 from curbsight.plans.analysis import run_analysis
@@ -138,7 +138,7 @@ def ingest_frames(
         displaced = before.join(contenders, "frame_id", "semi").join(kept, "frame_id", "anti")
         displaced = materialize(frame_captures(displaced))
         changed_days = days_of(displaced, F.col("created_at"))
-        running = without_overtaken_clocks(running, contenders)
+        running = wound_back(running, contenders)
     else:
         kept, changed_days = materialize(sample_frames(ready, interval)), []
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbsight.operators.numbering import highest_id, with_ids_above
+from curbsight.operators.numbering import highest_id, numbered
 from curbsight.operators.records import ORIGIN
 from curbsight.operators.skew import lookup
 from curbsight.schemas import TABLES
@@ -50,6 +50,7 @@ class ResultTable(Table):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, f"{output}/results", dated_by="created_at")
         self.removed = removed_rows(spark, output, "results")
+        self._issued: int | None = None
         self._declared = StructType.fromDDL(TABLES["results"])
         self._origin = StructType.fromDDL(", ".join(f"{name} string" for name in ORIGIN))
 
@@ -69,25 +70,25 @@ class ResultTable(Table):
         return matched.select(*stored.columns)
 
     def with_new_ids(self, captures: DataFrame) -> DataFrame:
-        """Give captures ids above all that were ever issued, and reserve those ids."""
-        issued = self.version().notes.get("highest_id")
-        if issued is None:
+        """Give captures ids above all that were ever issued, for the next write."""
+        highest = self.version().notes.get("highest_id")
+        if highest is None:
             existing = filter(Table.exists, (self, self.removed))
-            issued = max((highest_id(table.read()) for table in existing), default=0)
-        numbered = with_ids_above(captures, issued)
-        self._known.notes["highest_id"] = issued + numbered.count()
-        return numbered
+            highest = max((highest_id(table.read()) for table in existing), default=0)
+        captures, n_captures = numbered(captures, "id", first=highest + 1)
+        self._issued = highest + n_captures
+        return captures
 
     def append(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Add serialized captures, with new ids if they lack them, and return them as stored."""
-        numbered = rows if "id" in rows.columns else self.with_new_ids(rows)
-        return super().append(numbered.to(self._read_schema()), **notes)
+        rows = rows if "id" in rows.columns else self.with_new_ids(rows)
+        return super().append(rows.to(self._read_schema()), highest_id=self._issued, **notes)
 
     def revise(self, withdrawn: DataFrame, added: DataFrame, days: Collection[str]) -> None:
         """In one commit, take out the rows with the ``withdrawn`` origins, of ``days``, and add."""
-        staying = lookup(self.read(days), withdrawn.select(*ORIGIN), ORIGIN, "anti")
+        staying = lookup(self.read(days), withdrawn.select(*ORIGIN), ORIGIN, "anti", salted=False)
         schema = self._read_schema()
-        self.replace_days(staying.to(schema).union(added.to(schema)), days)
+        self.replace_days(staying.to(schema).union(added.to(schema)), days, highest_id=self._issued)
 
     def _read_schema(self) -> StructType:
         known = self._declared.names + self._origin.names

@@ -54,6 +54,14 @@ def test_backfill_and_stream_store_nothing_twice(spark, folder, output, jobs):
     assert_as_if_ingested_at_once(spark, output, folder)
 
 
+def test_a_backfill_that_keeps_nothing_leaves_the_clock_alone(spark, tmp_path, output):
+    runs = [(ingest_backfill, [0, 60]), (ingest_backfill, [70]), (ingest_stream, [80, 120])]
+    folders = [DataFolder(spark, tmp_path / str(number)) for number in range(len(runs))]
+    for folder, (job, seconds) in zip(folders, runs):
+        folder.land(cameras=CAMERAS, frames=frames_at(*seconds)).run(job, output)
+    assert_as_if_ingested_at_once(spark, output, *folders)
+
+
 def test_the_stream_sets_late_frames_aside(spark, folder, output):
     folder.land(cameras=CAMERAS, frames=frames_at(0, 60, 120)).run(ingest_stream, output)
     folder.land(frames=frames_at(60, 90, 130)).run(ingest_stream, output)
