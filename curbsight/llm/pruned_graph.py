@@ -11,6 +11,7 @@ from curbsight.llm.batches import offsets_of, ranges, run_starts
 NONE = -1
 _N_MEDOIDS = 16
 _INSERTED_AT_ONCE = 256
+_PAIRS_AT_ONCE = 4096
 _EMPTY_SEAT = np.iinfo(np.int64).max
 
 
@@ -145,13 +146,14 @@ class RangeSearch:
         seen[:, NONE] = True
         while len(new := np.flatnonzero(offered & ~seen)):
             seen |= offered
-            query, point = np.divmod(new, shape[1])
-            near = _distances(queries[query], self.points[point]) <= self.radius
-            query, point = query[near], point[near]
-            inside[query, point] = True
-            degrees = self._degrees[point]
-            onward = self._neighbours[ranges(self._offsets[point], degrees)]
-            offered.ravel()[np.repeat(query * shape[1], degrees) + onward] = True
+            for pairs in np.array_split(new, len(new) // _PAIRS_AT_ONCE + 1):
+                query, point = np.divmod(pairs, shape[1])
+                near = _distances(queries[query], self.points[point]) <= self.radius
+                query, point = query[near], point[near]
+                inside[query, point] = True
+                degrees = self._degrees[point]
+                onward = self._neighbours[ranges(self._offsets[point], degrees)]
+                offered.ravel()[np.repeat(query * shape[1], degrees) + onward] = True
         query, point = np.divmod(np.flatnonzero(inside), shape[1])
         return nodes[query], point
 
