@@ -242,7 +242,10 @@ def _verified(
 def _audit(
     nodes: DataFrame, totals: DataFrame, width: int, min_cosine: float, audit_rows: int
 ) -> float:
-    """The share of a sample's true links that were found: overall or per node, if that is less."""
+    """The share of a sample's true links that were found: overall or per node, if that is less.
+
+    A sample without any true link gives 1.
+    """
     chosen = nodes.orderBy(F.xxhash64("vec_id", F.lit("audit")), "vec_id").limit(audit_rows)
     sample = chosen.toArrow()
     ids, probes = sample["vec_id"].to_numpy(), _unit(matrix(sample["vector"], width))

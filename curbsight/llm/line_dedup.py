@@ -21,7 +21,7 @@ _BLOCK = pa.schema(dict.fromkeys(["doc_id", "first_line", "n_lines", "earlier_id
 
 
 def remove_shared_lines(
-    docs: DataFrame, min_block_bytes: int = 100, rare_documents: int = 100
+    docs: DataFrame, min_block_bytes: int = 100, rare_documents: int = 100, context_lines: int = 100
 ) -> DataFrame:
     """Delete from ``text`` the blocks that :func:`shared_blocks` finds, keeping every row.
 
@@ -32,7 +32,7 @@ def remove_shared_lines(
     a row without an id is unchanged.
     """
     block = F.struct("first_line", "n_lines", "earlier_id")
-    found = shared_blocks(docs, min_block_bytes, rare_documents)
+    found = shared_blocks(docs, min_block_bytes, rare_documents, context_lines)
     by_document = found.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(block)).alias("removed_blocks")
     )
@@ -58,7 +58,7 @@ def remove_shared_lines(
 
 
 def shared_blocks(
-    docs: DataFrame, min_block_bytes: int = 100, rare_documents: int = 100
+    docs: DataFrame, min_block_bytes: int = 100, rare_documents: int = 100, context_lines: int = 100
 ) -> DataFrame:
     """Aligned runs of lines with at least ``min_block_bytes`` that an earlier document has too.
 
@@ -67,6 +67,10 @@ def shared_blocks(
     earliest one by itself. Commoner lines, mostly boilerplate, do so once those with the same
     earliest holder could fill a block, so large groups of copies and popular passages count too.
 
+    A pair is aligned from the first to the last of the lines that paired it, with ``context_lines``
+    on either side; any shared line further out has a pair of its own. A compilation of thousands of
+    documents is thus not gone through once for each of them.
+
     Each row gives ``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``earlier_id``.
     """
 
@@ -77,20 +81,37 @@ def shared_blocks(
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text").dropna())
     lines = F.transform(_lines(F.col("text")), describe).alias("lines")
     hashed = materialize(texts.select("doc_id", lines).distinct())
-    held = materialize(hashed.select("doc_id", F.inline("lines")).where("size > 0").distinct())
+    held = materialize(
+        hashed.select("doc_id", F.posexplode("lines"))
+        .where("col.size > 0")
+        .groupBy("doc_id", "col.hash", "col.size")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    )
     census = held.groupBy("hash", "size").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("earlier_id")
+        F.count("*").alias("holders"),
+        F.min("doc_id").alias("earlier_id"),
+        *(F.min_by(end, "doc_id").alias(f"earlier_{end}") for end in ("first", "last")),
     )
     shared = lookup(held, materialize(census.where("holders > 1")), ["hash", "size"])
     overlaps = (F.min("holders") <= rare_documents) | (F.sum("size") >= min_block_bytes)
-    pairs = materialize(
+
+    def stretch(side: str) -> Column:
+        start = F.greatest(F.min(f"{side}first") - context_lines, F.lit(0)).alias("start")
+        length = (F.max(f"{side}last") + context_lines + 1 - start).alias("length")
+        return F.struct(start, length).alias(f"{side}stretch")
+
+    def with_lines(pairs: DataFrame, key: str, side: str) -> DataFrame:
+        span, name = F.col(f"{side}stretch"), f"{side}lines"
+        whole = lookup(materialize(pairs), hashed.toDF(key, name), key)
+        return whole.withColumn(name, F.slice(name, span.start + 1, span.length))
+
+    pairs = (
         shared.where("earlier_id < doc_id")
         .groupBy("doc_id", "earlier_id")
-        .agg(overlaps.alias("overlaps"))
+        .agg(overlaps.alias("overlaps"), stretch(""), stretch("earlier_"))
         .where("overlaps")
     )
-    with_earlier = lookup(pairs, hashed.toDF("earlier_id", "earlier_lines"), "earlier_id")
-    return lookup(materialize(with_earlier), hashed, "doc_id").mapInArrow(
+    return with_lines(with_lines(pairs, "earlier_id", "earlier_"), "doc_id", "").mapInArrow(
         partial(_align, min_block_bytes), ", ".join(f"{name} long" for name in _BLOCK.names)
     )
 
@@ -111,9 +132,10 @@ def _align(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         found = []
         ids = zip(values(batch["doc_id"]), values(batch["earlier_id"]))
         sides = zip(map(items, batch["earlier_lines"]), map(items, batch["lines"]))
-        for (doc_id, earlier_id), (earlier, later) in zip(ids, sides):
+        starts = values(batch["stretch"].field("start"))
+        for (doc_id, earlier_id), (earlier, later), start in zip(ids, sides, starts):
             for _, first, length in common_blocks(earlier, later):
                 if sum(size for _, size in later[first : first + length]) >= min_block_bytes:
-                    found.append((doc_id, first, length, earlier_id))
+                    found.append((doc_id, start + first, length, earlier_id))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), _BLOCK)

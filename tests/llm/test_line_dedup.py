@@ -92,3 +92,12 @@ def test_a_short_rare_line_reveals_a_block_of_common_ones(spark):
     for rare_documents, last in [(2, "own"), (1, texts[3])]:
         found = remove_shared_lines(docs, rare_documents=rare_documents)
         assert_same_rows(found.select("doc_id", "text"), enumerate([*texts[:3], last]))
+
+
+def test_compilations_of_thousands_of_earlier_and_later_documents(spark):
+    pieces = {n: f"{n:0120}" for n in range(-3000, 3001) if n}
+    compilation = (0, "\n".join(pieces.values()))
+    found = remove_shared_lines(documents(spark, [*pieces.items(), compilation]))
+    later = "\n".join(piece for n, piece in pieces.items() if n > 0)
+    expected = [(0, later), *((n, piece * (n < 0)) for n, piece in pieces.items())]
+    assert_same_rows(found.select("doc_id", "text"), expected)
