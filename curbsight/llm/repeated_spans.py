@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.batches import joined, offsets_of, ranges, run_starts, slices, text_bytes, values
 from curbsight.llm.collection_bwt import sorted_suffixes, string_starts
-from curbsight.operators.skew import lookup, shuffle_partitions, spread
+from curbsight.operators.skew import lookup, shuffle_partitions
 from curbsight.sources.files import full_uri
 from curbsight.workspace import materialize, new_folder
 
@@ -65,7 +65,7 @@ def remove_repeated_spans(
     spark, tasks = docs.sparkSession, shuffle_partitions(docs)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
 
-    anchored = spread(texts.where("doc_id IS NOT NULL")).mapInArrow(
+    anchored = texts.where("doc_id IS NOT NULL").mapInArrow(
         partial(_anchored_runs, min_bytes=min_bytes), "anchor long, doc_id long, run long, n int"
     )
     counted = anchored.withColumn("n", F.sum("n").over(Window.partitionBy("anchor")))
