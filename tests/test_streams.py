@@ -137,7 +137,7 @@ def test_a_broken_or_unknown_video_feed_stops_no_other(spark, folder, output):
     )
     assert_same_rows(
         job.set_aside.read().select("camera_id", "status"),
-        [(3, "unreadable"), (4, "unreadable"), (None, "unknown_camera")],
+        [(3, "unreadable"), (4, "unreadable"), (None, "unknown_camera"), (2, "late"), (2, "late")],
     )
 
 
