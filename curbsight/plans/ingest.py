@@ -129,18 +129,12 @@ def ingest_frames(
     def stored() -> DataFrame:
         return table.read(days).where("source = 'frame'")
 
-    ready, running = intake.where("status = 'ready'"), clocks.read()
+    ready, running, changed_days = intake.where("status = 'ready'"), clocks.read(), []
     if table.parts(days) or clocks.exists():
-        before = stored().select(source_number("frame_id"), "camera_id", "created_at")
-        before = before.toDF(*FRAME_KEYS)
-        contenders = materialize(merge_into_history(ready, before, running))
-        kept = materialize(sample_frames(contenders, interval))
-        displaced = before.join(contenders, "frame_id", "semi").join(kept, "frame_id", "anti")
-        displaced = materialize(frame_captures(displaced))
+        kept, displaced, running = _resample(ready, stored(), running, interval)
         changed_days = days_of(displaced, F.col("created_at"))
-        running = wound_back(running, contenders)
     else:
-        kept, changed_days = materialize(sample_frames(ready, interval)), []
+        kept = materialize(sample_frames(ready, interval))
 
     waiting = table.unstored(frame_captures(kept), days)
     new = results_of_kept_frames(waiting, frames, cameras, table, settings)
@@ -154,6 +148,17 @@ def ingest_frames(
     return stored()
 
 
+def _resample(
+    ready: DataFrame, stored: DataFrame, clocks: DataFrame, interval: timedelta
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The frames to keep, the stored captures that they displace, and the clocks before both."""
+    before = stored.select(source_number("frame_id"), "camera_id", "created_at").toDF(*FRAME_KEYS)
+    contenders = materialize(merge_into_history(ready, before, clocks))
+    kept = materialize(sample_frames(contenders, interval))
+    displaced = before.join(contenders, "frame_id", "semi").join(kept, "frame_id", "anti")
+    return kept, materialize(frame_captures(displaced)), wound_back(clocks, contenders)
+
+
 def _set_aside(refused: DataFrame, output: str, days: Sequence[str]) -> None:
     table = set_aside_table(refused.sparkSession, f"{output}/set_aside_frames")
     if table.parts(days):
