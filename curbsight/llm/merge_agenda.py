@@ -17,6 +17,7 @@ from curbsight.llm.batches import offsets_of, ranges
 
 LONG_WORD = 48
 _NO_MERGE = np.iinfo(np.int32).max
+_GONE = -1
 _CODE_POINTS = 0x110000
 
 
@@ -49,7 +50,7 @@ class MergeRules:
         symbols, starts, lengths = self.symbol_of[code_points], bounds[:-1], np.diff(bounds)
         merged_lengths = lengths.copy()
         for word in np.flatnonzero(lengths > LONG_WORD):
-            pieces = self._merge_by_heap(symbols[bounds[word] : bounds[word + 1]].tolist())
+            pieces = self._merge_by_heap(symbols[bounds[word] : bounds[word + 1]])
             symbols[starts[word] : starts[word] + len(pieces)] = pieces
             merged_lengths[word] = len(pieces)
 
@@ -91,23 +92,27 @@ class MergeRules:
         flat[changed, 1:] = self._look_up(flat[changed, 0], flat[changed + 1, 0])
         return flat.reshape(n_words, length - 1, 3)
 
-    def _merge_by_heap(self, symbols: list[int | None]) -> list[int]:
-        end, agenda = len(symbols), []
-        before, after = list(range(-1, end)), list(range(1, end + 1))
+    def _merge_by_heap(self, word: np.ndarray) -> np.ndarray:
+        # An entry is one number, its rank and then its left symbol's place, to keep the heap small.
+        ranks = self._look_up(word[:-1], word[1:])[:, 0].astype(np.int64)
+        places = np.flatnonzero(ranks != _NO_MERGE)
+        agenda = np.sort(ranks[places] << 32 | places).tolist()
+        # A symbol that merges with nothing stands both before the start and after the end.
+        symbols = memoryview(np.append(word, _GONE))
+        before, after = (memoryview(np.arange(len(symbols)) + step) for step in (-1, 1))
 
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < end:
-                pair = symbols[left], symbols[right]
-                if rule := self._by_pair.get(pair[0] << 32 | pair[1]):
-                    heapq.heappush(agenda, (rule[0], left, right, pair, rule[1]))
+        def rule_at(left: int) -> tuple[int, int] | None:
+            if symbols[left] != _GONE:
+                return self._by_pair.get(symbols[left] << 32 | symbols[after[left]])
+            return None
 
-        for left in range(end - 1):
-            propose(left, left + 1)
         while agenda:
-            _, left, right, pair, merged = heapq.heappop(agenda)
-            if (symbols[left], symbols[right]) == pair:
-                symbols[left], symbols[right] = merged, None
+            rank, left = divmod(heapq.heappop(agenda), 1 << 32)
+            if (rule := rule_at(left)) and rule[0] == rank:
+                right = after[left]
+                symbols[left], symbols[right] = rule[1], _GONE
                 after[left], before[after[right]] = after[right], left
-                propose(before[left], left)
-                propose(left, after[left])
-        return [symbol for symbol in symbols if symbol is not None]
+                for place in (before[left], left):
+                    if rule := rule_at(place):
+                        heapq.heappush(agenda, rule[0] << 32 | place)
+        return np.extract(np.not_equal(symbols, _GONE), symbols)

@@ -120,10 +120,12 @@ def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id and decode it again, giving digests of both."""
     docs, model = read(spark, data_dir, "documents"), tokenizer_model(spark)
+    # Cast as a whole, to "[5, 2]", a long list of ids needs no string object for each of them.
+    spaced_ids = F.btrim(F.replace(F.col("ids").cast("string"), F.lit(",")), F.lit("[]"))
     return sentence_pieces.encode_texts(docs, model, add_eos=True, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
