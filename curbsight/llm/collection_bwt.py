@@ -12,6 +12,7 @@ the length of the prefix that it shares with the row above; and ``suffix``, wher
 
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import count, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -55,17 +56,18 @@ def sorted_suffixes(
     system, parent = FileSystem.from_uri(folder_uri)
     folder = f"{parent}/{uuid.uuid4().hex}"
     system.create_dir(folder)
-    older, newer = f"{folder}/even", f"{folder}/odd"
+    paths = (f"{folder}/{column}" for column in count())
     try:
         # A closing row that is no suffix gives every real row one below it.
         closing = Rows(*(np.zeros(1, column.dtype) for column in (text, above, suffix)))
-        _write(system, older, [closing], chunk_rows)
+        _write(system, older := next(paths), [closing], chunk_rows)
         while len(suffix):
             new = Rows(text[suffix - 1], above, suffix)
             scan = _Scan(new, int(ranks[-1]) + 1)
             merged = _merge(_read(system, older, closing), new, place, below)
-            _write(system, newer, (scan.take(*chunk) for chunk in merged), chunk_rows)
-            older, newer = newer, older
+            _write(system, newer := next(paths), starmap(scan.take, merged), chunk_rows)
+            system.delete_file(older)
+            older = newer
 
             going_on = np.argsort(new.symbol, kind="stable")[np.sum(new.symbol == 0) :]
             first_place = len(strings) + np.cumsum(scan.seen) - scan.seen - scan.seen[0]

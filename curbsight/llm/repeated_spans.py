@@ -17,6 +17,7 @@ Hashes only decide which fragments meet. Whether two windows are equal is decide
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +34,8 @@ from curbsight.workspace import materialize, new_folder
 COLLECTION_SIZE = 1 << 14
 CROWDED_ANCHOR = 1 << 15
 
+# An anchor this many times short of being crowded is already cut into so many bands.
+_HEADROOM, _BANDS = 32, 4
 _TILE_BITS = 15
 _BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 1 << 64, 16, np.uint64) | np.uint64(1)
@@ -56,9 +59,8 @@ def remove_repeated_spans(
     A null text is empty. Repeated rows are one document, and each gets its result. A row without
     an id keeps its text. Other columns are ignored.
 
-    A suffix array covers about ``collection_size`` fragments. An anchor with more than
-    ``crowded_anchor`` fragments has them split into single windows, which spread over all tasks.
-    Neither setting changes the result.
+    A suffix array covers about ``collection_size`` fragments. Frequent anchors are split so that no
+    more than ``crowded_anchor`` different fragments share one. Neither setting changes the result.
     """
     if not 0 < min_bytes < 1 << 14:
         raise ValueError("min_bytes must be from 1 to 16,383")
@@ -69,9 +71,9 @@ def remove_repeated_spans(
         partial(_anchored_runs, min_bytes=min_bytes), "anchor long, doc_id long, run long, n int"
     )
     counted = anchored.withColumn("n", F.sum("n").over(Window.partitionBy("anchor")))
-    crowded_only = F.when(F.col("n") > crowded_anchor, F.col("anchor")).alias("anchor")
-    shared = materialize(counted.where("n != 1").select("doc_id", "run", crowded_only))
-    crowded = materialize(shared.select("anchor", F.lit(True).alias("crowded")).dropna().distinct())
+    census = F.when(F.col("n") * _HEADROOM > crowded_anchor, F.struct("anchor", "n"))
+    shared = materialize(counted.where("n != 1").select("doc_id", "run", census.alias("census")))
+    frequent = materialize(shared.where("census.n > 0").select("census.*").distinct())
 
     def runs_by_document(runs: DataFrame, name: str) -> DataFrame:
         return runs.groupBy("doc_id").agg(F.collect_list("run").alias(name)).hint("shuffle_hash")
@@ -80,7 +82,7 @@ def remove_repeated_spans(
     marked = texts.join(runs_by_document(shared, "suspects"), "doc_id", "left")
     fragments = marked.mapInArrow(
         partial(_distinct_fragments, min_bytes=min_bytes),
-        "anchor long, fragment binary, doc_id long, start int",
+        "anchor long, anchor_at short, fragment binary, doc_id long, start int",
     )
     find_first = partial(
         _first_occurrences,
@@ -88,8 +90,9 @@ def remove_repeated_spans(
         collection_size=collection_size,
         folder_uri=full_uri(spark, new_folder(spark, "suffixes")),
     )
+    fragments = lookup(fragments, frequent, "anchor", "left")
     first = (
-        _split_crowded(lookup(fragments, crowded, "anchor", "left"), min_bytes)
+        _with_longer_anchors(fragments, min_bytes, crowded_anchor)
         .repartition(tasks, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(find_first, "doc_id long, run long")
@@ -184,6 +187,7 @@ def _distinct_fragments(
         yield pa.record_batch(
             {
                 "anchor": _substring_hashes(joined(anchors)[0], width)[::width].view(np.int64) & ~1,
+                "anchor_at": runs["anchor_at"][kept],
                 "fragment": pa.array(earliest, pa.binary()),
                 "doc_id": doc_id[kept],
                 "start": runs["start"][kept],
@@ -191,16 +195,28 @@ def _distinct_fragments(
         )
 
 
-def _split_crowded(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """Make each window of a ``crowded`` fragment a fragment, anchored by all of its bytes."""
-    crowded = F.col("crowded")
-    last_shift = F.when(crowded, F.length("fragment") - min_bytes).otherwise(0)
-    window = F.substring("fragment", F.col("shift") + 1, F.lit(min_bytes))
-    return fragments.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift))).select(
-        F.when(crowded, F.xxhash64(window)).otherwise(F.col("anchor")).alias("anchor"),
-        F.when(crowded, window).otherwise(F.col("fragment")).alias("fragment"),
-        "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
+def _with_longer_anchors(fragments: DataFrame, min_bytes: int, crowded_anchor: int) -> DataFrame:
+    """Spread the fragments of each anchor that has many, ``n``, over several longer anchors.
+
+    Equal windows hold their anchor at the same offset. So the offsets can be cut into bands, and
+    the windows of a band anchored by all the bytes that they share. The narrowest band is a single
+    window that is its own anchor, and meets nothing but its copies.
+    """
+    offsets = min_bytes - _anchor_bytes(min_bytes) + 1
+    width = f"if(n IS NULL, {offsets}, if(n > {crowded_anchor}, 1, {ceil(offsets / _BANDS)}))"
+    # The bytes that a band's windows share, its core, start where its last possible window does.
+    cores = F.expr("sequence(anchor_at % width, last + width - 1, width)")
+    return (
+        fragments.withColumn("width", F.expr(width))
+        .withColumn("last", F.length("fragment") - min_bytes)
+        .withColumn("core", F.explode(cores))
+        .withColumn("first", F.expr("greatest(core - width + 1, 0)"))
+        .selectExpr(
+            f"xxhash64(substr(fragment, core + 1, {min_bytes} - width + 1)) AS anchor",
+            f"substr(fragment, first + 1, least(core, last) - first + {min_bytes}) AS piece",
+            "doc_id",
+            "start + first AS start",
+        )
     )
 
 

@@ -70,7 +70,7 @@ def test_sample_documents(sample):
     assert_same_rows(sample.run(repeated_span_removal), expected)
 
 
-@pytest.mark.parametrize("crowded_anchor", [3, 1000])
+@pytest.mark.parametrize("crowded_anchor", [3, 100, 10**6])
 def test_odd_rows(spark, nothing_fits_broadcast, crowded_anchor):
     passage, long_text = prose(0, 60), prose(1, 30_000)
     texts = [*ODD_TEXTS, "x" * 99, "y" * 100, "z" * 101, "ab" * 400, "é" * 70, "éx" + "é" * 60]
