@@ -46,12 +46,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not ends:
         return
     nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = positions.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
+    root = unite(np.arange(len(nodes)), *positions.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of each ``a`` and its ``b``; ``root`` holds each index's lowest fellow."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         root = chain_ends(root)
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
 
 
 def chain_ends(pointers: np.ndarray) -> np.ndarray:
