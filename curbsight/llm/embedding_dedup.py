@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from curbsight.llm import pruned_graph
 from curbsight.llm.batches import offsets_of
-from curbsight.llm.linking import unite
 from curbsight.llm.vectors import count_and_width, finite_vectors, list_array, matrix, sample_matrix
-from curbsight.operators.components import connected_components
+from curbsight.operators.components import connected_components, unite
 from curbsight.operators.skew import lookup, shuffle_partitions
 from curbsight.workspace import materialize
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.batches import slices, text_bytes, values
 from curbsight.llm.fingerprints import fingerprints
-from curbsight.llm.linking import unite
-from curbsight.operators.components import connected_components
+from curbsight.operators.components import connected_components, unite
 from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
