@@ -7,16 +7,18 @@ strings. So the corpus is dealt into independent collections of short *fragments
    with the least hash. Equal windows have equal anchors. A fragment is a run of windows that are
    anchored at the same place, so every window is in exactly one fragment.
 2. A fragment whose anchor occurs only once in the corpus repeats nothing, and is not moved.
-3. The others meet by anchor, equal ones counting as their earliest. Each task sorts the suffixes of
-   its collections, where equal windows are neighbours with a common prefix of ``min_bytes``.
+3. The others meet by anchor, equal ones counting as their earliest. Those that could share a window
+   form collections, in whose suffix arrays equal windows are neighbours with a common prefix of
+   ``min_bytes``.
 4. Of these windows the earliest stays, and the bytes of all others are removed.
 
 Hashes only decide which fragments meet. Whether two windows are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
 
@@ -31,11 +33,15 @@ from curbsight.operators.skew import lookup, shuffle_partitions
 from curbsight.sources.files import full_uri
 from curbsight.workspace import materialize, new_folder
 
-COLLECTION_SIZE = 1 << 14
+# Distinct fragments, each with its earliest ``doc_id`` and ``start``, and its ``anchor_at``.
+Fragments = dict[bytes, list[int]]
+
+COLLECTION_SIZE = 1 << 12
 CROWDED_ANCHOR = 1 << 15
 
 # An anchor this many times short of being crowded is already cut into so many bands.
 _HEADROOM, _BANDS = 32, 4
+_COLLECTIONS_AT_ONCE = 32
 _TILE_BITS = 15
 _BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 1 << 64, 16, np.uint64) | np.uint64(1)
@@ -107,6 +113,11 @@ def _anchor_bytes(min_bytes: int) -> int:
     return 1 << max((min_bytes // 3).bit_length() - 1, 0)
 
 
+def _band_width(min_bytes: int, n_bands: int) -> int:
+    """How many of the offsets at which a window can hold its anchor fall in one of the bands."""
+    return ceil((min_bytes - _anchor_bytes(min_bytes) + 1) / n_bands)
+
+
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` bytes at every position, ``width`` being a power of two."""
     hashes = _BYTE_HASHES.take(data)
@@ -202,8 +213,8 @@ def _with_longer_anchors(fragments: DataFrame, min_bytes: int, crowded_anchor: i
     the windows of a band anchored by all the bytes that they share. The narrowest band is a single
     window that is its own anchor, and meets nothing but its copies.
     """
-    offsets = min_bytes - _anchor_bytes(min_bytes) + 1
-    width = f"if(n IS NULL, {offsets}, if(n > {crowded_anchor}, 1, {ceil(offsets / _BANDS)}))"
+    whole, narrow = _band_width(min_bytes, 1), _band_width(min_bytes, _BANDS)
+    width = f"if(n IS NULL, {whole}, if(n > {crowded_anchor}, 1, {narrow}))"
     # The bytes that a band's windows share, its core, start where its last possible window does.
     cores = F.expr("sequence(anchor_at % width, last + width - 1, width)")
     return (
@@ -216,6 +227,7 @@ def _with_longer_anchors(fragments: DataFrame, min_bytes: int, crowded_anchor: i
             f"substr(fragment, first + 1, least(core, last) - first + {min_bytes}) AS piece",
             "doc_id",
             "start + first AS start",
+            "anchor_at - first AS anchor_at",
         )
     )
 
@@ -224,30 +236,67 @@ def _first_occurrences(
     batches: Iterator[pa.RecordBatch], min_bytes: int, collection_size: int, folder_uri: str
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur nowhere earlier, from fragments sorted by anchor."""
+    for groups in _gathered(_by_anchor(batches), _COLLECTIONS_AT_ONCE * collection_size):
+        rivalries = [_pop_rivals(group, min_bytes) for group in groups if len(group) > 1]
+        if alone := {fragment: place for group in groups for fragment, place in group.items()}:
+            doc_id, start, _ = np.array(list(alone.values())).T
+            run = _pack(start, _n_windows(alone, min_bytes))
+            yield pa.record_batch({"doc_id": doc_id, "run": run})
+        # Every round goes over the whole collection, so its strings should be of similar length.
+        by_length = sorted(filter(None, rivalries), key=lambda rivals: max(map(len, rivals)))
+        for some in _gathered(by_length, collection_size):
+            collection = {fragment: place for rivals in some for fragment, place in rivals.items()}
+            yield _first_windows(collection, min_bytes, folder_uri)
+
+
+def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[Fragments]:
     rows = (row for batch in batches for row in zip(*map(values, batch.columns)))
-    rivals, alone = {}, {}
     for _, same_anchor in groupby(rows, itemgetter(0)):
         earliest = {}
         for _, fragment, *place in same_anchor:
             earliest[fragment] = min(place, earliest.get(fragment, place))
-        (rivals if len(earliest) > 1 else alone).update(earliest)
-        if max(len(rivals), len(alone) // 4) >= collection_size:
-            yield _first_windows(rivals, alone, min_bytes, folder_uri)
-            rivals, alone = {}, {}
-    if rivals or alone:
-        yield _first_windows(rivals, alone, min_bytes, folder_uri)
-
-
-def _first_windows(rivals: dict, alone: dict, min_bytes: int, folder_uri: str) -> pa.RecordBatch:
-    """Index the ``rivals``. A fragment ``alone`` with its anchor has no two equal windows."""
-    fragments = [*rivals, *alone]
-    doc_id, start = np.array([*rivals.values(), *alone.values()]).T
+        yield earliest
+
+
+def _gathered(groups: Iterable[Fragments], n_fragments: int) -> Iterator[list[Fragments]]:
+    some, size = [], 0
+    for group in groups:
+        some.append(group)
+        if (size := size + len(group)) >= n_fragments:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _pop_rivals(group: Fragments, min_bytes: int) -> Fragments:
+    """Take out the fragments that share the core of a band; no others can share a window."""
+    width = _band_width(min_bytes, _BANDS)
+    cores = {
+        fragment: [
+            fragment[at : at + min_bytes - width + 1]
+            for at in range(anchor_at % width, len(fragment) - min_bytes + width, width)
+        ]
+        for fragment, (_, _, anchor_at) in group.items()
+    }
+    holders = Counter(chain.from_iterable(cores.values()))
+    return {f: group.pop(f) for f, own in cores.items() if any(holders[core] > 1 for core in own)}
+
+
+def _n_windows(fragments: Fragments, min_bytes: int) -> np.ndarray:
+    return np.fromiter(map(len, fragments), np.int64) - min_bytes + 1
+
+
+def _first_windows(collection: Fragments, min_bytes: int, folder_uri: str) -> pa.RecordBatch:
+    """Sort the fragments' suffixes, and of each run of equal windows keep the earliest."""
+    fragments = list(collection)
+    doc_id, start, _ = np.array(list(collection.values())).T
     origin = string_starts(fragments)
     is_first = np.zeros(origin[-1] + len(fragments[-1]) + 1, bool)
-    is_first[ranges(origin, np.fromiter(map(len, fragments), np.int64) - min_bytes + 1)] = True
+    is_first[ranges(origin, _n_windows(collection, min_bytes))] = True
 
     suffixes, opens_group = [], []
-    for rows in sorted_suffixes(list(rivals), folder_uri):
+    for rows in sorted_suffixes(fragments, folder_uri):
         is_window = is_first[rows.suffix]
         suffixes.append(rows.suffix[is_window])
         opens_group.append(rows.lcp[is_window] < min_bytes)
