@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbsight.llm.batches import values
-from curbsight.llm.patience import common_blocks
+from curbsight.llm.patience import common_blocks, moved_blocks
 from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
@@ -69,7 +69,8 @@ def shared_blocks(
 
     A pair is aligned from the first to the last of the lines that paired it, with ``context_lines``
     on either side; any shared line further out has a pair of its own. A compilation of thousands of
-    documents is thus not gone through once for each of them.
+    documents is thus not gone through once for each of them. Blocks that were moved or repeated
+    count too, so a line of ``min_block_bytes`` or more is found in every document but the earliest.
 
     Each row gives ``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``earlier_id``.
     """
@@ -134,7 +135,8 @@ def _align(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         sides = zip(map(items, batch["earlier_lines"]), map(items, batch["lines"]))
         starts = values(batch["stretch"].field("start"))
         for (doc_id, earlier_id), (earlier, later), start in zip(ids, sides, starts):
-            for _, first, length in common_blocks(earlier, later):
+            aligned = common_blocks(earlier, later)
+            for _, first, length in aligned + moved_blocks(earlier, later, aligned):
                 if sum(size for _, size in later[first : first + length]) >= min_block_bytes:
                     found.append((doc_id, start + first, length, earlier_id))
         if found:

@@ -4,9 +4,12 @@ from bisect import bisect_left
 from collections.abc import Hashable, Sequence
 from itertools import groupby, pairwise
 
+# A run of equal items: its start in the old sequence, its start in the new one, and its length.
+Block = tuple[int, int, int]
 
-def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The aligned runs of equal items, in order, as start in ``old``, start in ``new``, length.
+
+def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Block]:
+    """The aligned runs of equal items, in order.
 
     Equal beginnings and endings are matched first. In between, the longest chain of unique items
     that both sides have in the same order is matched, and the gaps are treated the same way.
@@ -31,6 +34,34 @@ def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tupl
     return [(*run[0][1], len(run)) for run in (list(members) for _, members in runs)]
 
 
+def moved_blocks(
+    old: Sequence[Hashable], new: Sequence[Hashable], aligned: Sequence[Block]
+) -> list[Block]:
+    """Runs that cover every item which ``old`` has but the ``aligned`` blocks leave out of ``new``.
+
+    An alignment keeps to one order, so it passes over blocks that were moved or repeated. Each such
+    item is matched with its first place in ``old``, unique items before others, and the match is
+    grown both ways. The runs may overlap other blocks, and take linear time to find.
+    """
+    covered = {at for _, start, length in aligned for at in range(start, start + length)}
+    first_places = {old[at]: at for at in reversed(range(len(old)))}
+    blocks = []
+    for anchors in (_unique(old, 0, len(old)), first_places):
+        end = 0
+        for at, item in enumerate(new):
+            if at in covered or item not in anchors:
+                continue
+            start, shift = at, anchors[item] - at
+            while start > max(end, -shift) and new[start - 1] == old[start - 1 + shift]:
+                start -= 1
+            end = at + 1
+            while end < min(len(new), len(old) - shift) and new[end] == old[end + shift]:
+                end += 1
+            blocks.append((start + shift, start, end - start))
+            covered.update(range(start, end))
+    return blocks
+
+
 def _unique(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     places = {}
     for at in range(start, end):

@@ -1,12 +1,12 @@
 """Patience alignment and the deletion of shared blocks of lines."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 from hypothesis import given, strategies
 
 from curbsight.llm.line_dedup import remove_shared_lines
-from curbsight.llm.patience import common_blocks
+from curbsight.llm.patience import common_blocks, moved_blocks
 from curbsight.llm.queries import shared_line_removal
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -36,6 +36,20 @@ def test_repeated_items_align_beside_unique_ones():
     assert common_blocks("x}}a}}y", "z}}a}}w}") == [(1, 1, 5)]
 
 
+@given(items, items)
+def test_with_moved_blocks_exactly_the_shared_items_are_matched(old, new):
+    aligned = common_blocks(old, new)
+    blocks = aligned + moved_blocks(old, new, aligned)
+    assert all(old[i : i + n] == new[j : j + n] and n for i, j, n in blocks)
+    matched = {at for _, j, n in blocks for at in range(j, j + n)}
+    assert matched == {at for at, item in enumerate(new) if item in old}
+
+
+def test_a_moved_block_grows_from_its_unique_item():
+    old, new = "}abcde}}x}", "}}x}abcde"
+    assert (6, 0, 4) in moved_blocks(old, new, common_blocks(old, new))
+
+
 def brute_force(rows):
     lines = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
     holders = defaultdict(list)
@@ -53,7 +67,8 @@ def brute_force(rows):
         for earlier, shared in named.items():
             rare = any(len(holders[line]) <= 100 for line in shared)
             if earlier < doc_id and (rare or weight(shared) >= 100):
-                for _, at, n in common_blocks(lines[earlier], own):
+                aligned = common_blocks(lines[earlier], own)
+                for _, at, n in aligned + moved_blocks(lines[earlier], own, aligned):
                     gone.update(range(at, at + n) if weight(own[at : at + n]) >= 100 else ())
         yield doc_id, "\n".join(x for at, x in enumerate(own) if at not in gone), len(gone)
 
@@ -64,6 +79,24 @@ def test_sample_documents(sample):
     assert_same_rows(found, brute_force(rows))
     surviving = {line for row in found for line in row.text.split("\n")}
     assert surviving >= {line for _, text in rows for line in text.split("\n")}
+    holders = Counter(line for row in found for line in set(row.text.split("\n")))
+    assert all(n == 1 for line, n in holders.items() if len(line.encode()) >= 100)
+
+
+def test_moved_repeated_and_reversed_blocks_are_deleted(spark):
+    a, b, c = map(prose, range(3))
+    verse = "\n".join(prose(n, 4) for n in range(3, 9))
+    many = [f"{n:0100}" for n in range(30_000)]
+    cases = [
+        (f"{a}\n{b}\n{verse}\n{c}",) * 2,
+        (f"{c}\none\n{verse}\ntwo\n{b}\n{a}", "one\ntwo"),
+        (f"three\n{verse}\nfour\n{verse}\nfive", "three\nfour\nfive"),
+        ("\n".join(many),) * 2,
+        ("\n".join(["six", *reversed(many)]), "six"),
+    ]
+    texts, kept = zip(*cases)
+    found = remove_shared_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "text"), enumerate(kept))
 
 
 def test_odd_rows_large_groups_and_boilerplate(spark, nothing_fits_broadcast):
