@@ -25,6 +25,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -133,6 +138,18 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
+def gathered_for_writing(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows into one task for a partitioned write, or a large key's into several.
+
+    Rebalancing goes by bytes, so it would leave the many files of a small batch to a single task.
+    Rows whose whole input is within one task's share are therefore dealt out to all cores.
+    """
+    spark = rows.sparkSession
+    if _input_bytes(rows) <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.hint("rebalance", *keys)
+
+
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before heavy per-row work, if their ``source`` is a few files.
 
