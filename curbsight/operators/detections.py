@@ -9,6 +9,7 @@ from curbsight.functions.boxes import boxes_by_class, round_corners, translate_c
 from curbsight.operators.cameras import croppable_cameras
 from curbsight.operators.skew import lookup
 from curbsight.schemas import CORNERS, TARGET_CLASSES
+from curbsight.workspace import materialize
 
 
 def label_detections(detections: DataFrame, object_classes: DataFrame) -> DataFrame:
@@ -68,16 +69,18 @@ def with_frame_boxes(
 def stray_detections(
     detections: DataFrame, object_classes: DataFrame, frames: DataFrame
 ) -> DataFrame:
-    """The detections with ``unknown_frame`` or ``unknown_class`` as ``reason`` to be set aside."""
-    landed = frames.select("frame_id", F.lit(True).alias("landed")).distinct()
-    reason = F.when(F.col("landed").isNull(), "unknown_frame").when(
-        F.col("label").isNull(), "unknown_class"
-    )
-    labelled = label_detections(detections.distinct(), object_classes)
+    """The detections with ``unknown_frame`` or ``unknown_class`` as ``reason``, each once.
+
+    The lost frames are found from the ids alone. While they are few, only strays are shuffled.
+    """
+    named, landed = (rows.select("frame_id").distinct() for rows in (detections, frames))
+    lost = materialize(named.join(landed, "frame_id", "anti").withColumn("lost", F.lit(True)))
+    reason = F.when(F.col("lost"), "unknown_frame").when(F.col("label").isNull(), "unknown_class")
     return (
-        lookup(labelled, landed, "frame_id", "left", salted=False)
+        lookup(label_detections(detections, object_classes), lost, "frame_id", "left")
         .select(*detections.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
+        .distinct()
     )
 
 
