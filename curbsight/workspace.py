@@ -31,6 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/curbsight-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty part of the shared folder that lasts until the application ends."""
+    path = new_folder(spark, purpose)
+    system, made = files.locate(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts until the application or scope ends.
 
