@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from curbsight.llm.batches import slices, text_bytes, values
 from curbsight.llm.supervision import training_sample
+from curbsight.llm.vectors import list_array, matrix
 from curbsight.llm.words import WHITE_SPACE_TO_BLANK, SplitTexts
-from curbsight.operators.skew import spread
+from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
 # Kinds of bytes whose shares of a text are features; all other bytes form a further kind.
@@ -90,18 +91,24 @@ class Ranker:
     typical: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, pairs: np.ndarray, penalty: float = 1e-5) -> "Ranker":
+    def fit(
+        cls,
+        features: np.ndarray,
+        pairs: np.ndarray,
+        support: np.ndarray | float = 1.0,
+        penalty: float = 1e-5,
+    ) -> "Ranker":
         """Minimise the logistic loss of ``pairs``, rows of preferred and other document's index.
 
-        Without pairs, all documents have equal merit.
+        A pair weighs as much as its ``support``. Without pairs, all documents have equal merit.
         """
         differences = features[pairs[:, 0]] - features[pairs[:, 1]]
         ridge = penalty * max(len(pairs), 1) * np.eye(features.shape[1])
         weights = np.zeros(features.shape[1])
         for _ in range(50):
             upset = (1 - np.tanh(differences @ weights / 2)) / 2
-            curvature = (differences.T * (upset * (1 - upset))) @ differences + ridge
-            step = np.linalg.solve(curvature, upset @ differences - ridge @ weights)
+            curvature = (differences.T * (support * upset * (1 - upset))) @ differences + ridge
+            step = np.linalg.solve(curvature, (support * upset) @ differences - ridge @ weights)
             weights += step
             if np.abs(step).max() < 1e-6:
                 break
@@ -151,18 +158,81 @@ def score_quality(
     pairs = preference_pairs(marks)
     features = np.vstack([text_features(list(some)) for some in [(), *batched(texts, 256)]])
     merits = materialize(Ranker.fit(features, pairs).merits(docs))
-    cut = _merit_quantile(merits, labels, reject_share) if len(pairs) else -_MERIT_STEP
+    cut = _merit_quantile(merits, reject_share, labels) if len(pairs) else -_MERIT_STEP
+    return _scored(merits, cut, threshold)
+
+
+def score_by_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    threshold: float = 0.7,
+    max_training_pairs: int = 1 << 15,
+) -> DataFrame:
+    """Rate all documents like :func:`score_quality`, but learn from comparisons that judges made.
+
+    Each row of ``preferences`` is a vote for ``preferred_id`` over ``other_id``. A pair counts
+    once, split as its votes are, and up to ``max_training_pairs`` are fitted. Votes with a null or
+    unknown id, or the same one twice, are ignored. Without any other, nothing is rejected.
+    """
+    contests = _sampled_contests(docs, preferences, max_training_pairs)
+    contestants = contests.select(F.explode(F.array("low", "high")).alias("doc_id"))
+    ids, features = _collected_features(docs.join(F.broadcast(contestants), "doc_id", "semi"))
+    low, high, for_low = (column.to_numpy() for column in contests.sort("low", "high").toArrow())
+    pairs = np.searchsorted(ids, np.stack([np.append(low, high), np.append(high, low)], axis=1))
+    merits = materialize(Ranker.fit(features, pairs, np.append(for_low, 1 - for_low)).merits(docs))
+    cut = _merit_quantile(merits, reject_share) if len(pairs) else -_MERIT_STEP
+    return _scored(merits, cut, threshold)
+
+
+def _sampled_contests(docs: DataFrame, preferences: DataFrame, max_pairs: int) -> DataFrame:
+    """Compared pairs as their ``low`` and ``high`` id, with the share of votes for the first."""
+    preferred, other = (F.col(name).cast("long") for name in ("preferred_id", "other_id"))
+    contests = (
+        preferences.where(preferred != other)
+        .groupBy(F.least(preferred, other).alias("low"), F.greatest(preferred, other).alias("high"))
+        .agg(F.avg((preferred < other).cast("int")).alias("for_low"))
+    )
+    known = materialize(docs.select("doc_id").distinct())
+    for side in ("low", "high"):
+        contests = lookup(contests, known.toDF(side), side, "semi")
+    sample = contests.orderBy(F.xxhash64("low", "high"), "low", "high").limit(max_pairs)
+    return materialize(sample.select("low", "high", "for_low"))
+
+
+def _collected_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids and the features of a bounded sample, whose texts stay on the executors."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            features = list_array(text_features(values(batch["text"])))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
+
+    texts = sample.select(F.col("doc_id").cast("long"), text_bytes())
+    described = texts.mapInArrow(describe, "doc_id long, features array<double>")
+    rows = described.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    return rows["doc_id"].to_numpy(), matrix(rows["features"], text_features([]).shape[1])
+
+
+def _scored(merits: DataFrame, cut: float, threshold: float) -> DataFrame:
     log_odds = F.col("merit") - cut + log(threshold / (1 - threshold))
     scored = merits.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _merit_quantile(merits: DataFrame, labels: DataFrame, share: float | None) -> float:
-    """The merit below which ``share`` of all rows lie, from a histogram of bounded size."""
+def _merit_quantile(
+    merits: DataFrame, share: float | None, labels: DataFrame | None = None
+) -> float:
+    """The merit below which ``share`` of all rows lie, from a histogram of bounded size.
+
+    Without a share, ``labels`` choose the one that contradicts the fewest of them.
+    """
     merit = F.greatest(F.least("merit", F.lit(_MERIT_LIMIT)), F.lit(-_MERIT_LIMIT))
     steps = merits.select("doc_id", F.floor(merit / _MERIT_STEP).alias("step"))
-    votes = steps.distinct().join(labels, "doc_id").select("step", F.lit(0), 2 * F.col("label") - 1)
-    tallies = steps.select("step", F.lit(1).alias("n"), F.lit(0).alias("vote")).union(votes)
+    tallies = steps.select("step", F.lit(1).alias("n"), F.lit(0).alias("vote"))
+    if share is None:
+        labelled = steps.distinct().join(labels, "doc_id")
+        tallies = tallies.union(labelled.select("step", F.lit(0), 2 * F.col("label") - 1))
     step, n, vote = np.array(sorted(tallies.groupBy("step").sum("n", "vote").collect())).T
 
     # Cuts lie midway between the occupied steps, and beyond the outermost ones.

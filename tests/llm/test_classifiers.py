@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from curbsight.llm import recurrent
-from curbsight.llm.quality import Ranker, score_quality
+from curbsight.llm.quality import Ranker, score_by_preferences, score_quality
 from curbsight.llm.queries import quality_scores, toxicity_scores, training_labels
 from curbsight.llm.supervision import training_sample, usable_labels
 from curbsight.llm.toxicity import NetworkSettings, ToxicityModel, score_toxicity
@@ -17,6 +17,7 @@ from tests.support import assert_same_rows
 
 # The insults are made up for the test.
 INSULTS = ["grobnik", "snivvel", "dratch"]
+PREFERENCES = "preferred_id long, other_id long"
 SMALL = NetworkSettings(window_words=24, stride_words=16, training_steps=120)
 
 
@@ -72,6 +73,29 @@ def test_a_given_share_of_the_whole_corpus_is_rejected(spark):
     assert verdicts == sorted(verdicts) and verdicts.count(0) in (39, 40)
 
 
+def test_votes_between_documents_teach_their_order(spark, nothing_fits_broadcast):
+    rows = [(n, prose(n) + " $$$" * (n // 4)) for n in range(200)]
+    docs = with_clashing_columns(documents(spark, [*rows, rows[0], (None, rows[1][1])]))
+    draw = random.Random(0)
+    pairs = [tuple(sorted(draw.sample(range(0, 200, 2), 2))) for _ in range(900)]
+    dissent = [pair[::-1] for pair in pairs] + [(198, 0)] * 5000
+    unusable = [(None, 1), (2, None), (3, 3), (4, 999), (-1, 5)]
+    votes = spark.createDataFrame(pairs * 9 + dissent + unusable, PREFERENCES)
+
+    scored = score_by_preferences(docs, votes, reject_share=0.25, max_training_pairs=600).collect()
+    assert len(scored) == 202 and 48 <= sum(row.predicted == 0 for row in scored) <= 50
+    unseen = [row for row in scored if row.doc_id in range(1, 200, 2)]
+    assert np.corrcoef([(row.doc_id, row.merit) for row in unseen], rowvar=False)[0, 1] < -0.9
+    assert all(row.predicted for row in unseen if row.doc_id < 100)
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+def test_without_usable_votes_nothing_is_rejected(spark, texts):
+    votes = spark.createDataFrame([(1, 1), (2, 999)], PREFERENCES)
+    scored = score_by_preferences(documents(spark, enumerate(texts)), votes, reject_share=0.5)
+    assert [row.predicted for row in scored.collect()] == [1] * len(texts)
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {k: 5 * w.astype(float) for k, w in recurrent.initial_weights(3, 2, draw).items()}
