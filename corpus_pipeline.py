@@ -1,11 +1,15 @@
 """From raw documents to shuffled training tokens: filter, deduplicate, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its
-result is written as Parquet to the cluster's shared folder and read back as the next stage's
-documents. All stages but the last return the columns of ``documents``, and drop any others. An
-empty table passes through them all.
+result is written as Parquet and read back as the next stage's documents. All stages but the last
+return the columns of ``documents``, and drop any others. An empty table passes through them all.
+
+From the command line: ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,10 @@ from curbsight.llm.quality import score_quality
 from curbsight.llm.queries import DOCUMENT_COLUMNS
 from curbsight.llm.sentence_pieces import encode_texts
 from curbsight.llm.simhash import near_duplicate_groups
-from curbsight.workspace import materialize
+from curbsight.session import build_session
+from curbsight.sources.files import full_uri
+from curbsight.sources.tables import Table
+from curbsight.workspace import scratch_scope, temporary_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,14 +87,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
+
+    Each stage writes the table ``OUTPUT/NAME`` and then frees its scratch space. Given the same
+    ``output``, a stopped run goes on after the last stage that it finished. Changed documents need
+    a new one, and another data folder is refused. Without ``output``, the tables last until the
+    application ends.
+    """
+    output, origin = output or temporary_folder(spark, "corpus"), full_uri(spark, sf_dir)
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(spark, f"{output}/{name}")
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir), origin=origin)
+        if table.version().notes.get("origin") != origin:
+            raise ValueError(f"{table.path} was not made from {sf_dir}; choose another output")
+        docs = table.read()
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and encode a text corpus.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    chosen = parser.parse_args(arguments)
+    spark = build_session(chosen.master)
+    run(spark, chosen.data_dir, chosen.output)
+    for name, _ in STAGES:
+        table = Table(spark, f"{chosen.output}/{name}")
+        print(f"{name:20}{table.read().count():>16,}")
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     ids = chosen.select("doc_id").hint("shuffle_hash")
     return docs.select(*DOCUMENT_COLUMNS).join(ids, "doc_id", "semi")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,15 @@
 """The corpus pipeline stage by stage, and every query on empty tables."""
 
 from inspect import getmembers, isfunction, signature
+from posixpath import dirname
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from curbsight.llm import queries
-from curbsight.workspace import materialize
+from curbsight.sources.files import names_matching
+from curbsight.workspace import materialize, new_folder
 from tests.llm.corpus import (
     DOCUMENTS,
     EMBEDDINGS,
@@ -16,7 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, fail_once
 
 LABELS = "doc_id long, quality int, toxic int"
 QUERIES = [
@@ -79,3 +81,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
     decoded = [(row.doc_id, library.decode(row.ids)) for row in outputs[4]]
     assert_same_rows(decoded, [row[:2] for row in outputs[3]])
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), outputs[4])
+
+
+def test_a_stopped_run_goes_on_and_leaves_no_scratch(
+    spark, sample, nothing, output, monkeypatch, capsys
+):
+    def scratch_tables():
+        own_folder = dirname(new_folder(spark, "scratch"))
+        return set(names_matching(spark, f"{own_folder}/scratch-*"))
+
+    materialize(spark.range(1))
+    before = scratch_tables()
+    fail_once(monkeypatch, corpus_pipeline, "mix_sources")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample.path, output)
+    for finished in ("score_quality", "remove_shared_lines", "near_duplicate_groups"):
+        monkeypatch.delattr(corpus_pipeline, finished)
+    corpus_pipeline.main([sample.path, output])
+
+    counts = dict(map(str.split, capsys.readouterr().out.splitlines()))
+    assert list(counts) == list(dict(corpus_pipeline.STAGES))
+    n_encoded = corpus_pipeline.run(spark, f"{sample.path}/", output).count()
+    assert counts["source_mixing"] == counts["sentencepiece"] == f"{n_encoded:,}" != "0"
+    assert before and scratch_tables() == before
+    with pytest.raises(ValueError, match="another output"):
+        corpus_pipeline.run(spark, nothing, output)
