@@ -1,23 +1,29 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Shared lines say which documents overlap. Each such line names one partner, the earliest document
-that holds it, so a group of any size makes one pair per member. Every pair is aligned by patience
-diff, on line hashes; the texts themselves move only once, to have their lines deleted.
+Shared lines, and shared runs of lines just long enough to be a block, say which documents overlap.
+Each names one partner, the earliest document that holds it, so a group of any size makes one pair
+per member. Every pair is aligned by patience diff, on line hashes; the texts themselves move only
+once, to have their lines deleted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbsight.llm.batches import values
+from curbsight.llm.batches import offsets_of, values
+from curbsight.llm.line_runs import run_hashes, shortest_runs
 from curbsight.llm.patience import common_blocks, moved_blocks
 from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
 _BLOCK = pa.schema(dict.fromkeys(["doc_id", "first_line", "n_lines", "earlier_id"], pa.int64()))
+_RUN = "doc_id long, hash long, size long, first long, last long"
+# The hash and the weight of each line.
+_Lines = list[tuple[int, int]]
 
 
 def remove_shared_lines(
@@ -66,11 +72,13 @@ def shared_blocks(
     weigh nothing. A line in at most ``rare_documents`` documents pairs its holders with the
     earliest one by itself. Commoner lines, mostly boilerplate, do so once those with the same
     earliest holder could fill a block, so large groups of copies and popular passages count too.
+    Every shortest run of lines that fills a block also pairs its holders with the earliest one, so
+    a block is found even where its lines first occurred apart.
 
     A pair is aligned from the first to the last of the lines that paired it, with ``context_lines``
     on either side; any shared line further out has a pair of its own. A compilation of thousands of
     documents is thus not gone through once for each of them. Blocks that were moved or repeated
-    count too, so a line of ``min_block_bytes`` or more is found in every document but the earliest.
+    count too, so every block of ``min_block_bytes`` is found in all its holders but the earliest.
 
     Each row gives ``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``earlier_id``.
     """
@@ -84,9 +92,11 @@ def shared_blocks(
     hashed = materialize(texts.select("doc_id", lines).distinct())
     held = materialize(
         hashed.select("doc_id", F.posexplode("lines"))
-        .where("col.size > 0")
-        .groupBy("doc_id", "col.hash", "col.size")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+        .selectExpr("doc_id", "col.*", "pos AS first", "pos AS last")
+        .unionByName(hashed.mapInArrow(partial(_runs, min_block_bytes), _RUN))
+        .where("size > 0")
+        .groupBy("doc_id", "hash", "size")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     census = held.groupBy("hash", "size").agg(
         F.count("*").alias("holders"),
@@ -125,8 +135,28 @@ def _line_numbers(block: Column) -> Column:
     return F.sequence(block["first_line"], block["first_line"] + block["n_lines"] - 1)
 
 
+def _runs(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest runs that fill a block, other than single lines."""
+    for batch in batches:
+        hashes, sizes = (field.to_numpy() for field in batch["lines"].flatten().flatten())
+        offsets, before = offsets_of(batch["lines"].value_lengths().to_numpy()), offsets_of(sizes)
+        starts, ends = shortest_runs(sizes, offsets, min_block_bytes)
+        several = ends - starts > 1
+        starts, ends = starts[several], ends[several]
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "hash": run_hashes(hashes, starts, ends),
+                "size": before[ends] - before[starts],
+                "first": starts - offsets[owners],
+                "last": ends - 1 - offsets[owners],
+            }
+        )
+
+
 def _align(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def items(lines: pa.ListScalar) -> list[tuple[int, int]]:
+    def items(lines: pa.ListScalar) -> _Lines:
         return list(zip(*map(values, lines.values.flatten())))
 
     for batch in batches:
@@ -135,9 +165,39 @@ def _align(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         sides = zip(map(items, batch["earlier_lines"]), map(items, batch["lines"]))
         starts = values(batch["stretch"].field("start"))
         for (doc_id, earlier_id), (earlier, later), start in zip(ids, sides, starts):
-            aligned = common_blocks(earlier, later)
-            for _, first, length in aligned + moved_blocks(earlier, later, aligned):
-                if sum(size for _, size in later[first : first + length]) >= min_block_bytes:
-                    found.append((doc_id, start + first, length, earlier_id))
+            for first, end in _copied(earlier, later, min_block_bytes):
+                found.append((doc_id, start + first, end - first, earlier_id))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), _BLOCK)
+
+
+def _copied(earlier: _Lines, later: _Lines, min_block_bytes: int) -> list[tuple[int, int]]:
+    """The start and end of each block that ``later`` loses to ``earlier``."""
+    aligned = common_blocks(earlier, later)
+    matched = [(at, at + n) for _, at, n in aligned + moved_blocks(earlier, later, aligned)]
+    blocks = [(at, end) for at, end in matched if _weight(later[at:end]) >= min_block_bytes]
+    if len(blocks) < len(matched):
+        blocks += _split_blocks(earlier, later, blocks, min_block_bytes)
+    return blocks
+
+
+def _split_blocks(
+    earlier: _Lines, later: _Lines, known: list[tuple[int, int]], min_block_bytes: int
+) -> list[tuple[int, int]]:
+    """The shared runs that ``known`` blocks do not cover, their lines having been aligned apart."""
+
+    def runs(lines: _Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, sizes = np.array(lines, np.int64).reshape(-1, 2).T
+        starts, ends = shortest_runs(sizes, np.array([0, len(lines)]), min_block_bytes)
+        return starts, ends, run_hashes(hashes, starts, ends)
+
+    staying = np.ones(len(later), bool)
+    for at, end in known:
+        staying[at:end] = False
+    (starts, ends, keys), n_staying = runs(later), offsets_of(staying)
+    missed = np.isin(keys, runs(earlier)[2]) & (n_staying[ends] > n_staying[starts])
+    return list(zip(starts[missed].tolist(), ends[missed].tolist()))
+
+
+def _weight(lines: Iterable[tuple[int, int]]) -> int:
+    return sum(size for _, size in lines)

@@ -1,7 +1,9 @@
 """Patience alignment and the deletion of shared blocks of lines."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from os.path import commonprefix
 
 from hypothesis import given, strategies
 
@@ -50,26 +52,28 @@ def test_a_moved_block_grows_from_its_unique_item():
     assert (6, 0, 4) in moved_blocks(old, new, common_blocks(old, new))
 
 
+def weight(lines):
+    return sum(len(line.encode()) for line in lines if line.strip())
+
+
+def lines_in_shared_blocks(lines):
+    """Per document, the lines in any run of 100 bytes that any earlier document has anywhere."""
+    places, gone = defaultdict(list), {}
+    for doc_id, own in sorted(lines.items()):
+        gone[doc_id] = set()
+        for at, line in enumerate(own):
+            for earlier, start in places[line]:
+                run = commonprefix([own[at:], lines[earlier][start:]])
+                gone[doc_id].update(range(at, at + len(run)) if weight(run) >= 100 else ())
+        for at, line in enumerate(own):
+            places[line].append((doc_id, at))
+    return gone
+
+
 def brute_force(rows):
     lines = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
-    holders = defaultdict(list)
-    for doc_id, own in lines.items():
-        for line in filter(str.strip, set(own)):
-            holders[line].append(doc_id)
-
-    def weight(some):
-        return sum(len(line.encode()) for line in some if line.strip())
-
-    for doc_id, own in lines.items():
-        named, gone = defaultdict(set), set()
-        for line in filter(str.strip, own):
-            named[holders[line][0]].add(line)
-        for earlier, shared in named.items():
-            rare = any(len(holders[line]) <= 100 for line in shared)
-            if earlier < doc_id and (rare or weight(shared) >= 100):
-                aligned = common_blocks(lines[earlier], own)
-                for _, at, n in aligned + moved_blocks(lines[earlier], own, aligned):
-                    gone.update(range(at, at + n) if weight(own[at : at + n]) >= 100 else ())
+    for doc_id, gone in lines_in_shared_blocks(lines).items():
+        own = lines[doc_id]
         yield doc_id, "\n".join(x for at, x in enumerate(own) if at not in gone), len(gone)
 
 
@@ -118,13 +122,32 @@ def test_odd_rows_large_groups_and_boilerplate(spark, nothing_fits_broadcast):
     assert edited.removed_blocks == [(1, 3, 14), (5, 1, 14)]
 
 
-def test_a_short_rare_line_reveals_a_block_of_common_ones(spark):
+def test_a_block_of_common_lines_goes_with_or_without_a_rare_one(spark):
     first, second = "x" * 60, "y" * 60
     texts = [first, second, f"{first}\nrare\n{second}", f"own\n{first}\nrare\n{second}"]
     docs = documents(spark, enumerate(texts))
-    for rare_documents, last in [(2, "own"), (1, texts[3])]:
+    for rare_documents in (2, 1):
         found = remove_shared_lines(docs, rare_documents=rare_documents)
-        assert_same_rows(found.select("doc_id", "text"), enumerate([*texts[:3], last]))
+        assert_same_rows(found.select("doc_id", "text"), enumerate([*texts[:3], "own"]))
+
+
+def test_a_block_goes_although_its_lines_first_occurred_apart(spark):
+    a, b, long, tail = "a" * 50, "b" * 50, prose(0), "tail"
+    texts = [f"{line}\n{prose(n)}" for n, line in enumerate([a, b, long, tail], 1)]
+    cases = [(text, text) for text in [*texts, f"one\n{a}\n{b}"]]
+    cases += [(f"{a}\n{b}\ntwo", "two"), (f"{long}\n{tail}", tail)]
+    cases += [(f"three\n{long}\n{tail}", "three")]
+    texts, kept = zip(*cases)
+    found = remove_shared_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "text"), enumerate(kept))
+
+
+def test_documents_drawn_from_few_lines_match_brute_force(spark):
+    draw = random.Random(0)
+    pool = ["", " ", *(x * n for x, n in zip("abcdefghij", [1, 5, 9, 20, 25, 30, 34, 50, 66, 100]))]
+    rows = [(n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(300)]
+    found = remove_shared_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text", "n_lines_removed"), brute_force(rows))
 
 
 def test_compilations_of_thousands_of_earlier_and_later_documents(spark):
