@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbsight.llm.batches import offsets_of, values
@@ -21,7 +21,7 @@ from curbsight.operators.skew import lookup, spread
 from curbsight.workspace import materialize
 
 _BLOCK = pa.schema(dict.fromkeys(["doc_id", "first_line", "n_lines", "earlier_id"], pa.int64()))
-_RUN = "doc_id long, hash long, size long, first long, last long"
+_RUN = "doc_id long, length int, weight long, hash long, size long, first long, last long"
 # The hash and the weight of each line.
 _Lines = list[tuple[int, int]]
 
@@ -66,19 +66,25 @@ def remove_shared_lines(
 def shared_blocks(
     docs: DataFrame, min_block_bytes: int = 100, rare_documents: int = 100, context_lines: int = 100
 ) -> DataFrame:
-    """Aligned runs of lines with at least ``min_block_bytes`` that an earlier document has too.
+    """The aligned runs of lines that a document has in common with an earlier one that it overlaps.
 
     Lines end at ``\\n`` and are equal if their lengths and 64-bit hashes are; blank ones align but
-    weigh nothing. A line in at most ``rare_documents`` documents pairs its holders with the
-    earliest one by itself. Commoner lines, mostly boilerplate, do so once those with the same
-    earliest holder could fill a block, so large groups of copies and popular passages count too.
-    Every shortest run of lines that fills a block also pairs its holders with the earliest one, so
-    a block is found even where its lines first occurred apart.
-
-    A pair is aligned from the first to the last of the lines that paired it, with ``context_lines``
-    on either side; any shared line further out has a pair of its own. A compilation of thousands of
-    documents is thus not gone through once for each of them. Blocks that were moved or repeated
-    count too, so every block of ``min_block_bytes`` is found in all its holders but the earliest.
+    weigh nothing. A pair overlaps if it shares ``min_block_bytes``, in one block or in different
+    lines anywhere, or more than half of the later document's bytes. All its blocks then count,
+    however short, unless they are blank. A chance short line in an unrelated document does not.
+
+    A line in at most ``rare_documents`` documents pairs its holders with the earliest one by
+    itself. Commoner lines, mostly boilerplate, do so wherever the pair could overlap, so groups of
+    any size count. Every shortest run of lines that fills a block also pairs its holders with the
+    earliest one, as does a whole document too short for that. Blocks and exact copies are thus
+    found even where their lines first occurred apart.
+
+    A pair is aligned whole unless one document has over twice the other's lines. That one is taken
+    from the first to the last line that paired it, plus twice the other's lines, and at least
+    ``context_lines``, on either side; any shared line further out is judged with its own earliest
+    holder. A compilation of thousands of documents is thus not gone through once for each of them.
+    Blocks that were moved or repeated count too, so every block of ``min_block_bytes`` is found in
+    all its holders but the earliest.
 
     Each row gives ``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``earlier_id``.
     """
@@ -89,38 +95,49 @@ def shared_blocks(
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text").dropna())
     lines = F.transform(_lines(F.col("text")), describe).alias("lines")
-    hashed = materialize(texts.select("doc_id", lines).distinct())
+    totals = {
+        "length": F.size("lines"),
+        "weight": F.aggregate("lines.size", F.lit(0).cast("long"), lambda a, b: a + b),
+    }
+    hashed = materialize(texts.select("doc_id", lines).distinct().withColumns(totals))
     held = materialize(
-        hashed.select("doc_id", F.posexplode("lines"))
-        .selectExpr("doc_id", "col.*", "pos AS first", "pos AS last")
+        hashed.select("doc_id", *totals, F.posexplode("lines"))
+        .selectExpr("doc_id", *totals, "col.*", "pos AS first", "pos AS last")
         .unionByName(hashed.mapInArrow(partial(_runs, min_block_bytes), _RUN))
         .where("size > 0")
-        .groupBy("doc_id", "hash", "size")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("doc_id", *totals, "hash", "size")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
     )
     census = held.groupBy("hash", "size").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("earlier_id"),
-        *(F.min_by(end, "doc_id").alias(f"earlier_{end}") for end in ("first", "last")),
+        *(F.min_by(x, "doc_id").alias(f"earlier_{x}") for x in ("first", "last", "length")),
     )
     shared = lookup(held, materialize(census.where("holders > 1")), ["hash", "size"])
-    overlaps = (F.min("holders") <= rare_documents) | (F.sum("size") >= min_block_bytes)
+    # A partner can have only the lines that first occurred in it or before it.
+    at_most = F.sum("bytes").over(Window.partitionBy("doc_id").orderBy("earlier_id"))
+    may_overlap = (at_most >= min_block_bytes) | (2 * at_most > F.col("weight"))
+    context = F.greatest(2 * F.min(F.least("length", "earlier_length")), F.lit(context_lines))
 
     def stretch(side: str) -> Column:
-        start = F.greatest(F.min(f"{side}first") - context_lines, F.lit(0)).alias("start")
-        length = (F.max(f"{side}last") + context_lines + 1 - start).alias("length")
+        start = F.greatest(F.min(f"{side}first") - context, F.lit(0)).alias("start")
+        length = (F.max(f"{side}last") + context + 1 - start).alias("length")
         return F.struct(start, length).alias(f"{side}stretch")
 
     def with_lines(pairs: DataFrame, key: str, side: str) -> DataFrame:
         span, name = F.col(f"{side}stretch"), f"{side}lines"
-        whole = lookup(materialize(pairs), hashed.toDF(key, name), key)
+        whole = lookup(materialize(pairs), hashed.select("doc_id", "lines").toDF(key, name), key)
         return whole.withColumn(name, F.slice(name, span.start + 1, span.length))
 
+    rare = (F.min("holders") <= rare_documents).alias("rare")
+    n_bytes = F.sum(F.col("n") * F.col("size")).alias("bytes")
     pairs = (
         shared.where("earlier_id < doc_id")
-        .groupBy("doc_id", "earlier_id")
-        .agg(overlaps.alias("overlaps"), stretch(""), stretch("earlier_"))
-        .where("overlaps")
+        .groupBy("doc_id", "weight", "earlier_id")
+        .agg(rare, n_bytes, stretch(""), stretch("earlier_"))
+        .withColumn("paired", F.col("rare") | may_overlap)
+        .where("paired")
+        .drop("rare", "bytes", "paired")
     )
     return with_lines(with_lines(pairs, "earlier_id", "earlier_"), "doc_id", "").mapInArrow(
         partial(_align, min_block_bytes), ", ".join(f"{name} long" for name in _BLOCK.names)
@@ -136,17 +153,19 @@ def _line_numbers(block: Column) -> Column:
 
 
 def _runs(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shortest runs that fill a block, other than single lines."""
+    """The shortest runs that fill a block, and whole documents that don't, if of several lines."""
     for batch in batches:
         hashes, sizes = (field.to_numpy() for field in batch["lines"].flatten().flatten())
         offsets, before = offsets_of(batch["lines"].value_lengths().to_numpy()), offsets_of(sizes)
         starts, ends = shortest_runs(sizes, offsets, min_block_bytes)
+        short = batch["weight"].to_numpy() < min_block_bytes
+        starts, ends = np.append(starts, offsets[:-1][short]), np.append(ends, offsets[1:][short])
         several = ends - starts > 1
         starts, ends = starts[several], ends[several]
         owners = np.searchsorted(offsets, starts, "right") - 1
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(owners),
+                **{name: batch[name].take(owners) for name in ("doc_id", "length", "weight")},
                 "hash": run_hashes(hashes, starts, ends),
                 "size": before[ends] - before[starts],
                 "first": starts - offsets[owners],
@@ -163,28 +182,35 @@ def _align(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         found = []
         ids = zip(values(batch["doc_id"]), values(batch["earlier_id"]))
         sides = zip(map(items, batch["earlier_lines"]), map(items, batch["lines"]))
-        starts = values(batch["stretch"].field("start"))
-        for (doc_id, earlier_id), (earlier, later), start in zip(ids, sides, starts):
-            for first, end in _copied(earlier, later, min_block_bytes):
+        starts, weights = values(batch["stretch"].field("start")), values(batch["weight"])
+        for (doc_id, earlier_id), pair, start, weight in zip(ids, sides, starts, weights):
+            for first, end in _copied(*pair, weight, min_block_bytes):
                 found.append((doc_id, start + first, end - first, earlier_id))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), _BLOCK)
 
 
-def _copied(earlier: _Lines, later: _Lines, min_block_bytes: int) -> list[tuple[int, int]]:
-    """The start and end of each block that ``later`` loses to ``earlier``."""
+def _copied(
+    earlier: _Lines, later: _Lines, weight: int, min_block_bytes: int
+) -> list[tuple[int, int]]:
+    """The start and end of each block that ``later``, from a document of ``weight``, loses."""
     aligned = common_blocks(earlier, later)
     matched = [(at, at + n) for _, at, n in aligned + moved_blocks(earlier, later, aligned)]
-    blocks = [(at, end) for at, end in matched if _weight(later[at:end]) >= min_block_bytes]
+    common = set(earlier).intersection(later)
+    mostly_copied = 2 * _weight(line for line in later if line in common) > weight
+    enough = mostly_copied or _weight(common) >= min_block_bytes
+    if not enough and not _shared_runs(earlier, later, [], min_block_bytes):
+        return []
+    blocks = [(at, end) for at, end in matched if _weight(later[at:end])]
     if len(blocks) < len(matched):
-        blocks += _split_blocks(earlier, later, blocks, min_block_bytes)
+        blocks += _shared_runs(earlier, later, blocks, min_block_bytes)
     return blocks
 
 
-def _split_blocks(
+def _shared_runs(
     earlier: _Lines, later: _Lines, known: list[tuple[int, int]], min_block_bytes: int
 ) -> list[tuple[int, int]]:
-    """The shared runs that ``known`` blocks do not cover, their lines having been aligned apart."""
+    """The shared runs that fill a block, however they were aligned, and go beyond ``known``."""
 
     def runs(lines: _Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, sizes = np.array(lines, np.int64).reshape(-1, 2).T

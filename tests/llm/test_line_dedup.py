@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import islice, pairwise
 from os.path import commonprefix
 
 from hypothesis import given, strategies
@@ -70,10 +70,27 @@ def lines_in_shared_blocks(lines):
     return gone
 
 
+def pairing_keys(own):
+    """A document's lines, its shortest runs of 100 bytes from and to each line, and all of it."""
+    yield from [tuple(own), *filter(str.strip, own)]
+    for at in range(len(own)):
+        forward = (own[at:end] for end in range(at + 1, len(own) + 1))
+        backward = (own[start : at + 1] for start in range(at, -1, -1))
+        for runs in (forward, backward):
+            yield from islice(("\n".join(run) for run in runs if weight(run) >= 100), 1)
+
+
 def brute_force(rows):
-    lines = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
+    lines, earliest = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}, {}
     for doc_id, gone in lines_in_shared_blocks(lines).items():
         own = lines[doc_id]
+        for earlier in {earliest.setdefault(key, doc_id) for key in pairing_keys(own)} - {doc_id}:
+            shared = [line for line in own if line in lines[earlier]]
+            runs = lines_in_shared_blocks({0: lines[earlier], 1: own})[1]
+            if runs or weight(set(shared)) >= 100 or 2 * weight(shared) > weight(own):
+                aligned = common_blocks(lines[earlier], own)
+                for _, at, n in aligned + moved_blocks(lines[earlier], own, aligned):
+                    gone.update(range(at, at + n) if weight(own[at : at + n]) else ())
         yield doc_id, "\n".join(x for at, x in enumerate(own) if at not in gone), len(gone)
 
 
@@ -106,7 +123,8 @@ def test_moved_repeated_and_reversed_blocks_are_deleted(spark):
 def test_odd_rows_large_groups_and_boilerplate(spark, nothing_fits_broadcast):
     a, b, c, footer = prose(-1), prose(-2), prose(-3), "All rights reserved."
     many = "\n".join(f"line {n}" for n in range(40_000))
-    cases = [(text, text) for text in ODD_TEXTS * 2]
+    cases = [(text, text) for text in ODD_TEXTS]
+    cases += [(text, "" if text and text.strip() else text) for text in ODD_TEXTS]
     cases += [(f"{a}\n\n{b}\n{c}",) * 2, (f"new\n{a}\n\n{b}\nedit\n{c}\n", "new\nedit\n")]
     cases += [(f"{a}\n\n{b}\n{c}", "")] * 120
     cases += [(many, many), (f"start\n{many}\nend", "start\nend")]
@@ -142,6 +160,29 @@ def test_a_block_goes_although_its_lines_first_occurred_apart(spark):
     assert_same_rows(found.select("doc_id", "text"), enumerate(kept))
 
 
+def test_short_exact_copies_are_emptied_in_groups_of_any_size(spark):
+    short = "red\n\ngreen\nblue"
+    texts = [f"{line}\n{prose(n)}" for n, line in enumerate(short.split())] + [short, "alone"]
+    found = remove_shared_lines(documents(spark, enumerate(texts + [short, "alone"] * 120)))
+    assert_same_rows(found.select("doc_id", "text"), enumerate(texts + [""] * 240))
+
+
+def test_near_copies_lose_their_short_lines_and_unrelated_documents_do_not(spark):
+    long, a, b = prose(0), "a" * 60, "b" * 60
+    old, new = ("\n".join(f"{word} {n}" for n in range(150)) for word in ("old", "new"))
+    cases = [
+        (f"{prose(1)}\nfooter",) * 2,
+        (f"{long}\none\n{a}\ntwo\n{b}\n{old}\nfooter",) * 2,
+        (f"{long}\nthree\n{a}\n{new}\nfooter", f"three\n{new}"),
+        (f"{a}\n{prose(2)}\n{b}", prose(2)),
+        (f"{a}\n{prose(3)}\n{a}",) * 2,
+        *((f"{long}\nedit {n}\nthree", f"edit {n}") for n in range(120)),
+    ]
+    texts, kept = zip(*cases)
+    found = remove_shared_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("doc_id", "text"), enumerate(kept))
+
+
 def test_documents_drawn_from_few_lines_match_brute_force(spark):
     draw = random.Random(0)
     pool = ["", " ", *(x * n for x, n in zip("abcdefghij", [1, 5, 9, 20, 25, 30, 34, 50, 66, 100]))]
