@@ -7,8 +7,8 @@
 4. Every pair of a shard's parts, mostly the one part with itself, is a task. It searches the united
    graph for each node's range, verifies what it finds in double precision, and emits only counts
    and one edge per node.
-5. A sample of nodes is compared with all rows. If the links found fall short of that, the index is
-   built again with more overlap and wider searches.
+5. Blocks of nodes are compared with all rows, until enough of them have true links. If the links
+   found fall short of those, the index is built again with more overlap and wider searches.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,8 @@ class IndexSettings:
 
     Every node is in ``overlap`` shards of about ``shard_rows``, fitted on ``sample_rows`` vectors,
     and no graph has many more than ``part_rows``. ``degree``, ``beam`` and ``alpha`` govern the
-    graphs. The audit takes ``audit_rows`` nodes, and the index is built up to ``attempts`` times.
+    graphs. The audit takes ``audit_rows`` nodes at a time, until ``audit_linked`` of them have a
+    true link or none is left. The index is built up to ``attempts`` times.
     """
 
     overlap: int = 3
@@ -58,6 +59,7 @@ class IndexSettings:
     audit_rows: int = 2048
     min_recall: float = 0.95
     attempts: int = 3
+    audit_linked: int = 100
 
 
 def near_duplicate_vectors(
@@ -67,7 +69,8 @@ def near_duplicate_vectors(
 
     Each row gives ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links), ``kept`` (whether that is its own) and ``audited_recall``. No
-    link is false. :class:`RecallTooLow` is raised rather than return too few.
+    link is false. :class:`RecallTooLow` is raised rather than return too few. The recall is null
+    if no two different vectors are linked, which it takes comparing all of them to establish.
 
     Vectors that are null, zero or hold null or non-finite values link with nothing, and so does a
     row without an id, which is kept. Shorter vectors are padded with zeros. Repeated rows count
@@ -83,8 +86,8 @@ def near_duplicate_vectors(
         index = _index(nodes, n_nodes, width, settings)
         found = materialize(_search(index, width, min_cosine, settings))
         totals = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-        recall = _audit(nodes, totals, width, min_cosine, settings.audit_rows)
-        if recall >= settings.min_recall:
+        recall = _audit(nodes, totals, width, min_cosine, settings)
+        if recall is None or recall >= settings.min_recall:
             break
         wider = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
         settings = replace(settings, **wider)
@@ -110,7 +113,7 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -239,14 +242,35 @@ def _verified(
 
 
 def _audit(
-    nodes: DataFrame, totals: DataFrame, width: int, min_cosine: float, audit_rows: int
-) -> float:
+    nodes: DataFrame, totals: DataFrame, width: int, min_cosine: float, settings: IndexSettings
+) -> float | None:
     """The share of a sample's true links that were found: overall or per node, if that is less.
 
-    A sample without any true link gives 1.
+    The sample grows until it has enough linked nodes. If all nodes have none, there is no share.
     """
-    chosen = nodes.orderBy(F.xxhash64("vec_id", F.lit("audit")), "vec_id").limit(audit_rows)
-    sample = chosen.toArrow()
+    counts = []
+    for sample in _audit_blocks(nodes, settings.audit_rows):
+        compared = _true_links(nodes, sample, width, min_cosine).join(totals, "vec_id", "left")
+        counts += compared.select(F.coalesce("n_links", F.lit(0)), "n_true").collect()
+        if len(counts) >= settings.audit_linked:
+            break
+    if not counts:
+        return None
+    n_found, n_true = np.array(counts).T
+    return float(min(n_found.sum() / n_true.sum(), (n_found / n_true).mean(), 1))
+
+
+def _audit_blocks(nodes: DataFrame, block_rows: int) -> Iterator[pa.Table]:
+    """All nodes in the order of a hash, each block fetched only when it is asked for."""
+    rest = drawn = nodes.withColumn("draw", F.xxhash64("vec_id", F.lit("audit")))
+    while len(block := rest.orderBy("draw", "vec_id").limit(block_rows).toArrow()):
+        yield block
+        last = (F.lit(block[key][-1].as_py()).cast("long").alias(key) for key in ("draw", "vec_id"))
+        rest = drawn.where(F.struct("draw", "vec_id") > F.struct(*last))
+
+
+def _true_links(nodes: DataFrame, sample: pa.Table, width: int, min_cosine: float) -> DataFrame:
+    """The nodes of ``sample`` that have links, with their number ``n_true`` by brute force."""
     ids, probes = sample["vec_id"].to_numpy(), _unit(matrix(sample["vector"], width))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,10 +282,7 @@ def _audit(
         yield pa.record_batch({"vec_id": ids[n_true > 0], "n_true": n_true[n_true > 0]})
 
     counts = nodes.mapInArrow(count, "vec_id long, n_true long")
-    truth = counts.groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
-    n_found, n_true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
-    recall = F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
-    return truth.join(totals, "vec_id", "left").agg(recall).first()[0]
+    return counts.groupBy("vec_id").agg(F.sum("n_true").alias("n_true"))
 
 
 def _grouped(rows: DataFrame, *keys: str):

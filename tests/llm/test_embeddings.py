@@ -5,7 +5,7 @@ from math import floor, inf, isfinite, nan
 import numpy as np
 import pytest
 
-from curbsight.llm import pruned_graph
+from curbsight.llm import embedding_dedup, pruned_graph
 from curbsight.llm.embedding_dedup import IndexSettings, RecallTooLow, near_duplicate_vectors
 from curbsight.llm.pivot_search import choose_pivots, eliminate, pivot_distances, top_inner_products
 from curbsight.llm.queries import best_matching_vectors, embedding_groups
@@ -81,6 +81,23 @@ def test_the_audit_refuses_a_poor_index_and_widens_it(spark, borderline):
     assert near_duplicate_vectors(table, settings=IndexSettings(**poor)).first()[-1] >= 0.85
 
 
+def test_the_audit_goes_on_until_it_meets_a_rare_link(spark, monkeypatch):
+    points = noise(12, 200, 64)
+    rows = list(enumerate([*points.tolist(), (points[0] + 0.01 * noise(13, 64)).tolist()]))
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    no_links = spark.createDataFrame([], "vec_id long, n_links long, lowest long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: no_links)
+    with pytest.raises(RecallTooLow, match="only 0.0%"):
+        near_duplicate_vectors(table, settings=IndexSettings(audit_rows=25, attempts=1))
+
+
+def test_without_any_true_link_there_is_no_recall(spark):
+    table = spark.createDataFrame(list(enumerate(noise(14, 50, 64).tolist())), EMBEDDINGS)
+    found = near_duplicate_vectors(table).select("n_links", "audited_recall")
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert found.collect() == [(0, None)] * 50
+
+
 def test_greedy_search_from_the_medoids_gets_past_a_dense_cluster():
     points = np.vstack([noise(6, 16) + 0.05 * noise(7, 500, 16), noise(8, 500, 16)])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
