@@ -7,6 +7,7 @@ return the columns of ``documents``, and drop any others. An empty table passes
 From the command line: ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
+import uuid
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -21,8 +22,7 @@ from curbsight.llm.queries import DOCUMENT_COLUMNS
 from curbsight.llm.sentence_pieces import encode_texts
 from curbsight.llm.simhash import near_duplicate_groups
 from curbsight.session import build_session
-from curbsight.sources.files import full_uri
-from curbsight.sources.tables import Table
+from curbsight.sources import files
 from curbsight.workspace import scratch_scope, temporary_folder
 
 
@@ -90,21 +90,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
 
-    Each stage writes the table ``OUTPUT/NAME`` and then frees its scratch space. Given the same
-    ``output``, a stopped run goes on after the last stage that it finished. Changed documents need
-    a new one, and another data folder is refused. Without ``output``, the tables last until the
-    application ends.
+    Each stage writes the Parquet folder ``OUTPUT/NAME`` and then frees its scratch space. Given the
+    same ``output``, a stopped run goes on after the last stage that has its ``_SUCCESS`` file.
+    Changed documents need a new one, and another data folder is refused. Nothing in ``output`` is
+    overwritten. Without it, the folders last until the application ends.
     """
-    output, origin = output or temporary_folder(spark, "corpus"), full_uri(spark, sf_dir)
+    output = output or temporary_folder(spark, "corpus")
+    _claim(spark, output, sf_dir)
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = Table(spark, f"{output}/{name}")
-        if not table.exists():
+        path = f"{output}/{name}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            draft = f"{path}.{uuid.uuid4().hex}.draft"
             with scratch_scope(spark):
-                table.replace(stage(spark, docs, sf_dir), origin=origin)
-        if table.version().notes.get("origin") != origin:
-            raise ValueError(f"{table.path} was not made from {sf_dir}; choose another output")
-        docs = table.read()
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(spark, draft, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -118,8 +119,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(chosen.master)
     run(spark, chosen.data_dir, chosen.output)
     for name, _ in STAGES:
-        table = Table(spark, f"{chosen.output}/{name}")
-        print(f"{name:20}{table.read().count():>16,}")
+        rows = spark.read.parquet(f"{chosen.output}/{name}")
+        print(f"{name:20}{rows.count():>16,}")
+
+
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Mark an unused ``output`` with its data folder, and refuse one that holds other stages."""
+    marker, origin = f"{output}/_origin", files.full_uri(spark, sf_dir)
+    if not any(files.exists(spark, f"{output}/{name}") for name in ("_origin", *dict(STAGES))):
+        files.create(spark, marker, origin)
+    if not files.exists(spark, marker) or files.read_text(spark, marker) != origin:
+        raise ValueError(f"{output} is not marked as made from {sf_dir}; choose another output")
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -106,3 +106,24 @@ def test_a_stopped_run_goes_on_and_leaves_no_scratch(
     assert before and scratch_tables() == before
     with pytest.raises(ValueError, match="another output"):
         corpus_pipeline.run(spark, nothing, output)
+
+
+def test_stages_are_plain_parquet_even_after_a_failed_write(spark, sample, output, monkeypatch):
+    def run_with(expression):
+        stages = [("only", lambda spark, docs, sf_dir: docs.selectExpr(f"{expression} AS n"))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sample.path, output)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with("if(doc_id = 7, raise_error('stopped'), doc_id)")
+    expected = [(row["doc_id"],) for row in sample.rows("documents")]
+    assert_same_rows(run_with("doc_id"), expected)
+    assert list(names_matching(spark, f"{output}/only/_*")) == ["_SUCCESS"]
+    assert_same_rows(spark.read.parquet(f"{output}/only"), expected)
+
+
+def test_an_output_with_foreign_stages_is_refused_and_kept(spark, nothing, output):
+    spark.range(3).write.parquet(f"{output}/line_dedup")
+    with pytest.raises(ValueError, match="another output"):
+        corpus_pipeline.run(spark, nothing, output)
+    assert spark.read.parquet(f"{output}/line_dedup").count() == 3
