@@ -25,6 +25,7 @@ from curbsight.operators.cameras import camera_standing, croppable_cameras
 from curbsight.operators.sampling import FRAME_KEYS
 from curbsight.operators.skew import drop_bulky_copies, lookup, spread
 from curbsight.schemas import CORNERS, TARGET_CLASSES
+from curbsight.session import PIXEL_BATCH_BYTES
 from curbsight.vision.detector import Detector, Model
 from curbsight.vision.png import decode_png
 from curbsight.vision.raster import padded_digest, pictures, pixel_columns, visible_part
@@ -36,7 +37,6 @@ _PIXEL_COLUMNS = ("height", "width", "n_channels", "data")
 _PIXELS = "height int, width int, n_channels int, data binary"
 _LAYOUT = ["pad_left", "pad_top", "crop_width", "crop_height"]
 _PICTURES_PER_CALL = 32
-_OUTPUT_BATCH_BYTES = 32 << 20
 
 
 def is_readable() -> Column:
@@ -169,7 +169,7 @@ def _in_bounded_groups(painted: Iterable[np.ndarray | None]) -> Iterator[list[np
     for picture in painted:
         group.append(picture)
         size += np.size(picture)
-        if size >= _OUTPUT_BATCH_BYTES:
+        if size >= PIXEL_BATCH_BYTES:
             yield group
             group, size = [], 0
     if group:

@@ -45,6 +45,7 @@ from curbsight.operators.sampling import (
 )
 from curbsight.operators.skew import drop_bulky_copies, lookup, selective_lookup, spread
 from curbsight.plans.analysis import run_analysis
+from curbsight.session import small_pixel_batches
 from curbsight.sources.pictures import named_pictures, with_picture_path, write_picture_files
 from curbsight.sources.result_log import StreetLogs
 from curbsight.sources.result_table import ResultTable
@@ -209,7 +210,8 @@ def ingest_picture_files(
     decoded = decode_pictures(placed, "file_bytes", decoder).withColumn(
         "reason", F.coalesce("reason", F.when(F.col("data").isNull(), "bad_image"))
     )
-    outcomes = materialize(with_target_boxes(decoded, detector))
+    with small_pixel_batches(decoded.sparkSession):
+        outcomes = materialize(with_target_boxes(decoded, detector))
     rejected = outcomes.where("reason IS NOT NULL").select("file_path", "reason")
     publish(rejected, f"{output}/set_aside_files")
     found = outcomes.where("reason IS NULL").select(*ORIGIN, "camera_id", "created_at", "boxes")
