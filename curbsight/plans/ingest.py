@@ -139,11 +139,12 @@ def ingest_frames(
 
     waiting = table.unstored(frame_captures(kept), days)
     new = results_of_kept_frames(waiting, frames, cameras, table, settings)
-    if changed_days:
-        logs.withdraw(displaced, changed_days)
-        table.revise(displaced, new, changed_days)
-    else:
-        table.append(new)
+    with small_pixel_batches(spark):
+        if changed_days:
+            logs.withdraw(displaced, changed_days)
+            table.revise(displaced, new, changed_days)
+        else:
+            table.append(new)
     logs.append(logs.unlogged(log_records(deserialize(stored()), cameras)))
     clocks.replace(clocks_after(running, ready, kept), **clocks.version().notes)
     return stored()

@@ -10,6 +10,7 @@ from curbsight.operators.records import deserialize, frame_captures, log_records
 from curbsight.operators.sampling import FRAME_KEYS
 from curbsight.operators.skew import lookup, spread
 from curbsight.plans.ingest import IngestSettings, results_of_kept_frames, set_aside_table
+from curbsight.session import small_pixel_batches
 from curbsight.sources.result_log import StreetLogs
 from curbsight.sources.result_table import ResultTable
 from curbsight.sources.video import VideoFormat, extract_frames, list_frames
@@ -65,7 +66,8 @@ class LiveIngest:
         else:
             new, pixels = self.results.unstored(kept), self._pixels(frames, kept)
             found = results_of_kept_frames(new, pixels, self.cameras, self.results, self.settings)
-            stored = self.results.append(found, batch=label)
+            with small_pixel_batches(found.sparkSession):
+                stored = self.results.append(found, batch=label)
         records = log_records(deserialize(stored), self.cameras)
         # Only an attempt that got this far can have logged anything, so only then are logs read.
         self.logs.append(self.logs.unlogged(records) if resumed else records)

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,14 @@ _BLACK = np.zeros(1 << 16, np.uint8)
 
 def pictures(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
     """Each frame of a batch as a view of its ``data``, or None where that is null."""
-    sizes = zip(batch["height"].to_pylist(), batch["width"].to_pylist())
-    for data, (height, width) in zip(batch["data"], sizes):
-        yield np.ndarray((height, width, 3), np.uint8, data.as_buffer()) if data.is_valid else None
+    # Taking the values one by one would copy them. The cast only widens their offsets.
+    data = batch["data"].cast(pa.large_binary())
+    _, offsets, content = data.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(data) + 1, 8 * data.offset).tolist()
+    pixels = memoryview(content or b"").toreadonly()
+    rows = zip(data.is_valid().to_pylist(), batch["height"].to_pylist(), batch["width"].to_pylist())
+    for (valid, height, width), (start, end) in zip(rows, pairwise(bounds)):
+        yield np.ndarray((height, width, 3), np.uint8, pixels[start:end]) if valid else None
 
 
 def pixel_columns(group: Sequence[np.ndarray | None]) -> list[pa.Array]:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from curbsight.operators import frames
 from curbsight.plans.ingest import ingest_picture_files
-from tests.support import table
+from curbsight.queries.ingest import ingest_backfill, ingest_stream
+from curbsight.vision.raster import pictures
+from tests.support import at, frame, table
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHAPE = (256, 512, 3)
@@ -65,3 +67,24 @@ def test_picture_files_reach_the_detector_a_few_at_a_time(spark, output, memory_
     held = reported_bytes(ingest_picture_files(*tables, output, memory_reporter, lambda _: black))
     assert len(held) == n_files and black.size < max(held) < FEW_BYTES
     assert spark.conf.get(BATCH_SETTING, None) is None
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_frames_are_read_only_views_of_their_batch(kind):
+    data = pa.array([b"abc", b"defghi", None, b"", b"jkl"], kind)
+    sizes = {"height": [1, 2, None, 0, 1], "width": [1, 1, None, 5, 1]}
+    tall, missing, empty, last = pictures(pa.record_batch({**sizes, "data": data}).slice(1))
+    assert (tall.shape, missing, empty.shape) == ((2, 1, 3), None, (0, 5, 3))
+    assert (tall.tobytes(), last.tobytes()) == (b"defghi", b"jkl")
+    assert np.shares_memory(tall, np.frombuffer(data.buffers()[2], np.uint8))
+    assert not tall.flags.writeable
+
+
+@pytest.mark.parametrize("query", [ingest_stream, ingest_backfill])
+def test_kept_frames_reach_the_detector_a_few_at_a_time(spark, folder, memory_reporter, query):
+    n_kept = PICTURES_PER_TASK * spark.sparkContext.defaultParallelism
+    black = np.zeros(SHAPE, np.uint8)
+    landed = [frame(n, 1, at(minutes=n), black) for n in range(n_kept + 1)]
+    folder.land(frames=landed, cameras=[(1, "u", "s")])
+    held = reported_bytes(folder.run(query, None, memory_reporter))
+    assert len(held) == n_kept and black.size < max(held) < FEW_BYTES
