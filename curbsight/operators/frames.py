@@ -37,6 +37,7 @@ _PIXEL_COLUMNS = ("height", "width", "n_channels", "data")
 _PIXELS = "height int, width int, n_channels int, data binary"
 _LAYOUT = ["pad_left", "pad_top", "crop_width", "crop_height"]
 _PICTURES_PER_CALL = 32
+_FRAMES_PER_SLICE = 16 * _PICTURES_PER_CALL
 
 
 def is_readable() -> Column:
@@ -186,7 +187,7 @@ def with_detections(frames: DataFrame, detector: Detector) -> DataFrame:
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = detector.load()
-        for batch in batches:
+        for batch in _in_slices(batches):
             parts = [
                 None if picture is None else visible_part(picture, crop)
                 for picture, crop in zip(pictures(batch), batch["crop_list"].to_pylist())
@@ -197,6 +198,17 @@ def with_detections(frames: DataFrame, detector: Detector) -> DataFrame:
     return frames.mapInArrow(detect, _schema(frames, keep, found))
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few hundred at a time.
+
+    An output batch shares its input's memory and lives until the next is ready. Answering slice by
+    slice thus frees a batch's pixels as soon as work on the next has begun.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), _FRAMES_PER_SLICE):
+            yield batch.slice(start, _FRAMES_PER_SLICE)
+
+
 def _run_model(model: Model, parts: Sequence[np.ndarray | None]) -> pa.ListArray:
     found = [np.empty((0, 5))] * len(parts)
     shown = (row for row, part in enumerate(parts) if part is not None and part.size)

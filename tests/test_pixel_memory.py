@@ -88,3 +88,17 @@ def test_kept_frames_reach_the_detector_a_few_at_a_time(spark, folder, memory_re
     folder.land(frames=landed, cameras=[(1, "u", "s")])
     held = reported_bytes(folder.run(query, None, memory_reporter))
     assert len(held) == n_kept and black.size < max(held) < FEW_BYTES
+
+
+def test_detection_lets_go_of_a_batch_once_it_works_on_the_next(spark, memory_reporter):
+    batch_rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    pixels = {"height": 24, "width": 32, "n_channels": 3, "data": bytes(24 * 32 * 3)}
+    landed = (
+        spark.range(0, 3 * batch_rows, numPartitions=1)
+        .withColumns({name: F.lit(value) for name, value in pixels.items()})
+        .withColumn("crop_list", F.lit([0, 0, 8, 8]))
+    )
+    found = frames.with_target_boxes(landed, memory_reporter).collect()
+    assert [row.id for row in found] == list(range(3 * batch_rows))
+    held = np.median([row.boxes["car"][0][2] for row in found])
+    assert 1 <= held / (batch_rows * len(pixels["data"])) < 1.25
