@@ -6,8 +6,10 @@ get the same ids from it, and a few whole texts the same ids and the same decodi
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +88,14 @@ class PieceCodec:
         ids = encoded.flatten().to_numpy()
         bounds = offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
         data, ends = binary_parts(self._surfaces.take(ids))
+        # A control id spells nothing, but the bytes on its two sides never form one character.
+        breaks = ends[:-1][np.isin(ids, list(self._silent))].tolist()
         texts = []
-        for raw, start, end in zip(values(binary_array(data, ends[bounds])), bounds, bounds[1:]):
+        for (start, end), (first, last) in zip(pairwise(bounds), pairwise(ends[bounds].tolist())):
             opener = next((i for i in ids[start:end] if i not in self._silent), None)
-            texts.append(_lenient_text(raw[opener in self._openers :]))
+            inner = breaks[bisect_right(breaks, first) : bisect_left(breaks, last)]
+            cuts = [first + (opener in self._openers), *inner, last]
+            texts.append("".join(_lenient_text(data[a:b].tobytes()) for a, b in pairwise(cuts)))
         return pa.array(texts, pa.string())
 
     def _word_bounds(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -42,6 +42,12 @@ def test_any_ids_are_decoded_as_by_the_library(codec, ids):
     assert decoded.to_pylist() == [codec.library.decode(ids)]
 
 
+def test_bytes_on_both_sides_of_a_control_id_form_no_character(codec):
+    batch = [[197, 1, 131], [], [1, 197, 131, 2], [1, 259, 2, 197, 2, 2, 131, 197, 131]]
+    decoded = codec.decode(pa.array(batch, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [codec.library.decode(ids) for ids in batch]
+
+
 @pytest.mark.parametrize("padding", [0, LONG_WORD])
 def test_the_best_score_merges_first_and_then_the_leftmost_pair(padding):
     rules = MergeRules({"a": (0, 0), "b": (1, 0), "aa": (2, -2), "ab": (3, -1), "xaa": (4, -3)}, 5)
