@@ -76,7 +76,8 @@ class DataFolder:
 
     def sql(self, text):
         """A DuckDB relation for a query over the tables."""
-        connection = duckdb.connect()
+        # On several threads, DuckDB 2.0 now and then crashes or hangs in a recursive query.
+        connection = duckdb.connect(config={"threads": 1})
         for path in Path(self.path).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
