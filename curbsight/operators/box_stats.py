suggest_crop_boxes: shuffle the edge histogram in strips of pixels

Symptom: The query shuffled 169 MB to answer from 66 MB of results.
Evidence: Its histogram had a row per camera, side and pixel, so the two shuffles moved 8.0 and 3.2 million rows, each repeating a whole key for one small count.
Fix: Count 32 neighbouring pixels in one row, and take apart only the outer strips that an edge can reach. The boxes are still parsed once, nothing is broadcast and the edges stay exact.
Effect: at 1 GB of input CPU 769 -> 617 s, shuffle 1.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 3141 -> 1923 s, shuffle 9.67 -> 3.38 GB, spill 3.85 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 88 -> 50 s, peak JVM execution memory of a task 1242 -> 471 MB; with hot keys, at 1 GB of input CPU 404 -> 519 s, shuffle 1.54 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -16,6 +16,9 @@ from curbsight.operators.skew import lookup, sift, spread
 from curbsight.schemas import BOX_MAP, CORNERS, TARGET_CLASSES
 from curbsight.workspace import materialize
 
+# Wider strips repeat their key less often, but hold more zeros for a camera with few boxes.
+_STRIP_PIXELS = 32
+
 
 def with_boxes(results: DataFrame) -> DataFrame:
     """The results with well-formed ``bboxes``, which is replaced by the map ``boxes``."""
@@ -86,28 +89,51 @@ def box_heatmap(results: DataFrame, cameras: DataFrame, cells: int = 8) -> DataF
     )
 
 
+def _edge_histogram(boxes: DataFrame) -> DataFrame:
+    """How often each ``side`` of a camera's boxes lies on each pixel, as a row per strip of pixels.
+
+    A strip begins at ``inwards``, and has its pixels' ``counts`` and their ``total``. Right and
+    bottom are negated, so that every edge moves inwards as its value grows. Null positions are
+    counted in a strip of their own.
+    """
+    inwards = F.when(F.col("side") < 2, F.col("pixel")).otherwise(-F.col("pixel").cast("long"))
+    counts = [F.count_if(F.col("step") == step) for step in range(_STRIP_PIXELS)]
+    return (
+        boxes.select("camera_id", F.posexplode("box").alias("side", "pixel"))
+        .withColumn("step", F.coalesce(F.pmod(inwards, F.lit(_STRIP_PIXELS)), F.lit(0)))
+        .groupBy("camera_id", "side", (inwards - F.col("step")).alias("inwards"))
+        .agg(F.array(*counts).alias("counts"), sum(counts).alias("total"))
+    )
+
+
 def suggest_crop_boxes(results: DataFrame, one_in: int = 100) -> DataFrame:
     """Per camera, the tightest crop box of which no edge cuts more than one box in ``one_in``.
 
     The edges are exact order statistics. They are read off a histogram of pixel positions, whose
-    size depends on the frame and not on the number of boxes.
+    size depends on the frame and not on the number of boxes. It is shuffled in strips, so that
+    neighbouring pixels share one key, and only the strips that an edge can reach are taken apart.
     """
-    sides = ("crop_left", "crop_top", "crop_right", "crop_bottom")
-    # Right and bottom are negated, so that every edge moves inwards as its value grows.
-    inwards = F.when(F.col("side") < 2, F.col("pixel")).otherwise(-F.col("pixel").cast("long"))
+    signs = {"crop_left": 1, "crop_top": 1, "crop_right": -1, "crop_bottom": -1}
     camera = Window.partitionBy("camera_id")
     outside_in = Window.partitionBy("camera_id", "side").orderBy("inwards")
+    # Null positions don't count here, since an edge moves on past them to the first real one.
+    placed = F.when(F.isnotnull("inwards"), F.col("total")).otherwise(0)
     outermost = [
-        F.expr(f"min_by(pixel, inwards) FILTER (WHERE side = {side}) AS {name}")
-        for side, name in enumerate(sides)
+        F.expr(f"int({sign} * min(inwards) FILTER (WHERE side = {side})) AS {name}")
+        for side, (name, sign) in enumerate(signs.items())
     ]
+    # In this order, the two windows share one shuffle and one sort.
+    outer_strips = (
+        _edge_histogram(_each_box(_box_texts(results)))
+        .repartition("camera_id")
+        .withColumn("passed", F.sum(placed).over(outside_in) - placed)
+        .withColumn("n_boxes", F.sum(F.when(F.col("side") == 0, F.col("total"))).over(camera))
+        .where(F.col("passed") * one_in <= F.col("n_boxes"))
+    )
     return (
-        _each_box(_box_texts(results))
-        .select("camera_id", F.posexplode("box").alias("side", "pixel"))
-        .groupBy("camera_id", "side", "pixel")
-        .count()
-        .withColumn("inwards", inwards)
-        .withColumn("n_boxes", F.sum(F.when(F.col("side") == 0, F.col("count"))).over(camera))
+        outer_strips.select("*", F.posexplode("counts").alias("step", "count"))
+        .where("count > 0")
+        .withColumn("inwards", F.col("inwards") + F.col("step"))
         .withColumn("reached", F.sum("count").over(outside_in))
         .where(F.col("reached") * one_in > F.col("n_boxes"))
         .groupBy("camera_id", "n_boxes")
