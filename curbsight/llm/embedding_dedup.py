Embedding near-dedup (op3): walk the graphs with less NumPy overhead

Symptom: Python took 1,567 of the operator's 2,449 CPU seconds a GB, nearly all of it in building and searching the shards' graphs.
Evidence: Those two stages took 21 and 12 task seconds on 51,282 vectors. A profile showed more time in masks, paired indexes and small calls than in the distances themselves.
Fix: Search and prune with flat indexes, carry only the searches that are still running, copy points in cache-sized blocks, and advance more range searches together. The arithmetic is unchanged, so the graphs and links are identical.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 260 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3073 -> 2407 s, shuffle 9.72 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.24 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 0.6 GB of input CPU 314 -> 327 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -217,8 +217,7 @@ def _found_pairs(tile: pa.Table, width: int, min_cosine: float, beam: int) -> np
     sides = [np.flatnonzero(part == each) for each in {tile[x][0].as_py() for x in ("low", "high")}]
     for own, opposite in zip(sides, reversed(sides)) if all(map(len, sides)) else ():
         entries = opposite[pruned_graph.medoids(points[opposite])]
-        for first in range(0, len(own), _QUERIES_AT_ONCE):
-            a, b = ranges.around(own[first : first + _QUERIES_AT_ONCE], entries)
+        for a, b in ranges.around(own, entries):
             wanted = (a != b) & (part[b] == part[opposite[0]])
             found[np.minimum(a, b)[wanted], np.maximum(a, b)[wanted]] = True
     return found

@@ -4,6 +4,8 @@ Points are the rows of a float32 matrix, and distances are squared. A graph has
 per point, filled up with ``NONE``. Everything works on many points at once.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from curbsight.llm.batches import offsets_of, ranges, run_starts
@@ -11,7 +13,11 @@ from curbsight.llm.batches import offsets_of, ranges, run_starts
 NONE = -1
 _N_MEDOIDS = 16
 _INSERTED_AT_ONCE = 256
+_SEARCHES_AT_ONCE = 512
+_RANGES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 4096
+# Copies of this many points are still in the processor's cache when they are multiplied.
+_COPIED_AT_ONCE = 1024
 _EMPTY_SEAT = np.iinfo(np.int64).max
 
 
@@ -62,24 +68,31 @@ def greedy_search(
     """The ``beam`` closest points that each query meets by always expanding its closest one."""
     # A seat in the beam is one number: the distance's bits, the point, and 1 once it is expanded.
     seats = np.full((len(queries), beam), _EMPTY_SEAT)
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, NONE] = True
+    final = np.empty_like(seats)
+    unseen = np.ones((len(queries), len(points) + 1), bool)
+    unseen[:, NONE] = False
     active, offered = np.arange(len(queries)), np.tile(entries, (len(queries), 1))
     while len(active):
-        unseen = ~seen[active[:, None], offered]
-        query, point = np.repeat(active, unseen.sum(axis=1)), offered[unseen]
-        seen[query, point] = True
-        distance = _distances(queries.take(query, axis=0), points.take(point, axis=0))
+        # Flat indexes cost far less than pairs of them or masks. NONE still lands in a last column.
+        cells = (offered + active[:, None] * unseen.shape[1]).ravel()
+        new = unseen.take(cells).nonzero()[0]
+        unseen.ravel()[cells[new]] = False
+        query, point = active[new // offered.shape[1]], offered.take(new)
+        distance = _pair_distances(queries, query, points, point)
         arrivals = np.full(offered.shape, _EMPTY_SEAT)
-        arrivals[unseen] = distance.view(np.int32).astype(np.int64) << 32 | point << 1
-        seats[active] = best = np.sort(np.hstack([seats[active], arrivals]))[:, :beam]
+        arrivals.ravel()[new] = distance.view(np.int32).astype(np.int64) << 32 | point << 1
+        seats = np.concatenate([seats, arrivals], axis=1)
+        seats.sort()
+        seats = seats[:, :beam].copy()
 
-        closest = (best & 1).argmin(axis=1)
-        unexpanded = best[np.arange(len(active)), closest] & 1 == 0
-        active, closest = active[unexpanded], closest[unexpanded]
-        seats[active, closest] |= 1
-        offered = graph[seats[active, closest].astype(np.int32) >> 1]
-    return (seats.astype(np.int32) >> 1).astype(np.int64)
+        closest = (seats & 1).argmin(axis=1) + np.arange(0, seats.size, beam)
+        seat = seats.take(closest)
+        seats.put(closest, seat | 1)
+        if (ended := seat & 1 == 1).any():
+            final[active[ended]] = seats[ended]
+            active, seats, seat = (x.compress(~ended, axis=0) for x in (active, seats, seat))
+        offered = graph.take(seat.astype(np.int32) >> 1, axis=0)
+    return (final.astype(np.int32) >> 1).astype(np.int64)
 
 
 def robust_prune(
@@ -93,21 +106,21 @@ def robust_prune(
     """
     known = np.sort(known, axis=1)
     usable = (known != nodes[:, None]) & (np.diff(known, prepend=NONE) != 0)
-    around, rows = points.take(known, axis=0), np.arange(len(nodes))
+    around, firsts = points.take(known, axis=0), np.arange(len(nodes)) * known.shape[1]
     distance = _distances(around, points[nodes, None])
-    shadow = np.where(usable, 0, np.inf).astype(np.float32)
+    shadow = np.where(usable, np.float32(0), np.float32(np.inf))
     chosen = np.full((len(nodes), width), NONE)
     for place in range(degree):
         # No distance exceeds 4, so each degree of shadow puts a point behind all with less.
-        penalty = np.float32(8) * (shadow >= 1) + np.float32(8) * (shadow >= alpha)
-        pick = (distance + penalty).argmin(axis=1)
-        lit = shadow[rows, pick] < alpha
-        if not lit.any():
+        penalty = 8 * np.add(shadow >= 1, shadow >= alpha, dtype=np.uint8)
+        pick = firsts + (distance + penalty).argmin(axis=1)
+        picked, lit = known.take(pick), shadow.take(pick) < alpha
+        chosen[:, place] = np.where(lit, picked, NONE)
+        if place == degree - 1 or not lit.any():
             break
-        chosen[lit, place] = known[rows, pick][lit]
-        to_pick = 2 - 2 * (around @ around[rows, pick, :, None])[:, :, 0]
+        to_pick = 2 - 2 * (around @ points.take(picked, axis=0)[:, :, None])[:, :, 0]
         np.maximum(shadow, distance / np.maximum(to_pick, 1e-12), out=shadow)
-        shadow[rows, pick] = np.inf
+        shadow.put(pick, np.inf)
     return chosen
 
 
@@ -127,19 +140,28 @@ class RangeSearch:
         # Pruning can leave a point without a link to it, so the range grows along links both ways.
         source, place = np.nonzero(graph != NONE)
         target, n = graph[source, place], len(points)
-        both_ways = np.union1d(source * n + target, target * n + source)
-        source, self._neighbours = np.divmod(both_ways, n)
+        both_ways = np.sort(np.concatenate([source * n + target, target * n + source]))
+        source, self._neighbours = np.divmod(both_ways[run_starts(both_ways)], n)
         self._degrees = np.bincount(source, minlength=n)
         self._offsets = offsets_of(self._degrees)
 
-    def around(self, nodes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a node and a point in its range, searching from ``entries``.
+    def around(
+        self, nodes: np.ndarray, entries: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a node and a point in its range, in blocks, searching from ``entries``.
 
         A greedy search leads to the node's surroundings. From there every point in range is
-        expanded, however many there are, so the beam's width doesn't limit the result.
+        expanded, however many there are, so the beam's width doesn't limit the result. A beam is
+        small and a range may hold all points, so more searches than ranges advance together.
         """
+        for searched in _blocks(len(nodes), _SEARCHES_AT_ONCE):
+            some = nodes[searched]
+            nearest = greedy_search(self.points, self.graph, self.points[some], entries, self.beam)
+            for grown in _blocks(len(some), _RANGES_AT_ONCE):
+                yield self._grow(some[grown], nearest[grown])
+
+    def _grow(self, nodes: np.ndarray, nearest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         queries = self.points[nodes]
-        nearest = greedy_search(self.points, self.graph, queries, entries, self.beam)
         shape = len(nodes), len(self.points) + 1
         offered, seen, inside = (np.zeros(shape, bool) for _ in range(3))
         np.put_along_axis(offered, np.column_stack([nearest, nodes]), True, axis=1)
@@ -148,7 +170,7 @@ class RangeSearch:
             seen |= offered
             for pairs in np.array_split(new, len(new) // _PAIRS_AT_ONCE + 1):
                 query, point = np.divmod(pairs, shape[1])
-                near = _distances(queries[query], self.points[point]) <= self.radius
+                near = _pair_distances(queries, query, self.points, point) <= self.radius
                 query, point = query[near], point[near]
                 inside[query, point] = True
                 degrees = self._degrees[point]
@@ -162,6 +184,18 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs(2 - 2 * np.einsum("...i,...i->...", a, b))
 
 
+def _pair_distances(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+    """The distance from each of ``a[of_a]`` to its counterpart in ``b[of_b]``."""
+    distances = np.empty(len(of_a), np.float32)
+    for some in _blocks(len(of_a), _COPIED_AT_ONCE):
+        distances[some] = _distances(a.take(of_a[some], axis=0), b.take(of_b[some], axis=0))
+    return distances
+
+
+def _blocks(n_rows: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, n_rows, size)]
+
+
 def _link_back(
     points: np.ndarray, graph: np.ndarray, batch: np.ndarray, degree: int, alpha: float
 ) -> None:
