Embedding near-dedup (op3): join by vector only for exact copies

Symptom: Handing the groups back to the ids was the operator's costliest step in the JVM.
Evidence: All 51,282 vectors were counted, shuffled and sorted with the whole array as the join key, to match 4,320 rows. No other stage used more JVM CPU than that join's.
Fix: A node without copies keeps its own id and leaves its vector behind. Only vectors that several ids share are looked up, with a hash as the first join key so that the sort seldom compares arrays.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 289 -> 260 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3073 -> 2407 s, shuffle 9.72 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.24 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 0.6 GB of input CPU 314 -> 327 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -96,17 +96,19 @@ def near_duplicate_vectors(
 
     edges = found.where("vec_id != lowest").select("vec_id", "lowest").toDF("a", "b")
     components = connected_components(edges).toDF("vec_id", "component")
-    by_vector = (
-        nodes.join(totals, "vec_id", "left")
+    outcomes = (
+        nodes.withColumn("vector", F.when(F.col("copies") > 1, F.col("vector")))
+        .join(totals, "vec_id", "left")
         .join(components, "vec_id", "left")
         .select(
+            "vec_id",
             "vector",
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "vec_id").alias("component"),
         )
         .where("n_links > 0")
     )
-    linked = materialize(lookup(vectors, materialize(by_vector), "vector").drop("vector"))
+    linked = materialize(_with_copies(materialize(outcomes), vectors))
     component = F.coalesce("component", "vec_id")
     return lookup(embeddings.select(F.col("vec_id").cast("long")), linked, "vec_id", "left").select(
         "vec_id",
@@ -117,6 +119,18 @@ def near_duplicate_vectors(
     )
 
 
+def _with_copies(outcomes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each node's outcome under every id that has its vector.
+
+    Only a node with several copies brings its ``vector`` along; any other has its one id already.
+    """
+    # With a hash as its first key, a join's sort seldom has to compare whole vectors.
+    hashed = {"hash": F.xxhash64("vector")}
+    copied = materialize(outcomes.where("vector IS NOT NULL").drop("vec_id").withColumns(hashed))
+    copies = lookup(vectors.withColumns(hashed), copied, ["hash", "vector"]).drop("hash")
+    return outcomes.where("vector IS NULL").unionByName(copies).drop("vector")
+
+
 def _scaled(points: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which is exact, such that its squares cannot overflow."""
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])

@@ -1,6 +1,7 @@
 """Near-duplicate vectors and exact search, against comparing all pairs."""
 
 from math import floor, inf, isfinite, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from curbsight.llm.pivot_search import choose_pivots, eliminate, pivot_distances
 from curbsight.llm.queries import best_matching_vectors, embedding_groups
 from tests.llm.corpus import EMBEDDINGS, with_clashing_columns
 from tests.llm.graphs import lowest_reachable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 UNUSABLE = [None, [1.0, None], [nan, 1.0], [inf, 0.0], [1.0, -inf]]
 
@@ -57,6 +58,28 @@ def test_odd_vectors_chains_and_a_group_that_outgrows_its_shard(spark, nothing_f
     )
 
 
+def test_an_id_with_several_vectors_gets_the_outcome_of_each_linked_one(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [1.0, 0.125]), (3, None)]
+    rows += [(4, [-1.0]), (4, [-1.0]), (None, [-1.0]), (None, None)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS)).drop("audited_recall")
+    twice = [(1, 1, 1, True), (1, 2, 1, True), (3, 1, 1, False), (4, 0, 4, True)]
+    assert_same_rows(found, [*twice * 2, (2, 2, 1, False), *[(None, 0, None, True)] * 2])
+
+
+def test_only_copies_are_joined_by_their_vector(spark, nothing_fits_broadcast, monkeypatch):
+    close = (noise(15, 8) + 0.01 * noise(16, 20, 8)).tolist()
+    rows = list(enumerate([*close, close[7], [0.0, 1.0], [-0.0, 1.0], *UNUSABLE]))
+    for name in ("lookup", "materialize"):
+        monkeypatch.setattr(embedding_dedup, name, Mock(wraps=getattr(embedding_dedup, name)))
+    found = near_duplicate_vectors(spark.createDataFrame(rows, EMBEDDINGS))
+    assert_same_rows(found.drop("audited_recall"), all_pairs_groups(rows))
+
+    tables = [call.args[1] for call in embedding_dedup.lookup.call_args_list]
+    assert [table.count() for table in tables if "vector" in table.columns] == [2]
+    plans = [physical_plan(call.args[0]) for call in embedding_dedup.materialize.call_args_list]
+    assert not any("Sort [knownfloatingpointnormalized" in plan for plan in plans)
+
+
 @pytest.fixture(scope="module")
 def borderline():
     """Pairs whose cosines scatter closely around the threshold."""
